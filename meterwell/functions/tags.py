@@ -16,12 +16,17 @@ def tag_map(tags: Mapping[str, str]) -> Column:
     return F.create_map(*texts).cast("map<string,string>")
 
 
+def _or_empty(entries: Column | str) -> Column:
+    return F.coalesce(entries, F.array().cast(_ENTRIES))
+
+
 def tag_entries(tags: Column | str) -> Column:
     """A tag map's entries sorted by key; empty for a null map."""
-    return F.sort_array(F.coalesce(F.map_entries(tags), F.array().cast(_ENTRIES)))
+    return F.sort_array(_or_empty(F.map_entries(tags)))
 
 
 def overlay_tags(base: Column, winner: Column) -> Column:
     """Merge two lists of entries, sorted by key. On equal keys `winner` wins, even with a null."""
+    base = _or_empty(base)
     kept = F.filter(base, lambda entry: ~F.array_contains(winner["key"], entry["key"]))
-    return F.when(F.size(winner) > 0, F.sort_array(F.concat(kept, winner))).otherwise(base)
+    return F.sort_array(F.when(F.array_size(winner) > 0, F.concat(kept, winner)).otherwise(base))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ def span_ms(span: timedelta) -> int:
     return span // timedelta(milliseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span as Spark's triggers, windows and watermarks take it."""
+    return f"{span_ms(span)} milliseconds"
+
+
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
 def instant_ms(instant: datetime) -> int:
     """Epoch milliseconds of a Python time. A naive one is read as UTC."""
     return span_ms(instant - datetime(1970, 1, 1, tzinfo=timezone.utc if instant.tzinfo else None))
@@ -40,6 +49,11 @@ def epoch_ms(timestamp: Column | str) -> Column:
     return F.floor(seconds * SECOND_MS).cast("bigint")
 
 
+def clock_hour(timestamp: Column | str) -> Column:
+    """The number of the hour since 1970 in which a zoneless UTC timestamp lies."""
+    return F.unix_date(F.to_date(timestamp)) * 24 + F.hour(timestamp)
+
+
 def utc_timestamp(ms: Column | str) -> Column:
     """The zoneless UTC timestamp of epoch milliseconds."""
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))

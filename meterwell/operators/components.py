@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.session import checkpointed
 
 # The helpers below travel with the tasks, so executors need not have this package installed.
@@ -43,8 +43,8 @@ def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFr
         tangled = _tangled_graphs(edges)
         if tangled.isEmpty():
             return reduce(DataFrame.unionByName, settled, edges)
-        settled.append(lookup(edges, tangled, ["graph"], "left_anti"))
-        edges = _small_star(_large_star(lookup(edges, tangled, ["graph"], "left_semi")))
+        settled.append(lookup_large(edges, tangled, ["graph"], "left_anti"))
+        edges = _small_star(_large_star(lookup_large(edges, tangled, ["graph"], "left_semi")))
 
 
 def _tangled_graphs(edges: DataFrame) -> DataFrame:
@@ -66,14 +66,14 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its smallest parent."""
     grandparents = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, grandparents, ["graph", "parent"]).selectExpr(
+    return lookup_large(edges, grandparents, ["graph", "parent"]).selectExpr(
         "graph", "node", "coalesce(smallest, parent) AS parent"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's smallest parent, and make that the parent of its other parents."""
-    return lookup(edges, _smallest_parents(edges), ["graph", "node"]).selectExpr(
+    return lookup_large(edges, _smallest_parents(edges), ["graph", "node"]).selectExpr(
         "graph", "IF(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,36 @@ def lookup(
     return joined.drop("_digest")
 
 
+def lookup_large(
+    facts: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` that is never broadcast, for a side that was unnested from arrays or ranges.
+
+    Spark's size estimate does not count the rows that unnesting adds, so it bounds nothing there.
+    """
+    return lookup(facts, others.hint("merge"), keys, how)
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within its threshold for broadcasting."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup_at_once(
+    facts: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same as `describe(facts)`, for a `describe` that makes several lookups by `keys`.
+
+    The lookups run on the distinct combinations of the keys, so wide facts are shuffled once and
+    not once per lookup.
+    """
+    combination = F.struct(*keys)
+    described = describe(facts.select(*keys).distinct()).withColumn("_keys", combination)
+    joined = lookup_large(facts.withColumn("_keys", combination), described.drop(*keys), ["_keys"])
+    return joined.drop("_keys")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Null is a value like any other."""
     return _by_presence(rows, others, keys, "left_semi")

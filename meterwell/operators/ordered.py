@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,16 @@ from meterwell.session import checkpointed
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate whose results for two stretches of rows can be merged."""
+    """An aggregate of `value` whose results for two stretches of rows can be merged.
+
+    `merge` takes the result of the nearer stretch first. A fold that is `positional` depends on the
+    order of its rows.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column | str, Column | str], Column]
+    positional: bool = False
 
 
 def total(value: Column | str) -> Fold:
@@ -33,8 +39,9 @@ def greatest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def least(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
+def nearest(value: Column | str) -> Fold:
+    """The last value so far that is not null."""
+    return Fold(value, partial(F.last, ignorenulls=True), F.coalesce, positional=True)
 
 
 def running(
@@ -43,21 +50,26 @@ def running(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None = None,
+    block: Column,
     backwards: bool = False,
     inclusive: bool = True,
+    summarised_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per fold that aggregates the key's rows so far.
 
     Args:
         keys: Columns without nulls.
-        block: A value that never decreases along `order`. Without one, blocks of equal size are
-            found by range partitioning, which suits any data but costs a shuffle and a checkpoint.
+        block: A value that never decreases along `order`. `in_order` makes one for any data.
         backwards: Run from each key's last row to its first.
         inclusive: Whether a row's own value counts.
+        summarised_from: Rows that fold to the same as `rows` in every block but are cheaper to read.
     """
-    direction = F.desc if backwards else F.asc
-    rows = _in_even_blocks(rows, [*keys, *order]) if block is None else rows.withColumn("_block", block)
+    direction, last_by = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
+
+    def summary(fold: Fold) -> Column:
+        if not fold.positional:
+            return fold.aggregate(fold.value)
+        return last_by(fold.value, F.when(F.isnotnull(fold.value), F.struct(*order)))
 
     earlier_blocks = (
         Window.partitionBy(*keys)
@@ -65,8 +77,9 @@ def running(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        (rows if summarised_from is None else summarised_from)
+        .groupBy(*keys, block.alias("_block"))
+        .agg(*(summary(fold).alias(name) for name, fold in folds.items()))
         .select(
             *keys,
             "_block",
@@ -83,7 +96,7 @@ def running(
         .orderBy(*map(direction, order))
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    within_block = rows.withColumns(
+    within_block = rows.withColumn("_block", block).withColumns(
         {name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
     )
     return (
@@ -93,9 +106,16 @@ def running(
     )
 
 
-def _in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range borders come from a sample, so the numbering is stored before it is read twice."""
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+def in_order(rows: DataFrame, order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
+    """Sort rows across the cluster and add their `position` and a `block` of even size.
+
+    Columns that were only needed for sorting can be dropped. The borders of the blocks come from a
+    sample, so the result is checkpointed: every later read, and every retry, sees the same ones.
+    """
+    numbered = rows.orderBy(*order).withColumns(
+        {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    )
+    return checkpointed(numbered.drop(*drop))
 
 
 def with_previous(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwell.functions.times import floor_to
-from meterwell.operators.ordered import least, running, total
+from meterwell.operators.ordered import nearest, running, total
 from meterwell.session import checkpointed
 
 
@@ -39,7 +39,7 @@ def points_in_ranges(
     )
     onwards = running(
         checkpointed(ends.unionByName(positions, allowMissingColumns=True)),
-        {"points_onwards": total("points"), "next_point": least("first")},
+        {"points_onwards": total("points"), "next_point": nearest("first")},
         keys=keys,
         order=["at", "points"],
         block=floor_to("at", block_width),

@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +151,12 @@ class Report:
         """The result's columns other than `place`, the facets and `bucket_start`."""
         return [*self._measures_by_column(), *(self.derived or {})]
 
+    @property
+    def expressions(self) -> list[str]:
+        """Everything that is evaluated on the events."""
+        measured = (text for one in self.measures.values() for text in (one.of, one.where))
+        return [self.time, self.where, *self.facets, *measured]
+
     def run(self, events: DataFrame) -> DataFrame:
         rows = self._rows(events)
         keys = ["_facets", *(["_bucket_ms"] if self.bucket else [])]
@@ -181,7 +189,7 @@ class Report:
         """The events once for each period they fall in, with earlier ones moved forward in time."""
         at_ms = F.expr(self.time)
         periods = {shift: self._in_period(at_ms, shift) for shift in self._shifts().values()}
-        rows = events.where(self.where).where(_any(periods.values()))
+        rows = events.where(self.where).where(reduce(or_, periods.values()))
         shifts = F.array_compact(F.array(*(F.when(within, shift) for shift, within in periods.items())))
         rows = rows.withColumn("_shift", F.explode(shifts) if self.compare_with else F.lit(0))
         facets = F.struct(*map(F.expr, self.facets or ["true AS everything"]))
@@ -240,11 +248,6 @@ class Report:
         return result.join(leaders.select("_facets", "place"), "_facets")
 
 
-def _any(conditions) -> Column:
-    first, *others = conditions
-    return first | _any(others) if others else first
-
-
 @dataclass(frozen=True)
 class Listing:
     """Single events: the `limit` with the greatest `rank_by`, numbered in the column `place`.
@@ -265,6 +268,10 @@ class Listing:
     def value_columns(self) -> list[str]:
         return []
 
+    @property
+    def expressions(self) -> list[str]:
+        return [self.rank_by, self.where, *self.columns]
+
     def run(self, events: DataFrame) -> DataFrame:
         rows = events.where(self.where).selectExpr(f"{self.rank_by} AS _rank", *self.columns)
         shown = rows.columns[1:]

@@ -5,7 +5,7 @@ execution has a result. A record matches every slice of its run that touches its
 
 Two rules then find a result for the cost of slices without one:
 
-* `charges_by_result` follows the platform's published cost reports. A record counts once per
+* `cost_of_results` follows the platform's published cost reports. A record counts once per
   matching slice, and cost without a result passes to the next result in the workspace's day, even
   if that is another job's.
 * `run_cost_by_result` counts each record once and keeps cost within its run.
@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import cost_times, total_cost
-from meterwell.functions.times import HOUR_MS, epoch_ms, floor_to
-from meterwell.operators.joins import lookup
-from meterwell.operators.ordered import least, running
-from meterwell.plans.billing.pricing import job_usage, priced_usage
+from meterwell.functions.times import clock_hour
+from meterwell.operators.joins import lookup_large
+from meterwell.operators.ordered import in_order, nearest, running
+from meterwell.plans.billing.pricing import covered_usage, job_usage
 from meterwell.sources.tables import read_tables
 
 RUN = ("workspace_id", "job_id", "run_id")
-RUN_HOUR = (*RUN, "hour_ms")
+# The most varied column comes first, because Spark sorts fastest by it.
+RUN_HOUR = ("run_id", "hour", "job_id", "workspace_id")
 
 # Conditions on a result state: the run failed, or it ended in any other way than success.
 FAILED = "result_state IN ('ERROR', 'FAILED', 'TIMED_OUT')"
@@ -35,38 +36,21 @@ UNSUCCESSFUL = "result_state != 'SUCCEEDED'"
 
 def _slices_by_hour(timeline: DataFrame) -> DataFrame:
     """Each slice once for every clock hour that it touches."""
-    return (
-        timeline.withColumns(
-            {
-                "first_hour": floor_to(epoch_ms("period_start_time"), HOUR_MS),
-                "last_hour": floor_to(epoch_ms("period_end_time"), HOUR_MS),
-            }
-        )
-        .where("first_hour <= last_hour")
-        .selectExpr(
-            *RUN,
-            "period_end_time",
-            "result_state",
-            f"explode(sequence(first_hour, last_hour, {HOUR_MS})) AS hour_ms",
-        )
-    )
+    first, last = clock_hour("period_start_time"), clock_hour("period_end_time")
+    hours = F.explode(F.when(first <= last, F.sequence(first, last)))
+    return timeline.select(*RUN, "period_end_time", "result_state", hours.alias("hour"))
 
 
 def _records_by_hour(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """The priced records of job runs, each once, with the clock hour in which it starts."""
-    return (
-        priced_usage(job_usage(usage), prices)
-        .where("list_cost IS NOT NULL")
-        .withColumn("hour_ms", floor_to(epoch_ms("usage_start_time"), HOUR_MS))
-    )
+    return covered_usage(job_usage(usage), prices).withColumn("hour", clock_hour("usage_start_time"))
 
 
-def _hour_shares(timeline: DataFrame) -> DataFrame:
-    """Per run and hour, what happens to a record that is counted once for each of its slices.
+def _hour_shares(timeline: DataFrame, results: str) -> DataFrame:
+    """Per run and hour, where the cost goes of a record that counts once for each of its slices.
 
-    `shares` says how many of those counts each result takes: its own and those of the resultless
-    slices just before it. `passed_on` counts the resultless slices after the last result, and
-    `first_result` is the one that takes whatever earlier records pass on.
+    A result takes its own count and those of the resultless slices just before it. `charged` is
+    how many counts the chosen `results` take, and `passed_on` how many follow the last result.
+    `first_is_chosen` is about the result that takes what earlier records pass on; null without one.
     """
     slices = _slices_by_hour(timeline)
     from_the_end = (
@@ -77,54 +61,62 @@ def _hour_shares(timeline: DataFrame) -> DataFrame:
     return (
         slices.groupBy(*slices.columns)
         .agg(F.count("*").alias("slices"))
-        .withColumn("result_state", F.last("result_state", ignorenulls=True).over(from_the_end))
-        .groupBy(*RUN_HOUR, "result_state")
-        .agg(F.sum("slices").alias("slices"), F.min("period_end_time").alias("first_end"))
+        .withColumns(
+            {
+                "chosen": F.last(F.expr(results), ignorenulls=True).over(from_the_end),
+                "steps_back": F.row_number().over(from_the_end),
+            }
+        )
         .groupBy(*RUN_HOUR)
         .agg(
-            F.expr(
-                "collect_list(struct(result_state, slices)) FILTER (WHERE result_state IS NOT NULL)"
-            ).alias("shares"),
-            F.expr("sum(slices) FILTER (WHERE result_state IS NULL)").alias("passed_on"),
-            F.expr("min(struct(first_end, result_state)) FILTER (WHERE result_state IS NOT NULL)")
-            .getField("result_state")
-            .alias("first_result"),
+            F.expr("sum(IF(chosen, slices, 0)) AS charged"),
+            F.expr("sum(IF(chosen IS NULL, slices, 0)) AS passed_on"),
+            F.max_by("chosen", "steps_back").alias("first_is_chosen"),
         )
     )
 
 
-def charges_by_result(usage: DataFrame, prices: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Rows of `workspace_id`, `usage_date`, `job_id`, `run_id`, `run_as`, `result_state` and
-    `list_cost` that add up to the cost charged to each result.
+def cost_of_results(
+    usage: DataFrame, prices: DataFrame, timeline: DataFrame, results: str, identity: bool = False
+) -> DataFrame:
+    """The amounts charged to the results that meet the condition `results`, such as `FAILED`.
 
-    Within a workspace's day, records are ordered by job, run, end time and id. Cost that no later
-    result of that day takes is charged to nothing.
+    Gives `workspace_id`, `usage_date`, `job_id`, `run_id`, `run_as` (null without `identity`) and
+    `list_cost`. Within a workspace's day, records are ordered by job, run, end time and id. Cost
+    that no later result of that day takes is charged to nothing.
     """
     workspace_day = ["workspace_id", "usage_date"]
-    order = ["job_id", "run_id", "usage_end_time", "record_id"]
-    records = lookup(_records_by_hour(usage, prices), _hour_shares(timeline), RUN_HOUR, "inner")
-    records = records.select(
-        *workspace_day, *order, "run_as", "list_cost", "shares", "passed_on", "first_result"
+    order = ["job_id", "run_id", "usage_end_time", "record_id", "is_repeat"]
+    records = lookup_large(
+        _records_by_hour(usage, prices), _hour_shares(timeline, results), RUN_HOUR, "inner"
+    ).selectExpr(
+        *workspace_day,
+        *order,
+        "run_as" if identity else "string(NULL) AS run_as",
+        *"list_cost charged passed_on first_is_chosen".split(),
+    )
+    as_taker = F.expr(
+        "IF(first_is_chosen IS NULL OR is_repeat, NULL,"
+        " struct(job_id, run_id, run_as, first_is_chosen AS is_chosen))"
     )
-    as_taker = F.when(F.col("first_result").isNotNull(), F.struct(*order, "run_as", "first_result"))
     records = running(
-        records,
-        {"taker": least(as_taker)},
+        in_order(records, [*workspace_day, *order], drop=["usage_end_time", "record_id"]),
+        {"taker": nearest(as_taker)},
         keys=workspace_day,
-        order=order,
+        order=["position"],
+        block=F.col("block"),
         backwards=True,
         inclusive=False,
     )
-    charges = """inline(array_append(
-        transform(shares, share -> struct(
-            job_id, run_id, run_as, share.result_state AS result_state, share.slices AS slices)),
-        struct(taker.job_id AS job_id, taker.run_id AS run_id, taker.run_as AS run_as,
-            taker.first_result AS result_state, passed_on AS slices)))"""
+    charges = """stack(2,
+        job_id, run_id, run_as, charged,
+        taker.job_id, taker.run_id, taker.run_as, IF(taker.is_chosen, passed_on, 0)
+    ) AS (job_id, run_id, run_as, times)"""
     return (
         records.selectExpr(*workspace_day, "list_cost", charges)
-        .where("result_state IS NOT NULL AND slices > 0")
-        .withColumn("list_cost", cost_times("list_cost", "slices"))
-        .drop("slices")
+        .where("times > 0")
+        .withColumn("list_cost", cost_times("list_cost", "times"))
+        .drop("times")
     )
 
 
@@ -141,15 +133,16 @@ def run_cost_by_result(spark: SparkSession, data_dir: str) -> DataFrame:
     hour_states = _slices_by_hour(timeline).groupBy(*RUN_HOUR).agg(earliest.alias("result_state"))
 
     order = ["usage_end_time", "record_id"]
-    records = lookup(_records_by_hour(usage, prices), hour_states, RUN_HOUR, "inner")
-    as_taker = F.when(F.col("result_state").isNotNull(), F.struct(*order, "result_state"))
+    records = lookup_large(_records_by_hour(usage, prices), hour_states, RUN_HOUR, "inner")
+    records = records.select(*RUN, *order, "result_state", "is_repeat", "list_cost")
     charged = running(
-        records.select(*RUN, *order, "result_state", "list_cost"),
-        {"taker": least(as_taker)},
-        keys=RUN,
-        order=order,
+        in_order(records, [*reversed(RUN), *order], drop=order),
+        {"charged_state": nearest("result_state")},
+        keys=RUN[::-1],
+        order=["position"],
+        block=F.col("block"),
         backwards=True,
     )
-    return charged.groupBy(*RUN, F.col("taker.result_state").alias("result_state")).agg(
-        F.count("*").alias("records"), total_cost("list_cost").alias("list_cost")
+    return charged.groupBy(*RUN, F.col("charged_state").alias("result_state")).agg(
+        F.expr("count_if(NOT is_repeat) AS records"), total_cost("list_cost").alias("list_cost")
     )

@@ -4,28 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import cost_difference, total_cost, total_quantity
+from meterwell.functions.tags import overlay_tags
 from meterwell.operators.joins import lookup
 from meterwell.plans.billing.job_definitions import with_job_name_and_tags
-from meterwell.plans.billing.pricing import priced_usage
+from meterwell.plans.billing.pricing import counted_quantity, read_priced_usage, usage_totals
 from meterwell.settings import DEFAULT_AS_OF, Days
-from meterwell.sources.tables import read_table, read_tables
-
-
-def read_priced_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_usage(*read_tables(spark, data_dir, "billing_usage", "list_prices"))
-
-
-def usage_totals() -> list[Column]:
-    """The aggregates `records`, `quantity` and `list_cost` over `priced_usage`."""
-    return [
-        F.count("*").alias("records"),
-        total_quantity("usage_quantity").alias("quantity"),
-        total_cost("list_cost").alias("list_cost"),
-    ]
+from meterwell.sources.tables import read_table
 
 
 def consumption_period_comparison(
@@ -44,10 +32,13 @@ def consumption_period_comparison(
         "current": Days.before(as_of, days).include("usage_date"),
         "earlier": Days.before(as_of - timedelta(days=days_back), days).include("usage_date"),
     }
-    measures = {"quantity": ("usage_quantity", total_quantity), "cost": ("list_cost", total_cost)}
+    measures = {
+        "quantity": (counted_quantity(), total_quantity),
+        "cost": (F.col("list_cost"), total_cost),
+    }
     totals = {
-        f"{period}_{measure}": (F.when(within, F.col(column)), add_up)
-        for measure, (column, add_up) in measures.items()
+        f"{period}_{measure}": (F.when(within, amount), add_up)
+        for measure, (amount, add_up) in measures.items()
         for period, within in periods.items()
     }
     by_sku = (
@@ -121,16 +112,22 @@ def cost_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Untagged usage stands under a null key.
     """
-    usage = read_priced_usage(spark, data_dir).withColumn("job_id", F.col("usage_metadata.job_id"))
-    return (
-        with_job_name_and_tags(usage, read_table(spark, data_dir, "job_versions"))
-        .selectExpr(
-            "trunc(usage_date, 'month') AS usage_month",
-            "inline_outer(tags) AS (tag_key, tag_value)",
-            "list_cost",
+    alike = (
+        read_priced_usage(spark, data_dir)
+        .groupBy(
+            F.col("usage_metadata.job_id").alias("job_id"),
+            "workspace_id",
+            F.trunc("usage_date", "month").alias("usage_month"),
+            F.map_entries("custom_tags").alias("tags"),
         )
+        .agg(*usage_totals())
+    )
+    return (
+        with_job_name_and_tags(alike, read_table(spark, data_dir, "job_versions"))
+        .withColumn("tags", overlay_tags(F.col("tags"), F.col("job_tags")))
+        .selectExpr("*", "inline_outer(tags) AS (tag_key, tag_value)")
         .groupBy("usage_month", "tag_key", "tag_value")
-        .agg(F.count("*").alias("records"), total_cost("list_cost").alias("list_cost"))
+        .agg(F.sum("records").alias("records"), total_cost("list_cost").alias("list_cost"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import total_cost
-from meterwell.plans.billing.consumption import read_priced_usage
+from meterwell.plans.billing.pricing import read_priced_usage
 from meterwell.settings import DEFAULT_AS_OF, Days, require
 
 

@@ -13,7 +13,7 @@ from meterwell.functions.money import COST, total_cost
 from meterwell.functions.times import epoch_ms
 from meterwell.operators.enrichment import with_workspace
 from meterwell.operators.joins import lacking_key_in
-from meterwell.plans.billing.attribution import FAILED, RUN, UNSUCCESSFUL, charges_by_result
+from meterwell.plans.billing.attribution import FAILED, RUN, UNSUCCESSFUL, cost_of_results
 from meterwell.plans.billing.job_definitions import with_job_name
 from meterwell.plans.billing.pricing import read_job_costs
 from meterwell.plans.billing.usage import other_workspaces
@@ -109,11 +109,9 @@ def daily_job_costs(job_costs: DataFrame) -> DataFrame:
     return job_costs.groupBy(*JOB_DAY).agg(F.count_distinct("run_id").alias("runs"), *_spend())
 
 
-def _charged_to(charges: DataFrame, states: str, keys: tuple[str, ...]) -> DataFrame:
-    return (
-        charges.where(states)
-        .groupBy(*keys)
-        .agg(F.min("run_as").alias("run_as"), total_cost("list_cost").alias("list_cost"))
+def _charged_to(charges: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return charges.groupBy(*keys).agg(
+        F.min("run_as").alias("run_as"), total_cost("list_cost").alias("list_cost")
     )
 
 
@@ -129,7 +127,7 @@ def daily_failures(timeline: DataFrame, charges: DataFrame) -> DataFrame:
             epoch_ms(F.max("period_end_time")).alias("last_seen_ms"),
         )
     )
-    return results.join(_charged_to(charges, FAILED, JOB_DAY), list(JOB_DAY), "left")
+    return results.join(_charged_to(charges, JOB_DAY), list(JOB_DAY), "left")
 
 
 def repaired_runs(timeline: DataFrame) -> DataFrame:
@@ -151,16 +149,14 @@ def repaired_runs(timeline: DataFrame) -> DataFrame:
     )
 
 
-def read_charges(spark: SparkSession, data_dir: str, scope: BillingScope) -> DataFrame:
-    """`charges_by_result` for the usage within a scope."""
+def _read_charges(
+    spark: SparkSession, data_dir: str, scope: BillingScope, results: str, identity: bool
+) -> DataFrame:
     usage, prices, timeline = read_tables(
         spark, data_dir, "billing_usage", "list_prices", "job_run_timeline"
     )
-    return charges_by_result(
-        usage.where(scope.days.include("usage_date") & scope.includes_workspace()),
-        prices,
-        _slices_near(timeline, scope),
-    )
+    usage = usage.where(scope.days.include("usage_date") & scope.includes_workspace())
+    return cost_of_results(usage, prices, _slices_near(timeline, scope), results, identity)
 
 
 def _slices_near(timeline: DataFrame, scope: BillingScope) -> DataFrame:
@@ -175,13 +171,17 @@ def _slices_near(timeline: DataFrame, scope: BillingScope) -> DataFrame:
     return slices
 
 
-def read_daily_failures(spark: SparkSession, data_dir: str, scope: BillingScope) -> DataFrame:
+def read_daily_failures(
+    spark: SparkSession, data_dir: str, scope: BillingScope, identity: bool
+) -> DataFrame:
     timeline = _slices_near(read_table(spark, data_dir, "job_run_timeline"), scope)
-    failures = daily_failures(timeline, read_charges(spark, data_dir, scope))
+    failures = daily_failures(timeline, _read_charges(spark, data_dir, scope, FAILED, identity))
     return failures.where(scope.days.include("usage_date"))
 
 
-def read_repair_costs(spark: SparkSession, data_dir: str, scope: BillingScope) -> DataFrame:
+def read_repair_costs(
+    spark: SparkSession, data_dir: str, scope: BillingScope, identity: bool
+) -> DataFrame:
     """The repaired runs that were active within a scope, each with the cost of its whole life."""
     timeline = read_table(spark, data_dir, "job_run_timeline")
     runs = repaired_runs(timeline.where(scope.includes_workspace()))
@@ -192,7 +192,7 @@ def read_repair_costs(spark: SparkSession, data_dir: str, scope: BillingScope) -
         )
         first, last = runs.agg(F.min("first_day") - 1, F.max("last_day") + 1).first()
         scope = BillingScope(Days(first, last) if first else scope.days, scope.workspaces)
-    costs = _charged_to(read_charges(spark, data_dir, scope), UNSUCCESSFUL, RUN)
+    costs = _charged_to(_read_charges(spark, data_dir, scope, UNSUCCESSFUL, identity), RUN)
     return runs.join(costs, list(RUN), "left")
 
 
@@ -228,7 +228,7 @@ def job_failure_cost(
     identity: bool = False,
 ) -> DataFrame:
     """Write how often each job failed on each day, and what its failures cost."""
-    failures = read_daily_failures(spark, data_dir, scope)
+    failures = read_daily_failures(spark, data_dir, scope, identity)
     return _publish_days(FAILURES, failures, data_dir, store_dir, scope, identity)
 
 
@@ -243,7 +243,7 @@ def run_repair_cost(
 
     A run can span days, so its row has no day. It is replaced whenever a scope touches the run.
     """
-    repairs = read_repair_costs(spark, data_dir, scope)
+    repairs = read_repair_costs(spark, data_dir, scope, identity)
 
     def untouched_runs(stored: DataFrame) -> DataFrame:
         return lacking_key_in(stored, repairs, RUN)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.tags import overlay_tags, tag_entries
+from meterwell.functions.tags import tag_entries
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import first_per_key
 from meterwell.settings import require
@@ -30,13 +30,12 @@ def with_job_name(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(rows, current_jobs(versions).selectExpr(*JOB, "name AS job_name"), JOB)
 
 
-def with_job_name_and_tags(usage: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add `job_name` and `tags`: the record's `custom_tags` overlaid with those of its job."""
-    jobs = current_jobs(versions).select(
-        *JOB, F.col("name").alias("job_name"), tag_entries("tags").alias("job_tags")
+def with_job_name_and_tags(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add `job_name`, and the job's tags as the list of entries `job_tags`."""
+    jobs = current_jobs(versions).selectExpr(
+        *JOB, "name AS job_name", "map_entries(tags) AS job_tags"
     )
-    tags = overlay_tags(tag_entries("custom_tags"), F.col("job_tags"))
-    return lookup(usage, jobs, JOB).withColumn("tags", tags).drop("custom_tags", "job_tags")
+    return lookup(rows, jobs, JOB)
 
 
 def job_definitions_upsert(

@@ -1,4 +1,7 @@
-"""Where the money for jobs goes: top spenders, trends and outliers. Unpriced usage is left out."""
+"""Where the money for jobs goes: top spenders, trends and outliers.
+
+Reports with a period cover the `days` whole days before `as_of`. Unpriced usage is left out.
+"""
 
 from __future__ import annotations
 
@@ -20,8 +23,6 @@ from meterwell.plans.billing.pricing import covered_usage, job_usage, read_job_c
 from meterwell.settings import DEFAULT_AS_OF, Days
 from meterwell.sources.tables import read_table, read_tables
 
-LAST_31_DAYS = Days.before(DEFAULT_AS_OF, 31)
-
 
 def weekly_job_spend(spark: SparkSession, data_dir: str, weeks_back: int = 4) -> DataFrame:
     """Job spend per workspace and week, from Monday, beside that of `weeks_back` weeks earlier."""
@@ -51,12 +52,16 @@ def weekly_job_spend(spark: SparkSession, data_dir: str, weeks_back: int = 4) ->
 
 
 def most_expensive_jobs(
-    spark: SparkSession, data_dir: str, days: Days = LAST_31_DAYS, limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 31,
+    limit: int = 100,
 ) -> DataFrame:
     """The jobs with the highest list cost, each with its number of runs on its last billed day."""
     versions, resources = read_tables(spark, data_dir, "job_versions", "resource_list")
     jobs = (
-        daily_job_costs(read_job_costs(spark, data_dir, days))
+        daily_job_costs(read_job_costs(spark, data_dir, Days.before(as_of, days)))
         .groupBy(*JOB)
         .agg(
             total_cost("list_cost").alias("list_cost"),
@@ -78,10 +83,15 @@ def most_expensive_jobs(
 
 
 def most_expensive_runs(
-    spark: SparkSession, data_dir: str, days: Days = LAST_31_DAYS, limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 31,
+    limit: int = 100,
 ) -> DataFrame:
     """The job runs with the highest list cost."""
-    costliest = top(run_costs(read_job_costs(spark, data_dir, days)), [F.desc("list_cost"), *RUN], limit)
+    runs = run_costs(read_job_costs(spark, data_dir, Days.before(as_of, days)))
+    costliest = top(runs, [F.desc("list_cost"), *RUN], limit)
     named = with_job_name(costliest, read_table(spark, data_dir, "job_versions"))
     return named.select("place", *RUN, "job_name", "list_cost", "last_seen_ms")
 
@@ -99,13 +109,18 @@ def run_costs(job_costs: DataFrame) -> DataFrame:
 
 
 def top_job_spenders(
-    spark: SparkSession, data_dir: str, days: Days = LAST_31_DAYS, limit: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 31,
+    limit: int = 20,
 ) -> DataFrame:
     """The costliest combinations of job name, workspace name and run-as user."""
     versions, resources = read_tables(spark, data_dir, "job_versions", "resource_list")
     spender = ["job_name", "workspace_name", "run_as"]
     spend = total_cost("list_cost").alias("list_cost")
-    by_id = read_job_costs(spark, data_dir, days).groupBy(*JOB, "run_as").agg(spend)
+    costs = read_job_costs(spark, data_dir, Days.before(as_of, days))
+    by_id = costs.groupBy(*JOB, "run_as").agg(spend)
     by_name = with_workspace(with_job_name(by_id, versions), resources).groupBy(*spender).agg(spend)
     return top(by_name, [F.desc("list_cost"), *spender], limit).select("place", *spender, "list_cost")
 
@@ -134,12 +149,14 @@ def job_spend_growth(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     )
 
 
-def run_cost_outliers(spark: SparkSession, data_dir: str, days: Days = LAST_31_DAYS) -> DataFrame:
+def run_cost_outliers(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days: int = 31
+) -> DataFrame:
     """How far each job's costliest run lies above the exact 90th percentile of its runs.
 
     A run that was billed on two days counts as two values.
     """
-    costs = daily_run_costs(read_job_costs(spark, data_dir, days)).select(*JOB, "list_cost")
+    costs = daily_run_costs(read_job_costs(spark, data_dir, Days.before(as_of, days)))
     jobs = (
         narrowed_to_percentile(costs, JOB, "list_cost", 0.9, "near_p90")
         .groupBy(*JOB)

@@ -7,7 +7,7 @@ record that straddles a price change has no cost at all. `price_coverage_audit`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import cost_difference, total_cost, total_quantity
@@ -21,49 +21,66 @@ from meterwell.sources.tables import read_table, read_tables
 PRICE_LOOKUP = "price_lookup"
 SKIPPED_PRICES = "skipped_prices"
 
-_COVERS = (
-    "period.start <= usage_start_time AND (period.end IS NULL OR period.end >= usage_end_time)"
-)
-_OVERLAPS = (
-    "period.start < usage_end_time AND (period.end IS NULL OR period.end > usage_start_time)"
-)
-_RATE = "decimal(19,6)"
+_SKU = ["cloud", "sku_name"]
+_COVERS = "period.start <= usage_start_time AND period.end >= usage_end_time"
+_OVERLAPS = "period.start < usage_end_time AND period.end > usage_start_time"
+_END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
     """`cloud`, `sku_name` and `period` of the price rows that have a start and a price."""
     return prices.where("price_start_time IS NOT NULL AND pricing.default IS NOT NULL").selectExpr(
-        "cloud",
-        "sku_name",
-        "struct(price_start_time AS start, price_end_time AS end, pricing.default AS price)"
-        " AS period",
+        *_SKU,
+        f"struct(price_start_time AS start, coalesce(price_end_time, {_END_OF_TIME}) AS end,"
+        " pricing.default AS price) AS period",
     )
 
 
-def covered_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per record and covering price, with its `list_cost`. The fastest way to sum cost."""
-    return (
-        usage.join(price_periods(prices), ["cloud", "sku_name"])
-        .where(_COVERS)
-        .selectExpr("* EXCEPT (period)", "usage_quantity * period.price AS list_cost")
-    )
-
+def priced_usage(usage: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
+    """One row per record and covering price, with its `list_cost`; a null cost if none covers it.
 
-def priced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every record exactly once, with its whole `list_cost`; null if no price covers it."""
-    rate = (
-        f"aggregate(periods, CAST(NULL AS {_RATE}), (rate, period) ->"
-        f" IF({_COVERS}, CAST(coalesce(rate + period.price, period.price) AS {_RATE}), rate))"
+    A record with several prices has several rows, all but one of which are marked `is_repeat`, so
+    that records and quantities can be counted once without grouping by record. A match is a repeat
+    if a price that began earlier lasts through the record too, which the price list alone can tell.
+    """
+    earlier = (
+        Window.partitionBy(*_SKU).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    periods = price_periods(prices).select(
+        F.col("cloud").alias("_cloud"),
+        F.col("sku_name").alias("_sku_name"),
+        "period",
+        F.max("period.end").over(earlier).alias("_earlier_end"),
     )
-    return _with_price_history(usage, prices).selectExpr(
-        "* EXCEPT (periods)", f"usage_quantity * {rate} AS list_cost"
+    applies = F.expr(f"cloud = _cloud AND sku_name = _sku_name AND {_COVERS}")
+    return usage.join(periods, applies, how).selectExpr(
+        "* EXCEPT (_cloud, _sku_name, period, _earlier_end)",
+        "usage_quantity * period.price AS list_cost",
+        "coalesce(_earlier_end >= usage_end_time, false) AS is_repeat",
     )
 
 
-def _with_price_history(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `periods`, the few prices that the record's SKU has ever had on its cloud."""
-    history = price_periods(prices).groupBy("cloud", "sku_name")
-    return lookup(usage, history.agg(F.collect_list("period").alias("periods")), ["cloud", "sku_name"])
+def covered_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """`priced_usage` without the records that no price covers."""
+    return priced_usage(usage, prices, "inner")
+
+
+def counted_quantity() -> Column:
+    """The quantity of a row of `priced_usage`, null on repeats."""
+    return F.expr("IF(is_repeat, NULL, usage_quantity)")
+
+
+def usage_totals() -> list[Column]:
+    """The aggregates `records`, `quantity` and `list_cost` over `priced_usage`."""
+    return [
+        F.expr("count_if(NOT is_repeat) AS records"),
+        total_quantity(counted_quantity()).alias("quantity"),
+        total_cost("list_cost").alias("list_cost"),
+    ]
+
+
+def read_priced_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return priced_usage(*read_tables(spark, data_dir, "billing_usage", "list_prices"))
 
 
 def job_usage(usage: DataFrame, days: Days = Days()) -> DataFrame:
@@ -120,11 +137,12 @@ def price_lookup_refresh(
 def price_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, cloud and SKU: the usage that has no price, and the usage that has several."""
     usage, prices = read_tables(spark, data_dir, "billing_usage", "list_prices")
-    keys = ["usage_date", "cloud", "sku_name"]
+    keys = ["usage_date", *_SKU]
     billed_periods = usage.groupBy(*keys, "usage_start_time", "usage_end_time").agg(
         F.count("*").alias("records"), F.sum("usage_quantity").alias("quantity")
     )
-    judged = _with_price_history(billed_periods, prices).selectExpr(
+    history = price_periods(prices).groupBy(*_SKU).agg(F.collect_list("period").alias("periods"))
+    judged = lookup(billed_periods, history, _SKU).selectExpr(
         "*",
         f"coalesce(array_size(filter(periods, period -> {_COVERS})), 0) AS covers",
         f"exists(periods, period -> {_OVERLAPS}) AS overlapped",
@@ -146,13 +164,13 @@ def sku_only_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     usage, prices = read_tables(spark, data_dir, "billing_usage", "list_prices")
     sku_rates = price_periods(prices).groupBy("sku_name")
-    sku_rates = sku_rates.agg(F.sum("period.price").cast(_RATE).alias("sku_rate"))
+    sku_rates = sku_rates.agg(F.sum("period.price").cast("decimal(19,6)").alias("sku_rate"))
     return (
         lookup(priced_usage(usage, prices), sku_rates, ["sku_name"])
         .groupBy("sku_name", F.trunc("usage_date", "month").alias("usage_month"))
         .agg(
-            total_quantity("usage_quantity").alias("quantity"),
-            total_cost(F.expr("usage_quantity * sku_rate")).alias("lookup_cost"),
+            total_quantity(counted_quantity()).alias("quantity"),
+            total_cost(counted_quantity() * F.col("sku_rate")).alias("lookup_cost"),
             total_cost("list_cost").alias("valid_cost"),
         )
         .withColumn("overstated_cost", cost_difference("lookup_cost", "valid_cost"))

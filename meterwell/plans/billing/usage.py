@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import total_quantity
+from meterwell.functions.tags import overlay_tags
 from meterwell.functions.times import epoch_ms
 from meterwell.operators.enrichment import with_cluster, with_warehouse, with_workspace
-from meterwell.plans.billing.job_definitions import with_job_name_and_tags
+from meterwell.operators.joins import is_broadcastable, lookup_at_once
+from meterwell.plans.billing.job_definitions import JOB, with_job_name_and_tags
+from meterwell.session import checkpointed
 from meterwell.settings import BillingScope, Days
 from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.schemas import PRODUCT_FEATURES
@@ -52,8 +55,16 @@ def usage_events(
             }
         )
     )
-    events = with_workspace(with_job_name_and_tags(flat, versions), resources)
-    return with_warehouse(with_cluster(events, resources, identity), resources, identity)
+
+    def describe(rows: DataFrame) -> DataFrame:
+        rows = with_workspace(with_job_name_and_tags(rows, versions), resources)
+        return with_warehouse(with_cluster(rows, resources, identity), resources, identity)
+
+    if is_broadcastable(resources.select("resource_id", "name", "source", "instance_pool_id")):
+        events = describe(flat)
+    else:
+        events = lookup_at_once(flat, ["cluster_id", "warehouse_id", *JOB], describe)
+    return events.withColumn("tags", overlay_tags(F.map_entries("custom_tags"), F.col("job_tags")))
 
 
 def other_workspaces(scope: BillingScope) -> Callable[[DataFrame], DataFrame] | None:
@@ -119,8 +130,11 @@ def merge_usage(totals: KeyedTable, usage: DataFrame, through: date) -> None:
     if merged is not None and through.toordinal() <= merged:
         return
     since = None if merged is None else date.fromordinal(merged) + timedelta(days=1)
-    load = _usage_amounts(usage.where(Days(since, through).include("ingestion_date")))
-    totals.upsert(through.toordinal(), _add_up(load.unionByName(totals.matching(load))))
+    arrived = _add_up(_usage_amounts(usage.where(Days(since, through).include("ingestion_date"))))
+    if merged is not None:
+        arrived = checkpointed(arrived)
+        arrived = _add_up(arrived.unionByName(totals.matching(arrived)))
+    totals.upsert(through.toordinal(), arrived)
 
 
 def late_usage_merge(

@@ -84,11 +84,13 @@ def collect(
         FEEDS[feed].collect(spark, data_dir, store.root, window)
         store_cursor(store, feed, window.now)
 
+    cursors = {feed: stored_cursor(store, feed) for feed in feeds}
+    windows = {feed: replace(collection, cursor=cursors[feed] or collection.cursor) for feed in feeds}
     steps = {}
-    for feed in feeds:
-        cursor = stored_cursor(store, feed)
-        window = replace(collection, cursor=cursor or collection.cursor)
-        if cursor is None or window.cursor_ms < window.now_ms:
+    for feed, window in windows.items():
+        if cursors[feed] is None:
+            store_cursor(store, feed, window.cursor)
+        if cursors[feed] is None or window.cursor_ms < window.now_ms:
             steps[feed] = partial(advance, feed, window)
     run_steps(store, "collector", steps)
 

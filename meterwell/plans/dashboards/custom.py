@@ -21,7 +21,7 @@ WEEKLY_OVERVIEW = {
     "costliest_skus": Panel(
         "priced_usage",
         Report(
-            {"list_cost": report.total("list_cost"), "clusters": report.unique("cluster_id")},
+            {"list_cost": report.total("list_cost"), "workspaces": report.unique("workspace_id")},
             facets=["sku_name"],
             since=DEFAULT_NOW - _WEEK,
             until=DEFAULT_NOW,

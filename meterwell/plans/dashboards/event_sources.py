@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions import links
+from meterwell.functions.log_formats import path_ids
 from meterwell.functions.times import DAY_MS, epoch_ms
-from meterwell.operators.enrichment import with_workspace, with_workspace_and_cluster
+from meterwell.operators.enrichment import (
+    with_cluster,
+    with_warehouse,
+    with_workspace,
+    with_workspace_and_cluster,
+)
 from meterwell.operators.lifecycle import open_entities
 from meterwell.plans.billing import job_costs
 from meterwell.plans.billing.job_definitions import with_job_name
-from meterwell.plans.billing.pricing import priced_usage, read_job_costs
+from meterwell.plans.billing.pricing import (
+    counted_quantity,
+    read_job_costs,
+    read_priced_usage,
+    usage_totals,
+)
 from meterwell.plans.billing.usage import usage_events
 from meterwell.plans.dataflows import feeds as dataflows
+from meterwell.plans.events import stamped
 from meterwell.plans.job_runs import feeds as job_runs
 from meterwell.plans.logs.records import log_records
 from meterwell.plans.logs.reports import listener_events
@@ -39,6 +51,10 @@ _DISPLAY_COLUMNS = {
 }
 
 
+def _day_ms(day: str) -> Column:
+    return F.unix_date(day).cast("bigint") * DAY_MS
+
+
 class EventSources:
     """Named sets of events, each with its time in `event_ms`.
 
@@ -57,13 +73,17 @@ class EventSources:
         self._store = Store(spark, store_dir) if store_dir else None
         self._derivations: dict[str, Callable[[], DataFrame]] = {
             "priced_usage": self._priced_usage,
+            "described_usage": lambda: usage_events(
+                self._priced_usage(), self._table("job_versions"), self._resources()
+            ),
+            "daily_usage_by_compute": self._daily_usage_by_compute,
             "daily_run_costs": lambda: self._daily(job_costs.daily_run_costs(self._job_costs())),
             "daily_job_costs": lambda: self._daily(job_costs.daily_job_costs(self._job_costs())),
             "daily_failures": lambda: self._daily(
-                job_costs.read_daily_failures(spark, data_dir, BillingScope())
+                job_costs.read_daily_failures(spark, data_dir, BillingScope(), collection.identity)
             ),
             "repairs": lambda: self._daily(
-                job_costs.read_repair_costs(spark, data_dir, BillingScope()), "last_day"
+                job_costs.read_repair_costs(spark, data_dir, BillingScope(), collection.identity), "last_day"
             ),
             "job_run_events": lambda: self._feed(job_runs.job_run_events, "job_runs"),
             "task_run_events": lambda: self._feed(job_runs.task_run_events, "job_runs"),
@@ -93,9 +113,13 @@ class EventSources:
             "listener_events": self._listener_events,
         }
 
+    def is_stored(self, name: str) -> bool:
+        return self._store is not None and self._store.exists(name)
+
     def __getitem__(self, name: str) -> DataFrame:
-        if self._store and self._store.exists(name):
-            events = self._store.read(name)
+        if self.is_stored(name):
+            derive = self._derivations.get(name)
+            events = self._store.read(name, derive and stamped(derive(), self.collection).schema)
         else:
             require_known("event source", [name], self._derivations)
             events = self._derivations[name]()
@@ -114,15 +138,20 @@ class EventSources:
         return read_job_costs(self.spark, self.data_dir)
 
     def _priced_usage(self) -> DataFrame:
-        usage = priced_usage(self._table("billing_usage"), self._table("list_prices"))
-        events = usage_events(
-            usage, self._table("job_versions"), self._resources(), self.collection.identity
+        return read_priced_usage(self.spark, self.data_dir).withColumns(
+            {"event_ms": epoch_ms("usage_start_time"), "usage_quantity": counted_quantity()}
         )
-        return events.withColumn("event_ms", F.col("usage_start_ms"))
+
+    def _daily_usage_by_compute(self) -> DataFrame:
+        compute = ("usage_metadata.cluster_id", "usage_metadata.warehouse_id")
+        usage = read_priced_usage(self.spark, self.data_dir)
+        totals = usage.groupBy("usage_date", "sku_name", *compute).agg(*usage_totals())
+        named = with_warehouse(with_cluster(totals, self._resources()), self._resources())
+        return named.withColumn("event_ms", _day_ms("usage_date"))
 
     def _daily(self, costs: DataFrame, day: str = "usage_date") -> DataFrame:
         named = with_workspace(with_job_name(costs, self._table("job_versions")), self._resources())
-        return named.withColumn("event_ms", F.unix_date(day).cast("bigint") * DAY_MS)
+        return named.withColumn("event_ms", _day_ms(day))
 
     def _feed(self, derive: Callable[..., DataFrame], table: str) -> DataFrame:
         return derive(self._table(table), self._resources(), self.collection)
@@ -146,7 +175,11 @@ class EventSources:
         return with_workspace_and_cluster(hosts, self._resources())
 
     def _log_records(self) -> DataFrame:
-        records = log_records(self._table("log_lines")).withColumn("event_ms", epoch_ms("log_time"))
+        records = (
+            log_records(self._table("log_lines"))
+            .withColumn("is_driver", ~F.col("log_type").rlike("^(executor|worker)-"))
+            .withColumns({"event_ms": epoch_ms("log_time"), **path_ids()})
+        )
         return with_workspace_and_cluster(records, self._resources())
 
     def _listener_events(self) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterwell.operators.report import Listing, Report
 from meterwell.plans.dashboards.event_sources import EventSources
+from meterwell.session import concurrently
+from meterwell.settings import require
+from meterwell.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -19,9 +24,6 @@ class Panel:
     source: str
     view: Report | Listing
 
-    def run(self, sources: EventSources) -> DataFrame:
-        return self.view.run(sources[self.source])
-
 
 def run_panels(panels: Mapping[str, Panel], sources: EventSources) -> DataFrame:
     """All panels' results, with one row per figure.
@@ -30,17 +32,37 @@ def run_panels(panels: Mapping[str, Panel], sources: EventSources) -> DataFrame:
     figure and `value` is its number. A listing's rows have no measure. `place` and `bucket_start`
     are null for panels without them.
     """
-    results = (_figures(title, panel.run(sources), panel.view) for title, panel in panels.items())
+    require(bool(panels), "define at least one report")
+    names = list(dict.fromkeys(panel.source for panel in panels.values()))
+    prepared = concurrently(
+        sources.spark, *(partial(_prepare, sources, name, panels) for name in names)
+    )
+    events = dict(zip(names, prepared))
+    results = (
+        _figures(title, panel.view.run(events[panel.source]), panel.view)
+        for title, panel in panels.items()
+    )
     return reduce(DataFrame.unionByName, results)
 
 
+def _prepare(sources: EventSources, name: str, panels: Mapping[str, Panel]) -> DataFrame:
+    """A source for its panels. One that several would derive is computed once, for all of them."""
+    views = [panel.view for panel in panels.values() if panel.source == name]
+    events = sources[name]
+    if len(views) == 1 or sources.is_stored(name):
+        return events
+    text = " ".join(expression for view in views for expression in view.expressions).lower()
+    mentioned = [column for column in events.columns if re.search(rf"\b{column}\b", text)]
+    return Store(sources.spark).replace(name, events.select(*mentioned))
+
+
 def _figures(title: str, result: DataFrame, view: Report | Listing) -> DataFrame:
     optional = {"place": "int", "bucket_start": "timestamp_ntz"}
     values = view.value_columns
     labels = ", ".join(f"`{name}`" for name in result.columns if name not in (*optional, *values))
     figures = ", ".join(f"'{name}', double(`{name}`)" for name in values)
-    return result.selectExpr(
-        f"'{title}' AS panel",
+    return result.withColumn("_title", F.lit(title)).selectExpr(
+        "_title AS panel",
         *(
             name if name in result.columns else f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in optional.items()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.operators.enrichment import with_workspace_and_cluster
+from meterwell.operators.enrichment import with_workspace, with_workspace_and_cluster
 from meterwell.operators.joins import lookup
 from meterwell.operators.lifecycle import lifecycle_events
 from meterwell.operators.state_counts import count_states
@@ -125,7 +125,8 @@ def dataflow_state_counts(
         for entity, rows in entities.items()
     )
     workspaces = log.select("workspace_id").union(resources.select("workspace_id"))
-    return count_states(dataflows.union(updates).union(flows), workspaces, _COUNTED_STATES)
+    counts = count_states(dataflows.union(updates).union(flows), workspaces, _COUNTED_STATES)
+    return with_workspace(counts, resources)
 
 
 def update_feed(

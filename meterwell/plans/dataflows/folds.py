@@ -34,13 +34,14 @@ def _outermost(aggregate: str, fields: tuple[str, ...], condition: str, name: st
     return F.expr(f"{aggregate}(struct({event})) FILTER (WHERE {condition}) AS {name}")
 
 
-def fold_updates(events: DataFrame) -> DataFrame:
+def fold_updates(events: DataFrame, *also_by: Column) -> DataFrame:
     """One row per update of `update_events`: its last status, milestones and durations.
 
-    An update that ended without ever starting has waited until its end.
+    An update that ended without ever starting has waited until its end. `also_by` splits an
+    update further, as a streaming window does.
     """
     return (
-        events.groupBy("update_id")
+        events.groupBy("update_id", *also_by)
         .agg(
             _first_time("kind = 'create_update'", "creation_ms"),
             _first_time("state = 'WAITING_FOR_RESOURCES'", "wait_start_ms"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwell.functions.links import short_update_id, short_workspace_name, update_link
 from meterwell.functions.times import utc_date
 from meterwell.operators.enrichment import with_workspace
-from meterwell.plans.billing.consumption import read_priced_usage, usage_totals
+from meterwell.plans.billing.pricing import read_priced_usage, usage_totals
 from meterwell.plans.dataflows.folds import (
     completed_updates,
     expectation_results,

@@ -13,6 +13,17 @@ from meterwell.settings import Collection, active_tags
 from meterwell.sources.store import Store
 
 
+def stamped(events: DataFrame, collection: Collection) -> DataFrame:
+    """Add what every stored event has: `tags`, `collected_at` and `event_date`."""
+    return events.withColumns(
+        {
+            "tags": tag_map(active_tags(collection.tags)),
+            "collected_at": utc_timestamp(F.lit(collection.now_ms)),
+            "event_date": utc_date("event_ms"),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class EventTable:
     """The table of one event type, partitioned by the UTC day of the events' own time.
@@ -26,18 +37,13 @@ class EventTable:
 
     def record(self, store: Store, events: DataFrame, collection: Collection) -> DataFrame:
         """Append the events not yet stored, with tags and collection time; return the table."""
-        stamped = events.withColumns(
-            {
-                "tags": tag_map(active_tags(collection.tags)),
-                "collected_at": utc_timestamp(F.lit(collection.now_ms)),
-                "event_date": utc_date("event_ms"),
-            }
-        )
-        return store.append_new(self.name, stamped, [*self.key, "event_ms"], day="event_date")
+        rows = stamped(events, collection)
+        return store.append_new(self.name, rows, [*self.key, "event_ms"], day="event_date")
 
     def record_summary(self, store: Store, counts: DataFrame, collection: Collection) -> DataFrame:
-        """Record rows that describe the moment of the collection, and return them as stored."""
+        """Record per-workspace counts as of the collection, and return the stored counts."""
         now = F.lit(collection.now_ms).cast("bigint")
         stored = self.record(store, counts.withColumn("event_ms", now), collection)
         at_now = (F.col("event_date") == utc_date(now)) & (F.col("event_ms") == now)
-        return stored.where(at_now).selectExpr(*counts.columns)
+        bare = counts.drop("workspace_name", "workspace_url")
+        return stored.where(at_now).selectExpr(*bare.columns)

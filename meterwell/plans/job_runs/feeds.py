@@ -127,7 +127,8 @@ def run_state_counts(
     )
     listed = resources.where("kind = 'workspace'").selectExpr("resource_id AS workspace_id")
     workspaces = collection.visible(snapshots).select("workspace_id").union(listed)
-    return count_states(sightings, workspaces, {"runs": ACTIVE_STATES, "tasks": ACTIVE_STATES})
+    counts = count_states(sightings, workspaces, {"runs": ACTIVE_STATES, "tasks": ACTIVE_STATES})
+    return with_workspace(counts, resources)
 
 
 def job_run_feed(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.links import run_link, short_workspace_name
 from meterwell.functions.times import (
+    DAY_MS,
     HOUR_MS,
     epoch_ms,
     floor_to,
     instant_ms,
+    midnight,
     span_ms,
     spelled_out,
     utc_date,
@@ -28,7 +30,7 @@ from meterwell.plans.job_runs.runs import (
     run_duration,
     task_duration,
 )
-from meterwell.settings import DEFAULT_NOW, require
+from meterwell.settings import DEFAULT_AS_OF
 from meterwell.sources.tables import read_table, read_tables
 
 
@@ -110,18 +112,18 @@ def slowest_job_runs(spark: SparkSession, data_dir: str, limit: int = 100) -> Da
 def job_run_state_series(
     spark: SparkSession,
     data_dir: str,
-    first_hour: datetime = DEFAULT_NOW - timedelta(days=14),
-    last_hour: datetime = DEFAULT_NOW,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 14,
     lookback: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """How many runs were in each active state at every whole hour, per workspace.
+    """Each workspace's runs by active state, at every whole hour of the `days` up to `as_of`.
 
     A snapshot holds from the first whole hour at or after its poll until the next snapshot does,
     and at most until the run's start leaves the lookback. So each snapshot is spread over its own
     few hours, and hours are never joined to runs.
     """
-    first, last = instant_ms(first_hour), instant_ms(last_hour)
-    require(first % HOUR_MS == last % HOUR_MS == 0, "the series must begin and end on whole hours")
+    last = instant_ms(midnight(as_of))
+    first = last - days * DAY_MS
 
     hour = floor_to(epoch_ms("polled_at"), HOUR_MS)
     next_whole_hour = F.when(F.col("polled_at") > utc_timestamp(hour), hour + HOUR_MS).otherwise(hour)

@@ -31,14 +31,15 @@ def join_continuations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     """Append each line without a log4j header to the file's nearest earlier line that has one.
 
     Gives `FILE`, the record's first `line_no` and `workspace_id`, its whole text as `line`, and
-    `line_count`. Lines before a file's first header stay on their own. `lines` holds no copies.
+    `line_count`. Lines before a file's first header stay on their own, and copies count once.
     """
     headed = running(
-        lines.withColumn("header_no", F.when(LOG4J.begins("line"), F.col("line_no"))),
-        {"record_no": greatest("header_no")},
+        distinct_lines(lines),
+        {"record_no": greatest(F.when(LOG4J.begins("line"), F.col("line_no")))},
         keys=FILE,
         order=["line_no"],
         block=floor_to("line_no", block_lines),
+        summarised_from=lines,
     )
     return (
         headed.groupBy(*FILE, F.coalesce("record_no", "line_no").alias("line_no"))
@@ -76,7 +77,7 @@ def parse_headers(records: DataFrame) -> DataFrame:
 def log_records(lines: DataFrame) -> DataFrame:
     """The typed records of all files that have a log type. Only `driver-log4j` joins lines."""
     multi_line = has_log_type("driver-log4j")
-    joined = join_continuations(distinct_lines(lines.where(multi_line)))
+    joined = join_continuations(lines.where(multi_line))
     single = (
         distinct_lines(lines.where(~multi_line))
         .select(*LINE, "workspace_id", "line", F.expr("1L AS line_count"), log_type().alias("log_type"))

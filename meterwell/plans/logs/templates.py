@@ -8,17 +8,16 @@ that is rare at its position is a parameter. No message is ever compared with an
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.log_formats import LINE_FORMS, log_type
-from meterwell.functions.times import instant_ms, utc_timestamp
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.plans.logs.records import distinct_lines, parse_headers
 from meterwell.session import checkpointed
-from meterwell.settings import DEFAULT_NOW, require
+from meterwell.settings import DEFAULT_AS_OF, require
 from meterwell.sources.tables import read_table
 
 WILDCARD = "<*>"
@@ -50,9 +49,9 @@ def learn_templates(shapes: DataFrame, variety: int = 5) -> DataFrame:
     slot = ["kind", "position", "word"]
     support = words.groupBy(*slot).agg(F.count("*").alias("shapes"))
     kinds = support.where(f"position = 0 AND shapes >= {variety}").selectExpr("kind", "shapes AS size")
-    parameters = lookup(support, kinds, ["kind"], "inner").where(f"shapes * {variety} <= size")
+    parameters = lookup_large(support, kinds, ["kind"], "inner").where(f"shapes * {variety} <= size")
     positions = (
-        lookup(words, parameters.select(*slot), slot, "left_semi")
+        lookup_large(words, parameters.select(*slot), slot, "left_semi")
         .groupBy("shape_id")
         .agg(F.collect_set("position").alias("positions"))
     )
@@ -66,7 +65,7 @@ def learn_templates(shapes: DataFrame, variety: int = 5) -> DataFrame:
         .selectExpr(*_SHAPE, f"array_join({masked}, ' ') AS template")
     )
     accepted = proposals.groupBy("level", "template").count().where(F.col("count") >= variety)
-    return lookup(proposals, accepted, ["template", "level"], "left_semi")
+    return lookup_large(proposals, accepted, ["template", "level"], "left_semi")
 
 
 def count_templates(messages: DataFrame, variety: int = 5) -> DataFrame:
@@ -96,22 +95,19 @@ def count_templates(messages: DataFrame, variety: int = 5) -> DataFrame:
     ).where("shape != ''")
     templates = learn_templates(by_shape.select(*_SHAPE).distinct(), variety)
     return (
-        lookup(by_shape, templates, _SHAPE)
+        lookup_large(by_shape, templates, _SHAPE)
         .groupBy("cluster_id", "level", F.coalesce("template", "shape").alias("template"))
         .agg(*sightings)
     )
 
 
 def log_message_templates(
-    spark: SparkSession,
-    data_dir: str,
-    new_since: datetime = DEFAULT_NOW - timedelta(days=1),
-    variety: int = 5,
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, variety: int = 5
 ) -> DataFrame:
     """The message templates of Spark driver and executor logs, counted per cluster.
 
-    `clusters` says how widespread a template is. `is_new` says that no cluster had logged it before
-    `new_since`. A line without a time of its own counts as of its collection.
+    `clusters` says how widespread a template is. `is_new` says that no cluster had logged it until
+    the day before `as_of`. A line without a time of its own counts as of its collection.
     """
     require(variety >= 2, "variety must be at least 2")
     console_types = [name for types in LINE_FORMS for name in types]
@@ -125,9 +121,9 @@ def log_message_templates(
     counts = checkpointed(count_templates(messages, variety))
     spread = counts.groupBy("template", "level").agg(
         F.count("*").alias("clusters"),
-        (F.min("first_seen") >= utc_timestamp(F.lit(instant_ms(new_since)))).alias("is_new"),
+        (F.to_date(F.min("first_seen")) >= as_of - timedelta(days=1)).alias("is_new"),
     )
-    return lookup(counts, spread, ["template", "level"]).selectExpr(
+    return lookup_large(counts, spread, ["template", "level"]).selectExpr(
         "cluster_id",
         "nullif(level, '') AS level",
         "xxhash64(level, template) AS template_id",

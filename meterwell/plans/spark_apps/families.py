@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.components import connected_components
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.plans.spark_apps import work
 
 _FAMILY = ["app_id", "family_id"]
@@ -21,7 +21,7 @@ def shared_stage_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = work.read_jobs(spark, data_dir).select(*work.SPARK_JOB, "stage_ids")
     listings = work.listed_stages(jobs)
     stages = listings.groupBy(*work.STAGE).agg(F.min("spark_job_id").alias("first_job"))
-    links = lookup(listings, stages, work.STAGE, "inner").selectExpr(
+    links = lookup_large(listings, stages, work.STAGE, "inner").selectExpr(
         "app_id AS graph", "spark_job_id AS node", "first_job AS parent"
     )
     roots = connected_components(links)
@@ -38,6 +38,6 @@ def shared_stage_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     families = members.groupBy(*_FAMILY).agg(
         F.count("*").alias("family_jobs"), F.sum("stages").alias("family_stages")
     )
-    return lookup(members, families, _FAMILY).select(
+    return lookup_large(members, families, _FAMILY).select(
         *work.SPARK_JOB, "family_id", "family_jobs", "family_stages"
     )

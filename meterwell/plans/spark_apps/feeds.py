@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.job_groups import LAUNCHER_IDS
 from meterwell.operators.enrichment import with_workspace_and_cluster
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.operators.lifecycle import lifecycle_events
 from meterwell.plans.events import EventTable
 from meterwell.plans.spark_apps import rejects, work
@@ -105,7 +105,7 @@ def stage_events(
     ran = f"{rejects.SOUND_STAGE} AND coalesce(completion_ms >= {collection.cursor_ms}, true)"
     measured = {**{name: name for name in _STAGE_TIMES}, **_STAGE_METRICS}
     described = (
-        lookup(stages.where(f"is_skipped OR {ran}"), work.stage_owners(jobs), work.STAGE)
+        lookup_large(stages.where(f"is_skipped OR {ran}"), work.stage_owners(jobs), work.STAGE)
         .withColumn("details", F.substring("details", 1, DETAILS_LENGTH))
         .selectExpr(
             *work.STAGE_ATTEMPT,
@@ -135,7 +135,7 @@ def task_events(
     current = stages.where(
         f"{rejects.SOUND_STAGE} AND coalesce(completion_ms >= {collection.cursor_ms}, true)"
     )
-    described = lookup(current, work.stage_owners(jobs), work.STAGE).selectExpr(
+    described = lookup_large(current, work.stage_owners(jobs), work.STAGE).selectExpr(
         *"app_id app_name workspace_id cluster_id stage_id".split(),
         *(f"{name} AS stage_{name}" for name in ("attempt_id", "name", "description", "status")),
         *_LAUNCHER_FIELDS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwell.functions.links import run_link, short_workspace_name
 from meterwell.functions.times import HOUR_MS
 from meterwell.operators.enrichment import with_workspace_and_cluster
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.operators.snapshots import first_per_key
 from meterwell.plans.billing.job_spend import run_costs
 from meterwell.plans.billing.pricing import read_job_costs
@@ -34,7 +34,7 @@ def spark_jobs_by_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
     task_runs = first_per_key(entries, _TASK_RUN, ["run_id", "position"])
     jobs = work.read_jobs(spark, data_dir).where("duration IS NOT NULL AND job_id IS NOT NULL")
     resources = read_table(spark, data_dir, "resource_list")
-    return with_workspace_and_cluster(lookup(jobs, task_runs, _TASK_RUN), resources).select(
+    return with_workspace_and_cluster(lookup_large(jobs, task_runs, _TASK_RUN), resources).select(
         *"app_id spark_job_id app_name description".split(),
         F.expr("duration / 1000 AS duration_seconds"),
         *"job_id task_run_id run_id run_name task_key".split(),
@@ -48,7 +48,7 @@ def run_efficiency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job run's list cost beside the executor time, collection, input and spill of its stages."""
     links = work.stage_links(work.read_jobs(spark, data_dir)).where("job_id IS NOT NULL")
     by_task_run = (
-        lookup(work.read_stages(spark, data_dir), links, work.STAGE, "inner")
+        lookup_large(work.read_stages(spark, data_dir), links, work.STAGE, "inner")
         .groupBy(*_TASK_RUN)
         .agg(
             F.count("*").alias("stages"),
@@ -60,7 +60,7 @@ def run_efficiency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "explode(array_distinct(tasks.run_id)) AS task_run_id",
     )
     runs = (
-        lookup(task_runs, by_task_run, _TASK_RUN, "inner")
+        lookup_large(task_runs, by_task_run, _TASK_RUN, "inner")
         .groupBy("workspace_id", "run_id", "job_id", "run_name")
         .agg(*(F.sum(name).alias(name) for name in ("stages", *_WORK)))
     )

@@ -11,7 +11,8 @@ WITH matched AS (
 )
 SELECT j.* REPLACE (lower(status) AS status), s.ms AS submission_ms, c.ms AS completion_ms,
     c.ms - s.ms AS duration, c.ms IS NULL AND coalesce(completion_time, '') != '' AS bad_completion,
-    if(fits, task.job::BIGINT, NULL) AS job_id, if(fits, task.run::BIGINT, NULL) AS task_run_id,
+    if(fits, try_cast(task.job AS BIGINT), NULL) AS job_id,
+    if(fits, try_cast(task.run AS BIGINT), NULL) AS task_run_id,
     coalesce(nullif(dataflow, ''), flow[1]) AS pipeline_id, flow[2] AS flow_id, flow[3] AS update_id
 FROM matched j
 LEFT JOIN spark_times s ON s.text = submission_time

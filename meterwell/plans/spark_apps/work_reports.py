@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.times import spark_time_ms
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup_large
 from meterwell.operators.ranking import top
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.spark_apps import work
@@ -42,7 +42,7 @@ def spark_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     completed = [
         ("job", ended_jobs),
         ("stage", work.completed_stages(stages)),
-        ("stage", lookup(stages.where("is_skipped"), settled, work.STAGE, "left_semi")),
+        ("stage", lookup_large(stages.where("is_skipped"), settled, work.STAGE, "left_semi")),
         ("task", work.stage_tasks(stages, "app_name").where("completion_ms IS NOT NULL")),
     ]
     labelled = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -31,6 +32,21 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Added on a single machine. Without Hadoop's native library every file and folder written starts a
+# process, so checksum files are left out and processes are started the cheap way. The other option
+# lets the JVM compile the long methods that Spark generates for wide rows.
+_LOCAL_TUNING = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.driver.extraJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=VFORK -XX:-DontCompileHugeMethods"
+    ),
+}
+
 
 def build_session(
     app_name: str = "meterwell",
@@ -38,7 +54,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session with the recommended tuning; `settings` override it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
+    local = _LOCAL_TUNING if sys.platform == "linux" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**TUNING, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

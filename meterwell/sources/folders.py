@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +20,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -44,10 +54,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small state file. A stop in the middle can leave it empty, which readers allow for."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    """Write a small state file beside its place and rename it, so that none is seen half written."""
+    system, draft = _locate(spark, f"{path}.draft")
+    stream = system.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, hadoop.Path(path), options)

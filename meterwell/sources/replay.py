@@ -35,5 +35,5 @@ def replay_table(
             rows = read_table(spark, data_dir, name)
             per_file = max(1, math.ceil(rows.count() / batches))
             rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-    files = len(spark.read.schema(ddl(TABLES[name])).parquet(folder).inputFiles())
+    files = folders.count_files(spark.read.schema(ddl(TABLES[name])).parquet(folder))
     return follow_table(spark, folder, name, max(1, math.ceil(files / batches)))

@@ -42,8 +42,8 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole content of the table."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        """Make `rows` the whole table, optionally partitioned by a column of few values."""
+        writer = rows.write.partitionBy(partition_by or []).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(name))
         return self._read_like(name, rows)
 

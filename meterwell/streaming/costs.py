@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwell.plans.billing.consumption import usage_totals
-from meterwell.plans.billing.pricing import priced_usage
-from meterwell.sources.keyed_table import KeyedTable
+from meterwell.plans.billing.pricing import priced_usage, usage_totals
 from meterwell.sources.tables import read_table
 from meterwell.streaming.runner import Pace, Stream
 
@@ -24,6 +22,4 @@ def stream_daily_cost(
     stream = Stream("daily_cost", spark, data_dir, store_dir, pace)
     usage = priced_usage(stream.read("billing_usage"), read_table(spark, data_dir, "list_prices"))
     totals = usage.groupBy(*_DAILY_SKU).agg(*usage_totals())
-    table = KeyedTable(stream.store, "live_daily_cost", totals.schema, _DAILY_SKU)
-    stream.run(totals, lambda changed, number: table.upsert(number, changed), "update")
-    return table.read()
+    return stream.upsert(totals, "live_daily_cost", _DAILY_SKU, "update")

@@ -14,7 +14,6 @@ from meterwell.operators.snapshots import without_copies
 from meterwell.plans.dataflows import event_log
 from meterwell.plans.dataflows.folds import FLOW, completed_flows, fold_flows, fold_updates
 from meterwell.session import concurrently
-from meterwell.sources.keyed_table import KeyedTable
 from meterwell.streaming.runner import Pace, Stream
 
 LIVE_LOGS = "live_dataflow_logs"
@@ -31,9 +30,7 @@ def stream_update_feed(
         .where("creation_ms IS NOT NULL")
         .drop("pipeline_name", "cluster_id")
     )
-    table = KeyedTable(stream.store, "live_updates", updates.schema, ["update_id"])
-    stream.run(updates, lambda changed, number: table.upsert(number, changed), "update")
-    return table.read()
+    return stream.upsert(updates, "live_updates", ["update_id"], "update")
 
 
 def stream_flow_feed(
@@ -46,9 +43,7 @@ def stream_flow_feed(
         *"status queue_ms completion_ms queue_duration duration".split(),
         *"backlog_bytes num_output_rows dropped_records".split(),
     )
-    table = KeyedTable(stream.store, "live_flows", flows.schema, FLOW)
-    stream.run(flows, lambda changed, number: table.upsert(number, changed), "update")
-    return table.read()
+    return stream.upsert(flows, "live_flows", FLOW, "update")
 
 
 def _log_rows(log: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwell.functions.times import span_ms
+from meterwell.functions.times import interval_text
 from meterwell.settings import require
+from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.replay import follow_table, replay_table
 from meterwell.sources.store import Store
 from meterwell.sources.tables import table_path
@@ -52,6 +53,20 @@ class Stream:
         folder = table_path(self._data_dir, table)
         return follow_table(spark, folder, table, self._pace.files_per_batch)
 
+    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str], output_mode: str) -> DataFrame:
+        """Keep a keyed table current with the rows that a stateful stream emits, and return it."""
+        table = KeyedTable(self.store, name, rows.schema, keys)
+
+        def apply(batch: DataFrame, number: int) -> None:
+            if table.has_applied(number):
+                # Spark advances its state only by computing the batch, even one already stored.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                table.upsert(number, batch)
+
+        self.run(rows, apply, output_mode)
+        return table.read()
+
     def run(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> None:
@@ -64,7 +79,7 @@ class Stream:
         if self._pace.every is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{span_ms(self._pace.every)} milliseconds")
+            writer = writer.trigger(processingTime=interval_text(self._pace.every))
         query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
         try:
             query.awaitTermination()
