@@ -70,7 +70,7 @@ def _collect(options: argparse.Namespace) -> None:
         cursor=options.first_cursor or now,
         now=now,
         lag=options.lag,
-        lookback=options.lookback,
+        lookback=options.lookback or None,
         identity=options.identity,
         tags=dict(options.tags),
         replay=options.now is not None,
@@ -138,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     collector.add_argument("--first-cursor", type=datetime.fromisoformat, help="default: now")
     collector.add_argument("--feeds", nargs="+", default=list(FEEDS), metavar="FEED")
     collector.add_argument("--lag", type=_seconds, default=Collection.lag, metavar="SECONDS")
-    collector.add_argument("--lookback", type=_seconds, metavar="SECONDS", help="default: no limit")
+    collector.add_argument(
+        "--lookback", type=_seconds, default="86400", metavar="SECONDS", help="0 for no limit"
+    )
     collector.add_argument("--tags", nargs="+", type=_tag, default=[], metavar="KEY=VALUE")
     for one in (billing, collector):
         one.add_argument("--identity", action="store_true", help="write user names and creators")

@@ -15,9 +15,12 @@ def short_update_id() -> Column:
     return F.substring("update_id", 1, 6)
 
 
-def run_link(run_id: str = "run_id") -> Column:
-    """The page of a job run or, given a task run's id column, of that task run."""
-    return F.concat("workspace_url", F.lit("/jobs/"), "job_id", F.lit("/runs/"), run_id)
+def run_link() -> Column:
+    return F.concat("workspace_url", F.lit("/jobs/"), "job_id", F.lit("/runs/"), "run_id")
+
+
+def task_link() -> Column:
+    return F.concat("workspace_url", F.lit("/jobs/"), "job_id", F.lit("/runs/"), "task_run_id")
 
 
 def update_link() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,62 +11,57 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.times import utc_timestamp
 
-DRIVER_LOG4J_PATH = "/platform/driver/logs/log4j-active.log"
-
-# Log types by path, for Spark driver hosts and for worker hosts.
-_EVENT_LOG = r"/platform/driver/eventlogs/([^/]+)/eventlog"
-_EXECUTOR_FOLDER = r"/platform/spark/work/(app-[^/]+)/([^/]+)"
-_INIT_SCRIPTS = r"/platform/init_scripts"
+# Log types by path, on Spark driver hosts and on worker hosts. A star is any text without a slash.
 _DRIVER_LOG_TYPES = {
-    "driver-log4j": r"/platform/driver/logs/log4j-active\.log",
-    "driver-stdout": r"/platform/driver/logs/stdout",
-    "driver-stderr": r"/platform/driver/logs/stderr",
-    "spark-eventlog": _EVENT_LOG,
-    "driver-init-script-stdout": _INIT_SCRIPTS + r"/[^/]+\.stdout\.log",
-    "driver-init-script-stderr": _INIT_SCRIPTS + r"/[^/]+\.stderr\.log",
+    "driver-log4j": "/platform/driver/logs/log4j-active.log",
+    "driver-stdout": "/platform/driver/logs/stdout",
+    "driver-stderr": "/platform/driver/logs/stderr",
+    "spark-eventlog": "/platform/driver/eventlogs/*/eventlog",
+    "driver-init-script-stdout": "/platform/init_scripts/*.stdout.log",
+    "driver-init-script-stderr": "/platform/init_scripts/*.stderr.log",
 }
 _WORKER_LOG_TYPES = {
-    "executor-stdout": _EXECUTOR_FOLDER + "/stdout",
-    "executor-stderr": _EXECUTOR_FOLDER + "/stderr",
-    "worker-init-script-stdout": _INIT_SCRIPTS + r"/[^/]+\.stdout\.log",
-    "worker-init-script-stderr": _INIT_SCRIPTS + r"/[^/]+\.stderr\.log",
+    "executor-stdout": "/platform/spark/work/app-*/*/stdout",
+    "executor-stderr": "/platform/spark/work/app-*/*/stderr",
+    "worker-init-script-stdout": "/platform/init_scripts/*.stdout.log",
+    "worker-init-script-stderr": "/platform/init_scripts/*.stderr.log",
 }
 
 
-def _path_is(pattern: str) -> Column:
-    return F.rlike("file_path", F.lit(rf"\A{pattern}\z"))
-
-
-def _path_part(pattern: str, group: int) -> Column:
-    return F.get(F.regexp_extract_all("file_path", F.lit(rf"\A{pattern}\z"), group), 0)
+def has_log_type(name: str) -> Column:
+    """Whether `file_path` and `is_driver` name a file of this type. Scans can skip data by it."""
+    path = {**_DRIVER_LOG_TYPES, **_WORKER_LOG_TYPES}[name]
+    on_host = "is_driver" if name in _DRIVER_LOG_TYPES else "NOT is_driver"
+    if "*" not in path:
+        return F.expr(f"{on_host} AND file_path = '{path}'")
+    pieces = path.split("*")
+    pattern = "[^/]+".join(map(re.escape, pieces))
+    return F.expr(
+        rf"{on_host} AND startswith(file_path, '{pieces[0]}') AND file_path RLIKE r'\A{pattern}\z'"
+    )
 
 
 def log_type() -> Column:
     """The type of the file named by `file_path` and `is_driver`; null for other files."""
-    on_driver, on_worker = (
-        F.coalesce(*(F.when(_path_is(pattern), name) for name, pattern in types.items()))
-        for types in (_DRIVER_LOG_TYPES, _WORKER_LOG_TYPES)
-    )
-    return F.when(F.col("is_driver"), on_driver).otherwise(on_worker)
+    names = [*_DRIVER_LOG_TYPES, *_WORKER_LOG_TYPES]
+    return F.coalesce(*(F.when(has_log_type(name), name) for name in names))
 
 
-def has_log_type(name: str) -> Column:
-    """A test for one log type, with a path prefix that the file scan can use to skip data."""
-    pattern = {**_DRIVER_LOG_TYPES, **_WORKER_LOG_TYPES}[name]
-    prefix = pattern.split("(")[0].split("[")[0].replace("\\", "")
-    on_host = F.col("is_driver") == (name in _DRIVER_LOG_TYPES)
-    return on_host & F.col("file_path").startswith(prefix) & _path_is(pattern)
+def _path_part(pattern: str, group: int) -> Column:
+    return F.get(F.regexp_extract_all("file_path", F.lit(rf"\A{pattern}\z"), group), 0)
 
 
 def path_ids() -> dict[str, Column]:
     """The ids that the path of a typed log file holds; null where it has none."""
     on_driver = F.col("is_driver")
-    executor_log = _EXECUTOR_FOLDER + "/std(?:out|err)"
+    event_log = "/platform/driver/eventlogs/([^/]+)/eventlog"
+    executor_log = "/platform/spark/work/(app-[^/]+)/([^/]+)/std(?:out|err)"
+    script_log = r"/platform/init_scripts/\d+_\d+_\d+_([^/]+)\.std(?:out|err)\.log"
     return {
-        "spark_context_id": F.when(on_driver, _path_part(_EVENT_LOG, 1)),
+        "spark_context_id": F.when(on_driver, _path_part(event_log, 1)),
         "app_id": F.when(~on_driver, _path_part(executor_log, 1)),
         "executor_id": F.when(~on_driver, _path_part(executor_log, 2)),
-        "script_name": _path_part(_INIT_SCRIPTS + r"/\d+_\d+_\d+_([^/]+)\.std(?:out|err)\.log", 1),
+        "script_name": _path_part(script_log, 1),
     }
 
 

@@ -59,6 +59,11 @@ def utc_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
 
 
+def utc_literal(instant: datetime) -> Column:
+    """A Python time as a zoneless UTC constant, which filters can push down to the files."""
+    return utc_timestamp(F.lit(instant_ms(instant)))
+
+
 def floor_to(number: Column | str, width: int) -> Column:
     """The greatest multiple of `width` at or below a whole number."""
     number = _column(number)
@@ -89,6 +94,11 @@ def event_time_ms(text: Column | str) -> Column:
     return _parse(text, _EVENT_TIME)
 
 
+def may_be_at_or_after(text: Column | str, instant: datetime) -> Column:
+    """A test of an unparsed ISO time, loose enough for any offset, that file statistics answer."""
+    return _column(text) >= (instant - timedelta(days=2)).date().isoformat()
+
+
 def spark_time_ms(text: Column | str) -> Column:
     """Read `2025-03-25T10:00:00.123GMT`; null for anything else."""
     return _parse(text, _SPARK_TIME)

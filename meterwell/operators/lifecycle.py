@@ -24,7 +24,7 @@ def lifecycle_events(
     due = entities.select("*", F.explode(instants).alias("event", "event_ms"))
     return due.where("event_ms IS NOT NULL").selectExpr(
         *(
-            f"IF(event = 'complete', `{name}`, NULL) AS `{name}`" if name in outcome else f"`{name}`"
+            f"IF(event = 'complete', {name}, NULL) AS {name}" if name in outcome else name
             for name in due.columns
         )
     )
@@ -32,4 +32,5 @@ def lifecycle_events(
 
 def open_entities(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest `start` event of each entity that has no `complete` event at all."""
-    return first_per_key(events, keys, [F.asc("event"), F.desc("event_ms")]).where("event = 'start'")
+    completions_first = [F.asc("event"), F.desc("event_ms")]
+    return first_per_key(events, keys, completions_first).where("event = 'start'")

@@ -62,7 +62,7 @@ def running(
         block: A value that never decreases along `order`. `in_order` makes one for any data.
         backwards: Run from each key's last row to its first.
         inclusive: Whether a row's own value counts.
-        summarised_from: Rows that fold to the same as `rows` in every block but are cheaper to read.
+        summarised_from: Cheaper rows that fold to the same as `rows` in every block.
     """
     direction, last_by = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
 

@@ -22,7 +22,7 @@ def points_in_ranges(
         points: `keys`, a whole number `at`, and a `detail` that orders points at the same position.
         block_width: The stretch of positions that one task orders for one key.
 
-    Returns `owner`, `points` and `first`, a struct of `at` and `detail` that is null without points.
+    Returns `owner`, `points` and `first`, a struct of `at` and `detail`; null without points.
     Ranges that are reversed or lack a bound or a key are ignored.
 
     The ends of the ranges are sorted in among the points. A range's count is then the points from

@@ -142,9 +142,11 @@ class Report:
         require(not closed or self.since < self.until, "since must lie before until")
         require(self.bucket is None or span_ms(self.bucket) > 0, "a bucket must have a length")
         require(closed or not self.compare_with, "compare_with needs since and until")
-        require(not self.fill_gaps or (closed and bool(self.bucket)), "fill_gaps needs a bucket, since and until")
-        require("rate" not in kinds or closed or bool(self.bucket), "a rate needs a bucket or a period")
-        require(self.top is None or (self.top > 0 and bool(self.facets)), "top needs facets and a positive number")
+        bucketed = self.bucket is not None
+        require(not self.fill_gaps or (closed and bucketed), "fill_gaps needs a bucket and period")
+        require("rate" not in kinds or closed or bucketed, "a rate needs a bucket or a period")
+        require(self.top is None or self.top > 0, "top must be positive")
+        require(self.top is None or bool(self.facets), "top needs facets")
 
     @property
     def value_columns(self) -> list[str]:
@@ -190,7 +192,7 @@ class Report:
         at_ms = F.expr(self.time)
         periods = {shift: self._in_period(at_ms, shift) for shift in self._shifts().values()}
         rows = events.where(self.where).where(reduce(or_, periods.values()))
-        shifts = F.array_compact(F.array(*(F.when(within, shift) for shift, within in periods.items())))
+        shifts = F.array_compact(F.array(*(F.when(periods[shift], shift) for shift in periods)))
         rows = rows.withColumn("_shift", F.explode(shifts) if self.compare_with else F.lit(0))
         facets = F.struct(*map(F.expr, self.facets or ["true AS everything"]))
         rows = rows.withColumns({"_at_ms": at_ms + F.col("_shift"), "_facets": facets})
@@ -226,7 +228,8 @@ class Report:
         return rows.groupBy(*keys).agg(*aggregates)
 
     def _without_gaps(self, result: DataFrame) -> DataFrame:
-        starts = f"sequence({instant_ms(self.since)}L, {instant_ms(self.until) - 1}L, {span_ms(self.bucket)}L)"
+        first, last = instant_ms(self.since), instant_ms(self.until) - 1
+        starts = f"sequence({first}L, {last}L, {span_ms(self.bucket)}L)"
         if self.facets:
             groups = result.select("_facets").distinct()
         else:

@@ -42,7 +42,8 @@ def _slices_by_hour(timeline: DataFrame) -> DataFrame:
 
 
 def _records_by_hour(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    return covered_usage(job_usage(usage), prices).withColumn("hour", clock_hour("usage_start_time"))
+    records = covered_usage(job_usage(usage), prices)
+    return records.withColumn("hour", clock_hour("usage_start_time"))
 
 
 def _hour_shares(timeline: DataFrame, results: str) -> DataFrame:

@@ -12,6 +12,7 @@ from meterwell.functions.tags import overlay_tags
 from meterwell.operators.joins import lookup
 from meterwell.plans.billing.job_definitions import with_job_name_and_tags
 from meterwell.plans.billing.pricing import counted_quantity, read_priced_usage, usage_totals
+from meterwell.session import checkpointed
 from meterwell.settings import DEFAULT_AS_OF, Days
 from meterwell.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def consumption_period_comparison(
         .unionByName(always_present, allowMissingColumns=True)
         .groupBy("scope", F.expr("IF(scope = 'sku', sku_name, NULL) AS sku_name"))
         .agg(*(add_up(name).alias(name) for name, (_, add_up) in totals.items()))
-        .withColumn("cost_change_percent", F.try_divide(100 * change, F.expr("double(earlier_cost)")))
+        .withColumn("cost_change_percent", F.try_divide(100 * change, "earlier_cost"))
     )
 
 
@@ -64,11 +65,11 @@ def daily_cost_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The row with a null SKU is the day's total.
     """
-    usage = read_table(spark, data_dir, "billing_usage")
-    calendar = usage.select(F.sequence(F.min("usage_date"), F.max("usage_date"))).scalar()
-    billed = read_priced_usage(spark, data_dir).groupBy("usage_date", "sku_name").agg(*usage_totals())
-    every_day = usage.select("sku_name").distinct().withColumn("calendar", calendar)
-    every_day = every_day.selectExpr("sku_name", "explode(calendar) AS usage_date")
+    priced = read_priced_usage(spark, data_dir)
+    billed = checkpointed(priced.groupBy("usage_date", "sku_name").agg(*usage_totals()))
+    calendar = billed.select(F.sequence(F.min("usage_date"), F.max("usage_date"))).scalar()
+    every_day = billed.select("sku_name").distinct().withColumn("calendar", calendar)
+    every_day = every_day.selectExpr("sku_name", "explode_outer(calendar) AS usage_date")
     return (
         billed.unionByName(every_day, allowMissingColumns=True)
         .groupingSets([["usage_date", "sku_name"], ["usage_date"]], "usage_date", "sku_name")
@@ -137,15 +138,17 @@ def approx_unique_counts(spark: SparkSession, data_dir: str, precision: int = 14
     One pass builds a HyperLogLog sketch of `2 ** precision` registers for each workspace and day.
     The three scopes are unions of those, with a typical error below one percent by default.
     """
-    runs = "IF(usage_metadata.job_run_id IS NULL, NULL, xxhash64(workspace_id, usage_metadata.job_run_id))"
+    cluster = F.expr("nullif(usage_metadata.cluster_id, '')")
+    run_id = F.col("usage_metadata.job_run_id")
+    run = F.when(run_id.isNotNull(), F.xxhash64("workspace_id", run_id))
     sketches = (
         read_table(spark, data_dir, "billing_usage")
         .where("workspace_id IS NOT NULL")
         .groupBy("usage_date", "workspace_id")
         .agg(
             F.count("*").alias("records"),
-            F.hll_sketch_agg(F.expr("nullif(usage_metadata.cluster_id, '')"), precision).alias("clusters"),
-            F.hll_sketch_agg(F.expr(runs), precision).alias("runs"),
+            F.hll_sketch_agg(cluster, precision).alias("clusters"),
+            F.hll_sketch_agg(run, precision).alias("runs"),
         )
     )
     return (

@@ -40,17 +40,14 @@ def daily_cost_forecast(
     require(history_days >= 7, "the history must span a whole week")
     require(horizon_days >= 1, "the horizon must be at least one day")
     history = Days.before(as_of, history_days)
+    past = _features("usage_date", history.first)
     moments = (
         read_priced_usage(spark, data_dir)
         .where(history.include("usage_date") & F.col("workspace_id").isNotNull())
         .groupBy("workspace_id", "usage_date")
         .agg(total_cost("list_cost").cast("double").alias("cost"))
         .groupBy("workspace_id")
-        .agg(
-            F.array(
-                *(F.sum(feature * F.col("cost")) for feature in _features("usage_date", history.first))
-            ).alias("moments")
-        )
+        .agg(F.array(*(F.sum(feature * F.col("cost")) for feature in past)).alias("moments"))
     )
     coefficients = [
         sum(weight * F.col("moments")[index] for index, weight in enumerate(row))

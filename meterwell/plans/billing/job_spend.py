@@ -122,7 +122,8 @@ def top_job_spenders(
     costs = read_job_costs(spark, data_dir, Days.before(as_of, days))
     by_id = costs.groupBy(*JOB, "run_as").agg(spend)
     by_name = with_workspace(with_job_name(by_id, versions), resources).groupBy(*spender).agg(spend)
-    return top(by_name, [F.desc("list_cost"), *spender], limit).select("place", *spender, "list_cost")
+    costliest = top(by_name, [F.desc("list_cost"), *spender], limit)
+    return costliest.select("place", *spender, "list_cost")
 
 
 def job_spend_growth(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -117,7 +117,8 @@ def _add_up(amounts: DataFrame) -> DataFrame:
 
 
 def daily_usage_table(store: Store, usage: DataFrame) -> KeyedTable:
-    return KeyedTable(store, DAILY_USAGE, _add_up(_usage_amounts(usage)).schema, _DAILY_USAGE_KEY)
+    schema = _add_up(_usage_amounts(usage)).schema
+    return KeyedTable(store, DAILY_USAGE, schema, _DAILY_USAGE_KEY, time_key="usage_date")
 
 
 def merge_usage(totals: KeyedTable, usage: DataFrame, through: date) -> None:
@@ -141,17 +142,18 @@ def late_usage_merge(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    load_ends: Sequence[date] = (date(2025, 2, 28), date(2025, 3, 31)),
+    load_ends: Sequence[date | None] = (date(2025, 2, 28), date(2025, 3, 31), None),
 ) -> DataFrame:
     """Merge newly ingested usage into the stored daily totals, correcting earlier days.
 
-    Each of `load_ends` closes one load, and a last load takes everything ingested after them.
+    Each of `load_ends` is the last ingestion day of one load, and None stands for the latest day
+    in the table. A day is merged only once, so name a day only after all of it has landed.
     `late_quantity` is the usage that a collection on the next morning would have missed.
     """
     usage = read_table(spark, data_dir, "billing_usage")
     totals = daily_usage_table(Store(spark, store_dir), usage)
     newest = usage.agg(F.max("ingestion_date")).first()[0]
     if newest is not None:
-        for through in [*sorted(end for end in load_ends if end < newest), newest]:
+        for through in sorted({min(end or newest, newest) for end in load_ends}):
             merge_usage(totals, usage, through)
     return totals.read()

@@ -85,7 +85,10 @@ def collect(
         store_cursor(store, feed, window.now)
 
     cursors = {feed: stored_cursor(store, feed) for feed in feeds}
-    windows = {feed: replace(collection, cursor=cursors[feed] or collection.cursor) for feed in feeds}
+    windows = {
+        feed: replace(collection, cursor=cursor or collection.cursor)
+        for feed, cursor in cursors.items()
+    }
     steps = {}
     for feed, window in windows.items():
         if cursors[feed] is None:

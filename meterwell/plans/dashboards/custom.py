@@ -103,5 +103,5 @@ def _panel(source: str, **fields: Any) -> Panel:
         "bucket": lambda span: timedelta(**span),
         "compare_with": lambda span: timedelta(**span),
     }
-    read = {name: readers[name](value) if name in readers else value for name, value in fields.items()}
+    read = fields | {name: readers[name](fields[name]) for name in fields.keys() & readers}
     return Panel(source, Report(**read))

@@ -10,31 +10,19 @@ from pyspark.sql import functions as F
 from meterwell.functions import links
 from meterwell.functions.log_formats import path_ids
 from meterwell.functions.times import DAY_MS, epoch_ms
-from meterwell.operators.enrichment import (
-    with_cluster,
-    with_warehouse,
-    with_workspace,
-    with_workspace_and_cluster,
-)
+from meterwell.operators import enrichment
 from meterwell.operators.lifecycle import open_entities
-from meterwell.plans.billing import job_costs
+from meterwell.plans.billing import job_costs, pricing
 from meterwell.plans.billing.job_definitions import with_job_name
-from meterwell.plans.billing.pricing import (
-    counted_quantity,
-    read_job_costs,
-    read_priced_usage,
-    usage_totals,
-)
 from meterwell.plans.billing.usage import usage_events
 from meterwell.plans.dataflows import feeds as dataflows
 from meterwell.plans.events import stamped
 from meterwell.plans.job_runs import feeds as job_runs
-from meterwell.plans.logs.records import log_records
-from meterwell.plans.logs.reports import listener_events
+from meterwell.plans.logs import records as logs
+from meterwell.plans.logs import reports as log_reports
 from meterwell.plans.spark_apps import feeds as spark_apps
-from meterwell.plans.spark_apps import samples, work
-from meterwell.plans.spark_apps.resource_reports import host_samples
-from meterwell.plans.sql_queries.feed import query_events
+from meterwell.plans.spark_apps import resource_reports, samples, work
+from meterwell.plans.sql_queries import feed as sql_queries
 from meterwell.settings import BillingScope, Collection, require_known
 from meterwell.sources.responses import parse_responses
 from meterwell.sources.store import Store
@@ -44,7 +32,7 @@ from meterwell.sources.tables import read_table
 _DISPLAY_COLUMNS = {
     "workspace": (links.short_workspace_name, {"workspace_name"}),
     "run_link": (links.run_link, {"workspace_url", "job_id", "run_id"}),
-    "task_link": (lambda: links.run_link("task_run_id"), {"workspace_url", "job_id", "task_run_id"}),
+    "task_link": (links.task_link, {"workspace_url", "job_id", "task_run_id"}),
     "short_update": (links.short_update_id, {"update_id"}),
     "update_link": (links.update_link, {"workspace_url", "pipeline_id", "update_id"}),
     "query_link": (links.query_link, {"workspace_url", "warehouse_id", "query_id"}),
@@ -55,134 +43,193 @@ def _day_ms(day: str) -> Column:
     return F.unix_date(day).cast("bigint") * DAY_MS
 
 
-class EventSources:
-    """Named sets of events, each with its time in `event_ms`.
+class DerivedEvents:
+    """One method per event source, which derives it from the landed tables.
 
-    A source that the collector has written to `store_dir` is read from there. Any other is derived
-    from the landed tables, as `collection` would derive it.
+    Billing sources cover `scope`, and the others what `collection` would collect.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        store_dir: str | None = None,
-        collection: Collection = Collection(identity=True),
+        self, spark: SparkSession, data_dir: str, collection: Collection, scope: BillingScope
     ) -> None:
-        self.spark, self.data_dir, self.collection = spark, data_dir, collection
-        self._store = Store(spark, store_dir) if store_dir else None
-        self._derivations: dict[str, Callable[[], DataFrame]] = {
-            "priced_usage": self._priced_usage,
-            "described_usage": lambda: usage_events(
-                self._priced_usage(), self._table("job_versions"), self._resources()
-            ),
-            "daily_usage_by_compute": self._daily_usage_by_compute,
-            "daily_run_costs": lambda: self._daily(job_costs.daily_run_costs(self._job_costs())),
-            "daily_job_costs": lambda: self._daily(job_costs.daily_job_costs(self._job_costs())),
-            "daily_failures": lambda: self._daily(
-                job_costs.read_daily_failures(spark, data_dir, BillingScope(), collection.identity)
-            ),
-            "repairs": lambda: self._daily(
-                job_costs.read_repair_costs(spark, data_dir, BillingScope(), collection.identity), "last_day"
-            ),
-            "job_run_events": lambda: self._feed(job_runs.job_run_events, "job_runs"),
-            "task_run_events": lambda: self._feed(job_runs.task_run_events, "job_runs"),
-            "job_run_summaries": lambda: self._summary(job_runs.run_state_counts, "job_runs"),
-            "open_job_runs": lambda: self._open("job_run_events", "workspace_id", "run_id"),
-            "update_events": lambda: self._feed(dataflows.update_lifecycle, "flow_events"),
-            "flow_run_events": lambda: self._feed(dataflows.flow_lifecycle, "flow_events"),
-            "expectation_events": lambda: self._feed(dataflows.expectation_events, "flow_events"),
-            "dataflow_summaries": lambda: self._summary(
-                dataflows.dataflow_state_counts, "flow_events"
-            ),
-            "open_updates": lambda: self._open("update_events", "update_id"),
-            "query_events": lambda: self._feed(query_events, "query_history"),
-            "spark_job_events": lambda: spark_apps.spark_job_events(
-                work.read_jobs(spark, data_dir), self._resources(), collection
-            ),
-            "spark_stage_events": lambda: self._stage_feed(spark_apps.stage_events),
-            "spark_task_events": lambda: self._stage_feed(spark_apps.task_events),
-            "open_spark_jobs": lambda: self._open(
-                "spark_job_events", *work.SPARK_JOB, "submission_ms"
-            ),
-            "executor_samples": lambda: self._samples(samples.executor_samples, "executors"),
-            "rdd_samples": lambda: self._samples(samples.rdd_samples, "rdds")["rdd"],
-            "rdd_partition_samples": lambda: self._samples(samples.rdd_samples, "rdds")["partition"],
-            "host_samples": self._host_samples,
-            "log_records": self._log_records,
-            "listener_events": self._listener_events,
-        }
-
-    def is_stored(self, name: str) -> bool:
-        return self._store is not None and self._store.exists(name)
+        self._spark, self._data_dir = spark, data_dir
+        self._collection, self._scope = collection, scope
+        self._resources = self._table("resource_list")
+
+    def priced_usage(self) -> DataFrame:
+        usage = pricing.read_priced_usage(self._spark, self._data_dir)
+        return usage.where(self._scope.days.include("usage_date")).withColumns(
+            {"event_ms": epoch_ms("usage_start_time"), "usage_quantity": pricing.counted_quantity()}
+        )
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if self.is_stored(name):
-            derive = self._derivations.get(name)
-            events = self._store.read(name, derive and stamped(derive(), self.collection).schema)
-        else:
-            require_known("event source", [name], self._derivations)
-            events = self._derivations[name]()
-        held = set(events.columns)
-        return events.withColumns(
-            {column: make() for column, (make, needs) in _DISPLAY_COLUMNS.items() if needs <= held}
+    def described_usage(self) -> DataFrame:
+        return usage_events(self.priced_usage(), self._table("job_versions"), self._resources)
+
+    def daily_usage_by_compute(self) -> DataFrame:
+        totals = (
+            self.priced_usage()
+            .groupBy(
+                "usage_date", "sku_name", "usage_metadata.cluster_id", "usage_metadata.warehouse_id"
+            )
+            .agg(*pricing.usage_totals())
+            .withColumn("event_ms", _day_ms("usage_date"))
         )
+        totals = enrichment.with_cluster(totals, self._resources)
+        return enrichment.with_warehouse(totals, self._resources)
 
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def daily_run_costs(self) -> DataFrame:
+        return self._of_jobs(job_costs.daily_run_costs(self._job_costs()))
 
-    def _resources(self) -> DataFrame:
-        return self._table("resource_list")
+    def daily_job_costs(self) -> DataFrame:
+        return self._of_jobs(job_costs.daily_job_costs(self._job_costs()))
 
-    def _job_costs(self) -> DataFrame:
-        return read_job_costs(self.spark, self.data_dir)
+    def daily_failures(self) -> DataFrame:
+        return self._of_jobs(self._charged(job_costs.read_daily_failures))
 
-    def _priced_usage(self) -> DataFrame:
-        return read_priced_usage(self.spark, self.data_dir).withColumns(
-            {"event_ms": epoch_ms("usage_start_time"), "usage_quantity": counted_quantity()}
-        )
+    def repairs(self) -> DataFrame:
+        return self._of_jobs(self._charged(job_costs.read_repair_costs), day="last_day")
+
+    def job_run_events(self) -> DataFrame:
+        return self._feed(job_runs.job_run_events, "job_runs")
+
+    def task_run_events(self) -> DataFrame:
+        return self._feed(job_runs.task_run_events, "job_runs")
+
+    def job_run_summaries(self) -> DataFrame:
+        return self._summary(job_runs.run_state_counts, "job_runs")
+
+    def update_events(self) -> DataFrame:
+        return self._feed(dataflows.update_lifecycle, "flow_events")
+
+    def flow_run_events(self) -> DataFrame:
+        return self._feed(dataflows.flow_lifecycle, "flow_events")
+
+    def expectation_events(self) -> DataFrame:
+        return self._feed(dataflows.expectation_events, "flow_events")
+
+    def dataflow_summaries(self) -> DataFrame:
+        return self._summary(dataflows.dataflow_state_counts, "flow_events")
+
+    def query_events(self) -> DataFrame:
+        return self._feed(sql_queries.query_events, "query_history")
+
+    def spark_job_events(self) -> DataFrame:
+        return spark_apps.spark_job_events(self._spark_jobs(), self._resources, self._collection)
+
+    def spark_stage_events(self) -> DataFrame:
+        return self._stage_feed(spark_apps.stage_events)
+
+    def spark_task_events(self) -> DataFrame:
+        return self._stage_feed(spark_apps.task_events)
+
+    def executor_samples(self) -> DataFrame:
+        return samples.executor_samples(self._responses("executors"), self._resources)
+
+    def rdd_samples(self) -> DataFrame:
+        return samples.rdd_samples(self._responses("rdds"), self._resources)["rdd"]
+
+    def rdd_distribution_samples(self) -> DataFrame:
+        return samples.rdd_samples(self._responses("rdds"), self._resources)["distribution"]
+
+    def rdd_partition_samples(self) -> DataFrame:
+        return samples.rdd_samples(self._responses("rdds"), self._resources)["partition"]
 
-    def _daily_usage_by_compute(self) -> DataFrame:
-        compute = ("usage_metadata.cluster_id", "usage_metadata.warehouse_id")
-        usage = read_priced_usage(self.spark, self.data_dir)
-        totals = usage.groupBy("usage_date", "sku_name", *compute).agg(*usage_totals())
-        named = with_warehouse(with_cluster(totals, self._resources()), self._resources())
-        return named.withColumn("event_ms", _day_ms("usage_date"))
+    def host_samples(self) -> DataFrame:
+        hosts = resource_reports.host_samples(self._table("api_responses"))
+        return self._located(hosts, F.col("sample_ms"))
 
-    def _daily(self, costs: DataFrame, day: str = "usage_date") -> DataFrame:
-        named = with_workspace(with_job_name(costs, self._table("job_versions")), self._resources())
+    def log_records(self) -> DataFrame:
+        records = logs.log_records(self._table("log_lines"))
+        records = records.withColumn("is_driver", ~F.col("log_type").rlike("^(executor|worker)-"))
+        return self._located(records.withColumns(path_ids()), epoch_ms("log_time"))
+
+    def listener_events(self) -> DataFrame:
+        events = log_reports.listener_events(self._table("log_lines"))
+        return self._located(events, epoch_ms("collected_at"))
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
+
+    def _job_costs(self) -> DataFrame:
+        return pricing.read_job_costs(self._spark, self._data_dir, self._scope.days)
+
+    def _charged(self, read: Callable[..., DataFrame]) -> DataFrame:
+        return read(self._spark, self._data_dir, self._scope, self._collection.identity)
+
+    def _of_jobs(self, costs: DataFrame, day: str = "usage_date") -> DataFrame:
+        named = with_job_name(costs, self._table("job_versions"))
+        named = enrichment.with_workspace(named, self._resources)
         return named.withColumn("event_ms", _day_ms(day))
 
     def _feed(self, derive: Callable[..., DataFrame], table: str) -> DataFrame:
-        return derive(self._table(table), self._resources(), self.collection)
+        return derive(self._table(table), self._resources, self._collection)
 
     def _summary(self, derive: Callable[..., DataFrame], table: str) -> DataFrame:
-        return self._feed(derive, table).withColumn("event_ms", F.lit(self.collection.now_ms))
+        return self._feed(derive, table).withColumn("event_ms", F.lit(self._collection.now_ms))
 
-    def _open(self, source: str, *keys: str) -> DataFrame:
-        return open_entities(self[source], keys)
+    def _spark_jobs(self) -> DataFrame:
+        return work.read_jobs(self._spark, self._data_dir)
 
     def _stage_feed(self, derive: Callable[..., DataFrame]) -> DataFrame:
         stages = work.newest_stages(self._table("spark_stages"), tasks=F.map_values("tasks"))
-        jobs = work.read_jobs(self.spark, self.data_dir)
-        return derive(stages, jobs, self._resources(), self.collection)
+        return derive(stages, self._spark_jobs(), self._resources, self._collection)
+
+    def _responses(self, endpoint: str) -> DataFrame:
+        return parse_responses(self._table("api_responses"), endpoint)
+
+    def _located(self, rows: DataFrame, event_ms: Column) -> DataFrame:
+        timed = rows.withColumn("event_ms", event_ms)
+        return enrichment.with_workspace_and_cluster(timed, self._resources)
 
-    def _samples(self, derive: Callable, endpoint: str):
-        return derive(parse_responses(self._table("api_responses"), endpoint), self._resources())
 
-    def _host_samples(self) -> DataFrame:
-        hosts = host_samples(self._table("api_responses")).withColumnRenamed("sample_ms", "event_ms")
-        return with_workspace_and_cluster(hosts, self._resources())
+DERIVED_SOURCES = [name for name in vars(DerivedEvents) if not name.startswith("_")]
 
-    def _log_records(self) -> DataFrame:
-        records = (
-            log_records(self._table("log_lines"))
-            .withColumn("is_driver", ~F.col("log_type").rlike("^(executor|worker)-"))
-            .withColumns({"event_ms": epoch_ms("log_time"), **path_ids()})
+# The start events that have no completion, by the source they are in and the key of its entities.
+OPEN_SOURCES = {
+    "open_job_runs": ("job_run_events", ["workspace_id", "run_id"]),
+    "open_updates": ("update_events", ["update_id"]),
+    "open_spark_jobs": ("spark_job_events", [*work.SPARK_JOB, "submission_ms"]),
+}
+
+
+class EventSources:
+    """Sets of events by name, each with its time in `event_ms`.
+
+    A table of that name in `store_dir` is read from there. Any other source is derived.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        collection: Collection = Collection(identity=True),
+        scope: BillingScope = BillingScope(),
+    ) -> None:
+        self.spark = spark
+        self._store = Store(spark, store_dir) if store_dir else None
+        self._collection = collection
+        self._derived = DerivedEvents(spark, data_dir, collection, scope)
+
+    def is_stored(self, name: str) -> bool:
+        return self._store is not None and self._store.exists(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in OPEN_SOURCES:
+            source, keys = OPEN_SOURCES[name]
+            return open_entities(self[source], keys)
+        events = self._read(name) if self.is_stored(name) else self._derive(name)
+        held = set(events.columns)
+        return events.withColumns(
+            {column: make() for column, (make, needs) in _DISPLAY_COLUMNS.items() if needs <= held}
         )
-        return with_workspace_and_cluster(records, self._resources())
 
-    def _listener_events(self) -> DataFrame:
-        events = listener_events(self._table("log_lines"))
-        timed = events.withColumn("event_ms", epoch_ms("collected_at"))
-        return with_workspace_and_cluster(timed, self._resources())
+    def _derive(self, name: str) -> DataFrame:
+        require_known("event source", [name], [*DERIVED_SOURCES, *OPEN_SOURCES])
+        return getattr(self._derived, name)()
+
+    def _read(self, name: str) -> DataFrame:
+        """A feed's table is read by the feed's own schema, so it may still be empty."""
+        if name not in DERIVED_SOURCES:
+            return self._store.read(name)
+        return self._store.read(name, stamped(self._derive(name), self._collection).schema)

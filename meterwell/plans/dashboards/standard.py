@@ -23,7 +23,7 @@ from meterwell.operators.report import (
 )
 from meterwell.plans.dashboards.event_sources import EventSources
 from meterwell.plans.dashboards.panels import Panel, run_panels
-from meterwell.settings import DEFAULT_AS_OF
+from meterwell.settings import DEFAULT_AS_OF, BillingScope, Days
 
 MINUTE, HOUR, DAY, WEEK = (timedelta(**{unit: 1}) for unit in ("minutes", "hours", "days", "weeks"))
 
@@ -165,7 +165,9 @@ def query_panels() -> dict[str, Panel]:
             rank_by=f"-{ratio}",
         ),
         **{
-            title: listing(metric, "query_text", "query_link", where=f"{metric} > 0", rank_by=metric)
+            title: listing(
+                metric, "query_text", "query_link", where=f"{metric} > 0", rank_by=metric
+            )
             for title, metric in (
                 ("most_spill", "spill_to_disk_bytes"),
                 ("most_shuffle", "network_sent_bytes"),
@@ -330,14 +332,16 @@ def consumption_dashboard(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """A month of consumption and cost: in total, by day, and by SKU, cluster and warehouse."""
-    return run_panels(consumption_panels(as_of), EventSources(spark, data_dir))
+    sources = EventSources(spark, data_dir, scope=BillingScope(Days.before(as_of, 31 + 61)))
+    return run_panels(consumption_panels(as_of), sources)
 
 
 def job_cost_dashboard(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Job spend and its trend, with the costliest, most failing and most repaired jobs."""
-    return run_panels(job_cost_panels(as_of), EventSources(spark, data_dir))
+    sources = EventSources(spark, data_dir, scope=BillingScope(Days.before(as_of, 7 * (13 + 26))))
+    return run_panels(job_cost_panels(as_of), sources)
 
 
 def query_dashboard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

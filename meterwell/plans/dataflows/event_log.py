@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.times import event_time_ms
+from meterwell.functions.times import event_time_ms, may_be_at_or_after
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import without_copies
 from meterwell.plans.events import EventTable
@@ -22,51 +22,56 @@ UPDATE_ENDED = "state IN ('COMPLETED', 'CANCELED', 'FAILED')"
 FLOW_ENDED = "status IN ('COMPLETED', 'STOPPED', 'SKIPPED', 'FAILED', 'EXCLUDED')"
 
 
-def timed(log: DataFrame) -> DataFrame:
-    """Add `event_ms`, null for an unreadable time, and `kind`, the event type in lower case."""
-    return log.withColumns({"event_ms": event_time_ms("event_time"), "kind": F.lower("event_type")})
+def _entries(log: DataFrame, *fields: str) -> DataFrame:
+    """The given fields of each entry, its `kind` (its type in lower case) and its `event_ms`."""
+    picked = log.selectExpr(
+        "event_id", "workspace_id", "event_time", "lower(event_type) AS kind", *fields
+    )
+    return picked.withColumn("event_ms", event_time_ms("event_time"))
+
+
+def _origin(names: str) -> list[str]:
+    return [f"origin.{name}" for name in names.split()]
 
 
 def update_events(log: DataFrame) -> DataFrame:
     """The entries that create an update (`kind` is `create_update`) or report its `state`."""
     return (
-        timed(log)
-        .where(
-            "origin.update_id IS NOT NULL AND (kind = 'create_update' AND details IS NOT NULL"
-            " OR kind = 'update_progress' AND details.update_progress IS NOT NULL)"
-            " AND event_ms IS NOT NULL"
+        _entries(
+            log,
+            *_origin("update_id pipeline_id pipeline_name cluster_id"),
+            "details IS NOT NULL AS has_details",
+            "details.update_progress AS progress",
         )
-        .selectExpr(
-            *"event_id event_ms kind workspace_id".split(),
-            *(f"origin.{name}" for name in "update_id pipeline_id pipeline_name cluster_id".split()),
-            "IF(kind = 'update_progress', details.update_progress.state, NULL) AS state",
+        .where(
+            "kind = 'create_update' AND has_details"
+            " OR kind = 'update_progress' AND progress IS NOT NULL"
         )
+        .where("update_id IS NOT NULL AND event_ms IS NOT NULL")
+        .withColumn("state", F.expr("IF(kind = 'update_progress', progress.state, NULL)"))
     )
 
 
 def flow_events(log: DataFrame) -> DataFrame:
     """The entries that report a flow's `status`, in upper case, with any metrics they carry."""
-    origin = "update_id flow_name flow_id pipeline_id pipeline_name cluster_id".split()
-    return (
-        timed(log)
-        .where(
-            "kind = 'flow_progress' AND details.flow_progress IS NOT NULL"
-            " AND origin.update_id IS NOT NULL AND origin.flow_name IS NOT NULL"
-            " AND event_ms IS NOT NULL"
-        )
-        .selectExpr(
-            *"event_id event_ms workspace_id".split(),
-            *(f"origin.{name}" for name in origin),
-            "upper(details.flow_progress.status) AS status",
-            "details.flow_progress.metrics.*",
-            "details.flow_progress.data_quality",
-            "details.flow_progress.data_quality.dropped_records",
-        )
+    return _entries(
+        log.where("details.flow_progress IS NOT NULL"),
+        *_origin("update_id flow_name flow_id pipeline_id pipeline_name cluster_id"),
+        "upper(details.flow_progress.status) AS status",
+        "details.flow_progress.metrics.*",
+        "details.flow_progress.data_quality",
+        "details.flow_progress.data_quality.dropped_records",
+    ).where(
+        "kind = 'flow_progress' AND update_id IS NOT NULL AND flow_name IS NOT NULL"
+        " AND event_ms IS NOT NULL"
     )
 
 
 def due(events: DataFrame, collection: Collection) -> DataFrame:
     """The events within the lookback that are old enough for the log to be complete up to them."""
+    if collection.lookback:
+        earliest = collection.now - collection.lookback
+        events = events.where(may_be_at_or_after("event_time", earliest))
     event_ms = F.col("event_ms")
     return events.where(
         (event_ms <= collection.lagged_now_ms) & collection.within_lookback(event_ms)
@@ -83,24 +88,29 @@ def updates_ended_earlier(log: DataFrame, collection: Collection) -> DataFrame:
     )
 
 
-def _fault() -> Column:
-    """The first reason, if any, for which a `timed` entry cannot be used at all."""
-    return F.expr(
-        """CASE
-            WHEN kind IS NULL OR kind NOT IN ('create_update', 'update_progress', 'flow_progress')
-                THEN 'other_type'
-            WHEN origin IS NULL THEN 'no_origin'
-            WHEN details IS NULL THEN 'no_details'
-            WHEN event_ms IS NULL THEN 'bad_time'
-        END"""
-    )
+def _screened(log: DataFrame) -> DataFrame:
+    """Each entry with the first `reason`, if any, for which it cannot be used at all."""
+    reason = """CASE
+        WHEN kind IS NULL OR kind NOT IN ('create_update', 'update_progress', 'flow_progress')
+            THEN 'other_type'
+        WHEN lacks_origin THEN 'no_origin'
+        WHEN lacks_details THEN 'no_details'
+        WHEN event_ms IS NULL THEN 'bad_time'
+    END"""
+    return _entries(
+        log,
+        "origin.update_id",
+        "origin IS NULL AS lacks_origin",
+        "details IS NULL AS lacks_details",
+    ).withColumn("reason", F.expr(reason))
 
 
 def malformed_events(log: DataFrame) -> DataFrame:
     """Update and flow entries that lack an origin, details or a readable time, with the reason."""
-    faulty = timed(log).withColumn("reason", _fault()).where("reason != 'other_type'")
-    described = faulty.select("event_id", "workspace_id", "event_type", "event_time", "reason")
-    return without_copies(described, ["event_id"])
+    faulty = _screened(log).where("reason != 'other_type'")
+    return without_copies(faulty, ["event_id"]).select(
+        "event_id", "workspace_id", "update_id", "kind", "event_time", "reason"
+    )
 
 
 def event_admission_audit(
@@ -113,12 +123,8 @@ def event_admission_audit(
     log = read_table(spark, data_dir, "flow_events")
     too_new = F.when(F.col("event_ms") > collection.lagged_now_ms, "too_new")
     screened = (
-        timed(log)
-        .groupBy(
-            "workspace_id",
-            F.col("origin.update_id").alias("update_id"),
-            F.coalesce(_fault(), too_new).alias("fault"),
-        )
+        _screened(log)
+        .groupBy("workspace_id", "update_id", F.coalesce("reason", too_new).alias("fault"))
         .agg(F.count_distinct("event_id").alias("events"), F.count("*").alias("deliveries"))
     )
     ended = updates_ended_earlier(log, collection).withColumn("ended", F.lit("old_update"))
@@ -132,7 +138,7 @@ def event_admission_audit(
 def log_records(log: DataFrame) -> DataFrame:
     """Entries of any type with a readable time, flattened. Copies are still among them."""
     return (
-        timed(log)
+        log.withColumn("event_ms", event_time_ms("event_time"))
         .where("event_ms IS NOT NULL")
         .selectExpr(
             *"event_id event_ms workspace_id event_type level maturity_level message".split(),
@@ -162,7 +168,8 @@ def update_log_feed(
     """Append the log entries from the cursor on to the dataflow log table; return the table."""
     store = Store(spark, store_dir)
     log = read_table(spark, data_dir, "flow_events")
-    records = log_records(log).where(F.col("event_ms") >= collection.cursor_ms)
+    recent = log.where(may_be_at_or_after("event_time", collection.cursor))
+    records = log_records(recent).where(F.col("event_ms") >= collection.cursor_ms)
     if collection.replay:
         records = records.where(F.col("event_ms") <= collection.now_ms)
     stored, _ = concurrently(

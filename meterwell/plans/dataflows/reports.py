@@ -20,7 +20,9 @@ from meterwell.sources.tables import read_table
 
 def open_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that were created and never seen to end, with links to them."""
-    updates = read_updates(spark, data_dir).where("creation_ms IS NOT NULL AND completion_ms IS NULL")
+    updates = read_updates(spark, data_dir).where(
+        "creation_ms IS NOT NULL AND completion_ms IS NULL"
+    )
     return with_workspace(updates, read_table(spark, data_dir, "resource_list")).select(
         "update_id",
         "workspace_id",
@@ -38,7 +40,8 @@ def update_duration_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily number, failures and mean duration of completed updates, by workspace and dataflow."""
     return (
         completed_updates(read_updates(spark, data_dir))
-        .groupBy("workspace_id", "pipeline_name", utc_date("completion_ms").alias("completion_date"))
+        .withColumn("completion_date", utc_date("completion_ms"))
+        .groupBy("workspace_id", "pipeline_name", "completion_date")
         .agg(
             F.count("*").alias("updates"),
             F.expr("count_if(status = 'FAILED') AS failed_updates"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwell.functions.tags import tag_map
-from meterwell.functions.times import utc_date, utc_timestamp
+from meterwell.functions.times import utc_date, utc_literal
 from meterwell.settings import Collection, active_tags
 from meterwell.sources.store import Store
 
@@ -18,7 +18,7 @@ def stamped(events: DataFrame, collection: Collection) -> DataFrame:
     return events.withColumns(
         {
             "tags": tag_map(active_tags(collection.tags)),
-            "collected_at": utc_timestamp(F.lit(collection.now_ms)),
+            "collected_at": utc_literal(collection.now),
             "event_date": utc_date("event_ms"),
         }
     )

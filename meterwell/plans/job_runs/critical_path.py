@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.plans.job_runs.runs import RUN, newest_runs, task_duration
+from meterwell.plans.job_runs.runs import PHASES, RUN, newest_runs, task_duration, task_fields
 from meterwell.sources.tables import read_table
 
 # The helpers below travel with the tasks, so executors need not have this package installed.
@@ -50,8 +50,9 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     The entries of a repaired task add up to one node. A run whose dependencies form a cycle has no
     chains. A run's graph lies within its one row, so it is walked there and needs no shuffle.
     """
+    tasks = task_fields("task_key", "depends_on", *PHASES)
     graph = F.transform(
-        F.filter("tasks", lambda task: task["task_key"].isNotNull()),
+        F.filter(tasks, lambda task: task["task_key"].isNotNull()),
         lambda task: F.struct(
             task["task_key"].alias("task_key"),
             task["depends_on"].alias("depends_on"),

@@ -16,6 +16,7 @@ from meterwell.plans.job_runs.runs import (
     has_several_tasks,
     newest_runs,
     run_duration,
+    task_fields,
 )
 from meterwell.settings import Collection
 from meterwell.sources.store import Store
@@ -73,6 +74,7 @@ def _events(rows: DataFrame, collection: Collection) -> DataFrame:
 
 def job_run_events(snapshots: DataFrame, resources: DataFrame, collection: Collection) -> DataFrame:
     """The runs that started, and those that ended, at or after the cursor."""
+    snapshots = snapshots.withColumn("tasks", task_fields("run_id"))
     runs = _current_runs(snapshots, collection).fillna(0, _ZERO_UNTIL_SET)
     runs = runs.withColumns(
         {

@@ -25,10 +25,12 @@ from meterwell.operators.ranking import top
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.job_runs.runs import (
     ACTIVE_STATES,
+    PHASES,
     RUN,
     read_newest_runs,
     run_duration,
     task_duration,
+    task_fields,
 )
 from meterwell.settings import DEFAULT_AS_OF
 from meterwell.sources.tables import read_table, read_tables
@@ -66,11 +68,12 @@ def completions(runs: DataFrame) -> DataFrame:
         "queue_duration",
         run_duration().alias("duration"),
     )
+    shared = ("task_key", "state", "end_ms", "queue_duration")
     tasks = F.transform(
-        "tasks",
+        task_fields(*shared, *PHASES),
         lambda task: F.struct(
             F.lit("task").alias("entity"),
-            *(task[name].alias(name) for name in ("task_key", "state", "end_ms", "queue_duration")),
+            *(task[name].alias(name) for name in shared),
             task_duration(task).alias("duration"),
         ),
     )
@@ -126,7 +129,7 @@ def job_run_state_series(
     first = last - days * DAY_MS
 
     hour = floor_to(epoch_ms("polled_at"), HOUR_MS)
-    next_whole_hour = F.when(F.col("polled_at") > utc_timestamp(hour), hour + HOUR_MS).otherwise(hour)
+    next_whole_hour = hour + F.when(F.col("polled_at") > utc_timestamp(hour), HOUR_MS).otherwise(0)
     snapshots = (
         read_table(spark, data_dir, "job_runs")
         .where(F.col("polled_at") <= utc_timestamp(F.lit(last)))

@@ -21,6 +21,11 @@ def read_newest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_runs(read_table(spark, data_dir, "job_runs"))
 
 
+def task_fields(*names: str) -> Column:
+    """A run's tasks with only some of their fields, so that the others are not read."""
+    return F.arrays_zip(*(F.col(f"tasks.{name}").alias(name) for name in names))
+
+
 def task_duration(task: Column) -> Column:
     """Setup, execution and cleanup of a task entry. A missing phase counts as 0."""
     setup, execution, cleanup = (F.zeroifnull(task[phase]) for phase in PHASES)
@@ -28,7 +33,7 @@ def task_duration(task: Column) -> Column:
 
 
 def has_several_tasks() -> Column:
-    return F.expr("coalesce(array_size(tasks), 0) > 1")
+    return F.expr("coalesce(array_size(tasks.run_id), 0) > 1")
 
 
 def run_duration() -> Column:

@@ -6,7 +6,8 @@ WITH events AS (
     SELECT *, 'complete', true FROM newest_runs WHERE NOT was_reported AND state = 'TERMINATED'
 )
 SELECT e.workspace_id, run_id, event, job_id, original_attempt_run_id, run_type, run_name,
-    trigger_type, description, attempt, coalesce(original_attempt_run_id != run_id, true) AS is_retry,
+    trigger_type, description, attempt,
+    coalesce(original_attempt_run_id != run_id, true) AS is_retry,
     coalesce(start_ms, 0) AS start_ms, if(done, coalesce(end_ms, 0), NULL) AS end_ms,
     if(done, e.state, NULL) AS state, if(done, termination_code, NULL) AS termination_code,
     if(done, termination_type, NULL) AS termination_type, if(done, duration, NULL) AS duration,

@@ -80,7 +80,8 @@ def log_records(lines: DataFrame) -> DataFrame:
     joined = join_continuations(lines.where(multi_line))
     single = (
         distinct_lines(lines.where(~multi_line))
-        .select(*LINE, "workspace_id", "line", F.expr("1L AS line_count"), log_type().alias("log_type"))
+        .withColumn("log_type", log_type())
+        .selectExpr(*LINE, "workspace_id", "line", "1L AS line_count", "log_type")
         .where("log_type IS NOT NULL")
     )
     return parse_headers(single.unionByName(joined.withColumn("log_type", F.lit("driver-log4j"))))

@@ -52,7 +52,7 @@ def log_source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_events(lines: DataFrame) -> DataFrame:
-    """Each line of the Spark event logs once, with its text replaced by the fields lifted from it."""
+    """Each line of the Spark event logs once, with the fields lifted from it for its text."""
     fields = (
         lines.where(has_log_type("spark-eventlog"))
         .withColumn("event", parse_strictly("line", _LISTENER_EVENT))
@@ -83,7 +83,7 @@ def spark_event_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_errors(lines: DataFrame) -> DataFrame:
-    """`LINE`, `log_time` and `message` of each ERROR line in Spark driver and executor log4j logs."""
+    """`LINE`, `log_time` and `message` of each ERROR line in the log4j logs of any host."""
     level = F.regexp_extract("line", LOG4J.pattern, LOG4J.level_group)
     errors = lines.where(has_log_type("driver-log4j") | has_log_type("executor-stderr")).where(
         F.upper(level) == "ERROR"
@@ -100,7 +100,7 @@ def logged_errors(lines: DataFrame) -> DataFrame:
 
 
 def failed_run_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unsuccessful run: how many errors its clusters logged while it ran, and the first."""
+    """For each unsuccessful run: the errors its clusters logged while it ran, and the first."""
     snapshots, lines = read_tables(spark, data_dir, "job_runs", "log_lines")
     clusters = "array_distinct(array_append(coalesce(tasks.cluster_id, array()), cluster_id))"
     failed = newest_runs(snapshots.withColumn("clusters", F.expr(clusters))).where(

@@ -7,6 +7,7 @@ FROM (
     SELECT *,
         CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line, NULL) END AS e,
         [if(json_type(id) LIKE '%BIGINT', try_cast(id AS BIGINT), NULL)
-            FOR id IN json_extract(e, ['/Job ID', '/Stage Info/Stage ID', '/Task Info/Task ID'])] AS ids
+            FOR id IN json_extract(e, ['/Job ID', '/Stage Info/Stage ID', '/Task Info/Task ID'])
+        ] AS ids
     FROM parsed_log_lines WHERE log_type = 'spark-eventlog'
 )

@@ -39,29 +39,31 @@ def learn_templates(shapes: DataFrame, variety: int = 5) -> DataFrame:
     position. A template must gather at least `variety` shapes and keep half of its words, so that
     a rare message is never absorbed just because it is rare.
     """
-    words = shapes.selectExpr(
-        "unhex(md5(concat(level, ' ', shape))) AS shape_id", "level", "split(shape, ' ') AS words"
-    ).selectExpr(
+    sentences = shapes.selectExpr(
+        "*", "unhex(md5(concat(level, ' ', shape))) AS shape_id", "split(shape, ' ') AS words"
+    )
+    words = sentences.selectExpr(
         "shape_id",
         "concat_ws(' ', level, string(array_size(words)), md5(words[0])) AS kind",
-        "posexplode(words) AS (position, word)",
-    )
+        "words",
+    ).selectExpr("shape_id", "kind", "posexplode(words) AS (position, word)")
+
     slot = ["kind", "position", "word"]
     support = words.groupBy(*slot).agg(F.count("*").alias("shapes"))
-    kinds = support.where(f"position = 0 AND shapes >= {variety}").selectExpr("kind", "shapes AS size")
-    parameters = lookup_large(support, kinds, ["kind"], "inner").where(f"shapes * {variety} <= size")
+    kinds = support.where("position = 0").selectExpr("kind", "shapes AS kind_shapes")
+    parameters = lookup_large(support, kinds, ["kind"], "inner").where(
+        f"shapes * {variety} <= kind_shapes"
+    )
     positions = (
         lookup_large(words, parameters.select(*slot), slot, "left_semi")
         .groupBy("shape_id")
-        .agg(F.collect_set("position").alias("positions"))
+        .agg(F.collect_set("position").alias("varying"))
     )
-    masked = f"transform(words, (word, at) -> IF(array_contains(positions, at), '{WILDCARD}', word))"
+
+    masked = f"transform(words, (word, at) -> IF(array_contains(varying, at), '{WILDCARD}', word))"
     proposals = checkpointed(
-        shapes.selectExpr(
-            "*", "unhex(md5(concat(level, ' ', shape))) AS shape_id", "split(shape, ' ') AS words"
-        )
-        .join(positions, "shape_id")
-        .where("2 * array_size(positions) <= array_size(words)")
+        sentences.join(positions, "shape_id")
+        .where("2 * array_size(varying) <= array_size(words)")
         .selectExpr(*_SHAPE, f"array_join({masked}, ' ') AS template")
     )
     accepted = proposals.groupBy("level", "template").count().where(F.col("count") >= variety)
@@ -111,7 +113,8 @@ def log_message_templates(
     """
     require(variety >= 2, "variety must be at least 2")
     console_types = [name for types in LINE_FORMS for name in types]
-    lines = distinct_lines(read_table(spark, data_dir, "log_lines")).withColumn("log_type", log_type())
+    lines = distinct_lines(read_table(spark, data_dir, "log_lines"))
+    lines = lines.withColumn("log_type", log_type())
     messages = parse_headers(lines.where(F.col("log_type").isin(console_types))).selectExpr(
         "cluster_id",
         "coalesce(upper(level), '') AS level",

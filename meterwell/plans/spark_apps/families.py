@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterwell.operators.components import connected_components
 from meterwell.operators.joins import lookup_large
 from meterwell.plans.spark_apps import work
+from meterwell.session import checkpointed
 
 _FAMILY = ["app_id", "family_id"]
 
@@ -18,7 +19,7 @@ def shared_stage_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     A family is named after its smallest job. Each job is linked only to the first job of each of
     its stages, so a stage shared by a million jobs gives a million links, not their pairs.
     """
-    jobs = work.read_jobs(spark, data_dir).select(*work.SPARK_JOB, "stage_ids")
+    jobs = checkpointed(work.read_jobs(spark, data_dir).select(*work.SPARK_JOB, "stage_ids"))
     listings = work.listed_stages(jobs)
     stages = listings.groupBy(*work.STAGE).agg(F.min("spark_job_id").alias("first_job"))
     links = lookup_large(listings, stages, work.STAGE, "inner").selectExpr(
@@ -32,8 +33,10 @@ def shared_stage_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(roots.selectExpr("graph", "node", "parent", "0"))
         .union(stages.selectExpr("app_id", "first_job", "first_job", "1"))
     )
-    members = facts.groupBy(*work.SPARK_JOB).agg(
-        F.min("family_id").alias("family_id"), F.sum("stages").alias("stages")
+    members = checkpointed(
+        facts.groupBy(*work.SPARK_JOB).agg(
+            F.min("family_id").alias("family_id"), F.sum("stages").alias("stages")
+        )
     )
     families = members.groupBy(*_FAMILY).agg(
         F.count("*").alias("family_jobs"), F.sum("stages").alias("family_stages")

@@ -42,7 +42,10 @@ _STAGE_TIMES = "submission_ms first_task_launched_ms completion_ms duration".spl
 _STAGE_METRICS = {
     **{name: name for name in schemas.STAGE_TASK_COUNTS},
     **{name: name for name in (*schemas.WORK_METRICS, *schemas.STAGE_IO_METRICS)},
-    **{f"peak_executor_{name}": f"peak_executor_metrics.{name}" for name in schemas.STAGE_PEAK_METRICS},
+    **{
+        f"peak_executor_{name}": f"peak_executor_metrics.{name}"
+        for name in schemas.STAGE_PEAK_METRICS
+    },
 }
 _STAGE_COLUMNS = [
     *work.STAGE_ATTEMPT,

@@ -43,14 +43,17 @@ def _rejected(rows: DataFrame, entity: str, faults: Mapping[str, str]) -> DataFr
 
 
 def rejected_jobs(jobs: DataFrame) -> DataFrame:
-    faults = {"submission_time": "submission_ms IS NULL", "completion_time": is_bad_time("completion")}
+    faults = {
+        "submission_time": "submission_ms IS NULL",
+        "completion_time": is_bad_time("completion"),
+    }
     return _rejected(jobs, "job", faults)
 
 
 def rejected_stages(stages: DataFrame) -> DataFrame:
     """Skipped stages, and those that have launched no task yet, have no times to get wrong."""
     launched = stages.where("NOT is_skipped AND first_task_launched_time != ''")
-    faults = {f"{field}_time": is_bad_time(field) for field in ("first_task_launched", "completion")}
+    faults = {f"{name}_time": is_bad_time(name) for name in ("first_task_launched", "completion")}
     return _rejected(launched, "stage", faults)
 
 

@@ -53,7 +53,7 @@ def executor_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr(
         *"response_id entry_index app_id executor_id polled_at".split(),
         *(
-            f"IF({counter} >= previous.{counter}, {counter} - previous.{counter}, {counter}) AS {name}"
+            f"{counter} - IF({counter} >= previous.{counter}, previous.{counter}, 0) AS {name}"
             for name, counter in COUNTERS.items()
         ),
     )
@@ -99,9 +99,11 @@ def rdd_memory_series(
 
 
 def app_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact numbers of executors ever active, and partitions ever cached, in each application."""
+    """Each application's exact numbers of executors ever active and partitions ever cached."""
     bodies = {
-        endpoint: F.when(F.col("endpoint") == endpoint, parse_strictly("body", RESPONSE_BODIES[endpoint]))
+        endpoint: F.when(
+            F.col("endpoint") == endpoint, parse_strictly("body", RESPONSE_BODIES[endpoint])
+        )
         for endpoint in ("executors", "rdds")
     }
     # The null entry in front keeps applications whose responses are readable but empty.

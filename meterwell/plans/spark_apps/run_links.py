@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.links import run_link, short_workspace_name
+from meterwell.functions.links import short_workspace_name, task_link
 from meterwell.functions.times import HOUR_MS
 from meterwell.operators.enrichment import with_workspace_and_cluster
 from meterwell.operators.joins import lookup_large
 from meterwell.operators.snapshots import first_per_key
 from meterwell.plans.billing.job_spend import run_costs
 from meterwell.plans.billing.pricing import read_job_costs
-from meterwell.plans.job_runs.runs import read_newest_runs
+from meterwell.plans.job_runs.runs import read_newest_runs, task_fields
 from meterwell.plans.spark_apps import work
 from meterwell.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def spark_jobs_by_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed Spark jobs with the task run that launched them, its job run, and a link to it."""
     entries = (
         read_newest_runs(spark, data_dir)
-        .selectExpr("*", "posexplode(tasks) AS (position, task)")
+        .select("*", F.posexplode(task_fields("run_id", "task_key")).alias("position", "task"))
         .selectExpr(
             *"workspace_id job_id run_id run_name position task.task_key".split(),
             "task.run_id AS task_run_id",
@@ -34,18 +34,19 @@ def spark_jobs_by_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
     task_runs = first_per_key(entries, _TASK_RUN, ["run_id", "position"])
     jobs = work.read_jobs(spark, data_dir).where("duration IS NOT NULL AND job_id IS NOT NULL")
     resources = read_table(spark, data_dir, "resource_list")
-    return with_workspace_and_cluster(lookup_large(jobs, task_runs, _TASK_RUN), resources).select(
+    launched = lookup_large(jobs, task_runs, _TASK_RUN)
+    return with_workspace_and_cluster(launched, resources).select(
         *"app_id spark_job_id app_name description".split(),
         F.expr("duration / 1000 AS duration_seconds"),
         *"job_id task_run_id run_id run_name task_key".split(),
         short_workspace_name().alias("workspace"),
         "cluster_name",
-        run_link("task_run_id").alias("task_link"),
+        task_link().alias("task_link"),
     )
 
 
 def run_efficiency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job run's list cost beside the executor time, collection, input and spill of its stages."""
+    """Each job run's list cost beside the executor time, GC time, input and spill of its stages."""
     links = work.stage_links(work.read_jobs(spark, data_dir)).where("job_id IS NOT NULL")
     by_task_run = (
         lookup_large(work.read_stages(spark, data_dir), links, work.STAGE, "inner")
@@ -65,7 +66,10 @@ def run_efficiency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("stages", *_WORK)))
     )
     costs = run_costs(read_job_costs(spark, data_dir)).selectExpr(
-        "workspace_id AS billed_workspace", "job_id AS billed_job", "run_id AS billed_run", "list_cost"
+        "workspace_id AS billed_workspace",
+        "job_id AS billed_job",
+        "run_id AS billed_run",
+        "list_cost",
     )
     same_run = (
         "workspace_id = billed_workspace AND string(job_id) = billed_job"

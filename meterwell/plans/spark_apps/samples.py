@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ def _snake_case(key: str) -> str:
     return re.sub(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", key).lower()
 
 
-def _numbers(source: str, keys, prefix: str = "") -> dict[str, str]:
+def _numbers(source: str, keys: Iterable[str], prefix: str = "") -> dict[str, str]:
     return {prefix + _snake_case(key): f"coalesce({source}.{key}, 0)" for key in keys}
 
 
@@ -118,8 +119,7 @@ def rdd_samples(parsed: DataFrame, resources: DataFrame) -> dict[str, DataFrame]
 
 def _due_responses(responses: DataFrame, endpoint: str, collection: Collection) -> DataFrame:
     """Samples have no window: every poll within the lookback is taken, unless already stored."""
-    recent = collection.visible(responses).where(collection.within_lookback(epoch_ms("polled_at")))
-    return parse_responses(recent, endpoint)
+    return parse_responses(collection.visible(responses), endpoint)
 
 
 def _quarantine(store: Store, parsed: DataFrame, endpoint: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH rdds AS (
     UNION ALL SELECT *, 'distribution', generate_subscripts(shares, 1), unnest(shares) FROM rdds
     UNION ALL SELECT *, 'partition', generate_subscripts(blocks, 1), unnest(blocks) FROM rdds
 )
-SELECT response_id, rdd_index, kind AS sample, (position - 1)::INT AS entry_index, polled_at, app_id,
+SELECT response_id, rdd_index, kind AS sample, (position - 1)::INT AS entry_index,
+    polled_at, app_id,
     app_name, coalesce((e ->> 'id')::BIGINT, 0) AS rdd_id, e ->> 'name' AS rdd_name,
     coalesce((own ->> 'memoryUsed')::BIGINT, 0) AS memory_used,
     coalesce((own ->> 'diskUsed')::BIGINT, 0) AS disk_used,

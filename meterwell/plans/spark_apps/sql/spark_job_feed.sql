@@ -1,6 +1,7 @@
 -- with: newest_spark_jobs
 WITH events AS (
-    SELECT *, unnest(['start', 'complete']) AS event, unnest([submission_ms, completion_ms]) AS at_ms
+    SELECT *, unnest(['start', 'complete']) AS event,
+        unnest([submission_ms, completion_ms]) AS at_ms
     FROM newest_spark_jobs WHERE submission_ms IS NOT NULL AND NOT bad_completion
 )
 SELECT app_id, spark_job_id, event, app_name, e.workspace_id, w.name AS workspace_name, cluster_id,

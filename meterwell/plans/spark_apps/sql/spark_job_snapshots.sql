@@ -1,7 +1,8 @@
 -- with: spark_times
 WITH matched AS (
     SELECT *, regexp_replace(job_group, '^\s+|\s+$', '', 'g') AS trimmed,
-        regexp_extract(trimmed, '^[^_]+_[^_]+_job-(\d+)-run-(\d+)-action-\d+$', ['job', 'run']) AS task,
+        regexp_extract(
+            trimmed, '^[^_]+_[^_]+_job-(\d+)-run-(\d+)-action-\d+$', ['job', 'run']) AS task,
         regexp_extract(trimmed, '^[^_]+_[^_]+_dlt-([[:xdigit:]-]+)$', 1) AS dataflow,
         if(regexp_full_match(trimmed, '[[:xdigit:]-]+(#[[:xdigit:]-]+){2}'),
             string_split(trimmed, '#'), NULL) AS flow,

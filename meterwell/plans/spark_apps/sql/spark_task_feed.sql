@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT *, epoch_ms(TIMESTAMP '2025-03-25') AS cursor_ms, task.task_metrics AS m,
         struct_pack(app_id, app_name, stage_id, stage_attempt_id := attempt_id, stage_name := name,
-            stage_description := description, stage_status := status, task_id := task.task_id) AS ids,
+            stage_description := description, stage_status := status,
+            task_id := task.task_id) AS ids,
         struct_pack(task_index := task.task_index, attempt := task.attempt,
             partition_id := task.partition_id, executor_id := task.executor_id,
             task_locality := task.task_locality, speculative := task.speculative,

@@ -56,7 +56,9 @@ def newest_stages(snapshots: DataFrame, tasks: Column | None = None) -> DataFram
     tasks = task_fields("task_id", "status", "launch_time", "duration") if tasks is None else tasks
     stages = newest_snapshots(snapshots.withColumn("tasks", tasks), STAGE_ATTEMPT)
     return with_times(stages, "submission", "first_task_launched", "completion").selectExpr(
-        "*", "completion_ms - first_task_launched_ms AS duration", "status <=> 'skipped' AS is_skipped"
+        "*",
+        "completion_ms - first_task_launched_ms AS duration",
+        "status <=> 'skipped' AS is_skipped",
     )
 
 

@@ -20,12 +20,15 @@ def open_spark_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Job ids can restart, so the submission time is part of a job's identity here.
     """
-    snapshots = work.with_times(read_table(spark, data_dir, "spark_jobs"), "submission", "completion")
+    snapshots = read_table(spark, data_dir, "spark_jobs")
+    snapshots = work.with_times(snapshots, "submission", "completion")
     newest = "struct(app_name, cluster_id, description, polled_at AS last_polled_at)"
     return (
         snapshots.where(f"submission_ms IS NOT NULL AND NOT {work.is_bad_time('completion')}")
         .groupBy(*work.SPARK_JOB, "submission_ms")
-        .agg(F.count("completion_ms").alias("ends"), F.expr(f"max_by({newest}, polled_at) AS newest"))
+        .agg(
+            F.count("completion_ms").alias("ends"), F.expr(f"max_by({newest}, polled_at) AS newest")
+        )
         .where("ends = 0")
         .select(*work.SPARK_JOB, "submission_ms", "newest.*")
     )

@@ -19,7 +19,7 @@ PREVIEW_LENGTH = 100
 
 
 def query_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per workspace: queries by outcome, and those that spilled, shuffled, pruned or had to queue."""
+    """Per workspace: queries by outcome, and those that spilled, shuffled, pruned or queued."""
     conditions = {
         "finished": "status = 'FINISHED'",
         "failed": "status = 'FAILED'",
@@ -116,7 +116,7 @@ def query_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_worst_lists(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """Three top lists from one pass: most spill, most shuffle, and fewest rows returned per row read."""
+    """Three top lists: most spill, most shuffle, and fewest rows returned per row read."""
     scores = """stack(3,
         'spill', double(metrics.spill_to_disk_bytes),
         'shuffle', double(metrics.network_sent_bytes),

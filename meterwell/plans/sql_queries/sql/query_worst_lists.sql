@@ -6,7 +6,8 @@ WITH scored AS (
     SELECT *, 'shuffle', metrics.network_sent_bytes::DOUBLE AS score, -score
     FROM ended_queries WHERE score > 0
     UNION ALL
-    SELECT *, 'row_ratio', 100 * metrics.rows_produced_count / metrics.rows_read_count AS score, score
+    SELECT *, 'row_ratio',
+        100 * metrics.rows_produced_count / metrics.rows_read_count AS score, score
     FROM ended_queries WHERE metrics.rows_read_count > 0 AND score IS NOT NULL
 )
 SELECT listing, (row_number() OVER (PARTITION BY listing ORDER BY rank, query_id))::INT AS place,

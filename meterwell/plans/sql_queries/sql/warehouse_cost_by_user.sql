@@ -5,7 +5,8 @@ WITH hours AS (
     FROM priced_usage WHERE covers > 0 AND usage_metadata.warehouse_id != '' GROUP BY ALL
 ), weights AS (
     SELECT warehouse_id, hour_ms, user_name,
-        least(query_end_time_ms, hour_ms + 3600000) - greatest(query_start_time_ms, hour_ms) AS weight
+        least(query_end_time_ms, hour_ms + 3600000)
+            - greatest(query_start_time_ms, hour_ms) AS weight
     FROM hours JOIN ended_queries USING (warehouse_id)
     WHERE query_start_time_ms IS NOT NULL AND weight > 0
 ), shares AS (

@@ -81,6 +81,7 @@ def _query_time_by_hour(queries: DataFrame, billed: DataFrame) -> DataFrame:
     spans = billed.groupBy("warehouse_id").agg(
         F.min("hour_ms").alias("billed_from"), (F.max("hour_ms") + HOUR_MS).alias("billed_until")
     )
+    hours = F.sequence(floor_to("from_ms", HOUR_MS), F.col("until_ms") - 1, F.lit(HOUR_MS))
     return (
         lookup(queries.where("query_start_time_ms IS NOT NULL"), spans, ["warehouse_id"], "inner")
         .selectExpr(
@@ -90,10 +91,7 @@ def _query_time_by_hour(queries: DataFrame, billed: DataFrame) -> DataFrame:
             "least(query_end_time_ms, billed_until) AS until_ms",
         )
         .where("from_ms < until_ms")
-        .withColumn(
-            "hour_ms",
-            F.explode(F.sequence(floor_to("from_ms", HOUR_MS), F.col("until_ms") - 1, F.lit(HOUR_MS))),
-        )
+        .withColumn("hour_ms", F.explode(hours))
         .groupBy(*_WAREHOUSE_HOUR, "user_name")
         .agg(
             F.expr(

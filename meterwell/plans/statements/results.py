@@ -106,7 +106,7 @@ def statement_tag_attributes(
     description: Sequence[Cell] = USAGE_STATEMENT,
     cell_name: str = "tags",
 ) -> DataFrame:
-    """One typed row per scalar member of a tag cell, whether or not the row's other cells are valid."""
+    """One typed row per scalar member of a tag cell, even if the row's other cells are invalid."""
     position = [cell.name for cell in description].index(cell_name)
     return (
         statement_rows(read_table(spark, data_dir, "api_responses"))

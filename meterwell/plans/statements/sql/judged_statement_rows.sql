@@ -5,7 +5,8 @@ WITH cells AS (
     FROM response_entries WHERE endpoint = 'statement'
 ), typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(c[3], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        CASE WHEN regexp_full_match(
+                c[3], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
             THEN epoch_us(try_cast(c[3] AS TIMESTAMPTZ)) // 1000 END AS usage_start_ms,
         CASE WHEN regexp_full_match(c[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN try_cast(c[4] AS DOUBLE) END AS usage_quantity,

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.functions.times import instant_ms, span_ms
+from meterwell.functions.times import instant_ms, span_ms, utc_literal
 
 # The dates that jobs and reports use when the caller names none.
 DEFAULT_AS_OF = date(2025, 4, 7)
@@ -41,7 +41,7 @@ class Collection:
 
     Attributes:
         lag: How long a source takes to show a fact. Query and dataflow windows trail by this much.
-        lookback: Entities that began longer ago than this are not looked at. None is unlimited.
+        lookback: What began, or was polled, longer ago than this is not read. None is unlimited.
         identity: Whether user names and creators are written.
         tags: Labels put on every event.
         replay: Hide snapshots polled after `now`, to rebuild a past collection.
@@ -64,7 +64,8 @@ class Collection:
         require(self.lag >= timedelta(0), "lag must not be negative")
         require(self.lookback is None or self.lookback > self.lag, "lookback must exceed the lag")
         require(isinstance(self.identity, bool), "identity must be true or false")
-        require_text_tags(self.tags)
+        texts = [text for entry in self.tags.items() for text in entry]
+        require(all(isinstance(text, str) for text in texts), "tags must map text to text")
 
     @property
     def cursor_ms(self) -> int:
@@ -88,19 +89,12 @@ class Collection:
         return began_ms >= self.now_ms - span_ms(self.lookback)
 
     def visible(self, snapshots: DataFrame) -> DataFrame:
-        """The polled rows that this collection may see."""
-        if not self.replay:
-            return snapshots
-        return snapshots.where(
-            f"polled_at <= timestampadd(MILLISECOND, {self.now_ms}, TIMESTAMP_NTZ '1970-01-01')"
-        )
-
-
-def require_text_tags(tags: Mapping[str, str]) -> None:
-    require(
-        all(key and isinstance(key, str) and isinstance(text, str) for key, text in tags.items()),
-        "tags must map non-empty text to text",
-    )
+        """The polled rows that this collection looks at, as filters that reach the file scan."""
+        if self.lookback:
+            snapshots = snapshots.where(F.col("polled_at") >= utc_literal(self.now - self.lookback))
+        if self.replay:
+            snapshots = snapshots.where(F.col("polled_at") <= utc_literal(self.now))
+        return snapshots
 
 
 def active_tags(tags: Mapping[str, str]) -> dict[str, str]:
@@ -150,4 +144,4 @@ class BillingScope:
 
     def includes_workspace(self) -> Column:
         workspace = F.col("workspace_id")
-        return workspace.isNotNull() if self.workspaces is None else workspace.isin(*self.workspaces)
+        return workspace.isin(*self.workspaces) if self.workspaces else workspace.isNotNull()

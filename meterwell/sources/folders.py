@@ -35,10 +35,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def committed_children(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders in `path` whose Spark write ran to its end."""
-    system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return [child.getPath().getName() for child in system.listStatus(location)]
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -54,7 +55,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small state file beside its place and rename it, so that none is seen half written."""
+    """Write a small state file beside its place and rename it, so it is never seen half done."""
     system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft, True)
     try:

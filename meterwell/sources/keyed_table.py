@@ -7,6 +7,7 @@ it changes, not what the table holds, and a stop at any point leaves the earlier
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,15 @@ from meterwell.sources import folders
 from meterwell.sources.store import Store
 
 _CHANGES, _WHOLE = "changes", "whole"
+_FOLDER_NAME = re.compile(rf"(?P<kind>{_CHANGES}|{_WHOLE})_(?P<load>-?\d+)")
 
 
 class KeyedTable:
     """A table in a store with one current row per key. Nulls in keys are values.
 
-    After `compact_after` loads the current rows are written out whole, so that readers need not
-    open the folders before that.
+    `time_key` names a key column without nulls that moves on with time. Searches then skip the
+    files outside its range. After `compact_after` loads the current rows are written out whole, so
+    that readers need not open the folders before that.
     """
 
     def __init__(
@@ -34,12 +37,14 @@ class KeyedTable:
         name: str,
         schema: StructType,
         keys: Sequence[str],
+        time_key: str | None = None,
         compact_after: int = 32,
     ) -> None:
         self.spark = store.spark
         self.path = store.path(name)
         self.columns = schema.fieldNames()
         self.keys = list(keys)
+        self.time_key = time_key
         self.compact_after = compact_after
         self._stored_schema = (
             StructType(list(schema)).add("_load", LongType()).add("_removed", BooleanType())
@@ -91,12 +96,19 @@ class KeyedTable:
         return f"{self.path}/{kind}_{load}"
 
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        names = (name.split("_") for name in folders.committed_children(self.spark, self.path))
-        found = sorted(
-            (int(load), kind) for kind, load in names if before is None or int(load) < before
-        )
-        wholes = [index for index, (_, kind) in enumerate(found) if kind == _WHOLE]
-        return found[max(wholes, default=0) :]
+        """The committed loads that make up the table, oldest first, back to the last whole one."""
+        names = map(_FOLDER_NAME.fullmatch, folders.child_names(self.spark, self.path))
+        found = [(int(name["load"]), name["kind"]) for name in names if name]
+        live = []
+        for load, kind in sorted(found, reverse=True):
+            if (before is None or load < before) and self._is_committed(load, kind):
+                live.append((load, kind))
+                if kind == _WHOLE:
+                    break
+        return live[::-1]
+
+    def _is_committed(self, load: int, kind: str) -> bool:
+        return folders.is_committed(self.spark, self._folder(load, kind))
 
     def _current(
         self,
@@ -109,6 +121,9 @@ class KeyedTable:
         if not paths:
             versions = versions.limit(0)
         elif probe is not None:
+            if self.time_key in probe_keys:
+                first, last = (probe.select(end(self.time_key)).scalar() for end in (F.min, F.max))
+                versions = versions.where(F.col(self.time_key).between(first, last))
             versions = having_key_in(versions, probe, probe_keys)
         if len(paths) > 1:
             versions = first_per_key(versions, self.keys, [F.desc("_load")])

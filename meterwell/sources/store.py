@@ -43,7 +43,8 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, optionally partitioned by a column of few values."""
-        writer = rows.write.partitionBy(partition_by or []).option("partitionOverwriteMode", "static")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = writer.partitionBy(partition_by or [])
         writer.mode("overwrite").parquet(self.path(name))
         return self._read_like(name, rows)
 

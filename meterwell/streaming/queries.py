@@ -54,7 +54,9 @@ def stream_query_rates(
         )
     )
     ledger = KeyedTable(stream.store, "live_query_ledger", tallies.schema, ["query_id"])
-    totals = KeyedTable(stream.store, "live_query_minutes", _signed(tallies, 1).schema, _MINUTE)
+    totals = KeyedTable(
+        stream.store, "live_query_minutes", _signed(tallies, 1).schema, _MINUTE, "minute_start"
+    )
 
     def apply(batch: DataFrame, number: int) -> None:
         ledger.upsert_best(number, batch, ["polled_at"])

@@ -53,7 +53,9 @@ class Stream:
         folder = table_path(self._data_dir, table)
         return follow_table(spark, folder, table, self._pace.files_per_batch)
 
-    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str], output_mode: str) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, name: str, keys: Sequence[str], output_mode: str
+    ) -> DataFrame:
         """Keep a keyed table current with the rows that a stateful stream emits, and return it."""
         table = KeyedTable(self.store, name, rows.schema, keys)
 

@@ -11,4 +11,5 @@ FROM (
     FROM job_runs
 )
 WHERE event_ms > 0
-QUALIFY row_number() OVER (PARTITION BY workspace_id, run_id, event, event_ms ORDER BY polled_at) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY workspace_id, run_id, event, event_ms ORDER BY polled_at) = 1

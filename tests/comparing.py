@@ -36,7 +36,8 @@ def _equal(one, other) -> bool:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal rows in any order. Only floating point numbers may differ, in their last digits."""
     for one, other in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        differing = {name: (one[name], other[name]) for name in one if not _equal(one[name], other[name])}
+        pairs = {name: (one[name], other[name]) for name in one}
+        differing = {name: pair for name, pair in pairs.items() if not _equal(*pair)}
         assert not differing, f"(actual, expected) {differing} in {one}"
     assert len(actual) == len(expected)
 

@@ -49,7 +49,8 @@ class _Draw(random.Random):
 
     def table(self, make, count: int, *key: str) -> list[dict]:
         """Shuffled rows, some of them twice. Rows of equal key are copies."""
-        drawn = {tuple(row[name] for name in key): row for row in (make(self) for _ in range(count))}
+        made = (make(self) for _ in range(count))
+        drawn = {tuple(row[name] for name in key): row for row in made}
         table = [*drawn.values(), *self.sample(list(drawn.values()), len(drawn) // 8)]
         self.shuffle(table)
         return table
@@ -135,7 +136,9 @@ def _log_entry(draw: _Draw) -> dict:
     flow_states = "QUEUED queued QUEUED PLANNING STARTING RUNNING IDLE COMPLETED skipped FAILED"
     quality = {**draw.numbers(["dropped_records"]), "expectations": draw.some(expectation, 2)}
     details = {
-        "update_progress": draw.one(None, *[{"state": draw.one(None, "", *update_states.split())}] * 9),
+        "update_progress": draw.one(
+            None, *[{"state": draw.one(None, "", *update_states.split())}] * 9
+        ),
         "flow_progress": {
             "status": draw.one(None, "", *flow_states.split()),
             "metrics": draw.one(None, draw.numbers(["backlog_bytes", "num_output_rows"])),
@@ -244,7 +247,10 @@ def _response(draw: _Draw) -> dict:
         )
 
     def block() -> dict:
-        names = {"blockName": draw.choice(_NAMES), "executors": draw.some(lambda: draw.one("1", "2"))}
+        names = {
+            "blockName": draw.choice(_NAMES),
+            "executors": draw.some(lambda: draw.one("1", "2")),
+        }
         return sparse({**names, **draw.numbers(["memoryUsed", "diskUsed"])})
 
     def rdd() -> dict:
@@ -264,7 +270,10 @@ def _response(draw: _Draw) -> dict:
 
     def cells() -> list:
         times = ["2025-03-25T10:00:00Z", "2025-03-25T10:00:00.123456789-08:00"] * 3
-        tags = ['{"a":1,"a":"007","b":[1],"c":null}', '{"é \\"x\\"":true,"n":{"k":1,"k":2},"f":1e2}']
+        tags = [
+            '{"a":1,"a":"007","b":[1],"c":null}',
+            '{"é \\"x\\"":true,"n":{"k":1,"k":2},"f":1e2}',
+        ]
         row = [
             draw.choice(_NAMES),
             draw.choice(_NAMES),
@@ -301,7 +310,9 @@ def _log_line(draw: _Draw) -> dict:
         "/platform/spark/work/app-1/0/stdout",
         "/platform/spark/work/app-1/0/stderr",
     ]
-    header = rows.log4j(draw.choice(_SECONDS), f"step {draw.randint(1, 9)}", draw.one("ERROR", "error", "INFO"))
+    header = rows.log4j(
+        draw.choice(_SECONDS), f"step {draw.randint(1, 9)}", draw.one("ERROR", "error", "INFO")
+    )
     lines = [header] * 6 + [
         None,
         "",

@@ -28,7 +28,7 @@ PEOPLE = {"run_as", "cluster_creator", "cluster_single_user_name", "warehouse_cr
 def test_overlapping_prices_add_up_and_straddling_usage_has_none(spark, land):
     data = land(
         billing_usage=[usage(hour, "2", run=str(hour)) for hour in (0, 1, 2)],
-        list_prices=[price("1", to_hour=1.5), price("10", from_hour=1.5), price("100", from_hour=2)],
+        list_prices=[price("1", to_hour=1.5), price("10", 1.5), price("100", 2)],
     )
     totals = read_priced_usage(spark, data).groupBy("usage_metadata.job_run_id")
     assert values(totals.agg(*usage_totals())) == [("0", 1, 2, 2), ("1", 1, 2, 0), ("2", 1, 2, 220)]
@@ -37,7 +37,8 @@ def test_overlapping_prices_add_up_and_straddling_usage_has_none(spark, land):
 def test_price_refresh_replaces_the_lookup_and_reports_skips(spark, land, odd_dir, store_dir):
     price_lookup_refresh(spark, odd_dir, store_dir)
     data = land(list_prices=[price("2"), price(None, sku_name="A"), price(from_hour=None)])
-    assert values(price_lookup_refresh(spark, data, store_dir), "list_price", "price_end_ms") == [(2, 0)]
+    refreshed = price_lookup_refresh(spark, data, store_dir)
+    assert values(refreshed, "list_price", "price_end_ms") == [(2, 0)]
     skipped = Store(spark, store_dir).read(SKIPPED_PRICES)
     assert values(skipped, "sku_name", "reason") == [("A", "no_price"), ("JOBS", "no_start_time")]
 
@@ -185,6 +186,7 @@ def test_late_corrections_change_their_own_day_once(spark, land, store_dir):
     late_usage_merge(spark, data, store_dir)
     late = DAY_1 + timedelta(days=20)
     land(billing_usage=[usage(0, "-5", record_type="RETRACTION", ingestion_date=late)])
-    for load_ends in ([], [DAY_1, DAY_2]):
+    for load_ends in ([None], [DAY_1, DAY_2, late]):
         totals = late_usage_merge(spark, data, store_dir, load_ends)
-        assert values(totals, "usage_date", "records", "quantity", "late_quantity") == [(DAY_1, 2, 0, -5)]
+        figures = values(totals, "usage_date", "records", "quantity", "late_quantity")
+        assert figures == [(DAY_1, 2, 0, -5)]

@@ -15,7 +15,8 @@ TWO_FEEDS = ["job_run_feed", "query_feed"]
 
 def test_repeating_a_cycle_adds_nothing_even_if_its_cursors_were_lost(spark, odd_dir, store_dir):
     def row_counts() -> dict[str, int]:
-        tables = {path.relative_to(store_dir).parts[0] for path in Path(store_dir).rglob("*.parquet")}
+        files = Path(store_dir).rglob("*.parquet")
+        tables = {path.relative_to(store_dir).parts[0] for path in files}
         return {name: store.read(name).count() for name in tables - {"run_log"}}
 
     store = Store(spark, store_dir)
@@ -46,7 +47,9 @@ def test_each_cycle_goes_on_from_the_last_and_stamps_its_events(spark, land, sto
     assert summaries == [(at(60), 1), (at(120), 0), (at(180), 0)]
 
 
-def test_a_stop_before_the_cursor_moves_loses_and_repeats_nothing(spark, land, store_dir, monkeypatch):
+def test_a_stop_before_the_cursor_moves_loses_and_repeats_nothing(
+    spark, land, store_dir, monkeypatch
+):
     def stop(*_):
         raise OSError("stopped")
 
@@ -58,7 +61,8 @@ def test_a_stop_before_the_cursor_moves_loses_and_repeats_nothing(spark, land, s
 
     land(query_history=[query("second", 1, 70)])
     collect(spark, data, store_dir, Collection(at(0), at(120)), ["query_feed"])
-    assert values(Store(spark, store_dir).read("query_events"), "query_id") == [("first",), ("second",)]
+    events = Store(spark, store_dir).read("query_events")
+    assert values(events, "query_id") == [("first",), ("second",)]
 
 
 def test_a_failing_feed_keeps_its_cursor_and_catches_up_later(spark, land, store_dir):

@@ -94,13 +94,15 @@ def test_the_forecast_is_each_workspaces_least_squares_fit(spark, data_dir):
         expected |= {(workspace, days[n]): (design[n] @ fit, fit[1]) for n in range(96, len(days))}
 
     result = {row[:2]: row[2:] for row in daily_cost_forecast(spark, data_dir).collect()}
-    assert result == {key: pytest.approx(pair, rel=1e-8, abs=1e-8) for key, pair in expected.items()}
+    assert result == {key: pytest.approx(expected[key], rel=1e-8, abs=1e-8) for key in expected}
 
 
 def _timeline(rates: list[float], past_runs: int, seed: int) -> list[dict]:
     draw = random.Random(seed)
     return [
-        rows.run_slice(hour, hour + 1, "FAILED" if draw.random() < rate else "SUCCEEDED", str(job), str(hour))
+        rows.run_slice(
+            hour, hour + 1, "FAILED" if draw.random() < rate else "SUCCEEDED", str(job), str(hour)
+        )
         for job, rate in enumerate(rates)
         for hour in [*range(-1000, -1000 + past_runs), *range(10)]
     ]
@@ -140,13 +142,14 @@ def test_templates_recover_the_patterns_that_messages_were_made_from(spark, land
     messages = [one.format(user=draw.choice(users), n=draw.randrange(999)) for one in drawn]
     lines = [rows.log_line(n, rows.log4j(n, message)) for n, message in enumerate(messages)]
     rare = rows.log4j(12.5 * 86_400, "Auth: the disk is on fire")
-    others = [rows.log_line(1, rare, cluster_id="other"), rows.log_line(2, None, cluster_id="other")]
+    others = [rows.log_line(n, line, cluster_id="other") for n, line in enumerate([rare, None])]
 
     result = log_message_templates(spark, land(log_lines=lines + lines[:50] + others))
 
     expected = [("c", patterns[one], count, False) for one, count in Counter(drawn).items()]
     expected.append(("other", "Auth: the disk is on fire", 1, True))
-    assert rows.values(result, "cluster_id", "template", "occurrences", "is_new") == sorted(expected)
+    found = rows.values(result, "cluster_id", "template", "occurrences", "is_new")
+    assert found == sorted(expected)
 
 
 def test_templates_count_every_console_line_once(spark, data_dir):

@@ -64,7 +64,8 @@ def test_what_began_before_the_lookback_is_not_seen(spark, land):
     recent = Collection(at(0), at(60), lookback=timedelta(minutes=10))
     assert values(job_run_feed(spark, data, collection=recent), "run_id") == [(2,)]
     assert values(query_feed(spark, data, collection=recent), "query_id") == [("short",)]
-    assert values(dataflows.update_feed(spark, data, collection=recent), "update_id") == [("short",)]
+    updates = dataflows.update_feed(spark, data, collection=recent)
+    assert values(updates, "update_id") == [("short",)]
 
 
 def test_adjacent_query_windows_share_nothing_and_hide_users(spark, land, store_dir):
@@ -137,7 +138,10 @@ def test_spark_jobs_count_strictly_after_the_cursor(spark, land, store_dir):
         *((4, event) for event in BOTH),
     ]
     rejected = Store(spark, store_dir).read("rejected_spark_job_events")
-    assert values(rejected, "spark_job_id", "field") == [(5, "submission_time"), (6, "completion_time")]
+    assert values(rejected, "spark_job_id", "field") == [
+        (5, "submission_time"),
+        (6, "completion_time"),
+    ]
 
 
 def test_stages_and_tasks_inherit_their_launcher_within_one_application(spark, land, store_dir):
@@ -166,10 +170,13 @@ def test_stages_and_tasks_inherit_their_launcher_within_one_application(spark, l
 
 
 def test_unreadable_responses_are_quarantined_with_their_body(spark, land, store_dir):
-    data = land(api_responses=[rows.response("executors", body) for body in ([{"id": "1"}], "<html>")])
+    # The error page is made up for the test.
+    bodies = [[{"id": "1"}], "<html>"]
+    data = land(api_responses=[rows.response("executors", body) for body in bodies])
     sampled = samples.executor_sample_feed(spark, data, store_dir)
     assert values(sampled, "executor_id", "is_active", "peak_total_gc_time") == [("1", False, 0)]
-    assert values(Store(spark, store_dir).read(samples.UNREADABLE_RESPONSES), "body") == [("<html>",)]
+    quarantined = Store(spark, store_dir).read(samples.UNREADABLE_RESPONSES)
+    assert values(quarantined, "body") == [("<html>",)]
 
 
 def test_counter_increments_survive_a_reset(spark, land):
@@ -196,7 +203,11 @@ def test_a_stack_trace_stays_with_its_header_when_the_log_table_is_rebuilt(spark
 
 
 def test_statement_rows_follow_the_description_they_are_given(spark, land, store_dir):
-    description = [Cell("n", "integer"), Cell("owner", "identity"), Cell("warehouse_id", "warehouse")]
+    description = [
+        Cell("n", "integer"),
+        Cell("owner", "identity"),
+        Cell("warehouse_id", "warehouse"),
+    ]
     data = land(
         api_responses=[rows.response("statement", [["1", "ann", "h"], ["1x", "bo", ""], ["1"]])],
         resource_list=[rows.resource("h", "warehouse", "bi")],

@@ -20,7 +20,10 @@ def test_response_lines_load_whole_or_go_to_quarantine(spark, tmp_path, store_di
         '{"response_id":6,"payload":[{"memoryUsed":"lots"}]}',
         "no json at all",
     ]
-    sound = ['{"response_id":1,"payload":[{"id":"1","new":0},{}]}', '{"payload":[],"response_id":2}']
+    sound = [
+        '{"response_id":1,"payload":[{"id":"1","new":0},{}]}',
+        '{"payload":[],"response_id":2}',
+    ]
     _write(tmp_path / "endpoint=executors" / "poll.json", "\n".join(sound + broken).encode())
 
     ingest_response_files(spark, str(tmp_path), store_dir)

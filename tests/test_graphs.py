@@ -44,7 +44,8 @@ def test_critical_paths_match_brute_force(spark, request, tables):
 
 def test_a_chain_may_be_of_any_length(spark, land):
     chain = [
-        task(n, task_key=f"t{n}", depends_on=[f"t{n + 1}"], execution_duration=2) for n in range(5000)
+        task(n, task_key=f"t{n}", depends_on=[f"t{n + 1}"], execution_duration=2)
+        for n in range(5000)
     ]
     paths = run_critical_path(spark, land(job_runs=[job_run(1, 0, 1, tasks=chain)]))
     assert values(paths, "critical_path_ms", "depth") == [(10_000, 5000)]

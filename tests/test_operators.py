@@ -36,7 +36,7 @@ def test_running_folds_cross_block_borders(
     rows = spark.createDataFrame(readings, "key string, step bigint, value bigint")
     result = ordered.running(
         ordered.in_order(rows, ["key", "step"]) if even_blocks else rows,
-        {fold.__name__: fold("value") for fold in (ordered.total, ordered.greatest, ordered.nearest)},
+        {name: getattr(ordered, name)("value") for name in ("total", "greatest", "nearest")},
         keys=["key"],
         order=["position" if even_blocks else "step"],
         block=F.expr("block" if even_blocks else "floor(step / 7)"),
@@ -90,7 +90,8 @@ def test_points_in_overlapping_ranges(spark):
     ]
     result = points_in_ranges(
         spark.createDataFrame(
-            [*ranges, (None, 0, 0, 9), ("a", 0, None, 9)], "key string, owner int, low int, high int"
+            [*ranges, (None, 0, 0, 9), ("a", 0, None, 9)],
+            "key string, owner int, low int, high int",
         ),
         spark.createDataFrame([*points, (None, 5, 0)], "key string, at int, detail int"),
         ["key"],
@@ -154,7 +155,7 @@ def test_several_lookups_at_once_equal_them_in_turn(spark):
 
 def test_start_events_hide_the_outcome_and_show_what_is_open(spark):
     entities = spark.createDataFrame(
-        [("both", 1, 2, "ok"), ("open", 1, None, "x"), ("old", None, 2, "ok"), ("no", None, None, "")],
+        [("both", 1, 2, "ok"), ("open", 1, None, ""), ("old", None, 2, "ok"), ("", None, None, "")],
         "id string, began int, ended int, status string",
     )
     events = lifecycle_events(

@@ -131,7 +131,8 @@ _CROSS_CHECKS = [
         standard.query_dashboard,
         standard.query_panels(),
         ("failures_by_text", "failures"),
-        "-- with: query_feed\nSELECT query_text, count(*) FROM query_feed WHERE is_error GROUP BY 1",
+        """-- with: query_feed
+        SELECT query_text, count(*) FROM query_feed WHERE is_error GROUP BY ALL""",
     ),
     (
         standard.job_run_dashboard,
@@ -189,7 +190,8 @@ def test_dashboards_fill_every_panel_and_agree_with_their_feeds(
     answer = run_sql(sample_dir, expected_sql.resolve(statement))
     *labels, value = answer.column_names
     expected = [
-        {**row, value: None if row[value] is None else float(row[value])} for row in answer.to_pylist()
+        {**row, value: None if row[value] is None else float(row[value])}
+        for row in answer.to_pylist()
     ]
     actual = [
         {**{label: json.loads(row.labels)[label] for label in labels}, value: row.value}

@@ -18,7 +18,7 @@ from tests.comparing import assert_matches_sql
 from tests.rows import at, job_run, log4j, log_line, query, update_event, values
 
 EXACT_STREAMS = [
-    name for name in all_queries() if name.startswith("stream_") and expected_sql.has_statement(name)
+    name for name in filter(expected_sql.has_statement, all_queries()) if name.startswith("stream_")
 ]
 HOUR = timedelta(hours=1)
 
@@ -70,7 +70,8 @@ def test_late_headers_absorb_and_split_records(spark, land, store_dir):
         (3, "C\ne"),
         (9, "I"),
     ]
-    assert records_after({10: "j", 4: log4j(0, "D")}) == [(2, "b"), (3, "C"), (4, "D\ne"), (9, "I\nj")]
+    split = records_after({10: "j", 4: log4j(0, "D")})
+    assert split == [(2, "b"), (3, "C"), (4, "D\ne"), (9, "I\nj")]
     assert records_after({1: log4j(0, "A")})[:2] == [(1, "A\nb"), (3, "C")]
 
 
@@ -117,4 +118,5 @@ def test_a_running_stream_takes_files_as_they_land(spark, land, store_dir):
         active.stop()
         running.join()
     assert Path(store_dir, "live_job_run_events", "changes_0").exists()
-    assert values(stream_job_run_feed(spark, data, store_dir), "event") == [("complete",), ("start",)]
+    events = stream_job_run_feed(spark, data, store_dir)
+    assert values(events, "event") == [("complete",), ("start",)]
