@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SCREENED_HISTORY_BYTES = 256 * 2**20
+SCREENING_KEYS = 10_000_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -38,10 +41,14 @@ def lookup_large(
     return lookup(facts, others.hint("merge"), keys, how)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. For a plain table, it is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within its threshold for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_at_once(
@@ -58,14 +65,26 @@ def lookup_at_once(
     return joined.drop("_keys")
 
 
-def having_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`. Null is a value like any other."""
-    return _by_presence(rows, others, keys, "left_semi")
+def having_key_in(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a long `history` whose key occurs in `batch`. Null is a value like any other."""
+    return _by_presence(_screened(history, batch, keys), batch, keys, "left_semi")
+
 
+def lacking_key_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key is not in a long `history`. Null is a value like any other."""
+    return _by_presence(batch, _screened(history, batch, keys), keys, "left_anti")
 
-def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`. Null is a value like any other."""
-    return _by_presence(rows, others, keys, "left_anti")
+
+def _screened(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most of a large history while it is scanned, so that it need not be shuffled.
+
+    This broadcasts eight bytes per key of the batch, and is left out if the batch has too many.
+    """
+    if estimated_bytes(history) < SCREENED_HISTORY_BYTES or batch.count() > SCREENING_KEYS:
+        return history
+    digest = F.xxhash64(*keys)
+    wanted = batch.select(digest.alias("_wanted")).distinct()
+    return history.join(F.broadcast(wanted), digest == F.col("_wanted"), "left_semi")
 
 
 def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterwell.functions.money import COST, total_cost
 from meterwell.functions.times import epoch_ms
 from meterwell.operators.enrichment import with_workspace
-from meterwell.operators.joins import lacking_key_in
 from meterwell.plans.billing.attribution import FAILED, RUN, UNSUCCESSFUL, cost_of_results
 from meterwell.plans.billing.job_definitions import with_job_name
 from meterwell.plans.billing.pricing import read_job_costs
@@ -22,7 +21,7 @@ from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table, read_tables
 
 JOB_COSTS = "job_costs"
-JOB_DAY = ("workspace_id", "usage_date", "job_id")
+JOB_DAY = ("job_id", "usage_date", "workspace_id")
 
 # The job cost table, apart from `query_id`. Each report leaves the others' columns null.
 JOB_COST_COLUMNS = {
@@ -101,7 +100,7 @@ def _spend() -> list[Column]:
 
 def daily_run_costs(job_costs: DataFrame) -> DataFrame:
     """Cost, user and last billed instant per run and day, from priced job usage."""
-    return job_costs.where("run_id IS NOT NULL").groupBy(*JOB_DAY, "run_id").agg(*_spend())
+    return job_costs.where("run_id IS NOT NULL").groupBy("run_id", *JOB_DAY).agg(*_spend())
 
 
 def daily_job_costs(job_costs: DataFrame) -> DataFrame:
@@ -246,7 +245,7 @@ def run_repair_cost(
     repairs = read_repair_costs(spark, data_dir, scope, identity)
 
     def untouched_runs(stored: DataFrame) -> DataFrame:
-        return lacking_key_in(stored, repairs, RUN)
+        return stored.join(repairs, list(RUN), "left_anti")
 
     keep = other_workspaces(scope) if scope.days == Days() else untouched_runs
     return REPAIRS.publish(repairs, data_dir, store_dir, identity, F.lit(True), keep)

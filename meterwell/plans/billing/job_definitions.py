@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.tags import tag_entries
@@ -16,14 +16,12 @@ from meterwell.sources.tables import read_table
 JOB = ("workspace_id", "job_id")
 JOB_DEFINITIONS = "job_definitions"
 
-
-def _newest_first() -> list[Column]:
-    return [F.desc("change_time"), F.desc("version_id")]
+_RECENCY = ("change_time", "version_id")
 
 
 def current_jobs(versions: DataFrame) -> DataFrame:
     """Each job's latest change. Of changes made at the same time, the one that landed last."""
-    return first_per_key(versions, JOB, _newest_first())
+    return first_per_key(versions, JOB, [F.desc(column) for column in _RECENCY])
 
 
 def with_job_name(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -60,5 +58,5 @@ def job_definitions_upsert(
         cuts = sorted({first + (last + 1 - first) * step // loads for step in range(loads + 1)})
         for start, stop in zip(cuts, cuts[1:]):
             load = versions.where(F.col("version_id").between(start, stop - 1))
-            table.upsert_best(stop - 1, load, _newest_first())
+            table.upsert_best(stop - 1, load, greatest=_RECENCY)
     return table.read()

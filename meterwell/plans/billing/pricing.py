@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.money import cost_difference, total_cost, total_quantity
 from meterwell.functions.times import epoch_ms
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import estimated_bytes, lookup
 from meterwell.session import concurrently
 from meterwell.settings import Days
 from meterwell.sources.store import Store
@@ -21,6 +21,9 @@ from meterwell.sources.tables import read_table, read_tables
 PRICE_LOOKUP = "price_lookup"
 SKIPPED_PRICES = "skipped_prices"
 
+# A price list whose files are no larger than this is sent to every executor.
+BROADCAST_PRICE_BYTES = 4 * 2**20
+
 _SKU = ["cloud", "sku_name"]
 _COVERS = "period.start <= usage_start_time AND period.end >= usage_end_time"
 _OVERLAPS = "period.start < usage_end_time AND period.end > usage_start_time"
@@ -53,6 +56,11 @@ def priced_usage(usage: DataFrame, prices: DataFrame, how: str = "left") -> Data
         F.max("period.end").over(earlier).alias("_earlier_end"),
     )
     applies = F.expr(f"cloud = _cloud AND sku_name = _sku_name AND {_COVERS}")
+    if estimated_bytes(prices) <= BROADCAST_PRICE_BYTES:
+        periods = F.broadcast(periods)
+    else:
+        # As in `lookup`, a key of its own lets the join split a busy SKU over many tasks.
+        applies &= F.expr("hash(sku_name) = hash(_sku_name)")
     return usage.join(periods, applies, how).selectExpr(
         "* EXCEPT (_cloud, _sku_name, period, _earlier_end)",
         "usage_quantity * period.price AS list_cost",

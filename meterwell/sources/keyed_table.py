@@ -84,13 +84,19 @@ class KeyedTable:
         if len(live) >= self.compact_after:
             self._write(self.read(), load, _WHOLE)
 
-    def upsert_best(self, load: int, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        """Keep, per key, the row that sorts first among `rows` and the stored one."""
+    def upsert_best(
+        self, load: int, rows: DataFrame, least: Sequence[str] = (), greatest: Sequence[str] = ()
+    ) -> None:
+        """Upsert each key's best row if it beats the stored one.
+
+        The best row has the smallest values in the columns `least`, then the largest in `greatest`.
+        """
         contenders = rows.withColumn("_new", F.lit(True))
         if self.last_load() is not None:
-            holders = self.matching(rows).withColumn("_new", F.lit(False))
-            contenders = contenders.unionByName(holders)
-        self.upsert(load, first_per_key(contenders, self.keys, [*order, "_new"]).where("_new"))
+            holders = self.matching(rows).selectExpr(*self.keys, *least, *greatest, "false AS _new")
+            contenders = contenders.unionByName(holders, allowMissingColumns=True)
+        order = [*least, *map(F.desc, greatest), "_new"]
+        self.upsert(load, first_per_key(contenders, self.keys, order).where("_new"))
 
     def _folder(self, load: int, kind: str) -> str:
         return f"{self.path}/{kind}_{load}"

@@ -28,5 +28,5 @@ def stream_job_run_feed(
         outcome=["termination_code", "duration"],
     ).select(*_EVENT, "job_id", "run_name", "termination_code", "duration", "polled_at")
     table = KeyedTable(stream.store, "live_job_run_events", events.schema, _EVENT, "event_ms")
-    stream.run(events, lambda batch, number: table.upsert_best(number, batch, ["polled_at"]))
+    stream.run(events, lambda batch, number: table.upsert_best(number, batch, least=["polled_at"]))
     return table.read().drop("polled_at")

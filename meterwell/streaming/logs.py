@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.log_formats import LOG4J, has_log_type
+from meterwell.functions.times import floor_to
 from meterwell.operators.joins import lookup
-from meterwell.plans.logs.records import (
-    FILE,
-    LINE,
-    distinct_lines,
-    join_continuations,
-    parse_headers,
-)
+from meterwell.plans.logs.records import FILE, LINE, join_continuations, parse_headers
 from meterwell.session import checkpointed
 from meterwell.sources.keyed_table import KeyedTable
 from meterwell.streaming.runner import Pace, Stream
 
 LIVE_LINES = "live_log4j_lines"
+_RESTARTS = "streams/driver_log_records/restart_points"
+
+# A late line has its file reassembled from at most about this many lines before it.
+_RESTART_SPACING = 256
 
 
 def stream_driver_log_records(
@@ -27,8 +26,8 @@ def stream_driver_log_records(
     """Tail the Spark drivers' log4j files into records that keep stack traces together.
 
     A record is written as soon as its first line is seen, and again whenever more of it arrives.
-    Lines may come in any order. A batch reassembles each file that it touches from the last header
-    before its earliest line, which for a file tailed in order is just the one open record.
+    Lines may come in any order. A batch reassembles each file that it touches from a header before
+    its earliest line. For a file tailed in order, that is just the one open record.
     """
     stream = Stream("driver_log_records", spark, data_dir, store_dir, pace)
     store = stream.store
@@ -41,12 +40,15 @@ def stream_driver_log_records(
     records = KeyedTable(store, "live_log4j_records", shape.schema, LINE)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = store.replace(f"{LIVE_LINES}/batch={number}", batch)
-        unsettled = checkpointed(_unsettled_lines(store.read(LIVE_LINES, lines.schema), arrived))
+        store.replace(f"{LIVE_LINES}/batch={number}", batch)
+        seen = store.read(LIVE_LINES, lines.schema)
+        # Written out so that Spark knows its true size and can spare `seen` the shuffle.
+        restarts = store.replace(_RESTARTS, _restart_points(seen, number))
+        unsettled = checkpointed(_lines_from(restarts, seen))
         rebuilt = _parsed(join_continuations(unsettled))
         # A line that stood alone at the top of a file stops being a record when its header arrives.
-        absorbed = unsettled.where("may_have_stood_alone").select(*LINE)
-        changes = rebuilt.join(absorbed, list(LINE), "full")
+        absorbed = unsettled.where(f"may_have_stood_alone AND batch < {number}")
+        changes = rebuilt.join(absorbed.select(*LINE).distinct(), list(LINE), "full")
         records.upsert(number, changes, remove=F.col("line_count").isNull())
 
     stream.run(lines, apply)
@@ -59,21 +61,28 @@ def _parsed(records: DataFrame) -> DataFrame:
     return parse_headers(records.withColumn("log_type", F.lit("driver-log4j")))
 
 
-def _unsettled_lines(seen: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Of all lines `seen` so far, those whose record the lines just `arrived` may have changed."""
-    news = arrived.groupBy(*FILE).agg(F.min("line_no").alias("first_new"))
-    touched = lookup(seen, news, FILE, "inner")
-    reopened = touched.groupBy(*FILE).agg(
-        F.expr("max(line_no) FILTER (WHERE is_header AND line_no < first_new) AS reopened_at")
+def _restart_points(seen: DataFrame, batch: int) -> DataFrame:
+    """Each file that a batch touched, and a header before its new lines; null if there is none."""
+    stretches = seen.groupBy(*FILE, floor_to("line_no", _RESTART_SPACING).alias("stretch")).agg(
+        F.expr(f"max(line_no) FILTER (WHERE is_header AND batch < {batch}) AS last_header")
+    )
+    news = seen.where(f"batch = {batch}").groupBy(*FILE).agg(F.min("line_no").alias("first_new"))
+    return (
+        lookup(stretches, news, FILE, "inner")
+        .groupBy(*FILE)
+        .agg(F.expr("max(last_header) FILTER (WHERE last_header < first_new) AS restart_at"))
     )
-    unsettled = (
-        lookup(seen, reopened, FILE, "inner")
-        .where("reopened_at IS NULL OR line_no >= reopened_at")
+
+
+def _lines_from(restarts: DataFrame, seen: DataFrame) -> DataFrame:
+    return (
+        lookup(seen, restarts, FILE, "inner")
+        .where("restart_at IS NULL OR line_no >= restart_at")
         .selectExpr(
             *LINE,
             "workspace_id",
             "line",
-            "reopened_at IS NULL AND is_header IS NOT TRUE AS may_have_stood_alone",
+            "restart_at IS NULL AND is_header IS NOT TRUE AS may_have_stood_alone",
+            "batch",
         )
     )
-    return distinct_lines(unsettled)

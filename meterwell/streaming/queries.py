@@ -29,7 +29,7 @@ def stream_query_feed(
     ended = as_events(stream.read("query_history").where(ENDED))
     events = with_warehouse(ended, resources).select(*_EVENT_COLUMNS, "polled_at")
     table = KeyedTable(stream.store, "live_query_events", events.schema, ["query_id"])
-    stream.run(events, lambda batch, number: table.upsert_best(number, batch, ["polled_at"]))
+    stream.run(events, lambda batch, number: table.upsert_best(number, batch, least=["polled_at"]))
     return table.read().drop("polled_at")
 
 
@@ -59,7 +59,7 @@ def stream_query_rates(
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        ledger.upsert_best(number, batch, ["polled_at"])
+        ledger.upsert_best(number, batch, least=["polled_at"])
         entered = ledger.changes(number)
         withdrawn = ledger.matching(entered, before=number)
         changes = _signed(entered, 1).union(_signed(withdrawn, -1))

@@ -36,7 +36,7 @@ def stream_stage_groups(
 
     def apply(batch: DataFrame, number: int) -> None:
         offered = batch.where("spark_job_id IS NOT NULL").select(*_LINK)
-        links.upsert_best(number, offered, ["spark_job_id", F.desc("polled_at")])
+        links.upsert_best(number, offered, least=["spark_job_id"], greatest=["polled_at"])
 
         polled = batch.where("spark_job_id IS NULL").select(*_ATTEMPT)
         touched = polled.select(*STAGE).union(links.changes(number).select(*STAGE))

@@ -18,6 +18,10 @@ from meterwell.plans.dataflows.folds import fold_updates
 from meterwell.plans.sql_queries.feed import ENDED
 from meterwell.streaming.runner import Pace, Stream
 
+# Copies are first dropped within this many shares of the input, so that a query delivered very
+# often does not send all its copies to one task.
+_COPY_SHARES = 64
+
 
 def _watermarked(rows: DataFrame, instant_ms: str, allowed_lateness: timedelta) -> DataFrame:
     timed = rows.withColumn("event_time", F.timestamp_millis(instant_ms))
@@ -41,6 +45,8 @@ def stream_warehouse_load(
     load = (
         _watermarked(ended, "query_end_time_ms", allowed_lateness)
         .select("query_id", "warehouse_id", "event_time", "status", "duration")
+        .withColumn("share", F.spark_partition_id() % _COPY_SHARES)
+        .dropDuplicatesWithinWatermark(["query_id", "share"])
         .dropDuplicatesWithinWatermark(["query_id"])
         .groupBy("warehouse_id", F.window("event_time", interval_text(bucket)))
         .agg(

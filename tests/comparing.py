@@ -21,6 +21,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: dict) -> tuple[str, str]:
     exact = [value for value in row.values() if not isinstance(value, float)]
     inexact = [f"{value:.6e}" for value in row.values() if isinstance(value, float)]

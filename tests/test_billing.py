@@ -63,7 +63,10 @@ def test_unfinished_cost_moves_to_the_next_job_only_in_the_failure_report(spark,
 
 
 @pytest.mark.parametrize("query", [job_costs.run_repair_cost, run_cost_by_result, usage_export])
-def test_results_hold_when_nothing_is_broadcast_or_coalesced(spark, odd_dir, configure, query):
+def test_results_hold_when_nothing_is_broadcast_or_coalesced(
+    spark, odd_dir, configure, monkeypatch, query
+):
+    monkeypatch.setattr("meterwell.plans.billing.pricing.BROADCAST_PRICE_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

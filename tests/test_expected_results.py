@@ -1,16 +1,46 @@
-"""Every query that SQL can state gives what DuckDB computes, on realistic and on odd tables."""
+"""Every query that SQL can state gives what DuckDB computes, on sample, odd and empty tables."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from meterwell import expected_sql
 from meterwell.catalog import all_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
+
+CASES = [
+    (name, tables)
+    for name in all_queries()
+    for tables in ("sample_dir", "odd_dir", "empty_dir")
+    if expected_sql.has_statement(name) or tables == "empty_dir"
+]
+
+
+def _check(spark, name: str, data_dir: str) -> None:
+    result = all_queries()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    if expected_sql.has_statement(name):
+        assert_matches_sql(result, data_dir, expected_sql.statement(name))
+    else:
+        result.collect()
+
 
-STATED = [name for name in all_queries() if expected_sql.has_statement(name)]
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run a few at a time because small queries leave most cores idle."""
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                _check, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, expected_sql.statement(name))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_gives_the_expected_result(checks, name, tables):
+    checks[name, tables].result()

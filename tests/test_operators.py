@@ -131,7 +131,9 @@ def test_components_of_chains_hubs_and_random_graphs(spark, configure, batch_edg
     assert values(connected_components(edges, batch_edges)) == sorted(expected)
 
 
-def test_presence_tests_treat_null_as_a_key(spark):
+@pytest.mark.parametrize("screened_from", [0, 2**70])
+def test_presence_tests_treat_null_as_a_key(spark, monkeypatch, screened_from):
+    monkeypatch.setattr("meterwell.operators.joins.SCREENED_HISTORY_BYTES", screened_from)
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "key string, value int")
     others = spark.createDataFrame([(None,), (None,), ("a",)], "key string")
     assert values(having_key_in(rows, others, ["key"])) == [(None, 1), ("a", 2)]

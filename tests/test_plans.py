@@ -1,25 +1,21 @@
 """Properties of the physical plans that matter at scale and that small results cannot show."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwell import expected_sql
-from meterwell.catalog import all_queries
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import first_per_key
 from meterwell.plans.billing.job_costs import daily_job_costs
 from meterwell.plans.billing.pricing import read_job_costs
+from meterwell.plans.dataflows.feeds import update_lifecycle
+from meterwell.plans.job_runs.feeds import job_run_events
 from meterwell.plans.sql_queries.reports import query_health_counts
-from meterwell.settings import Days
-from tests.comparing import assert_matches_sql
-
-
-def _plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from meterwell.settings import Collection, Days
+from meterwell.sources.tables import read_tables
+from tests.comparing import physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -27,18 +23,8 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
 
 
-@pytest.mark.parametrize("name", list(all_queries()))
-def test_every_query_runs_on_empty_tables_and_pairs_nothing(spark, empty_dir, name):
-    result = all_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", _plan(result))
-    if expected_sql.has_statement(name):
-        assert_matches_sql(result, empty_dir, expected_sql.statement(name))
-    else:
-        result.collect()
-
-
 def test_job_cost_reads_only_the_days_and_fields_it_needs(spark, sample_dir):
-    plan = _plan(daily_job_costs(read_job_costs(spark, sample_dir, Days(date(2025, 3, 1)))))
+    plan = physical_plan(daily_job_costs(read_job_costs(spark, sample_dir, Days(date(2025, 3, 1)))))
     assert "GreaterThanOrEqual(usage_date,2025-03-01)" in plan
     assert "StringContains(sku_name,JOBS)" in plan
     assert "usage_metadata:struct<job_id:string,job_run_id:string>" in plan
@@ -46,11 +32,22 @@ def test_job_cost_reads_only_the_days_and_fields_it_needs(spark, sample_dir):
 
 
 def test_snapshots_are_reduced_before_the_shuffle_and_texts_stay_unread(spark, sample_dir):
-    plan = _plan(query_health_counts(spark, sample_dir))
+    plan = physical_plan(query_health_counts(spark, sample_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
     assert "query_text" not in plan
 
 
+def test_a_lookback_reaches_the_scans_and_unused_nested_fields_do_not(spark, sample_dir):
+    runs, log, names = read_tables(spark, sample_dir, "job_runs", "flow_events", "resource_list")
+    recent = Collection(lookback=timedelta(days=1))
+    run_plan = physical_plan(job_run_events(runs, names, recent))
+    assert "GreaterThanOrEqual(polled_at,2025-04-06T00:00)" in run_plan
+    assert "task_key" not in run_plan
+    update_plan = physical_plan(update_lifecycle(log, names, recent))
+    assert "GreaterThanOrEqual(event_time,2025-04-04)" in update_plan
+    assert "expectations" not in update_plan
+
+
 def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark, configure):
     configure(
         {
@@ -68,4 +65,4 @@ def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark, config
     joined = lookup(facts, first_per_key(versions, ["key"], ["version"]), ["key"])
     totals = joined.groupBy("key").agg(F.max("payload"), F.max("version"))
     assert len(totals.collect()) == 60_001
-    assert "skew=true" in _plan(totals)
+    assert "skew=true" in physical_plan(totals)

@@ -94,8 +94,8 @@ def test_a_load_counts_only_once_it_is_committed(store, pairs):
 
 def test_only_better_rows_are_written(store, pairs):
     table = KeyedTable(store, "t", pairs().schema, ["key"])
-    table.upsert_best(0, pairs(("a", 5), ("a", 6), ("b", 5), ("c", 5)), ["value"])
-    table.upsert_best(1, pairs(("a", 4), ("b", 5), ("c", 6)), ["value"])
+    table.upsert_best(0, pairs(("a", 5), ("a", 6), ("b", 5), ("c", 5)), least=["value"])
+    table.upsert_best(1, pairs(("a", 4), ("b", 5), ("c", 6)), least=["value"])
     assert values(table.changes(1)) == [("a", 4)]
     assert values(table.read()) == [("a", 4), ("b", 5), ("c", 5)]
 
