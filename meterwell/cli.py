@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwell.catalog import all_queries
@@ -24,13 +25,13 @@ from meterwell.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 if a step failed, or 2 for invalid settings."""
+    """Run one command. Returns 0, or 1 if a step failed, or 2 for bad settings or paths."""
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (InvalidSettings, StepsFailed) as error:
+    except (AnalysisException, InvalidSettings, StepsFailed) as error:
         print(f"meterwell: {error}", file=sys.stderr)
-        return 2 if isinstance(error, InvalidSettings) else 1
+        return 1 if isinstance(error, StepsFailed) else 2
     return 0
 
 
@@ -75,7 +76,8 @@ def _collect(options: argparse.Namespace) -> None:
         tags=dict(options.tags),
         replay=options.now is not None,
     )
-    collect(_session(options), options.data, options.store, collection, options.feeds)
+    spark = _session(options)
+    collect(spark, options.data, options.store, collection, options.feeds, options.overlap)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -141,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     collector.add_argument(
         "--lookback", type=_seconds, default="86400", metavar="SECONDS", help="0 for no limit"
     )
+    collector.add_argument(
+        "--overlap", type=_seconds, default="600", metavar="SECONDS", help="longest landing delay"
+    )
     collector.add_argument("--tags", nargs="+", type=_tag, default=[], metavar="KEY=VALUE")
     for one in (billing, collector):
         one.add_argument("--identity", action="store_true", help="write user names and creators")

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.operators.sizes import estimated_bytes
+
 SCREENED_HISTORY_BYTES = 256 * 2**20
 SCREENING_KEYS = 10_000_000
 
@@ -41,16 +43,6 @@ def lookup_large(
     return lookup(facts, others.hint("merge"), keys, how)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size. For a plain table, it is the size of its files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup_at_once(
     facts: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

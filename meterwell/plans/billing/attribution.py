@@ -136,10 +136,11 @@ def run_cost_by_result(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["usage_end_time", "record_id"]
     records = lookup_large(_records_by_hour(usage, prices), hour_states, RUN_HOUR, "inner")
     records = records.select(*RUN, *order, "result_state", "is_repeat", "list_cost")
+    run = ["run_id", "job_id", "workspace_id"]
     charged = running(
-        in_order(records, [*reversed(RUN), *order], drop=order),
+        in_order(records, [*run, *order], drop=order),
         {"charged_state": nearest("result_state")},
-        keys=RUN[::-1],
+        keys=run,
         order=["position"],
         block=F.col("block"),
         backwards=True,

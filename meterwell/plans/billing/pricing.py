@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.money import cost_difference, total_cost, total_quantity
 from meterwell.functions.times import epoch_ms
-from meterwell.operators.joins import estimated_bytes, lookup
+from meterwell.operators.joins import lookup
+from meterwell.operators.sizes import estimated_bytes
 from meterwell.session import concurrently
 from meterwell.settings import Days
 from meterwell.sources.store import Store

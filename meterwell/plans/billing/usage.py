@@ -12,7 +12,8 @@ from meterwell.functions.money import total_quantity
 from meterwell.functions.tags import overlay_tags
 from meterwell.functions.times import epoch_ms
 from meterwell.operators.enrichment import with_cluster, with_warehouse, with_workspace
-from meterwell.operators.joins import is_broadcastable, lookup_at_once
+from meterwell.operators.joins import lookup_at_once
+from meterwell.operators.sizes import is_broadcastable
 from meterwell.plans.billing.job_definitions import JOB, with_job_name_and_tags
 from meterwell.session import checkpointed
 from meterwell.settings import BillingScope, Days

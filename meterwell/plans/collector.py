@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.functions.times import instant_ms
 from meterwell.plans.dataflows import event_log
 from meterwell.plans.dataflows import feeds as dataflows
 from meterwell.plans.events import EventTable
@@ -67,6 +68,7 @@ def collect(
     store_dir: str,
     collection: Collection,
     feeds: Iterable[str] = tuple(FEEDS),
+    overlap: timedelta = timedelta(0),
 ) -> None:
     """Bring each feed from its stored cursor up to `collection.now`.
 
@@ -74,9 +76,13 @@ def collect(
     feed's events are written, and event tables take no event twice, so a cycle that is stopped at
     any point can simply be run again. A failing feed keeps its cursor and does not hold up the
     others; `StepsFailed` is raised once they are through.
+
+    An event whose source row lands after the cursor has passed its time would be missed. Each feed
+    therefore starts `overlap` before its stored cursor, which should cover the landing delay.
     """
     feeds = list(dict.fromkeys(feeds))
     require(bool(feeds), "enable at least one feed")
+    require(overlap >= timedelta(0), "overlap must not be negative")
     require_known("feeds", feeds, FEEDS)
     store = Store(spark, store_dir)
 
@@ -84,17 +90,15 @@ def collect(
         FEEDS[feed].collect(spark, data_dir, store.root, window)
         store_cursor(store, feed, window.now)
 
-    cursors = {feed: stored_cursor(store, feed) for feed in feeds}
-    windows = {
-        feed: replace(collection, cursor=cursor or collection.cursor)
-        for feed, cursor in cursors.items()
-    }
     steps = {}
-    for feed, window in windows.items():
-        if cursors[feed] is None:
-            store_cursor(store, feed, window.cursor)
-        if cursors[feed] is None or window.cursor_ms < window.now_ms:
-            steps[feed] = partial(advance, feed, window)
+    for feed in feeds:
+        cursor = stored_cursor(store, feed)
+        if cursor is None:
+            store_cursor(store, feed, collection.cursor)
+            steps[feed] = partial(advance, feed, collection)
+        elif instant_ms(cursor) != collection.now_ms:
+            require(instant_ms(cursor) < collection.now_ms, f"the cursor of {feed} lies after now")
+            steps[feed] = partial(advance, feed, replace(collection, cursor=cursor - overlap))
     run_steps(store, "collector", steps)
 
 

@@ -150,6 +150,17 @@ def log_records(log: DataFrame) -> DataFrame:
     )
 
 
+def with_numbered_exceptions(records: DataFrame, count: int) -> DataFrame:
+    """Add `exception_1_class_name`, `exception_1_message` and so on, for tools without arrays."""
+    return records.withColumns(
+        {
+            f"exception_{index + 1}_{field}": F.get("exceptions", index)[field]
+            for index in range(count)
+            for field in ("class_name", "message")
+        }
+    )
+
+
 def untimed_entries(log: DataFrame) -> DataFrame:
     """The entries that `log_records` has to drop, each once."""
     untimed = log.where(event_time_ms("event_time").isNull())

@@ -53,12 +53,16 @@ def join_continuations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     )
 
 
-def parse_headers(records: DataFrame) -> DataFrame:
+def parse_headers(records: DataFrame, any_form: bool = False) -> DataFrame:
     """Split `line` into `log_time`, `level` and `message` by the form of its `log_type`.
 
-    A line that is not in that form keeps its whole text as the message.
+    A line that is not in that form keeps its whole text as the message. With `any_form`, a line is
+    read in whichever form it has, even one that its file does not normally use.
     """
-    forms = [(F.col("log_type").isin(*types), form) for types, form in LINE_FORMS.items()]
+    forms = [
+        (form.begins("line") if any_form else F.col("log_type").isin(*types), form)
+        for types, form in LINE_FORMS.items()
+    ]
     header = F.col("header")
     found = F.coalesce(*(F.when(uses, form.header("line")) for uses, form in forms), F.lit(""))
     return (

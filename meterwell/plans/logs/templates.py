@@ -9,11 +9,13 @@ that is rare at its position is a parameter. No message is ever compared with an
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.log_formats import LINE_FORMS, log_type
+from meterwell.functions.log_formats import LINE_FORMS, has_log_type
 from meterwell.operators.joins import lookup_large
 from meterwell.plans.logs.records import distinct_lines, parse_headers
 from meterwell.session import checkpointed
@@ -112,10 +114,9 @@ def log_message_templates(
     the day before `as_of`. A line without a time of its own counts as of its collection.
     """
     require(variety >= 2, "variety must be at least 2")
-    console_types = [name for types in LINE_FORMS for name in types]
-    lines = distinct_lines(read_table(spark, data_dir, "log_lines"))
-    lines = lines.withColumn("log_type", log_type())
-    messages = parse_headers(lines.where(F.col("log_type").isin(console_types))).selectExpr(
+    is_console_log = reduce(or_, (has_log_type(name) for types in LINE_FORMS for name in types))
+    lines = distinct_lines(read_table(spark, data_dir, "log_lines").where(is_console_log))
+    messages = parse_headers(lines, any_form=True).selectExpr(
         "cluster_id",
         "coalesce(upper(level), '') AS level",
         "coalesce(log_time, collected_at) AS seen_at",

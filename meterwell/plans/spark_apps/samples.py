@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwell.functions.times import epoch_ms, spark_time_ms
 from meterwell.operators.enrichment import with_workspace_and_cluster
 from meterwell.plans.events import EventTable
-from meterwell.session import cached, concurrently
+from meterwell.session import checkpointed, concurrently
 from meterwell.settings import Collection
 from meterwell.sources import schemas
 from meterwell.sources.responses import entries_of, parse_responses, unreadable
@@ -118,8 +118,8 @@ def rdd_samples(parsed: DataFrame, resources: DataFrame) -> dict[str, DataFrame]
 
 
 def _due_responses(responses: DataFrame, endpoint: str, collection: Collection) -> DataFrame:
-    """Samples have no window: every poll within the lookback is taken, unless already stored."""
-    return parse_responses(collection.visible(responses), endpoint)
+    """Every poll within the lookback, since samples have no window. Parsed once for all tables."""
+    return checkpointed(parse_responses(collection.visible(responses), endpoint))
 
 
 def _quarantine(store: Store, parsed: DataFrame, endpoint: str) -> DataFrame:
@@ -136,9 +136,12 @@ def executor_sample_feed(
     """Append new executor samples and quarantine unreadable responses; return the samples."""
     store = Store(spark, store_dir)
     responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
-    with cached(_due_responses(responses, "executors", collection)) as parsed:
-        stored = EXECUTOR_SAMPLES.record(store, executor_samples(parsed, resources), collection)
-        _quarantine(store, parsed, "executors")
+    parsed = _due_responses(responses, "executors", collection)
+    _, stored = concurrently(
+        spark,
+        partial(_quarantine, store, parsed, "executors"),
+        partial(EXECUTOR_SAMPLES.record, store, executor_samples(parsed, resources), collection),
+    )
     return stored.selectExpr(*_EXECUTOR_COLUMNS)
 
 
@@ -154,14 +157,14 @@ def rdd_sample_feed(
     """
     store = Store(spark, store_dir)
     responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
-    with cached(_due_responses(responses, "rdds", collection)) as parsed:
-        _quarantine(store, parsed, "rdds")
-        tables = concurrently(
-            spark,
-            *(
-                partial(RDD_SAMPLES[kind].record, store, samples, collection)
-                for kind, samples in rdd_samples(parsed, resources).items()
-            ),
-        )
+    parsed = _due_responses(responses, "rdds", collection)
+    _, *tables = concurrently(
+        spark,
+        partial(_quarantine, store, parsed, "rdds"),
+        *(
+            partial(RDD_SAMPLES[kind].record, store, samples, collection)
+            for kind, samples in rdd_samples(parsed, resources).items()
+        ),
+    )
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
     return together.selectExpr(*_RDD_COLUMNS)

@@ -48,8 +48,9 @@ def statement_rows_typed(
     description: Sequence[Cell] = USAGE_STATEMENT,
     keep_invalid: bool = False,
     identity: bool = False,
+    query_id: str = "usage_statement",
 ) -> DataFrame:
-    """Append the typed rows of statement results to their event table.
+    """Append the typed rows of statement results to the event table, under their `query_id`.
 
     Returns the table's plain columns and the names of the clusters and warehouses they refer to.
     Tags and further details of those resources are only stored.
@@ -63,7 +64,8 @@ def statement_rows_typed(
         identity=identity,
     )
     events = typed.withColumn("event_date", F.to_date("polled_at"))
-    stored = Store(spark, store_dir).append_new(STATEMENT_EVENTS, events, _ROW, day="event_date")
+    table = f"{STATEMENT_EVENTS}/query_id={query_id}"
+    stored = Store(spark, store_dir).append_new(table, events, _ROW, day="event_date")
     wanted = [cell.name for cell in description if cell.type != "tags"]
     wanted += ["cluster_name", "warehouse_name"]
     return stored.select(

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwell.operators.sizes import input_files
 from meterwell.sources import folders
 from meterwell.sources.schemas import TABLES, ddl
 from meterwell.sources.tables import read_table, table_path
@@ -35,5 +36,5 @@ def replay_table(
             rows = read_table(spark, data_dir, name)
             per_file = max(1, math.ceil(rows.count() / batches))
             rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-    files = folders.count_files(spark.read.schema(ddl(TABLES[name])).parquet(folder))
+    files = input_files(spark.read.schema(ddl(TABLES[name])).parquet(folder))
     return follow_table(spark, folder, name, max(1, math.ceil(files / batches)))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import lacking_key_in
+from meterwell.operators.sizes import input_bytes
 from meterwell.session import checkpointed, new_work_folder
 from meterwell.sources import folders
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+_SMALL_INPUT_BYTES = 16 * 2**20
 
 
 class Store:
@@ -99,17 +102,25 @@ class Store:
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    """A writer that makes few, evenly sized files and ignores what a killed job left behind.
+    """A writer that makes few files and ignores what a killed job left behind.
 
-    Rebalancing gathers each partition's rows but, unlike `repartition`, splits a large partition
-    over several tasks. Hadoop's committer publishes every finished task under the job's attempt
-    number, which Spark leaves at 0, so each write takes a number of its own.
+    Hadoop's committer publishes every finished task that it finds under the job's attempt number.
+    Spark leaves that number at 0, so each write takes one of its own.
     """
-    if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    return writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer = _gathered(rows, partition_by).write if partition_by else rows.write
+    attempt = secrets.randbelow(2**31)
+    return writer.partitionBy(partition_by or []).option(_ATTEMPT_SETTING, attempt)
+
+
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each table partition together.
+
+    Rebalancing splits a large partition over several tasks. It would also leave all files of a
+    small write to a single task, though, so a write from small input is simply spread out.
+    """
+    if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
 
 
 def _days_of(rows: DataFrame, day: str) -> set[date | None]:

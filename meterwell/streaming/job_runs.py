@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterwell.operators.lifecycle import lifecycle_events
 from meterwell.plans.job_runs.runs import RUN, run_duration
-from meterwell.sources.keyed_table import KeyedTable
 from meterwell.streaming.runner import Pace, Stream
 
 _EVENT = [*RUN, "event", "event_ms"]
@@ -27,6 +26,6 @@ def stream_job_run_feed(
         complete_at=F.expr("IF(state = 'TERMINATED' AND end_ms > 0, end_ms, NULL)"),
         outcome=["termination_code", "duration"],
     ).select(*_EVENT, "job_id", "run_name", "termination_code", "duration", "polled_at")
-    table = KeyedTable(stream.store, "live_job_run_events", events.schema, _EVENT, "event_ms")
+    table = stream.table("live_job_run_events", events.schema, _EVENT, "event_ms")
     stream.run(events, lambda batch, number: table.upsert_best(number, batch, least=["polled_at"]))
     return table.read().drop("polled_at")

@@ -10,7 +10,6 @@ from meterwell.functions.times import floor_to
 from meterwell.operators.joins import lookup
 from meterwell.plans.logs.records import FILE, LINE, join_continuations, parse_headers
 from meterwell.session import checkpointed
-from meterwell.sources.keyed_table import KeyedTable
 from meterwell.streaming.runner import Pace, Stream
 
 LIVE_LINES = "live_log4j_lines"
@@ -37,7 +36,7 @@ def stream_driver_log_records(
         .select(*LINE, "workspace_id", "line", LOG4J.begins("line").alias("is_header"))
     )
     shape = _parsed(lines.drop("is_header").withColumn("line_count", F.expr("1L")))
-    records = KeyedTable(store, "live_log4j_records", shape.schema, LINE)
+    records = stream.table("live_log4j_records", shape.schema, LINE)
 
     def apply(batch: DataFrame, number: int) -> None:
         store.replace(f"{LIVE_LINES}/batch={number}", batch)

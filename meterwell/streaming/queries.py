@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meterwell.operators.enrichment import with_warehouse
 from meterwell.plans.sql_queries.feed import ENDED, as_events
 from meterwell.plans.sql_queries.reports import MINUTE_TALLIES, end_minute, minute_rates
-from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.tables import read_table
 from meterwell.streaming.runner import Pace, Stream
 
@@ -28,7 +27,7 @@ def stream_query_feed(
     resources = read_table(spark, data_dir, "resource_list")
     ended = as_events(stream.read("query_history").where(ENDED))
     events = with_warehouse(ended, resources).select(*_EVENT_COLUMNS, "polled_at")
-    table = KeyedTable(stream.store, "live_query_events", events.schema, ["query_id"])
+    table = stream.table("live_query_events", events.schema, ["query_id"])
     stream.run(events, lambda batch, number: table.upsert_best(number, batch, least=["polled_at"]))
     return table.read().drop("polled_at")
 
@@ -53,10 +52,8 @@ def stream_query_rates(
             *(F.expr(tally).alias(name) for name, tally in MINUTE_TALLIES.items()),
         )
     )
-    ledger = KeyedTable(stream.store, "live_query_ledger", tallies.schema, ["query_id"])
-    totals = KeyedTable(
-        stream.store, "live_query_minutes", _signed(tallies, 1).schema, _MINUTE, "minute_start"
-    )
+    ledger = stream.table("live_query_ledger", tallies.schema, ["query_id"])
+    totals = stream.table("live_query_minutes", _signed(tallies, 1).schema, _MINUTE, "minute_start")
 
     def apply(batch: DataFrame, number: int) -> None:
         ledger.upsert_best(number, batch, least=["polled_at"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterwell.functions.times import interval_text
+from meterwell.session import is_single_machine
 from meterwell.settings import require
+from meterwell.sources import folders
 from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.replay import follow_table, replay_table
 from meterwell.sources.store import Store
@@ -43,21 +47,36 @@ class Stream:
         self.store = Store(spark, store_dir)
         self._data_dir = data_dir
         self._pace = pace
-        self._folder = self.store.path(f"streams/{name}")
+        self._checkpoint = self.store.path(f"streams/{name}/checkpoint")
+        self._staging = self.store.path(f"streams/{name}/input")
 
     def read(self, table: str) -> DataFrame:
         spark = self.store.spark
         if self._pace.every is None:
-            staging = f"{self._folder}/input"
-            return replay_table(spark, self._data_dir, table, staging, self._pace.batches)
+            return replay_table(spark, self._data_dir, table, self._staging, self._pace.batches)
         folder = table_path(self._data_dir, table)
         return follow_table(spark, folder, table, self._pace.files_per_batch)
 
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str], time_key: str | None = None
+    ) -> KeyedTable:
+        """A keyed table whose loads are this stream's batches.
+
+        Without its checkpoint the stream would number batches from 0 again, and the table would
+        pass over them as already applied.
+        """
+        table = KeyedTable(self.store, name, schema, keys, time_key)
+        require(
+            table.last_load() is None or folders.exists(self.store.spark, self._checkpoint),
+            f"{name} holds rows but the stream's checkpoint is gone; use a new store",
+        )
+        return table
+
     def upsert(
         self, rows: DataFrame, name: str, keys: Sequence[str], output_mode: str
     ) -> DataFrame:
         """Keep a keyed table current with the rows that a stateful stream emits, and return it."""
-        table = KeyedTable(self.store, name, rows.schema, keys)
+        table = self.table(name, rows.schema, keys)
 
         def apply(batch: DataFrame, number: int) -> None:
             if table.has_applied(number):
@@ -82,8 +101,28 @@ class Stream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self._pace.every))
-        query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+        with _state_sized_to_the_machine(self.store.spark):
+            query = writer.option("checkpointLocation", self._checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def _state_sized_to_the_machine(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a stream with no more shuffle partitions than it has threads.
+
+    A stream copies that setting when it starts and commits each state partition in every batch.
+    Unlike in a batch job, adaptive execution cannot merge them.
+    """
+    setting, threads = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = spark.conf.get(setting)
+    too_many = is_single_machine(spark) and int(configured) > threads
+    if too_many:
+        spark.conf.set(setting, threads)
+    try:
+        yield
+    finally:
+        if too_many:
+            spark.conf.set(setting, configured)

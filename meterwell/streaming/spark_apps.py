@@ -9,7 +9,6 @@ from meterwell.functions.job_groups import LAUNCHER_IDS, launcher_ids
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.spark_apps.work import HAS_LAUNCHER, STAGE, STAGE_ATTEMPT, listed_stages
-from meterwell.sources.keyed_table import KeyedTable
 from meterwell.streaming.runner import Pace, Stream
 
 _LINK = [*STAGE, "polled_at", "spark_job_id", *LAUNCHER_IDS]
@@ -31,8 +30,8 @@ def stream_stage_groups(
     attempts = stream.read("spark_stages").withColumn("status", F.lower("status")).select(*_ATTEMPT)
     arrivals = attempts.unionByName(offers, allowMissingColumns=True)
 
-    links = KeyedTable(stream.store, "live_stage_links", offers.schema, STAGE)
-    stages = KeyedTable(stream.store, "live_stages", arrivals.schema, STAGE_ATTEMPT)
+    links = stream.table("live_stage_links", offers.schema, STAGE)
+    stages = stream.table("live_stages", arrivals.schema, STAGE_ATTEMPT)
 
     def apply(batch: DataFrame, number: int) -> None:
         offered = batch.where("spark_job_id IS NOT NULL").select(*_LINK)

@@ -47,3 +47,5 @@ def test_reports_are_read_from_a_file(spark, land, tmp_path):
 def test_invalid_settings_end_with_a_message(spark, empty_dir, store_dir, capsys):
     assert main(["collect", "--data", empty_dir, "--store", store_dir, "--feeds", "nope"]) == 2
     assert "unknown feeds: nope" in capsys.readouterr().err
+    assert main(["query", "open_updates", "--data", store_dir]) == 2
+    assert "Path does not exist" in capsys.readouterr().err

@@ -65,6 +65,16 @@ def test_a_stop_before_the_cursor_moves_loses_and_repeats_nothing(
     assert values(events, "query_id") == [("first",), ("second",)]
 
 
+def test_an_overlap_picks_up_rows_that_landed_behind_the_cursor(spark, land, store_dir):
+    data = land(query_history=[query("prompt", 1, 20)])
+    collect(spark, data, store_dir, Collection(at(0), at(60)), ["query_feed"])
+    land(query_history=[query("slow to land", 1, 30)])
+    later = Collection(at(0), at(120))
+    collect(spark, data, store_dir, later, ["query_feed"], overlap=timedelta(minutes=1))
+    events = Store(spark, store_dir).read("query_events")
+    assert values(events, "query_id") == [("prompt",), ("slow to land",)]
+
+
 def test_a_failing_feed_keeps_its_cursor_and_catches_up_later(spark, land, store_dir):
     data = land(job_runs=[job_run(1, 10)], query_history=[query("q", 1, 2)])
     # A corrupted file, made up for the test.

@@ -128,6 +128,14 @@ def test_log_entries_with_a_bad_time_are_reported(spark, land, store_dir):
     assert values(untimed, "event_time") == [("noon",)]
 
 
+def test_exceptions_can_be_spread_over_numbered_columns(spark, land):
+    error = {"exceptions": [{"class_name": "Boom", "message": "no room"}]}
+    data = land(flow_events=[update_event(1) | {"error": error}])
+    flat = event_log.with_numbered_exceptions(event_log.update_log_feed(spark, data), 2)
+    columns = ("exception_1_class_name", "exception_1_message", "exception_2_message")
+    assert values(flat, *columns) == [("Boom", "no room", None)]
+
+
 def test_spark_jobs_count_strictly_after_the_cursor(spark, land, store_dir):
     times = [(-9, -5), (0, None), (-5, 5), (5, None), (5, 9), ("bad", 9), (5, "bad"), (-5, 0)]
     data = land(spark_jobs=[spark_job(job, *pair) for job, pair in enumerate(times)])

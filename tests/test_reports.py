@@ -13,6 +13,7 @@ from meterwell.operators.report import Listing, Measure, Report
 from meterwell.plans.collector import collect
 from meterwell.plans.dashboards import standard
 from meterwell.plans.dashboards.custom import WEEKLY_OVERVIEW, custom_event_report, panels_from_json
+from meterwell.plans.dashboards.event_sources import DERIVED_SOURCES, OPEN_SOURCES, EventSources
 from meterwell.settings import Collection, InvalidSettings
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, ms, values
@@ -201,6 +202,14 @@ def test_dashboards_fill_every_panel_and_agree_with_their_feeds(
     assert_same_rows(actual, expected)
 
 
+def test_every_event_source_has_a_time(spark, odd_dir):
+    sources = EventSources(spark, odd_dir)
+    for name in [*DERIVED_SOURCES, *OPEN_SOURCES]:
+        assert ("event_ms", "bigint") in sources[name].dtypes, name
+    with pytest.raises(InvalidSettings):
+        sources["no_such_source"]
+
+
 def test_a_dashboard_reads_the_collectors_tables_when_it_has_them(
     spark, odd_dir, empty_dir, store_dir
 ):

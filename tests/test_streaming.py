@@ -1,4 +1,5 @@
 import random
+import shutil
 import threading
 from datetime import timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterwell import expected_sql
 from meterwell.catalog import all_queries
+from meterwell.settings import InvalidSettings
 from meterwell.streaming.job_runs import stream_job_run_feed
 from meterwell.streaming.logs import stream_driver_log_records
 from meterwell.streaming.queries import stream_query_rates
@@ -53,6 +55,19 @@ def test_a_stream_stopped_between_writing_and_committing_resumes_exactly(
     assert_matches_sql(resumed, data, expected_sql.statement(name))
 
 
+def test_a_stream_without_its_checkpoint_is_refused(spark, land, store_dir):
+    data = land(job_runs=[job_run(1, 5)])
+    stream_job_run_feed(spark, data, store_dir)
+    shutil.rmtree(Path(store_dir, "streams"))
+    with pytest.raises(InvalidSettings, match="checkpoint"):
+        stream_job_run_feed(spark, data, store_dir)
+
+
+def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, store_dir):
+    stream_job_run_feed(spark, sample_dir, store_dir)
+    assert len(list(Path(store_dir, "live_job_run_events").glob("changes_*"))) == Pace().batches
+
+
 def test_an_earlier_poll_moves_a_query_out_of_its_minute(spark, land):
     land(query_history=[query("q", 0, 70, polled=200, status="FAILED")])
     data = land(query_history=[query("q", 0, 10, polled=100)])
