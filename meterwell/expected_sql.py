@@ -24,11 +24,7 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The self-contained statement for a result, over views named like the source tables."""
-    return resolve(_files()[name].read_text(encoding="utf-8"))
-
-
-def resolve(text: str) -> str:
-    """Put the statements that `text` names in front of it."""
+    text = _files()[name].read_text(encoding="utf-8")
     used = [name.strip() for line in _USES.findall(text) for name in line.split(",")]
     if not used:
         return text

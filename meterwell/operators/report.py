@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from meterwell.functions.times import DAY_MS, floor_to, instant_ms, span_ms, utc_timestamp
 from meterwell.operators.quantiles import narrowed_to_percentile
 from meterwell.operators.ranking import top
-from meterwell.settings import require, require_known
+from meterwell.settings import Days, require, require_known
 
 # Buckets count from a report's `since` or else from this instant, so that weeks begin on Monday.
 _FIRST_MONDAY_MS = 4 * DAY_MS
@@ -107,6 +107,10 @@ def percentile(of: str, fraction: float) -> Measure:
     return Measure("percentile", of, fraction=fraction)
 
 
+def _day_of(ms: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=ms // DAY_MS)
+
+
 @dataclass(frozen=True)
 class Report:
     """Measures of events by facet and time.
@@ -142,6 +146,7 @@ class Report:
         require(not closed or self.since < self.until, "since must lie before until")
         require(self.bucket is None or span_ms(self.bucket) > 0, "a bucket must have a length")
         require(closed or not self.compare_with, "compare_with needs since and until")
+        require(min(self._shifts().values()) == 0, "compare_with must point to the past")
         bucketed = self.bucket is not None
         require(not self.fill_gaps or (closed and bucketed), "fill_gaps needs a bucket and period")
         require("rate" not in kinds or closed or bucketed, "a rate needs a bucket or a period")
@@ -159,6 +164,14 @@ class Report:
         measured = (text for one in self.measures.values() for text in (one.of, one.where))
         return [self.time, self.where, *self.facets, *measured]
 
+    @property
+    def days(self) -> Days:
+        """The UTC days of `event_ms` outside which no event matters."""
+        if self.time != "event_ms":
+            return Days()
+        first = self.since and _day_of(instant_ms(self.since) - max(self._shifts().values()))
+        return Days(first, self.until and _day_of(instant_ms(self.until) - 1))
+
     def run(self, events: DataFrame) -> DataFrame:
         rows = self._rows(events)
         keys = ["_facets", *(["_bucket_ms"] if self.bucket else [])]
@@ -275,6 +288,10 @@ class Listing:
     def expressions(self) -> list[str]:
         return [self.rank_by, self.where, *self.columns]
 
+    @property
+    def days(self) -> Days:
+        return Days()
+
     def run(self, events: DataFrame) -> DataFrame:
         rows = events.where(self.where).selectExpr(f"{self.rank_by} AS _rank", *self.columns)
         shown = rows.columns[1:]

@@ -94,7 +94,7 @@ def cost_of_results(
         *workspace_day,
         *order,
         "run_as" if identity else "string(NULL) AS run_as",
-        *"list_cost charged passed_on first_is_chosen".split(),
+        "list_cost", "charged", "passed_on", "first_is_chosen",
     )
     as_taker = F.expr(
         "IF(first_is_chosen IS NULL OR is_repeat, NULL,"

@@ -26,12 +26,13 @@ USAGE_EVENTS = "usage_events"
 DAILY_USAGE = "daily_usage"
 
 _USAGE_EVENT_COLUMNS = [
-    *"""record_id account_id workspace_id workspace_name workspace_url sku_name cloud
-    usage_start_ms usage_end_ms usage_date usage_unit usage_quantity record_type ingestion_date
-    billing_origin_product usage_type cluster_id cluster_name cluster_source
-    cluster_instance_pool_id warehouse_id warehouse_name instance_pool_id node_type job_id
-    job_run_id serverless_job_name notebook_id notebook_path dlt_pipeline_id dlt_update_id
-    dlt_maintenance_id run_name endpoint_name endpoint_id central_clean_room_id""".split(),
+    "record_id", "account_id", "workspace_id", "workspace_name", "workspace_url", "sku_name",
+    "cloud", "usage_start_ms", "usage_end_ms", "usage_date", "usage_unit", "usage_quantity",
+    "record_type", "ingestion_date", "billing_origin_product", "usage_type", "cluster_id",
+    "cluster_name", "cluster_source", "cluster_instance_pool_id", "warehouse_id", "warehouse_name",
+    "instance_pool_id", "node_type", "job_id", "job_run_id", "serverless_job_name", "notebook_id",
+    "notebook_path", "dlt_pipeline_id", "dlt_update_id", "dlt_maintenance_id", "run_name",
+    "endpoint_name", "endpoint_id", "central_clean_room_id",
     *PRODUCT_FEATURES,
     "job_name",
     "tags",
@@ -91,7 +92,7 @@ def usage_export(
         usage.where(in_days & scope.includes_workspace()), versions, resources, identity
     ).selectExpr(*_USAGE_EVENT_COLUMNS, *(_IDENTITY_COLUMNS if identity else []))
     return Store(spark, store_dir).replace_days(
-        USAGE_EVENTS, events, "usage_date", in_days, other_workspaces(scope)
+        USAGE_EVENTS, events, "usage_date", in_days, other_workspaces(scope), scope.days.is_one_day
     )
 
 

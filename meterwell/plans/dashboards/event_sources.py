@@ -23,7 +23,7 @@ from meterwell.plans.logs import reports as log_reports
 from meterwell.plans.spark_apps import feeds as spark_apps
 from meterwell.plans.spark_apps import resource_reports, samples, work
 from meterwell.plans.sql_queries import feed as sql_queries
-from meterwell.settings import BillingScope, Collection, require_known
+from meterwell.settings import BillingScope, Collection, Days, require_known
 from meterwell.sources.responses import parse_responses
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
@@ -204,32 +204,32 @@ class EventSources:
         data_dir: str,
         store_dir: str | None = None,
         collection: Collection = Collection(identity=True),
-        scope: BillingScope = BillingScope(),
     ) -> None:
-        self.spark = spark
+        self.spark, self._data_dir, self._collection = spark, data_dir, collection
         self._store = Store(spark, store_dir) if store_dir else None
-        self._collection = collection
-        self._derived = DerivedEvents(spark, data_dir, collection, scope)
 
     def is_stored(self, name: str) -> bool:
         return self._store is not None and self._store.exists(name)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def read(self, name: str, days: Days = Days()) -> DataFrame:
+        """A source's events. Those outside `days` are left unread where partitions allow it."""
         if name in OPEN_SOURCES:
             source, keys = OPEN_SOURCES[name]
-            return open_entities(self[source], keys)
-        events = self._read(name) if self.is_stored(name) else self._derive(name)
+            return open_entities(self.read(source), keys)
+        events = self._stored(name, days) if self.is_stored(name) else self._derived(name, days)
         held = set(events.columns)
         return events.withColumns(
             {column: make() for column, (make, needs) in _DISPLAY_COLUMNS.items() if needs <= held}
         )
 
-    def _derive(self, name: str) -> DataFrame:
+    def _derived(self, name: str, days: Days) -> DataFrame:
         require_known("event source", [name], [*DERIVED_SOURCES, *OPEN_SOURCES])
-        return getattr(self._derived, name)()
+        events = DerivedEvents(self.spark, self._data_dir, self._collection, BillingScope(days))
+        return getattr(events, name)()
 
-    def _read(self, name: str) -> DataFrame:
+    def _stored(self, name: str, days: Days) -> DataFrame:
         """A feed's table is read by the feed's own schema, so it may still be empty."""
         if name not in DERIVED_SOURCES:
             return self._store.read(name)
-        return self._store.read(name, stamped(self._derive(name), self._collection).schema)
+        schema = stamped(self._derived(name, days), self._collection).schema
+        return self._store.read(name, schema).where(days.include("event_date"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterwell.operators.report import Listing, Report
 from meterwell.plans.dashboards.event_sources import EventSources
 from meterwell.session import concurrently
-from meterwell.settings import require
+from meterwell.settings import Days, require
 from meterwell.sources.store import Store
 
 
@@ -48,7 +48,7 @@ def run_panels(panels: Mapping[str, Panel], sources: EventSources) -> DataFrame:
 def _prepare(sources: EventSources, name: str, panels: Mapping[str, Panel]) -> DataFrame:
     """A source for its panels. One that several would derive is computed once, for all of them."""
     views = [panel.view for panel in panels.values() if panel.source == name]
-    events = sources[name]
+    events = sources.read(name, Days.spanning(view.days for view in views))
     if len(views) == 1 or sources.is_stored(name):
         return events
     text = " ".join(expression for view in views for expression in view.expressions).lower()

@@ -1,0 +1,4 @@
+-- with: cluster_log_table
+SELECT string_split(file_path, '/')[-3] AS app_id, message, NULL AS value
+FROM cluster_log_table
+WHERE log_type = 'executor-stdout'

@@ -1,0 +1,5 @@
+-- with: spark_task_feed
+SELECT app_name, stage_description, avg(duration) / 1000 AS value
+FROM spark_task_feed
+WHERE event = 'complete'
+GROUP BY ALL

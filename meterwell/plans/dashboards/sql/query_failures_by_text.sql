@@ -1,0 +1,2 @@
+-- with: query_feed
+SELECT query_text, count(*)::DOUBLE AS value FROM query_feed WHERE is_error GROUP BY ALL

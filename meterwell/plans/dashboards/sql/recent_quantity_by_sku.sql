@@ -1,0 +1,5 @@
+-- with: daily_cost_by_sku
+SELECT sku_name, sum(quantity)::DOUBLE AS value
+FROM daily_cost_by_sku
+WHERE usage_date BETWEEN '2025-03-07' AND '2025-04-06' AND sku_name IS NOT NULL AND records > 0
+GROUP BY ALL

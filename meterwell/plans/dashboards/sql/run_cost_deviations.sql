@@ -1,0 +1,2 @@
+-- with: run_cost_outliers
+SELECT workspace_id, job_id, deviation AS value FROM run_cost_outliers

@@ -1,0 +1,5 @@
+-- with: job_run_feed
+SELECT run_id, NULL AS value
+FROM job_run_feed
+GROUP BY workspace_id, run_id
+HAVING min(event) = 'start'

@@ -1,0 +1,5 @@
+-- with: spark_stage_feed
+SELECT status, job_id IS NOT NULL AS launched_by_job, quantile_cont(duration, 0.9) AS value
+FROM spark_stage_feed
+WHERE event = 'complete'
+GROUP BY ALL

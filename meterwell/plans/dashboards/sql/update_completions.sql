@@ -1,0 +1,2 @@
+-- with: update_feed
+SELECT creation_ms, status, duration, NULL AS value FROM update_feed WHERE event = 'complete'

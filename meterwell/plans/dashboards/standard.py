@@ -23,7 +23,7 @@ from meterwell.operators.report import (
 )
 from meterwell.plans.dashboards.event_sources import EventSources
 from meterwell.plans.dashboards.panels import Panel, run_panels
-from meterwell.settings import DEFAULT_AS_OF, BillingScope, Days
+from meterwell.settings import DEFAULT_AS_OF
 
 MINUTE, HOUR, DAY, WEEK = (timedelta(**{unit: 1}) for unit in ("minutes", "hours", "days", "weeks"))
 
@@ -191,15 +191,16 @@ def job_run_panels() -> dict[str, Panel]:
         ),
         "slowest_runs": _listing(
             "job_run_events",
-            *"""workspace job_id run_id run_name attempt start_ms end_ms run_type trigger_type
-            termination_code termination_type duration run_link""".split(),
+            "workspace", "job_id", "run_id", "run_name", "attempt", "start_ms", "end_ms",
+            "run_type", "trigger_type", "termination_code", "termination_type", "duration",
+            "run_link",
             where=_COMPLETE,
             rank_by="duration",
         ),
         "spark_jobs": _listing(
             "spark_job_events",
-            *"""workspace cluster_name app_name description spark_job_id duration job_id task_run_id
-            task_link""".split(),
+            "workspace", "cluster_name", "app_name", "description", "spark_job_id", "duration",
+            "job_id", "task_run_id", "task_link",
             where=f"{_COMPLETE} AND task_run_id IS NOT NULL",
         ),
     }
@@ -232,7 +233,7 @@ def dataflow_panels() -> dict[str, Panel]:
         "failed_expectations": _listing(
             "expectation_events",
             *update,
-            *"flow_name name dataset failed_records".split(),
+            "flow_name", "name", "dataset", "failed_records",
             where="failed_records > 0",
         ),
     }
@@ -246,19 +247,21 @@ def spark_panels() -> dict[str, Panel]:
     slowest = partial(_listing, where=_COMPLETE, rank_by="duration")
     outcome = ("completion_ms", "status", "duration")
     memory = {"mean_bytes": mean("memory_used")}
-    job_counts = "num_completed_stages num_skipped_stages num_failed_stages num_failed_tasks"
-    stage_counts = "num_complete_tasks num_killed_tasks num_failed_tasks"
+    job_counts = [
+        "num_completed_stages", "num_skipped_stages", "num_failed_stages", "num_failed_tasks",
+    ]
+    stage_counts = ["num_complete_tasks", "num_killed_tasks", "num_failed_tasks"]
     rdd = ("app_name", "rdd_id", "rdd_name")
     return {
         "jobs_by_status": jobs({"jobs": count()}, "app_name", "status"),
         "open_jobs": _report(
             "open_spark_jobs",
             {"jobs": count()},
-            *"app_name spark_job_id description submission_ms".split(),
+            "app_name", "spark_job_id", "description", "submission_ms",
         ),
         "job_counts": jobs(
-            {name: latest(name) for name in job_counts.split()},
-            *"app_name spark_job_id submission_ms".split(),
+            {name: latest(name) for name in job_counts},
+            "app_name", "spark_job_id", "submission_ms",
         ),
         "job_duration": jobs(_SECONDS, "app_name", bucket=DAY),
         "slowest_jobs": slowest(
@@ -266,8 +269,8 @@ def spark_panels() -> dict[str, Panel]:
         ),
         "stages_by_status": stages({"stages": count()}, "app_name", "status"),
         "stage_counts": stages(
-            {name: latest(name) for name in stage_counts.split()},
-            *"app_name stage_id attempt_id submission_ms".split(),
+            {name: latest(name) for name in stage_counts},
+            "app_name", "stage_id", "attempt_id", "submission_ms",
         ),
         "stage_time": stages(
             {
@@ -280,14 +283,14 @@ def spark_panels() -> dict[str, Panel]:
         ),
         "slowest_stages": slowest(
             "spark_stage_events",
-            *"app_name description stage_id attempt_id first_task_launched_ms".split(),
+            "app_name", "description", "stage_id", "attempt_id", "first_task_launched_ms",
             *outcome,
         ),
         "tasks_by_status": tasks({"tasks": count()}, "app_name", "stage_id", "status"),
         "task_duration": tasks(_SECONDS, "app_name", "stage_description"),
         "slowest_tasks": slowest(
             "spark_task_events",
-            *"app_name stage_description stage_id stage_attempt_id task_id launch_ms".split(),
+            "app_name", "stage_description", "stage_id", "stage_attempt_id", "task_id", "launch_ms",
             *outcome,
         ),
         "executor_memory": _report(
@@ -313,14 +316,14 @@ def cluster_health_panels() -> dict[str, Panel]:
         "cpu": _report(
             "host_samples",
             {"mean_percent": mean("cpu_percent")},
-            *"node_role cluster_name hostname".split(),
+            "node_role", "cluster_name", "hostname",
             bucket=HOUR,
         ),
         "log4j": logs("log_records", *host, "level", "message", where="log_type = 'driver-log4j'"),
         "listener_events": logs(
             "listener_events",
             *host[:2],
-            *"spark_context_id event_name app_name spark_job_id stage_id task_id".split(),
+            "spark_context_id", "event_name", "app_name", "spark_job_id", "stage_id", "task_id",
         ),
         "executor_output": logs(
             "log_records", *host, "app_id", "message", where="log_type = 'executor-stdout'"
@@ -332,16 +335,14 @@ def consumption_dashboard(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """A month of consumption and cost: in total, by day, and by SKU, cluster and warehouse."""
-    sources = EventSources(spark, data_dir, scope=BillingScope(Days.before(as_of, 31 + 61)))
-    return run_panels(consumption_panels(as_of), sources)
+    return run_panels(consumption_panels(as_of), EventSources(spark, data_dir))
 
 
 def job_cost_dashboard(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Job spend and its trend, with the costliest, most failing and most repaired jobs."""
-    sources = EventSources(spark, data_dir, scope=BillingScope(Days.before(as_of, 7 * (13 + 26))))
-    return run_panels(job_cost_panels(as_of), sources)
+    return run_panels(job_cost_panels(as_of), EventSources(spark, data_dir))
 
 
 def query_dashboard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

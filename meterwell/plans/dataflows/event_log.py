@@ -30,8 +30,9 @@ def _entries(log: DataFrame, *fields: str) -> DataFrame:
     return picked.withColumn("event_ms", event_time_ms("event_time"))
 
 
-def _origin(names: str) -> list[str]:
-    return [f"origin.{name}" for name in names.split()]
+def _origin(*names: str) -> list[str]:
+    shared = ("update_id", "pipeline_id", "pipeline_name", "cluster_id")
+    return [f"origin.{name}" for name in (*shared, *names)]
 
 
 def update_events(log: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def update_events(log: DataFrame) -> DataFrame:
     return (
         _entries(
             log,
-            *_origin("update_id pipeline_id pipeline_name cluster_id"),
+            *_origin(),
             "details IS NOT NULL AS has_details",
             "details.update_progress AS progress",
         )
@@ -56,7 +57,7 @@ def flow_events(log: DataFrame) -> DataFrame:
     """The entries that report a flow's `status`, in upper case, with any metrics they carry."""
     return _entries(
         log.where("details.flow_progress IS NOT NULL"),
-        *_origin("update_id flow_name flow_id pipeline_id pipeline_name cluster_id"),
+        *_origin("flow_name", "flow_id"),
         "upper(details.flow_progress.status) AS status",
         "details.flow_progress.metrics.*",
         "details.flow_progress.data_quality",
@@ -141,7 +142,8 @@ def log_records(log: DataFrame) -> DataFrame:
         log.withColumn("event_ms", event_time_ms("event_time"))
         .where("event_ms IS NOT NULL")
         .selectExpr(
-            *"event_id event_ms workspace_id event_type level maturity_level message".split(),
+            "event_id", "event_ms", "workspace_id", "event_type", "level", "maturity_level",
+            "message",
             "error IS NOT NULL AS is_error",
             "nvl2(error, coalesce(error.fatal, false), NULL) AS error_fatal",
             "coalesce(error.exceptions, array()) AS exceptions",

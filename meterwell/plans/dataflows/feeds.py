@@ -35,26 +35,36 @@ IGNORED_EVENTS = "ignored_dataflow_events"
 
 # The states that the summary counts.
 _COUNTED_STATES = {
-    "pipelines": """DELETED DEPLOYING FAILED IDLE RECOVERING RESETTING RUNNING STARTING
-        STOPPING""".split(),
-    "updates": """CREATED INITIALIZING QUEUED RESETTING RUNNING SETTING_UP_TABLES STOPPING
-        WAITING_FOR_RESOURCES""".split(),
-    "flows": "IDLE PLANNING QUEUED RUNNING STARTING".split(),
+    "pipelines": [
+        "DELETED", "DEPLOYING", "FAILED", "IDLE", "RECOVERING", "RESETTING", "RUNNING", "STARTING",
+        "STOPPING",
+    ],
+    "updates": [
+        "CREATED", "INITIALIZING", "QUEUED", "RESETTING", "RUNNING", "SETTING_UP_TABLES",
+        "STOPPING", "WAITING_FOR_RESOURCES",
+    ],
+    "flows": ["IDLE", "PLANNING", "QUEUED", "RUNNING", "STARTING"],
 }
 
-_UPDATE_COLUMNS = """update_id event workspace_id pipeline_id pipeline_name cluster_id cluster_name
-    status creation_ms wait_start_ms start_ms completion_ms duration wait_duration
-    run_duration""".split()
-_UPDATE_OUTCOME = """status wait_start_ms start_ms completion_ms duration wait_duration
-    run_duration""".split()
-_FLOW_OWNER = "workspace_id pipeline_id pipeline_name flow_id".split()
-_FLOW_PHASES = "plan_ms start_ms completion_ms queue_duration plan_duration duration".split()
+_UPDATE_COLUMNS = [
+    "update_id", "event", "workspace_id", "pipeline_id", "pipeline_name", "cluster_id",
+    "cluster_name", "status", "creation_ms", "wait_start_ms", "start_ms", "completion_ms",
+    "duration", "wait_duration", "run_duration",
+]
+_UPDATE_OUTCOME = [
+    "status", "wait_start_ms", "start_ms", "completion_ms", "duration", "wait_duration",
+    "run_duration",
+]
+_FLOW_OWNER = ["workspace_id", "pipeline_id", "pipeline_name", "flow_id"]
+_FLOW_PHASES = [
+    "plan_ms", "start_ms", "completion_ms", "queue_duration", "plan_duration", "duration",
+]
 _FLOW_COLUMNS = [*FLOW, "event", *_FLOW_OWNER, "status", "queue_ms", *_FLOW_PHASES, *FLOW_METRICS]
 _EXPECTATION_COLUMNS = [
     *FLOW,
     "entry_index",
     *_FLOW_OWNER,
-    *"name dataset passed_records failed_records".split(),
+    "name", "dataset", "passed_records", "failed_records",
 ]
 
 

@@ -54,7 +54,7 @@ def fold_updates(events: DataFrame, *also_by: Column) -> DataFrame:
             "update_id",
             *(f"last.{name}" for name in _OWNER),
             "last_stated.state AS status",
-            *"creation_ms wait_start_ms start_ms completion_ms".split(),
+            "creation_ms", "wait_start_ms", "start_ms", "completion_ms",
             "completion_ms - creation_ms AS duration",
             "nvl2(completion_ms, coalesce(start_ms, completion_ms) - wait_start_ms, NULL)"
             " AS wait_duration",
@@ -86,7 +86,7 @@ def fold_flows(events: DataFrame) -> DataFrame:
             *FLOW,
             *(f"last.{name}" for name in (*_OWNER, "flow_id")),
             "last_stated.status",
-            *"queue_ms plan_ms start_ms completion_ms".split(),
+            "queue_ms", "plan_ms", "start_ms", "completion_ms",
             "coalesce(plan_ms, start_ms, completion_ms) - queue_ms AS queue_duration",
             "coalesce(start_ms, completion_ms) - plan_ms AS plan_duration",
             "completion_ms - start_ms AS duration",

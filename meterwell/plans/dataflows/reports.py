@@ -94,7 +94,7 @@ def update_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         read_updates(spark, data_dir)
         .join(costs, "update_id", "left")
         .select(
-            *"update_id workspace_id pipeline_id pipeline_name status duration".split(),
+            "update_id", "workspace_id", "pipeline_id", "pipeline_name", "status", "duration",
             *(F.zeroifnull(name).alias(name) for name in ("records", "quantity", "list_cost")),
         )
     )

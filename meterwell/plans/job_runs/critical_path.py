@@ -26,7 +26,7 @@ def measure_task_graph(entries: Iterable[Mapping]) -> tuple[int, int, int | None
     weight, named = defaultdict(int), defaultdict(set)
     for entry in entries:
         weight[entry["task_key"]] += entry["duration"]
-        named[entry["task_key"]].update(entry["depends_on"] or ())
+        named[entry["task_key"]].update(entry["depends_on"])
     needs = {task: [name for name in names if name in weight] for task, names in named.items()}
 
     length, depth = {}, {}
@@ -41,7 +41,7 @@ def measure_task_graph(entries: Iterable[Mapping]) -> tuple[int, int, int | None
 
 def _measure_runs(runs: pa.Array) -> pa.Array:
     measures = pa.struct([(name, pa.int64()) for name in _MEASURES])
-    return pa.array(map(measure_task_graph, runs.to_pylist()), measures)
+    return pa.array(map(measure_task_graph, runs.to_numpy(zero_copy_only=False)), measures)
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
         F.filter(tasks, lambda task: task["task_key"].isNotNull()),
         lambda task: F.struct(
             task["task_key"].alias("task_key"),
-            task["depends_on"].alias("depends_on"),
+            F.coalesce(task["depends_on"], F.array()).alias("depends_on"),
             task_duration(task).alias("duration"),
         ),
     )

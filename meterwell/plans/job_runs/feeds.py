@@ -37,17 +37,17 @@ _OUTCOME = (
     *PHASES,
 )
 _RUN_COLUMNS = [
-    *"""workspace_id run_id event job_id original_attempt_run_id run_type run_name trigger_type
-    description attempt is_retry start_ms""".split(),
+    "workspace_id", "run_id", "event", "job_id", "original_attempt_run_id", "run_type", "run_name",
+    "trigger_type", "description", "attempt", "is_retry", "start_ms",
     *_OUTCOME,
-    *"""workspace_name workspace_url cluster_id spark_context_id cluster_name cluster_source
-    cluster_instance_pool_id""".split(),
+    "workspace_name", "workspace_url", "cluster_id", "spark_context_id", "cluster_name",
+    "cluster_source", "cluster_instance_pool_id",
 ]
 _TASK_COLUMNS = [
-    *"""workspace_id job_id run_id task_run_id event task_key run_type run_name trigger_type
-    run_start_ms description attempt is_retry start_ms""".split(),
+    "workspace_id", "job_id", "run_id", "task_run_id", "event", "task_key", "run_type", "run_name",
+    "trigger_type", "run_start_ms", "description", "attempt", "is_retry", "start_ms",
     *_OUTCOME,
-    *"cluster_id spark_context_id cluster_name cluster_source".split(),
+    "cluster_id", "spark_context_id", "cluster_name", "cluster_source",
 ]
 
 
@@ -95,8 +95,8 @@ def task_run_events(
         with_workspace(_current_runs(snapshots, collection), resources)
         .selectExpr("*", "explode(tasks) AS task")
         .selectExpr(
-            *"workspace_id workspace_name workspace_url job_id run_id".split(),
-            *"run_type run_name trigger_type".split(),
+            "workspace_id", "workspace_name", "workspace_url", "job_id", "run_id",
+            "run_type", "run_name", "trigger_type",
             "coalesce(start_ms, 0) AS run_start_ms",
             "task.run_id AS task_run_id",
             "task.task_key",

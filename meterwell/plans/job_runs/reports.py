@@ -106,8 +106,8 @@ def slowest_job_runs(spark: SparkSession, data_dir: str, limit: int = 100) -> Da
         "place",
         "workspace_id",
         short_workspace_name().alias("workspace"),
-        *"job_id run_id run_name attempt start_ms end_ms run_type trigger_type".split(),
-        *"termination_code termination_type duration".split(),
+        "job_id", "run_id", "run_name", "attempt", "start_ms", "end_ms", "run_type", "trigger_type",
+        "termination_code", "termination_type", "duration",
         run_link().alias("run_link"),
     )
 

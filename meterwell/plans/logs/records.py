@@ -97,6 +97,7 @@ def cluster_log_table(
     """Rebuild the cluster log table, partitioned by log type, from the collected lines."""
     lines, resources = read_tables(spark, data_dir, "log_lines", "resource_list")
     records = with_cluster(log_records(lines), resources).select(
-        *LINE, *"workspace_id cluster_name log_type log_time level message line_count".split()
+        *LINE,
+        "workspace_id", "cluster_name", "log_type", "log_time", "level", "message", "line_count",
     )
     return Store(spark, store_dir).replace(CLUSTER_LOGS, records, partition_by="log_type")

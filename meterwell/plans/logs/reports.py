@@ -27,14 +27,25 @@ _LISTENER_IDS = {
 
 
 def log_source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collected file with its type, the ids in its path, and its lost and repeated lines."""
+    """Every collected file with its type, the ids in its path, and its lost and repeated lines.
+
+    Line numbers are dense, so they are counted as the bits of 64-line words and not one by one.
+    """
     files = (
         read_table(spark, data_dir, "log_lines")
-        .groupBy(*FILE, "is_driver")
+        .groupBy(*FILE, "is_driver", F.shiftright("line_no", 6))
         .agg(
-            F.count_distinct("line_no").alias("line_count"),
+            F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS seen"),
             F.count("*").alias("deliveries"),
-            F.expr("max(line_no) - min(line_no) + 1 AS span"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.max("collected_at").alias("collected_at"),
+        )
+        .groupBy(*FILE, "is_driver")
+        .agg(
+            F.sum(F.bit_count("seen")).alias("line_count"),
+            F.sum("deliveries").alias("deliveries"),
+            F.expr("max(last_line) - min(first_line) + 1 AS span"),
             F.max("collected_at").alias("last_collected_at"),
         )
     )

@@ -131,5 +131,5 @@ def log_message_templates(
         "cluster_id",
         "nullif(level, '') AS level",
         "xxhash64(level, template) AS template_id",
-        *"template occurrences first_seen last_seen example clusters is_new".split(),
+        "template", "occurrences", "first_seen", "last_seen", "example", "clusters", "is_new",
     )

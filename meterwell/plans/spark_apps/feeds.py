@@ -29,16 +29,18 @@ TASK_EVENTS = EventTable("spark_task_events", (*work.STAGE, "stage_attempt_id",
 DETAILS_LENGTH = 4096
 
 _JOB_COLUMNS = [
-    *"""app_id spark_job_id event app_name workspace_id workspace_name cluster_id cluster_name name
-    description job_group job_tags""".split(),
+    "app_id", "spark_job_id", "event", "app_name", "workspace_id", "workspace_name", "cluster_id",
+    "cluster_name", "name", "description", "job_group", "job_tags",
     *LAUNCHER_IDS,
-    *"status submission_ms completion_ms duration".split(),
+    "status", "submission_ms", "completion_ms", "duration",
     *schemas.SPARK_JOB_COUNTS,
 ]
 
-_STAGE_LABELS = """app_name workspace_id cluster_id name description details scheduling_pool
-    resource_profile_id""".split()
-_STAGE_TIMES = "submission_ms first_task_launched_ms completion_ms duration".split()
+_STAGE_LABELS = [
+    "app_name", "workspace_id", "cluster_id", "name", "description", "details", "scheduling_pool",
+    "resource_profile_id",
+]
+_STAGE_TIMES = ["submission_ms", "first_task_launched_ms", "completion_ms", "duration"]
 _STAGE_METRICS = {
     **{name: name for name in schemas.STAGE_TASK_COUNTS},
     **{name: name for name in (*schemas.WORK_METRICS, *schemas.STAGE_IO_METRICS)},
@@ -58,7 +60,7 @@ _STAGE_COLUMNS = [
     *_STAGE_METRICS,
 ]
 
-_TASK_TIMING = "completion_ms duration scheduler_delay getting_result_time".split()
+_TASK_TIMING = ["completion_ms", "duration", "scheduler_delay", "getting_result_time"]
 _TASK_METRICS = {
     **{name: f"task_metrics.{name}" for name in schemas.WORK_METRICS},
     **{
@@ -68,8 +70,9 @@ _TASK_METRICS = {
     },
 }
 _TASK_COLUMNS = [
-    *"""app_id app_name stage_id stage_attempt_id stage_name stage_description stage_status task_id
-    event task_index attempt partition_id executor_id task_locality speculative""".split(),
+    "app_id", "app_name", "stage_id", "stage_attempt_id", "stage_name", "stage_description",
+    "stage_status", "task_id", "event", "task_index", "attempt", "partition_id", "executor_id",
+    "task_locality", "speculative",
     *LAUNCHER_IDS,
     "status",
     "launch_ms",
@@ -83,6 +86,11 @@ def _if_new(instant: str, collection: Collection) -> Column:
     return F.expr(f"IF({instant} > {collection.cursor_ms}, {instant}, NULL)")
 
 
+def _unreported(collection: Collection) -> str:
+    """The condition that a stage ran, with sound times, and had not ended before the cursor."""
+    return f"{rejects.SOUND_STAGE} AND coalesce(completion_ms >= {collection.cursor_ms}, true)"
+
+
 def spark_job_events(jobs: DataFrame, resources: DataFrame, collection: Collection) -> DataFrame:
     """The events of `newest_jobs`. A job completes by having an end time, whatever its status."""
     sound = (
@@ -105,10 +113,10 @@ def stage_events(
 
     A skipped stage has no times or metrics. It completes when a job that lists it does.
     """
-    ran = f"{rejects.SOUND_STAGE} AND coalesce(completion_ms >= {collection.cursor_ms}, true)"
+    current = stages.where(f"is_skipped OR {_unreported(collection)}")
     measured = {**{name: name for name in _STAGE_TIMES}, **_STAGE_METRICS}
     described = (
-        lookup_large(stages.where(f"is_skipped OR {ran}"), work.stage_owners(jobs), work.STAGE)
+        lookup_large(current, work.stage_owners(jobs), work.STAGE)
         .withColumn("details", F.substring("details", 1, DETAILS_LENGTH))
         .selectExpr(
             *work.STAGE_ATTEMPT,
@@ -133,13 +141,11 @@ def task_events(
 ) -> DataFrame:
     """The events of the tasks of stages that had not ended before the cursor.
 
-    All lookups are made per stage, so tasks are not joined or shuffled once they are unnested.
+    All lookups are made per stage, before its far more numerous tasks are unnested.
     """
-    current = stages.where(
-        f"{rejects.SOUND_STAGE} AND coalesce(completion_ms >= {collection.cursor_ms}, true)"
-    )
+    current = stages.where(_unreported(collection))
     described = lookup_large(current, work.stage_owners(jobs), work.STAGE).selectExpr(
-        *"app_id app_name workspace_id cluster_id stage_id".split(),
+        "app_id", "app_name", "workspace_id", "cluster_id", "stage_id",
         *(f"{name} AS stage_{name}" for name in ("attempt_id", "name", "description", "status")),
         *_LAUNCHER_FIELDS,
         "tasks",

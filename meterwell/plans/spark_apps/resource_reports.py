@@ -51,7 +51,7 @@ def executor_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
         order=["polled_at", "response_id", "entry_index"],
         block=floor_to(epoch_ms("polled_at"), HOUR_MS),
     ).selectExpr(
-        *"response_id entry_index app_id executor_id polled_at".split(),
+        "response_id", "entry_index", "app_id", "executor_id", "polled_at",
         *(
             f"{counter} - IF({counter} >= previous.{counter}, previous.{counter}, 0) AS {name}"
             for name, counter in COUNTERS.items()
@@ -154,5 +154,6 @@ def node_cpu_series(
         .agg(F.count("*").alias("samples"), F.avg("cpu_percent").alias("mean_cpu_percent"))
     )
     return with_cluster(nodes, resources).select(
-        *"cluster_id cluster_name hostname node_role bucket_start samples mean_cpu_percent".split()
+        "cluster_id", "cluster_name", "hostname", "node_role", "bucket_start", "samples",
+        "mean_cpu_percent",
     )

@@ -26,7 +26,7 @@ def spark_jobs_by_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_newest_runs(spark, data_dir)
         .select("*", F.posexplode(task_fields("run_id", "task_key")).alias("position", "task"))
         .selectExpr(
-            *"workspace_id job_id run_id run_name position task.task_key".split(),
+            "workspace_id", "job_id", "run_id", "run_name", "position", "task.task_key",
             "task.run_id AS task_run_id",
         )
         .where("task_run_id IS NOT NULL")
@@ -36,9 +36,9 @@ def spark_jobs_by_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
     resources = read_table(spark, data_dir, "resource_list")
     launched = lookup_large(jobs, task_runs, _TASK_RUN)
     return with_workspace_and_cluster(launched, resources).select(
-        *"app_id spark_job_id app_name description".split(),
+        "app_id", "spark_job_id", "app_name", "description",
         F.expr("duration / 1000 AS duration_seconds"),
-        *"job_id task_run_id run_id run_name task_key".split(),
+        "job_id", "task_run_id", "run_id", "run_name", "task_key",
         short_workspace_name().alias("workspace"),
         "cluster_name",
         task_link().alias("task_link"),
@@ -57,7 +57,7 @@ def run_efficiency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     task_runs = read_newest_runs(spark, data_dir).selectExpr(
-        *"workspace_id run_id job_id run_name".split(),
+        "workspace_id", "run_id", "job_id", "run_name",
         "explode(array_distinct(tasks.run_id)) AS task_run_id",
     )
     runs = (

@@ -50,15 +50,18 @@ _EXECUTOR_NUMBERS = {
     **_numbers("entry.peakMemoryMetrics", schemas.EXECUTOR_PEAKS, prefix="peak_"),
 }
 _EXECUTOR_COLUMNS = [
-    *"""response_id entry_index polled_at app_id app_name workspace_id workspace_name cluster_id
-    cluster_name executor_id""".split(),
+    "response_id", "entry_index", "polled_at", "app_id", "app_name", "workspace_id",
+    "workspace_name", "cluster_id", "cluster_name", "executor_id",
     *_EXECUTOR_FLAGS,
     "add_ms",
     *_EXECUTOR_NUMBERS,
 ]
-_RDD_COLUMNS = """response_id rdd_index sample entry_index polled_at app_id app_name rdd_id rdd_name
-    memory_used disk_used num_partitions num_cached_partitions storage_level memory_remaining
-    on_heap_memory_used off_heap_memory_used block_name executor_ids""".split()
+_RDD_COLUMNS = [
+    "response_id", "rdd_index", "sample", "entry_index", "polled_at", "app_id", "app_name",
+    "rdd_id", "rdd_name", "memory_used", "disk_used", "num_partitions", "num_cached_partitions",
+    "storage_level", "memory_remaining", "on_heap_memory_used", "off_heap_memory_used",
+    "block_name", "executor_ids",
+]
 
 
 def _entries(parsed: DataFrame, resources: DataFrame) -> DataFrame:

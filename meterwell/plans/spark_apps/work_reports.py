@@ -103,7 +103,7 @@ def slowest_spark_work(spark: SparkSession, data_dir: str, limit: int = 100) ->
     lists = []
     for entity, (rows, start) in candidates.items():
         described = rows.selectExpr(
-            *"app_id app_name description".split(),
+            "app_id", "app_name", "description",
             *work.work_ids(rows),
             f"{start} AS start_ms",
             "coalesce(duration, 0) AS duration",

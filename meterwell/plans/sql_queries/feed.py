@@ -20,10 +20,10 @@ EVENT_TEXT_LENGTH = 4096
 ENDED = "status IN ('FINISHED', 'FAILED', 'CANCELED') AND query_end_time_ms IS NOT NULL"
 
 _COLUMNS = [
-    *"""query_id workspace_id workspace_name workspace_url warehouse_id warehouse_name
-    warehouse_creator statement_type status query_text plans_state is_error error_message user_id
-    user_name executed_as_user_id executed_as_user_name query_start_time_ms execution_end_time_ms
-    query_end_time_ms duration is_final""".split(),
+    "query_id", "workspace_id", "workspace_name", "workspace_url", "warehouse_id", "warehouse_name",
+    "warehouse_creator", "statement_type", "status", "query_text", "plans_state", "is_error",
+    "error_message", "user_id", "user_name", "executed_as_user_id", "executed_as_user_name",
+    "query_start_time_ms", "execution_end_time_ms", "query_end_time_ms", "duration", "is_final",
     *QUERY_METRICS,
 ]
 _IDENTITY_COLUMNS = {

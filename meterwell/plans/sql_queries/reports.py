@@ -161,7 +161,7 @@ def query_lookback_misses(
         .withColumn("due_poll_ms", due_poll)
         .where(f"due_poll_ms - query_start_time_ms > {span_ms(lookback)}")
         .selectExpr(
-            *"query_id workspace_id warehouse_id duration due_poll_ms".split(),
+            "query_id", "workspace_id", "warehouse_id", "duration", "due_poll_ms",
             "(due_poll_ms - query_start_time_ms + 999) div 1000 AS needed_lookback_seconds",
         )
     )
@@ -181,7 +181,7 @@ def approx_query_latency(spark: SparkSession, data_dir: str, accuracy: int = 200
         )
         .where("queries > 0")
         .selectExpr(
-            *"scope warehouse_id queries max_duration".split(),
+            "scope", "warehouse_id", "queries", "max_duration",
             "percentiles[0] AS p50_duration",
             "percentiles[1] AS p90_duration",
             "percentiles[2] AS p99_duration",

@@ -119,6 +119,15 @@ class Days:
         """The `count` whole days that precede `as_of`."""
         return cls(as_of - timedelta(days=count), as_of - timedelta(days=1))
 
+    @classmethod
+    def spanning(cls, spans: Iterable[Days]) -> Days:
+        firsts, lasts = zip(*((span.first, span.last) for span in spans))
+        return cls(None if None in firsts else min(firsts), None if None in lasts else max(lasts))
+
+    @property
+    def is_one_day(self) -> bool:
+        return self.first is not None and self.first == self.last
+
     def include(self, day: Column | str) -> Column:
         """A filter on a date column that Spark can use to prune partitions."""
         day = F.col(day) if isinstance(day, str) else day

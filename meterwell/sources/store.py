@@ -78,20 +78,23 @@ class Store:
         day: str,
         rebuilt: Column,
         keep: Callable[[DataFrame], DataFrame] | None = None,
+        one_day: bool = False,
     ) -> DataFrame:
         """Rebuild some partitions of a table that is partitioned by the date column `day`.
 
         Args:
             rebuilt: A condition on `day` that holds for all of `rows`. Other days are not touched.
             keep: Picks, from what the rebuilt days held before, the rows that must stay.
+            one_day: All rows are of the same day, so they can be written without a shuffle.
         """
         old = self._read_like(name, rows).where(rebuilt) if self.exists(name) else None
         old_days = set() if old is None else _days_of(old, day)
         if not old_days:
-            return self.append(name, rows, day)
+            _writer(rows, day, gather=not one_day).mode("append").parquet(self.path(name))
+            return self._read_like(name, rows)
 
         rows = checkpointed(rows.unionByName(keep(old)) if keep else rows)
-        writer = _writer(rows, day).option("partitionOverwriteMode", "dynamic")
+        writer = _writer(rows, day, gather=not one_day).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(name))
         for emptied in old_days - _days_of(rows, day):
             self.replace(f"{name}/{day}={emptied or _NULL_PARTITION}", rows.drop(day).limit(0))
@@ -101,13 +104,13 @@ class Store:
         return self.read(name, rows.schema).selectExpr(*(f"`{column}`" for column in rows.columns))
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: str | None, gather: bool = True) -> DataFrameWriter:
     """A writer that makes few files and ignores what a killed job left behind.
 
     Hadoop's committer publishes every finished task that it finds under the job's attempt number.
     Spark leaves that number at 0, so each write takes one of its own.
     """
-    writer = _gathered(rows, partition_by).write if partition_by else rows.write
+    writer = _gathered(rows, partition_by).write if partition_by and gather else rows.write
     attempt = secrets.randbelow(2**31)
     return writer.partitionBy(partition_by or []).option(_ATTEMPT_SETTING, attempt)
 

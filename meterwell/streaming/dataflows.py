@@ -40,8 +40,8 @@ def stream_flow_feed(
     stream = Stream("flow_feed", spark, data_dir, store_dir, pace)
     flows = completed_flows(fold_flows(event_log.flow_events(stream.read("flow_events")))).select(
         *FLOW,
-        *"status queue_ms completion_ms queue_duration duration".split(),
-        *"backlog_bytes num_output_rows dropped_records".split(),
+        "status", "queue_ms", "completion_ms", "queue_duration", "duration",
+        "backlog_bytes", "num_output_rows", "dropped_records",
     )
     return stream.upsert(flows, "live_flows", FLOW, "update")
 
@@ -50,7 +50,8 @@ def _log_rows(log: DataFrame) -> DataFrame:
     return event_log.log_records(log).select(
         "event_id",
         utc_timestamp("event_ms").alias("log_time"),
-        *"workspace_id event_type level message pipeline_id update_id flow_name is_error".split(),
+        "workspace_id", "event_type", "level", "message", "pipeline_id", "update_id", "flow_name",
+        "is_error",
         utc_date("event_ms").alias("event_date"),
     )
 

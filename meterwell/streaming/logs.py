@@ -52,7 +52,7 @@ def stream_driver_log_records(
 
     stream.run(lines, apply)
     return records.read().select(
-        *"cluster_id hostname line_no log_time level message line_count".split()
+        "cluster_id", "hostname", "line_no", "log_time", "level", "message", "line_count",
     )
 
 

@@ -11,8 +11,11 @@ from meterwell.plans.sql_queries.reports import MINUTE_TALLIES, end_minute, minu
 from meterwell.sources.tables import read_table
 from meterwell.streaming.runner import Pace, Stream
 
-_EVENT_COLUMNS = """query_id workspace_id warehouse_id warehouse_name statement_type status
-    query_text is_error error_message query_start_time_ms query_end_time_ms duration""".split()
+_EVENT_COLUMNS = [
+    "query_id", "workspace_id", "warehouse_id", "warehouse_name", "statement_type", "status",
+    "query_text", "is_error", "error_message", "query_start_time_ms", "query_end_time_ms",
+    "duration",
+]
 _MINUTE = ["warehouse_id", "minute_start"]
 
 

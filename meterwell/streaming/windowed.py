@@ -57,7 +57,7 @@ def stream_warehouse_load(
         .select(
             "warehouse_id",
             utc_timestamp(F.unix_millis("window.start")).alias("bucket_start"),
-            *"queries failures total_seconds".split(),
+            "queries", "failures", "total_seconds",
         )
     )
     return stream.upsert(load, "live_warehouse_load", ["warehouse_id", "bucket_start"], "update")

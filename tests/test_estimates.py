@@ -23,8 +23,8 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def _ask(data_dir: str, statement: str) -> list[tuple]:
-    answer = run_sql(data_dir, expected_sql.resolve(statement))
+def _ask(data_dir: str, name: str) -> list[tuple]:
+    answer = run_sql(data_dir, expected_sql.statement(name))
     return [tuple(row.values()) for row in answer.to_pylist()]
 
 
@@ -35,12 +35,7 @@ def _assert_rank(value, population: list, fraction: float, error: float) -> None
 
 
 def test_run_cost_percentiles_are_real_costs_of_the_right_rank(spark, data_dir):
-    statement = """-- with: priced_job_usage
-        SELECT workspace_id, job_id, list(cost) FROM (
-            SELECT workspace_id, job_id, run_id, sum(list_cost) AS cost
-            FROM priced_job_usage WHERE run_id IS NOT NULL GROUP BY ALL)
-        GROUP BY ALL"""
-    costs = {(workspace, job): costs for workspace, job, costs in _ask(data_dir, statement)}
+    costs = {row[:2]: row[2] for row in _ask(data_dir, "run_costs_by_job")}
     result = approx_run_cost_p90(spark, data_dir).collect()
     assert len(result) == len(costs)
     for workspace, job, runs, greatest, p90 in result:
@@ -66,13 +61,7 @@ def test_latency_percentiles_of_many_queries_have_the_right_rank(spark, land):
 
 
 def test_unique_counts_are_close_and_zero_stays_zero(spark, data_dir):
-    statement = """
-        SELECT usage_date, workspace_id, count(*),
-            count(DISTINCT nullif(usage_metadata.cluster_id, '')),
-            count(DISTINCT workspace_id || ' ' || usage_metadata.job_run_id)
-        FROM billing_usage WHERE workspace_id IS NOT NULL
-        GROUP BY GROUPING SETS (usage_date, workspace_id, ())"""
-    exact = {row[:2]: row[2:] for row in _ask(data_dir, statement)}
+    exact = {row[:2]: row[2:] for row in _ask(data_dir, "exact_unique_counts")}
     result = approx_unique_counts(spark, data_dir).collect()
     assert len(result) == len(exact)
     for _, day, workspace, records, *estimates in result:
@@ -81,10 +70,7 @@ def test_unique_counts_are_close_and_zero_stays_zero(spark, data_dir):
 
 
 def test_the_forecast_is_each_workspaces_least_squares_fit(spark, data_dir):
-    statement = """-- with: priced_usage
-        SELECT workspace_id, usage_date, coalesce(sum(list_cost), 0)::DOUBLE
-        FROM priced_usage WHERE workspace_id IS NOT NULL GROUP BY ALL"""
-    cost = {(workspace, day): cost for workspace, day, cost in _ask(data_dir, statement)}
+    cost = {row[:2]: row[2] for row in _ask(data_dir, "daily_workspace_cost")}
     days = [date(2025, 1, 1) + timedelta(days=n) for n in range(96 + 14)]
     design = np.array([[1, n, day.weekday() >= 5] for n, day in enumerate(days)], float)
     expected = {}
@@ -153,10 +139,5 @@ def test_templates_recover_the_patterns_that_messages_were_made_from(spark, land
 
 
 def test_templates_count_every_console_line_once(spark, data_dir):
-    statement = r"""-- with: parsed_log_lines
-        SELECT cluster_id, count(*) FROM parsed_log_lines
-        WHERE regexp_full_match(log_type, '(driver|executor)-(std...|log4j)')
-            AND regexp_matches(message, '\S')
-        GROUP BY ALL"""
     counted = log_message_templates(spark, data_dir).groupBy("cluster_id").sum("occurrences")
-    assert rows.values(counted) == sorted(_ask(data_dir, statement))
+    assert rows.values(counted) == sorted(_ask(data_dir, "console_lines_by_cluster"))

@@ -2,7 +2,7 @@ import json
 import random
 import statistics
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from meterwell.plans.collector import collect
 from meterwell.plans.dashboards import standard
 from meterwell.plans.dashboards.custom import WEEKLY_OVERVIEW, custom_event_report, panels_from_json
 from meterwell.plans.dashboards.event_sources import DERIVED_SOURCES, OPEN_SOURCES, EventSources
-from meterwell.settings import Collection, InvalidSettings
+from meterwell.settings import Collection, Days, InvalidSettings
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, ms, values
 
@@ -87,6 +87,14 @@ def test_weeks_begin_on_monday_and_no_events_count_zero(events):
     assert values(Report(counted).run(events())) == [(0,)]
 
 
+def test_a_report_names_the_days_of_both_its_periods():
+    counted = {"events": report.count()}
+    compared = Report(counted, since=at(0), until=at(86_400), compare_with=timedelta(hours=1))
+    assert compared.days == Days(date(2025, 3, 24), date(2025, 3, 25))
+    open_ended = Report(counted, since=at(0))
+    assert Days.spanning([compared.days, open_ended.days]) == Days(date(2025, 3, 24))
+
+
 def test_listings_show_the_newest_events_first(events):
     listing = Listing(["upper(team) AS name"], where="value > 0", limit=2)
     rows = events((1, "a", 1), (2, "c", 1), (2, "b", 1), (3, "d", 0))
@@ -112,102 +120,50 @@ def test_invalid_definitions_are_refused(definition):
         panels_from_json({"mine": {"source": "query_events", **definition}})
 
 
-# A figure of each dashboard, and the same by label from the statement of a feed or report.
-_CROSS_CHECKS = [
-    (
-        standard.consumption_dashboard,
-        standard.consumption_panels(),
-        ("by_sku", "quantity"),
-        """-- with: daily_cost_by_sku
-        SELECT sku_name, sum(quantity) FROM daily_cost_by_sku
-        WHERE usage_date >= '2025-03-07' AND sku_name IS NOT NULL AND records > 0 GROUP BY ALL""",
-    ),
-    (
-        standard.job_cost_dashboard,
-        standard.job_cost_panels(),
-        ("outliers", "deviation"),
-        "-- with: run_cost_outliers\nSELECT workspace_id, job_id, deviation FROM run_cost_outliers",
-    ),
-    (
-        standard.query_dashboard,
-        standard.query_panels(),
-        ("failures_by_text", "failures"),
-        """-- with: query_feed
-        SELECT query_text, count(*) FROM query_feed WHERE is_error GROUP BY ALL""",
-    ),
-    (
-        standard.job_run_dashboard,
-        standard.job_run_panels(),
-        ("open_runs", None),
-        """-- with: job_run_feed
-        SELECT run_id, NULL FROM job_run_feed GROUP BY workspace_id, run_id
-        HAVING min(event) = 'start'""",
-    ),
-    (
-        standard.dataflow_dashboard,
-        standard.dataflow_panels(),
-        ("updates", None),
-        """-- with: update_feed
-        SELECT creation_ms, status, duration, NULL FROM update_feed WHERE event = 'complete'""",
-    ),
-    (
-        standard.spark_dashboard,
-        standard.spark_panels(),
-        ("task_duration", "mean_seconds"),
-        """-- with: spark_task_feed
-        SELECT app_name, stage_description, avg(duration) / 1000 FROM spark_task_feed
-        WHERE event = 'complete' GROUP BY ALL""",
-    ),
-    (
-        standard.cluster_health_dashboard,
-        standard.cluster_health_panels(),
-        ("executor_output", None),
-        """-- with: cluster_log_table
-        SELECT string_split(file_path, '/')[-3] AS app_id, message, NULL FROM cluster_log_table
-        WHERE log_type = 'executor-stdout'""",
-    ),
-    (
-        custom_event_report,
-        WEEKLY_OVERVIEW,
-        ("stage_durations", "p90_ms"),
-        """-- with: spark_stage_feed
-        SELECT status, job_id IS NOT NULL AS launched_by_job, quantile_cont(duration, 0.9)
-        FROM spark_stage_feed WHERE event = 'complete' GROUP BY ALL""",
-    ),
-]
-
-
 @pytest.mark.parametrize(
-    ("dashboard", "panels", "figure", "statement"),
-    _CROSS_CHECKS,
-    ids=[check[0].__name__ for check in _CROSS_CHECKS],
+    ("dashboard", "panel", "measure", "statement"),
+    [
+        ("consumption", "by_sku", "quantity", "recent_quantity_by_sku"),
+        ("job_cost", "outliers", "deviation", "run_cost_deviations"),
+        ("query", "failures_by_text", "failures", "query_failures_by_text"),
+        ("job_run", "open_runs", None, "runs_without_completion"),
+        ("dataflow", "updates", None, "update_completions"),
+        ("spark", "task_duration", "mean_seconds", "mean_task_seconds"),
+        ("cluster_health", "executor_output", None, "executor_output"),
+    ],
 )
 def test_dashboards_fill_every_panel_and_agree_with_their_feeds(
-    spark, sample_dir, dashboard, panels, figure, statement
+    spark, sample_dir, dashboard, panel, measure, statement
 ):
-    figures = dashboard(spark, sample_dir).collect()
-    assert {row.panel for row in figures} == set(panels)
-
-    answer = run_sql(sample_dir, expected_sql.resolve(statement))
-    *labels, value = answer.column_names
-    expected = [
-        {**row, value: None if row[value] is None else float(row[value])}
-        for row in answer.to_pylist()
-    ]
+    figures = getattr(standard, f"{dashboard}_dashboard")(spark, sample_dir).collect()
+    assert {row.panel for row in figures} == set(getattr(standard, f"{dashboard}_panels")())
+    _assert_figures(figures, panel, measure, sample_dir, statement)
+
+
+def test_the_default_custom_reports_agree_with_their_feeds(spark, sample_dir):
+    figures = custom_event_report(spark, sample_dir).collect()
+    assert {row.panel for row in figures} == set(WEEKLY_OVERVIEW)
+    _assert_figures(figures, "stage_durations", "p90_ms", sample_dir, "stage_duration_percentiles")
+
+
+def _assert_figures(figures, panel: str, measure: str | None, data_dir: str, name: str) -> None:
+    """One measure of a panel has the `value` that a statement gives for each set of labels."""
+    expected = run_sql(data_dir, expected_sql.statement(name))
+    labels = expected.column_names[:-1]
     actual = [
-        {**{label: json.loads(row.labels)[label] for label in labels}, value: row.value}
+        {**{label: json.loads(row.labels)[label] for label in labels}, "value": row.value}
         for row in figures
-        if (row.panel, row.measure) == figure
+        if (row.panel, row.measure) == (panel, measure)
     ]
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected.to_pylist())
 
 
 def test_every_event_source_has_a_time(spark, odd_dir):
     sources = EventSources(spark, odd_dir)
     for name in [*DERIVED_SOURCES, *OPEN_SOURCES]:
-        assert ("event_ms", "bigint") in sources[name].dtypes, name
+        assert ("event_ms", "bigint") in sources.read(name).dtypes, name
     with pytest.raises(InvalidSettings):
-        sources["no_such_source"]
+        sources.read("no_such_source")
 
 
 def test_a_dashboard_reads_the_collectors_tables_when_it_has_them(
