@@ -130,8 +130,7 @@ def daily_failures(timeline: DataFrame, charges: DataFrame) -> DataFrame:
 
 
 def repaired_runs(timeline: DataFrame) -> DataFrame:
-    """The runs with several results, their time from first result to last success, and the days
-    on which they began and were last active."""
+    """Runs with several results: their repairs, time to success, and first and last day."""
     to_success = (
         "max(period_end_time) FILTER (WHERE result_state = 'SUCCEEDED')"
         " - min(period_end_time) FILTER (WHERE result_state IS NOT NULL)"
@@ -159,7 +158,7 @@ def _read_charges(
 
 
 def _slices_near(timeline: DataFrame, scope: BillingScope) -> DataFrame:
-    """The slices within a day of the scope, as a filter that reaches the file scan."""
+    """The slices within a day of the scope, since a record's date may differ from its start's."""
     slices = timeline.where(scope.includes_workspace())
     if scope.days.first:
         earliest = scope.days.first - timedelta(days=1)

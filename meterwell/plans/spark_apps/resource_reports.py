@@ -145,7 +145,7 @@ def host_samples(responses: DataFrame) -> DataFrame:
 def node_cpu_series(
     spark: SparkSession, data_dir: str, bucket: timedelta = FIVE_MINUTES
 ) -> DataFrame:
-    """Mean CPU load of each cluster's driver and worker nodes per time bucket."""
+    """Mean CPU load of each cluster's Spark driver and worker nodes per time bucket."""
     responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
     nodes = (
         host_samples(responses)

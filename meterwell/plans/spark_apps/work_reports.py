@@ -119,13 +119,13 @@ def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A stage's tasks lie within its row, so they are sorted there and are never shuffled.
     """
+    # Structs sort field by field, so the fields named `by_` put slow tasks first and nulls last.
     slowest_first = """sort_array(transform(
         filter(tasks, task -> lower(task.status) = 'success' AND task.duration IS NOT NULL),
         task -> struct(
-            -task.duration AS negated,
-            task.task_id IS NULL AS lacks_id, task.task_id AS task_id,
-            task.executor_id IS NULL AS lacks_executor, task.executor_id AS executor_id)))"""
-    middle = ("(array_size(ranked) - 1) div 2", "array_size(ranked) div 2")
+            -task.duration AS by_duration, task.duration AS duration,
+            task.task_id IS NULL AS by_id, task.task_id AS task_id,
+            task.executor_id IS NULL AS by_executor, task.executor_id AS executor_id)))"""
     summaries = (
         read_table(spark, data_dir, "spark_stages")
         .withColumn("tasks", work.task_fields("status", "duration", "task_id", "executor_id"))
@@ -134,20 +134,21 @@ def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
             *work.STAGE_ATTEMPT,
             "polled_at",
             "bigint(array_size(ranked)) AS tasks",
-            "(0D - get(ranked, {}).negated - get(ranked, {}).negated) / 2".format(*middle)
-            + " AS median_duration",
             "get(ranked, 0) AS slowest",
+            "get(ranked, (array_size(ranked) - 1) div 2).duration AS upper_middle",
+            "get(ranked, array_size(ranked) div 2).duration AS lower_middle",
         )
     )
     return (
         newest_snapshots(summaries, work.STAGE_ATTEMPT)
         .where("tasks >= 2")
+        .withColumn("median_duration", F.expr("upper_middle / 2 + lower_middle / 2"))
         .selectExpr(
             *work.STAGE_ATTEMPT,
             "tasks",
             "median_duration",
-            "-slowest.negated AS max_duration",
-            "try_divide(-slowest.negated, median_duration) AS skew",
+            "slowest.duration AS max_duration",
+            "try_divide(slowest.duration, median_duration) AS skew",
             "slowest.task_id AS slowest_task_id",
             "slowest.executor_id AS slowest_executor_id",
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -89,20 +89,23 @@ class Stream:
         return table.read()
 
     def run(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        output_mode: str | None = None,
     ) -> None:
         """Pass each batch of `rows`, and its number, to `apply` until the stream ends.
 
-        Spark repeats a batch that was cut short, with the same number and rows, so `apply` must be
-        safe to repeat.
+        Only a stream that keeps state names an `output_mode`. Spark repeats a batch that was cut
+        short, with the same number and rows, so `apply` must be safe to repeat.
         """
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
+        writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", self._checkpoint)
         if self._pace.every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self._pace.every))
-        with _state_sized_to_the_machine(self.store.spark):
-            query = writer.option("checkpointLocation", self._checkpoint).start()
+        with _state_sized_to_the_machine(self.store.spark) if output_mode else nullcontext():
+            query = writer.start(outputMode=output_mode)
         try:
             query.awaitTermination()
         finally:

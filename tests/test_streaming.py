@@ -2,6 +2,7 @@ import random
 import shutil
 import threading
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.errors import StreamingQueryException
 from meterwell import expected_sql
 from meterwell.catalog import all_queries
 from meterwell.settings import InvalidSettings
+from meterwell.sources.keyed_table import KeyedTable
+from meterwell.streaming import runner
+from meterwell.streaming.dataflows import stream_update_feed
 from meterwell.streaming.job_runs import stream_job_run_feed
 from meterwell.streaming.logs import stream_driver_log_records
 from meterwell.streaming.queries import stream_query_rates
@@ -90,6 +94,23 @@ def test_late_headers_absorb_and_split_records(spark, land, store_dir):
     assert records_after({1: log4j(0, "A")})[:2] == [(1, "A\nb"), (3, "C")]
 
 
+def test_sizing_a_streams_state_leaves_the_session_as_it_was(spark, land, store_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    stream_update_feed(spark, land(flow_events=[update_event(1)]), store_dir)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+    state = Path(store_dir, "streams", "update_feed", "checkpoint", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
+def test_many_small_batches_outlast_compaction(spark, land, monkeypatch):
+    monkeypatch.setattr(runner, "KeyedTable", partial(KeyedTable, compact_after=2))
+    snapshots = odd_rows.all_tables(seed=12)["query_history"]
+    for share in range(6):
+        data = land(query_history=snapshots[share::6])
+    rates = stream_query_rates(spark, data, pace=Pace(batches=6))
+    assert_matches_sql(rates, data, expected_sql.statement("stream_query_rates"))
+
+
 def test_a_watermark_drops_copies_and_rows_that_are_too_late(spark, land, store_dir):
     def load_after(*snapshots: dict) -> list[tuple]:
         data = land(query_history=list(snapshots))
