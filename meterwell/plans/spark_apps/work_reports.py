@@ -100,6 +100,7 @@ def slowest_spark_work(spark: SparkSession, data_dir: str, limit: int = 100) ->
         "stage": (work.completed_stages(stages), "first_task_launched_ms"),
         "task": (tasks.where("completion_ms IS NOT NULL"), "launch_ms"),
     }
+    order = [F.desc("duration"), "app_id", *work.WORK_IDS, "start_ms", "status"]
     lists = []
     for entity, (rows, start) in candidates.items():
         described = rows.selectExpr(
@@ -109,7 +110,7 @@ def slowest_spark_work(spark: SparkSession, data_dir: str, limit: int = 100) ->
             "coalesce(duration, 0) AS duration",
             "status",
         )
-        slowest = top(described, [F.desc("duration"), "app_id", *work.WORK_IDS], limit)
+        slowest = top(described, order, limit)
         lists.append(slowest.selectExpr(f"'{entity}' AS entity", "place", "* EXCEPT (place)"))
     return reduce(DataFrame.unionByName, lists)
 

@@ -1,8 +1,8 @@
 """Upserts on plain Parquet.
 
 Each numbered load writes only the rows it changes, into a folder of its own, and counts once Spark
-has committed that folder. A key's current row is the one from its latest load. So a load costs what
-it changes, not what the table holds, and a stop at any point leaves the earlier loads intact.
+has committed that folder. A key's current row is the one from its latest load. So a load never
+rewrites the table, and a stop at any point leaves the earlier loads intact.
 """
 
 from __future__ import annotations
@@ -140,6 +140,6 @@ class KeyedTable:
         (
             marked.selectExpr(*self.columns, f"{load}L AS _load", "_removed")
             .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .options(**folders.MARK_COMMITS)
             .parquet(self._folder(load, kind))
         )

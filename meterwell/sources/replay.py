@@ -21,20 +21,25 @@ def follow_table(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, staging_dir: str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    staging_dir: str,
+    batches: int = 3,
+    may_grow: bool = True,
 ) -> DataFrame:
     """Stream a source table so that what it holds now arrives in about `batches` batches.
 
-    A folder is followed where it lies. A single file cannot be streamed, so its rows are first laid
-    out, unchanged and in their order, as several files below `staging_dir`. That happens once, so a
-    restarted stream finds the files it knows.
+    A folder is followed where it lies if it has enough files, or `may_grow` before a later run.
+    Otherwise the table's rows are first laid out, unchanged, as several files below `staging_dir`.
+    That happens once, so a restarted stream finds the files it knows.
     """
-    folder = table_path(data_dir, name)
-    if not folders.is_folder(spark, folder):
-        folder = f"{staging_dir}/{name}"
+    folder, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
+    if not folders.is_folder(spark, folder) or not (may_grow or input_files(rows) >= batches):
+        folder = table_path(staging_dir, name)
         if not folders.is_committed(spark, folder):
-            rows = read_table(spark, data_dir, name)
             per_file = max(1, math.ceil(rows.count() / batches))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-    files = input_files(spark.read.schema(ddl(TABLES[name])).parquet(folder))
-    return follow_table(spark, folder, name, max(1, math.ceil(files / batches)))
+            writer = rows.write.options(maxRecordsPerFile=per_file, **folders.MARK_COMMITS)
+            writer.mode("overwrite").parquet(folder)
+        rows = read_table(spark, staging_dir, name)
+    return follow_table(spark, folder, name, max(1, math.ceil(input_files(rows) / batches)))

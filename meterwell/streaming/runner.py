@@ -47,13 +47,16 @@ class Stream:
         self.store = Store(spark, store_dir)
         self._data_dir = data_dir
         self._pace = pace
+        self._resumable = store_dir is not None
         self._checkpoint = self.store.path(f"streams/{name}/checkpoint")
         self._staging = self.store.path(f"streams/{name}/input")
 
     def read(self, table: str) -> DataFrame:
         spark = self.store.spark
         if self._pace.every is None:
-            return replay_table(spark, self._data_dir, table, self._staging, self._pace.batches)
+            return replay_table(
+                spark, self._data_dir, table, self._staging, self._pace.batches, self._resumable
+            )
         folder = table_path(self._data_dir, table)
         return follow_table(spark, folder, table, self._pace.files_per_batch)
 

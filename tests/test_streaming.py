@@ -72,10 +72,10 @@ def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, store_d
     assert len(list(Path(store_dir, "live_job_run_events").glob("changes_*"))) == Pace().batches
 
 
-def test_an_earlier_poll_moves_a_query_out_of_its_minute(spark, land):
+def test_an_earlier_poll_moves_a_query_out_of_its_minute(spark, land, store_dir):
     land(query_history=[query("q", 0, 70, polled=200, status="FAILED")])
     data = land(query_history=[query("q", 0, 10, polled=100)])
-    rates = stream_query_rates(spark, data)
+    rates = stream_query_rates(spark, data, store_dir)
     assert values(rates, "minute_start", "queries", "error_percent") == [(at(0), 1, 0.0)]
 
 
