@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwell.operators.sizes import estimated_bytes
 
 SCREENED_HISTORY_BYTES = 256 * 2**20
-SCREENING_KEYS = 10_000_000
+SCREENING_KEYS = 1_000_000
+LISTED_VALUES = 200
 
 
 def lookup(
@@ -57,6 +58,14 @@ def lookup_at_once(
     return joined.drop("_keys")
 
 
+def among_values_of(batch: DataFrame, column: str) -> Column:
+    """A condition that file statistics can answer, and that holds wherever `batch` has a value."""
+    listed = batch.select(column).distinct().limit(LISTED_VALUES + 1).collect()
+    if len(listed) <= LISTED_VALUES:
+        return F.col(column).isin([value for (value,) in listed])
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
 def having_key_in(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a long `history` whose key occurs in `batch`. Null is a value like any other."""
     return _by_presence(_screened(history, batch, keys), batch, keys, "left_semi")

@@ -10,12 +10,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-
-
 def input_files(rows: DataFrame) -> int:
     """How many files the rows are read from, without fetching their names into Python."""
     return len(rows._jdf.inputFiles())

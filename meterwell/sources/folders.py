@@ -23,6 +23,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the file does."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     system, location = _locate(spark, pattern)
     return bool(system.globStatus(location))

@@ -9,26 +9,58 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from meterwell.operators.joins import having_key_in
+from meterwell.operators.joins import among_values_of, having_key_in
 from meterwell.operators.snapshots import first_per_key
 from meterwell.sources import folders
 from meterwell.sources.store import Store
 
-_CHANGES, _WHOLE = "changes", "whole"
-_FOLDER_NAME = re.compile(rf"(?P<kind>{_CHANGES}|{_WHOLE})_(?P<load>-?\d+)")
+_FOLDER_NAME = re.compile(r"(?:changes|merged(?P<level>\d+)_(?P<first>-?\d+))_(?P<last>-?\d+)")
+_IS_KEY = "is_key"
+
+
+class _Part(NamedTuple):
+    """The folder of the loads `first` to `last`. Its rows have been merged `level` times."""
+
+    last: int
+    level: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        kind = f"merged{self.level}_{self.first}" if self.level else "changes"
+        return f"{kind}_{self.last}"
+
+
+def _live_parts(spark: SparkSession, path: str, before: int | None = None) -> list[_Part]:
+    """The committed folders that make up a table, oldest first."""
+    names = filter(None, map(_FOLDER_NAME.fullmatch, folders.child_names(spark, path)))
+    found = (
+        _Part(int(name["last"]), int(name["level"] or 0), int(name["first"] or name["last"]))
+        for name in names
+    )
+    live = []
+    for part in sorted(found, reverse=True):
+        is_needed = before is None or part.last < before
+        if is_needed and folders.is_committed(spark, f"{path}/{part.name}"):
+            live.append(part)
+            before = part.first
+    return live[::-1]
 
 
 class KeyedTable:
     """A table in a store with one current row per key. Nulls in keys are values.
 
-    `time_key` names a key column without nulls that moves on with time. Searches then skip the
-    files outside its range. After `compact_after` loads the current rows are written out whole, so
-    that readers need not open the folders before that.
+    `time_key` names a key column, a date or number without nulls, that moves on with time. Searches
+    then skip the files that lack its values. Once more than `compact_after` folders of one level
+    have piled up, they alone are merged into one of the next. So readers open few folders, and a
+    row is rewritten only as often as the logarithm of the number of loads.
     """
 
     def __init__(
@@ -50,9 +82,19 @@ class KeyedTable:
             StructType(list(schema)).add("_load", LongType()).add("_removed", BooleanType())
         )
 
+    @classmethod
+    def open(cls, store: Store, name: str) -> KeyedTable | None:
+        """A stored table, by the schema and keys in its files; None if it is of another kind."""
+        live = _live_parts(store.spark, store.path(name))
+        if not live:
+            return None
+        fields = [one for one in store.read(f"{name}/{live[-1].name}").schema if one.metadata]
+        keys = [one.name for one in fields if one.metadata[_IS_KEY]]
+        return cls(store, name, StructType(fields), keys)
+
     def last_load(self) -> int | None:
         """The number of the latest load that was applied in full."""
-        return max((load for load, _ in self._live_folders()), default=None)
+        return max((part.last for part in self._live_parts()), default=None)
 
     def has_applied(self, load: int) -> bool:
         last = self.last_load()
@@ -60,29 +102,29 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a load."""
-        return self._current(self._live_folders(before))
+        return self._current(self._live_parts(before))
 
     def matching(
         self, probe: DataFrame, keys: Sequence[str] | None = None, before: int | None = None
     ) -> DataFrame:
         """Like `read`, for the rows that share their key, or part of it, with a row of `probe`."""
-        return self._current(self._live_folders(before), probe, keys or self.keys)
+        return self._current(self._live_parts(before), probe, keys or self.keys)
 
     def changes(self, load: int) -> DataFrame:
         """The rows that one load inserted or updated."""
-        return self._current([(load, _CHANGES)])
+        return self._current([_Part(load, 0, load)])
 
     def upsert(self, load: int, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or update `rows`, one per key. Those that meet `remove` take their key out.
 
         Loads are numbered in increasing order. One that was applied already is skipped.
         """
-        live = self._live_folders()
-        if live and load <= live[-1][0]:
+        live = self._live_parts()
+        if live and load <= live[-1].last:
             return
-        self._write(rows, load, _CHANGES, remove)
-        if len(live) >= self.compact_after:
-            self._write(self.read(), load, _WHOLE)
+        live.append(_Part(load, 0, load))
+        self._write(rows.withColumn("_removed", F.lit(remove is not None and remove)), live[-1])
+        self._compact(live)
 
     def upsert_best(
         self, load: int, rows: DataFrame, least: Sequence[str] = (), greatest: Sequence[str] = ()
@@ -98,48 +140,47 @@ class KeyedTable:
         order = [*least, *map(F.desc, greatest), "_new"]
         self.upsert(load, first_per_key(contenders, self.keys, order).where("_new"))
 
-    def _folder(self, load: int, kind: str) -> str:
-        return f"{self.path}/{kind}_{load}"
-
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The committed loads that make up the table, oldest first, back to the last whole one."""
-        names = map(_FOLDER_NAME.fullmatch, folders.child_names(self.spark, self.path))
-        found = [(int(name["load"]), name["kind"]) for name in names if name]
-        live = []
-        for load, kind in sorted(found, reverse=True):
-            if (before is None or load < before) and self._is_committed(load, kind):
-                live.append((load, kind))
-                if kind == _WHOLE:
-                    break
-        return live[::-1]
-
-    def _is_committed(self, load: int, kind: str) -> bool:
-        return folders.is_committed(self.spark, self._folder(load, kind))
-
-    def _current(
-        self,
-        live: Sequence[tuple[int, str]],
-        probe: DataFrame | None = None,
-        probe_keys: Sequence[str] = (),
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        return _live_parts(self.spark, self.path, before)
+
+    def _compact(self, live: Sequence[_Part]) -> None:
+        newest = live[-1]
+        piled = list(takewhile(lambda part: part.level <= newest.level, reversed(live)))
+        if len(piled) > self.compact_after:
+            older = live[: -len(piled)]
+            merged = _Part(newest.last, newest.level + 1, piled[-1].first)
+            latest = self._latest(piled)
+            # A removal must be remembered for as long as an older folder may hold its key.
+            self._write(latest if older else latest.where("NOT _removed"), merged)
+            self._compact([*older, merged])
+
+    def _latest(
+        self, parts: Sequence[_Part], probe: DataFrame | None = None, probe_keys: Sequence[str] = ()
     ) -> DataFrame:
-        paths = [self._folder(load, kind) for load, kind in live]
+        paths = [f"{self.path}/{part.name}" for part in parts]
         versions = self.spark.read.schema(self._stored_schema).parquet(*paths)
         if not paths:
             versions = versions.limit(0)
         elif probe is not None:
             if self.time_key in probe_keys:
-                first, last = (probe.select(end(self.time_key)).scalar() for end in (F.min, F.max))
-                versions = versions.where(F.col(self.time_key).between(first, last))
+                versions = versions.where(among_values_of(probe, self.time_key))
             versions = having_key_in(versions, probe, probe_keys)
         if len(paths) > 1:
             versions = first_per_key(versions, self.keys, [F.desc("_load")])
-        return versions.where("NOT _removed").drop("_load", "_removed")
+        return versions
 
-    def _write(self, rows: DataFrame, load: int, kind: str, remove: Column | None = None) -> None:
-        marked = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
+    def _current(self, parts: Sequence[_Part], *search: DataFrame | Sequence[str]) -> DataFrame:
+        return self._latest(parts, *search).where("NOT _removed").drop("_load", "_removed")
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        if part.level and self.time_key:
+            rows = rows.sortWithinPartitions(self.time_key)
+        described = (
+            F.col(name).alias(name, metadata={_IS_KEY: name in self.keys}) for name in self.columns
+        )
         (
-            marked.selectExpr(*self.columns, f"{load}L AS _load", "_removed")
+            rows.select(*described, F.lit(part.last).cast("long").alias("_load"), "_removed")
             .write.mode("overwrite")
             .options(**folders.MARK_COMMITS)
-            .parquet(self._folder(load, kind))
+            .parquet(f"{self.path}/{part.name}")
         )

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import lacking_key_in
-from meterwell.operators.sizes import input_bytes
 from meterwell.session import checkpointed, new_work_folder
 from meterwell.sources import folders
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
-_SMALL_INPUT_BYTES = 16 * 2**20
 
 
 class Store:
@@ -44,32 +41,51 @@ class Store:
         paths = [self.path(name)] if self.exists(name) else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, optionally partitioned by a column of few values."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer = writer.partitionBy(partition_by or [])
-        writer.mode("overwrite").parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table."""
+        rows.write.mode("overwrite").parquet(self.path(name))
         return self._read_like(name, rows)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         _writer(rows, partition_by).mode("append").parquet(self.path(name))
         return self._read_like(name, rows)
 
     def append_new(
-        self, name: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        day: str | None = None,
+        searched: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Append the rows whose key the table does not hold yet.
 
-        With `day`, a date column that follows from the key, the table is partitioned by it and
-        only the days of `rows` are searched, so the check does not grow with the table's history.
+        With `day`, a date column, the table is partitioned by it and only the days of `rows` are
+        searched, so the check does not grow with the table's history. If the day does not follow
+        from the key, `searched` takes the table and the rows and picks what has to be searched.
         """
         if self.exists(name):
             stored = self._read_like(name, rows)
             if day:
                 rows = checkpointed(rows)
-                stored = stored.where(_on_days(day, _days_of(rows, day)))
+                stored = searched(stored, rows) if searched else on_days_of(stored, rows, day)
             rows = lacking_key_in(rows, stored, keys)
-        return self.append(name, rows, day)
+        return self.append(name, rows, *filter(None, [day]))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, columns: Sequence[str], before: Collection[tuple]
+    ) -> DataFrame:
+        """Overwrite the partitions that `rows` fall in, and empty the rest of those in `before`.
+
+        The old files stay until all new ones are written. `rows` may be read from the table itself.
+        """
+        rows = checkpointed(rows)
+        writer = _writer(rows, columns).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(name))
+        for emptied in set(before) - partitions_of(rows, columns):
+            steps = (f"{key}={value or _NULL_PARTITION}" for key, value in zip(columns, emptied))
+            self.replace("/".join([name, *steps]), rows.drop(*columns).limit(0))
+        return self._read_like(name, rows)
 
     def replace_days(
         self,
@@ -88,48 +104,36 @@ class Store:
             one_day: All rows are of the same day, so they can be written without a shuffle.
         """
         old = self._read_like(name, rows).where(rebuilt) if self.exists(name) else None
-        old_days = set() if old is None else _days_of(old, day)
-        if not old_days:
-            _writer(rows, day, gather=not one_day).mode("append").parquet(self.path(name))
-            return self._read_like(name, rows)
-
-        rows = checkpointed(rows.unionByName(keep(old)) if keep else rows)
-        writer = _writer(rows, day, gather=not one_day).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(name))
-        for emptied in old_days - _days_of(rows, day):
-            self.replace(f"{name}/{day}={emptied or _NULL_PARTITION}", rows.drop(day).limit(0))
+        old_days = set() if old is None else partitions_of(old, [day])
+        if old_days:
+            rows = rows.unionByName(keep(old)) if keep else rows
+            return self.replace_partitions(name, rows, [day], old_days)
+        _writer(rows, [day], gather=not one_day).mode("append").parquet(self.path(name))
         return self._read_like(name, rows)
 
     def _read_like(self, name: str, rows: DataFrame) -> DataFrame:
         return self.read(name, rows.schema).selectExpr(*(f"`{column}`" for column in rows.columns))
 
 
-def _writer(rows: DataFrame, partition_by: str | None, gather: bool = True) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], gather: bool = True) -> DataFrameWriter:
     """A writer that makes few files and ignores what a killed job left behind.
 
-    Hadoop's committer publishes every finished task that it finds under the job's attempt number.
-    Spark leaves that number at 0, so each write takes one of its own.
+    Rebalancing brings the rows of a table partition together, but splits a large one over several
+    tasks. Hadoop's committer publishes every finished task that it finds under the job's attempt
+    number. Spark leaves that number at 0, so each write takes one of its own.
     """
-    writer = _gathered(rows, partition_by).write if partition_by and gather else rows.write
+    gathered = rows.hint("rebalance", *partition_by) if partition_by and gather else rows
     attempt = secrets.randbelow(2**31)
-    return writer.partitionBy(partition_by or []).option(_ATTEMPT_SETTING, attempt)
-
-
-def _gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each table partition together.
-
-    Rebalancing splits a large partition over several tasks. It would also leave all files of a
-    small write to a single task, though, so a write from small input is simply spread out.
-    """
-    if input_bytes(rows) <= _SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+    return gathered.write.partitionBy(*partition_by).option(_ATTEMPT_SETTING, attempt)
 
 
-def _days_of(rows: DataFrame, day: str) -> set[date | None]:
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[tuple]:
+    """The table partitions that `rows` fall in."""
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
 
 
-def _on_days(day: str, days: set[date | None]) -> Column:
+def on_days_of(table: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """The part of a table, partitioned by `day`, that lies on the days of `rows`."""
+    days = {value for (value,) in partitions_of(rows, [day])}
     listed = F.col(day).isin(*(days - {None}))
-    return listed | F.col(day).isNull() if None in days else listed
+    return table.where(listed | F.col(day).isNull() if None in days else listed)

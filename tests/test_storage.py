@@ -107,3 +107,13 @@ def test_compaction_makes_earlier_folders_unnecessary(store, pairs):
     for superseded in ("changes_0", "changes_1", "changes_2"):
         shutil.rmtree(Path(table.path, superseded))
     assert values(table.read()) == [("always", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
+
+
+def test_compaction_leaves_settled_folders_alone_and_remembers_removals(store, pairs):
+    table = KeyedTable(store, "t", pairs().schema, ["key"], compact_after=1)
+    for load in range(5):
+        table.upsert(load, pairs((f"k{load}", load)))
+    table.upsert(5, pairs(("k0", 0)), remove=F.lit(True))
+    assert values(store.read("t/merged1_4_5"), "key", "_removed") == [("k0", True), ("k4", False)]
+    assert values(KeyedTable.open(store, "t").read()) == [(f"k{n}", n) for n in range(1, 5)]
+    assert values(table.read(before=3), "key") == [("k0",), ("k1",), ("k2",)]
