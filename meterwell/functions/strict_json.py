@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,7 +22,8 @@ def parse_strictly(text: Column | str, shape: str) -> Column:
 
     On its own, `from_json` ignores whatever follows the first value, reads a lone object as an
     array and keeps the parts of a value that fit. Parsing the text inside an envelope shows all
-    three faults: the envelope must hold one value, reach its end and not be marked corrupt.
+    three faults: the envelope must hold one value, reach its end and not be marked corrupt. Any
+    value is still read as a string where `shape` asks for one; `parse_typed` refuses that too.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
@@ -31,7 +36,55 @@ def parse_strictly(text: Column | str, shape: str) -> Column:
         & parsed["corrupt"].isNull()
         & (F.size(parsed["values"]) == 1),
     )
-    return F.get(F.flatten(intact["values"]), 0)
+    return F.when(_is_one_value(text), F.get(F.flatten(intact["values"]), 0))
+
+
+def _is_one_value(text: Column | str) -> Column:
+    """A text could close the envelope and open it again, but it cannot contain its own digest."""
+    digest = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return F.get_json_object(sealed, "$[1]") == digest
+
+
+def parse_typed(text: Column | str, shape: str) -> Column:
+    """Like `parse_strictly`, and also null if anything but a string or null stands for a string."""
+    strings = _strings_as_variants(_data_type(shape))
+    probe = F.array(F.from_json(text, strings))
+    mistyped = F.exists(probe, lambda value: _has_other_type(value, strings))
+    return F.when(~mistyped.eqNullSafe(True), parse_strictly(text, shape))
+
+
+@cache
+def _data_type(shape: str) -> DataType:
+    return DataType.fromDDL(shape)
+
+
+def _strings_as_variants(kind: DataType) -> DataType | None:
+    """A type with only its strings, as variants, which keep the type that they were written in."""
+    if isinstance(kind, ArrayType):
+        element = _strings_as_variants(kind.elementType)
+        return element and ArrayType(element)
+    if isinstance(kind, StructType):
+        kinds = {field.name: _strings_as_variants(field.dataType) for field in kind}
+        return StructType([StructField(name, one) for name, one in kinds.items() if one]) or None
+    return VariantType() if isinstance(kind, StringType) else None
+
+
+def _has_other_type(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _has_other_type(element, kind.elementType))
+    if isinstance(kind, StructType):
+        return reduce(or_, (_has_other_type(value[field.name], field.dataType) for field in kind))
+    return ~F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def with_marked_strings(text: Column | str) -> Column:
+    """JSON text in which every string, keys included, begins with an apostrophe.
+
+    Reading a value as a string loses its JSON type, and a variant refuses repeated keys. After
+    this, the first character of a value that was read as a string tells its type.
+    """
+    return F.regexp_replace(text, _STRING_LITERAL, "\"'$1\"")
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -43,11 +96,8 @@ def scalar_members(text: Column | str) -> Column:
 
     Each is a struct of `key`, `value_type` and `value` (as text). Of a repeated key the last
     counts, even if that one is an array or object and so is left out.
-
-    A map of strings loses JSON types, and a variant refuses repeated keys. So every string gets a
-    leading apostrophe before parsing, after which a value's first character tells its type.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, "\"'$1\"")
+    marked = with_marked_strings(text)
     entries = F.reverse(F.map_entries(parse_strictly(marked, "map<string,string>")))
     return F.get(F.transform(F.array(entries), _scalars_of), 0)
 

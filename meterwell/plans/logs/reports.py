@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.log_formats import LOG4J, has_log_type, log_type, path_ids
-from meterwell.functions.strict_json import parse_strictly
+from meterwell.functions.strict_json import parse_strictly, with_marked_strings
 from meterwell.functions.times import MINUTE_MS, SECOND_MS, epoch_ms, floor_to, utc_timestamp
 from meterwell.operators.ranges import points_in_ranges
 from meterwell.operators.snapshots import without_copies
@@ -14,15 +14,16 @@ from meterwell.plans.job_runs.runs import RUN, newest_runs
 from meterwell.plans.logs.records import FILE, LINE
 from meterwell.sources.tables import read_table, read_tables
 
-# The members of a Spark listener event that are lifted out. Ids are read as variants so that one
-# of another type gives null instead of spoiling the line.
+# The members of a Spark listener event that are lifted out, as `with_marked_strings` spells them.
+# All are read as text, so that one of another type gives null instead of spoiling the line.
 _LISTENER_EVENT = """struct<
-    `Event`: string, `App Name`: string, `Job ID`: variant,
-    `Stage Info`: variant, `Task Info`: variant>"""
+    `'Event`: string, `'App Name`: string, `'Job ID`: string,
+    `'Stage Info`: string, `'Task Info`: string>"""
+_LISTENER_NAMES = {"event_name": "event.`'Event`", "app_name": "event.`'App Name`"}
 _LISTENER_IDS = {
-    "spark_job_id": "event.`Job ID`",
-    "stage_id": """variant_get(event.`Stage Info`, '$["Stage ID"]')""",
-    "task_id": """variant_get(event.`Task Info`, '$["Task ID"]')""",
+    "spark_job_id": "event.`'Job ID`",
+    "stage_id": """from_json(event.`'Stage Info`, "`'Stage ID` string").`'Stage ID`""",
+    "task_id": """from_json(event.`'Task Info`, "`'Task ID` string").`'Task ID`""",
 }
 
 
@@ -66,16 +67,16 @@ def listener_events(lines: DataFrame) -> DataFrame:
     """Each line of the Spark event logs once, with the fields lifted from it for its text."""
     fields = (
         lines.where(has_log_type("spark-eventlog"))
-        .withColumn("event", parse_strictly("line", _LISTENER_EVENT))
+        .withColumn("event", parse_strictly(with_marked_strings("line"), _LISTENER_EVENT))
         .selectExpr(
             "* EXCEPT (line, event)",
             "event IS NOT NULL AS parsed",
-            "event.Event AS event_name",
-            "event.`App Name` AS app_name",
             *(
-                f"IF(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL) AS {name}"
-                for name, value in _LISTENER_IDS.items()
+                f"""CASE left({value}, 1) WHEN "'" THEN substr({value}, 2)
+                    WHEN '[' THEN NULL WHEN '{{' THEN NULL ELSE {value} END AS {name}"""
+                for name, value in _LISTENER_NAMES.items()
             ),
+            *(f"try_cast({value} AS bigint) AS {name}" for name, value in _LISTENER_IDS.items()),
         )
     )
     return without_copies(fields, LINE).withColumn(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.strict_json import parse_strictly
+from meterwell.functions.strict_json import parse_strictly, parse_typed
 from meterwell.session import cached, concurrently
 from meterwell.sources import folders
 from meterwell.sources.schemas import RESPONSE_BODIES
@@ -15,6 +15,9 @@ from meterwell.sources.store import Store
 
 QUARANTINED_LINES = "quarantined_response_lines"
 
+_POLL = """struct<response_id: bigint, polled_at: timestamp_ntz, workspace_id: string,
+    cluster_id: string, app_id: string, app_name: string>"""
+
 
 def read_response_files(spark: SparkSession, landing_dir: str, endpoint: str) -> DataFrame:
     """The lines `{"response_id": ..., "payload": ...}` below `<landing_dir>/endpoint=<endpoint>`.
@@ -25,10 +28,11 @@ def read_response_files(spark: SparkSession, landing_dir: str, endpoint: str) ->
     folder = f"{landing_dir}/endpoint={endpoint}"
     paths = [folder] if folders.exists(spark, folder) else []
     shape = f"struct<response_id:bigint, payload:{RESPONSE_BODIES[endpoint]}>"
+    parse = parse_strictly if endpoint == "statement" else parse_typed
     leading_id = F.regexp_extract("value", r'\A\s*\{\s*"response_id"\s*:\s*(-?\d+)\s*[,}]', 1)
     return (
         spark.read.text(paths, recursiveFileLookup=True)
-        .withColumn("parsed", parse_strictly("value", shape))
+        .withColumn("parsed", parse("value", shape))
         .select(
             F.coalesce("parsed.response_id", leading_id.try_cast("bigint")).alias("response_id"),
             "parsed.payload",
@@ -37,6 +41,25 @@ def read_response_files(spark: SparkSession, landing_dir: str, endpoint: str) ->
     )
 
 
+def read_polled_lines(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
+    """The JSON lines of the wanted files in a folder, with the columns of `api_responses`.
+
+    A line is an object of those columns with the body as its last member, `payload`. The two are
+    cut apart as text, so a broken body leaves the other columns readable. `line` is kept as well.
+    """
+    parts = F.split("value", r',\s*"payload"\s*:', 2)
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .where(is_wanted)
+        .select(
+            parse_strictly(F.concat(parts[0], F.lit("}")), _POLL).alias("poll"),
+            F.regexp_extract(F.get(parts, 1), r"(?s)\A(.*)\}\s*\z", 1).alias("body"),
+            F.col("value").alias("line"),
+        )
+        .select("poll.*", "body", "line")
+    )
+
+
 def ingest_response_files(
     spark: SparkSession, landing_dir: str, store_dir: str | None = None
 ) -> DataFrame:

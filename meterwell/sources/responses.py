@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.functions.strict_json import parse_strictly
+from meterwell.functions.strict_json import parse_strictly, parse_typed
 from meterwell.operators.snapshots import without_copies
 from meterwell.sources.schemas import RESPONSE_BODIES
 
+_RAW_TEXTS = ("body", "line")
+
+
+def parsed_body(endpoint: str) -> Column:
+    """The array in `body`; null if it is unreadable.
+
+    A statement's cells are all read as text, whatever their type, but each row must be an array.
+    """
+    if endpoint != "statement":
+        return parse_typed("body", RESPONSE_BODIES[endpoint])
+    rows = F.array(parse_strictly("body", RESPONSE_BODIES[endpoint]))
+    return F.get(F.filter(rows, lambda parsed: F.forall(parsed, F.isnotnull)), 0)
+
 
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Each response of an endpoint once, with its parsed array in `entries`.
 
-    An unreadable response has null `entries` and keeps its `body`; a readable one drops it.
+    An unreadable response has null `entries` and keeps its `body`, and its `line` if it came from a
+    file. A readable one drops them.
     """
+    raw = [name for name in _RAW_TEXTS if name in responses.columns]
     parsed = (
         responses.where(F.col("endpoint") == endpoint)
-        .withColumn("entries", parse_strictly("body", RESPONSE_BODIES[endpoint]))
-        .withColumn("body", F.expr("IF(entries IS NULL, body, NULL)"))
+        .withColumn("entries", parsed_body(endpoint))
+        .withColumns({name: F.expr(f"IF(entries IS NULL, {name}, NULL)") for name in raw})
     )
     return without_copies(parsed, ["response_id"])
 
@@ -31,7 +46,7 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 def entries_of(parsed: DataFrame) -> DataFrame:
     """One row per array element: the response's columns, `entry_index` from 0 and `entry`."""
     exploded = parsed.selectExpr("*", "posexplode(entries) AS (entry_index, entry)")
-    return exploded.drop("body", "entries")
+    return exploded.drop(*_RAW_TEXTS, "entries")
 
 
 def entry_fields(responses: DataFrame, endpoint: str, *fields: str) -> DataFrame:
@@ -39,7 +54,7 @@ def entry_fields(responses: DataFrame, endpoint: str, *fields: str) -> DataFrame
 
     Copies are dropped after the fields are picked, so only those fields are shuffled.
     """
-    entries = F.posexplode(parse_strictly("body", RESPONSE_BODIES[endpoint]))
+    entries = F.posexplode(parsed_body(endpoint))
     picked = (
         responses.where(F.col("endpoint") == endpoint)
         .select("*", entries.alias("entry_index", "entry"))

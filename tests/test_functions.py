@@ -96,6 +96,7 @@ def test_strict_json_takes_a_text_whole_or_not_at_all(apply):
     # The corrupted texts are made up for the test.
     refused = [None, "", "null", '{"n":1}', '[{"n":1}', '[{"n":1}] x', '[{"n":1}]]', "[],[]"]
     refused += ["[{'n':1}]", '[{"n":"1"}]', '[{"n":1.5}]', '[{"n":1},2]', '[{"n":1},]']
+    refused += ['[]],"x":[1', '[]],"closed":true}', '[],null],"values":[[]']
     expected = {' [{"n":1,"other":2},{}] ': [(1,), (None,)], "[]": [], **dict.fromkeys(refused)}
     assert apply(lambda text: parse_strictly(text, "array<struct<n:bigint>>"), expected) == expected
 
