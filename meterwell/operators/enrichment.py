@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup, lookup_at_once
+from meterwell.operators.sizes import is_broadcastable
 
 
 def with_workspace(events: DataFrame, resources: DataFrame) -> DataFrame:
@@ -27,7 +28,22 @@ def with_warehouse(events: DataFrame, resources: DataFrame, identity: bool = Fal
 
 
 def with_workspace_and_cluster(events: DataFrame, resources: DataFrame) -> DataFrame:
-    return with_cluster(with_workspace(events, resources), resources)
+    def describe(rows: DataFrame) -> DataFrame:
+        return with_cluster(with_workspace(rows, resources), resources)
+
+    return described(events, resources, ["cluster_id", "workspace_id"], describe)
+
+
+def described(
+    events: DataFrame,
+    resources: DataFrame,
+    keys: Sequence[str],
+    describe: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """`describe(events)`, for several lookups by `keys`, with at most one shuffle of the events."""
+    if is_broadcastable(resources.select("resource_id", "name", "source", "instance_pool_id")):
+        return describe(events)
+    return lookup_at_once(events, keys, describe)
 
 
 def _describe(

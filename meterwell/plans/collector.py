@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -19,7 +19,7 @@ from meterwell.plans.spark_apps import feeds as spark_apps
 from meterwell.plans.spark_apps import samples
 from meterwell.plans.sql_queries import feed as sql_queries
 from meterwell.plans.steps import run_steps
-from meterwell.settings import Collection, require, require_known
+from meterwell.settings import Collection, Timing, require, require_known
 from meterwell.sources import folders
 from meterwell.sources.store import Store
 
@@ -51,6 +51,25 @@ FEEDS = {
     "rdd_sample_feed": Feed(samples.rdd_sample_feed, list(samples.RDD_SAMPLES.values())),
 }
 
+# What `collector_catch_up` replays when the caller names nothing else.
+CATCH_UP_TIMES = (
+    datetime(2025, 3, 25),
+    datetime(2025, 3, 31, 8),
+    datetime(2025, 4, 3, 11),
+    datetime(2025, 4, 3, 17),
+    datetime(2025, 4, 7),
+)
+CATCH_UP_TIMINGS = {
+    "job_run_feed": Timing(lookback=timedelta(days=1), lag=timedelta(0)),
+    "update_feed": Timing(lookback=timedelta(days=1), lag=timedelta(seconds=5)),
+    "query_feed": Timing(lookback=timedelta(minutes=10), lag=timedelta(seconds=5)),
+}
+_ENTITY_IDS = {
+    "job_run_feed": "run_id long",
+    "update_feed": "update_id string",
+    "query_feed": "query_id string",
+}
+
 
 def stored_cursor(store: Store, feed: str) -> datetime | None:
     """The time up to which a feed has been collected; None if it has not run."""
@@ -69,6 +88,7 @@ def collect(
     collection: Collection,
     feeds: Iterable[str] = tuple(FEEDS),
     overlap: timedelta = timedelta(0),
+    timings: Mapping[str, Timing] | None = None,
 ) -> None:
     """Bring each feed from its stored cursor up to `collection.now`.
 
@@ -79,11 +99,13 @@ def collect(
 
     An event whose source row lands after the cursor has passed its time would be missed. Each feed
     therefore starts `overlap` before its stored cursor, which should cover the landing delay.
+    A feed that is named in `timings` has that lookback and lag instead of the collection's.
     """
     feeds = list(dict.fromkeys(feeds))
     require(bool(feeds), "enable at least one feed")
     require(overlap >= timedelta(0), "overlap must not be negative")
-    require_known("feeds", feeds, FEEDS)
+    require_known("feeds", [*feeds, *(timings or {})], FEEDS)
+    timed = {feed: replace(collection, **vars(timing)) for feed, timing in (timings or {}).items()}
     store = Store(spark, store_dir)
 
     def advance(feed: str, window: Collection) -> None:
@@ -92,13 +114,13 @@ def collect(
 
     steps = {}
     for feed in feeds:
-        cursor = stored_cursor(store, feed)
+        own, cursor = timed.get(feed, collection), stored_cursor(store, feed)
         if cursor is None:
             store_cursor(store, feed, collection.cursor)
-            steps[feed] = partial(advance, feed, collection)
+            steps[feed] = partial(advance, feed, own)
         elif instant_ms(cursor) != collection.now_ms:
             require(instant_ms(cursor) < collection.now_ms, f"the cursor of {feed} lies after now")
-            steps[feed] = partial(advance, feed, replace(collection, cursor=cursor - overlap))
+            steps[feed] = partial(advance, feed, replace(own, cursor=cursor - overlap))
     run_steps(store, "collector", steps)
 
 
@@ -137,3 +159,42 @@ def collector_cycle(
     store = Store(spark, store_dir)
     collect(spark, data_dir, store.root, collection, feeds)
     return collected_events(store, feeds)
+
+
+def collector_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    first_cursor: datetime = datetime(2025, 3, 24),
+    times: Sequence[datetime] = CATCH_UP_TIMES,
+    timings: Mapping[str, Timing] = CATCH_UP_TIMINGS,
+) -> DataFrame:
+    """Replay collections at past times, however far apart, and return the events then stored.
+
+    Each sees only what had been polled by its time, and runs the feeds named in `timings`. A feed
+    passes over the times that its cursor has reached, so a stopped replay can be started again.
+    The result has a row per event of a job run, update or query.
+    """
+    store = Store(spark, store_dir)
+    for now in sorted(times):
+        collection = Collection(first_cursor, now, replay=True)
+        cursors = {feed: stored_cursor(store, feed) for feed in timings}
+        due = [feed for feed, at in cursors.items() if not at or instant_ms(at) < collection.now_ms]
+        if due:
+            collect(spark, data_dir, store.root, collection, due, timings=timings)
+    return reduce(DataFrame.union, (_entity_events(store, feed) for feed in _ENTITY_IDS))
+
+
+def _entity_events(store: Store, feed: str) -> DataFrame:
+    events = store.read(
+        FEEDS[feed].tables[0].name,
+        f"{_ENTITY_IDS[feed]}, workspace_id string, event string, event_ms long, duration long,"
+        " collected_at timestamp_ntz",
+    )
+    return events.selectExpr(
+        f"'{feed}' AS feed",
+        "workspace_id",
+        f"string({events.columns[0]}) AS entity_id",
+        "nvl(event, 'complete') AS event",
+        "event_ms", "duration", "collected_at",
+    )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.times import event_time_ms, may_be_at_or_after
+from meterwell.functions.times import event_time_ms, instant_ms, may_be_at_or_after
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import without_copies
 from meterwell.plans.events import EventTable
 from meterwell.session import concurrently
 from meterwell.settings import Collection
+from meterwell.sources.new_files import unread_rows
 from meterwell.sources.schemas import EVENT_ORIGIN
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
@@ -70,13 +73,10 @@ def flow_events(log: DataFrame) -> DataFrame:
 
 def due(events: DataFrame, collection: Collection) -> DataFrame:
     """The events within the lookback that are old enough for the log to be complete up to them."""
-    if collection.lookback:
-        earliest = collection.now - collection.lookback
-        events = events.where(may_be_at_or_after("event_time", earliest))
-    event_ms = F.col("event_ms")
-    return events.where(
-        (event_ms <= collection.lagged_now_ms) & collection.within_lookback(event_ms)
-    )
+    if collection.horizon:
+        events = events.where(may_be_at_or_after("event_time", collection.horizon))
+        events = events.where(F.col("event_ms") >= instant_ms(collection.horizon))
+    return events.where(F.col("event_ms") <= collection.lagged_now_ms)
 
 
 def updates_ended_earlier(log: DataFrame, collection: Collection) -> DataFrame:
@@ -172,6 +172,14 @@ def untimed_entries(log: DataFrame) -> DataFrame:
     )
 
 
+def report_entries(
+    store: Store, data_dir: str, table: str, faulty: Callable[[DataFrame], DataFrame]
+) -> None:
+    """List the `faulty` entries in a table. Having no time, new ones are known by their file."""
+    with unread_rows(store, table, data_dir, "flow_events") as log:
+        store.append_new(table, faulty(log), ["event_id"])
+
+
 def update_log_feed(
     spark: SparkSession,
     data_dir: str,
@@ -188,6 +196,6 @@ def update_log_feed(
     stored, _ = concurrently(
         spark,
         lambda: DATAFLOW_LOGS.record(store, without_copies(records, ["event_id"]), collection),
-        lambda: store.append_new(UNTIMED_LOG_ENTRIES, untimed_entries(log), ["event_id"]),
+        lambda: report_entries(store, data_dir, UNTIMED_LOG_ENTRIES, untimed_entries),
     )
     return stored.selectExpr(*records.columns)

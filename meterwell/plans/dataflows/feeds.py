@@ -14,6 +14,7 @@ from meterwell.operators.joins import lookup
 from meterwell.operators.lifecycle import lifecycle_events
 from meterwell.operators.state_counts import count_states
 from meterwell.plans.dataflows import event_log
+from meterwell.plans.dataflows.event_log import malformed_events, report_entries
 from meterwell.plans.dataflows.folds import (
     FLOW,
     FLOW_METRICS,
@@ -27,10 +28,10 @@ from meterwell.settings import Collection
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_tables
 
-UPDATE_EVENTS = EventTable("update_events", ("update_id", "event"))
-FLOW_EVENTS = EventTable("flow_run_events", (*FLOW, "event"))
-EXPECTATION_EVENTS = EventTable("expectation_events", (*FLOW, "entry_index"))
-DATAFLOW_SUMMARIES = EventTable("dataflow_summaries", ("workspace_id",))
+UPDATE_EVENTS = EventTable("update_events", ("update_id", "event"), began="creation_ms")
+FLOW_EVENTS = EventTable("flow_run_events", (*FLOW, "event"), began="queue_ms")
+EXPECTATION_EVENTS = EventTable("expectation_events", (*FLOW, "entry_index"), began="queue_ms")
+DATAFLOW_SUMMARIES = EventTable("dataflow_summaries", ("workspace_id", "event_ms"))
 IGNORED_EVENTS = "ignored_dataflow_events"
 
 # The states that the summary counts.
@@ -116,7 +117,7 @@ def expectation_events(log: DataFrame, resources: DataFrame, collection: Collect
         f"queue_ms IS NOT NULL AND completion_ms > {collection.lagged_cursor_ms}"
     )
     results = expectation_results(flows).selectExpr(
-        *_EXPECTATION_COLUMNS, "cluster_id", "completion_ms AS event_ms"
+        *_EXPECTATION_COLUMNS, "cluster_id", "queue_ms", "completion_ms AS event_ms"
     )
     return with_workspace_and_cluster(results, resources)
 
@@ -155,7 +156,7 @@ def update_feed(
     stored, _ = concurrently(
         spark,
         lambda: UPDATE_EVENTS.record(store, events, collection),
-        lambda: store.append_new(IGNORED_EVENTS, event_log.malformed_events(log), ["event_id"]),
+        lambda: report_entries(store, data_dir, IGNORED_EVENTS, malformed_events),
     )
     return stored.selectExpr(*_UPDATE_COLUMNS)
 

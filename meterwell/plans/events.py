@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.tags import tag_map
 from meterwell.functions.times import utc_date, utc_literal
+from meterwell.operators.joins import among_values_of
 from meterwell.settings import Collection, active_tags
 from meterwell.sources.store import Store
 
@@ -28,17 +29,34 @@ def stamped(events: DataFrame, collection: Collection) -> DataFrame:
 class EventTable:
     """The table of one event type, partitioned by the UTC day of the events' own time.
 
-    An event is identified by `key` and its time `event_ms`. It is stored once, however often
-    collections repeat or overlap.
+    An event is identified by `key`. It is stored once, as the first collection saw it, however
+    often collections repeat or overlap.
+
+    Attributes:
+        began: For events whose time a later collection may see differently, the column that says
+            when their entity began. Their keys are searched from the day before that on.
     """
 
     name: str
     key: tuple[str, ...]
+    began: str | None = None
 
     def record(self, store: Store, events: DataFrame, collection: Collection) -> DataFrame:
         """Append the events not yet stored, with tags and collection time; return the table."""
+        searched = self._since_beginnings if self.began else None
         rows = stamped(events, collection)
-        return store.append_new(self.name, rows, [*self.key, "event_ms"], day="event_date")
+        return store.append_new(self.name, rows, self.key, "event_date", searched)
+
+    def _since_beginnings(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Entities whose beginning is unknown are searched on all days, by their leading key."""
+        first_day, any_unknown = rows.agg(
+            F.min(utc_date(F.least(self.began, "event_ms"))) - 1, F.some(F.isnull(self.began))
+        ).first()
+        is_recent = F.col("event_date") >= F.lit(first_day)
+        if not any_unknown:
+            return stored.where(is_recent)
+        unknown = among_values_of(rows.where(F.isnull(self.began)), self.key[0])
+        return stored.where(is_recent).union(stored.where(~is_recent & unknown))
 
     def record_summary(self, store: Store, counts: DataFrame, collection: Collection) -> DataFrame:
         """Record per-workspace counts as of the collection, and return the stored counts."""

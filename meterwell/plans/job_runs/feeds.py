@@ -22,9 +22,10 @@ from meterwell.settings import Collection
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_tables
 
-JOB_RUN_EVENTS = EventTable("job_run_events", (*RUN, "event"))
-TASK_RUN_EVENTS = EventTable("task_run_events", (*RUN, "task_run_id", "task_key", "event"))
-JOB_RUN_SUMMARIES = EventTable("job_run_summaries", ("workspace_id",))
+# A repaired run ends again, so the time is part of these keys.
+JOB_RUN_EVENTS = EventTable("job_run_events", (*RUN, "event", "event_ms"))
+TASK_RUN_EVENTS = EventTable("task_run_events", (*JOB_RUN_EVENTS.key, "task_run_id", "task_key"))
+JOB_RUN_SUMMARIES = EventTable("job_run_summaries", ("workspace_id", "event_ms"))
 
 _ZERO_UNTIL_SET = ("start_ms", "end_ms", "queue_duration", *PHASES)
 _OUTCOME = (
@@ -59,8 +60,8 @@ def _unreported(rows: DataFrame, collection: Collection) -> DataFrame:
 
 
 def _current_runs(snapshots: DataFrame, collection: Collection) -> DataFrame:
-    recent = collection.visible(snapshots).where(collection.within_lookback(F.col("start_ms")))
-    return _unreported(newest_runs(recent), collection)
+    runs = newest_runs(collection.visible(snapshots))
+    return _unreported(runs.where(collection.within_lookback(F.col("start_ms"))), collection)
 
 
 def _events(rows: DataFrame, collection: Collection) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.job_groups import LAUNCHER_IDS
-from meterwell.operators.enrichment import with_workspace_and_cluster
+from meterwell.operators.enrichment import with_cluster, with_workspace, with_workspace_and_cluster
 from meterwell.operators.joins import lookup_large
 from meterwell.operators.lifecycle import lifecycle_events
 from meterwell.plans.events import EventTable
@@ -21,9 +21,13 @@ from meterwell.sources import schemas
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 
-SPARK_JOB_EVENTS = EventTable("spark_job_events", (*work.SPARK_JOB, "event"))
-STAGE_EVENTS = EventTable("spark_stage_events", (*work.STAGE_ATTEMPT, "event"))
-TASK_EVENTS = EventTable("spark_task_events", (*work.STAGE, "stage_attempt_id", "task_id", "event"))
+SPARK_JOB_EVENTS = EventTable("spark_job_events", (*work.SPARK_JOB, "event"), began="submission_ms")
+STAGE_EVENTS = EventTable(
+    "spark_stage_events", (*work.STAGE_ATTEMPT, "event"), began="first_task_launched_ms"
+)
+TASK_EVENTS = EventTable(
+    "spark_task_events", (*work.STAGE, "stage_attempt_id", "task_id", "event"), began="launch_ms"
+)
 
 # The characters of a stage's call site that its events hold.
 DETAILS_LENGTH = 4096
@@ -141,16 +145,18 @@ def task_events(
 ) -> DataFrame:
     """The events of the tasks of stages that had not ended before the cursor.
 
-    All lookups are made per stage, before its far more numerous tasks are unnested.
+    All lookups are made on the stages' keys, so the task arrays are shuffled for one join only.
     """
     current = stages.where(_unreported(collection))
-    described = lookup_large(current, work.stage_owners(jobs), work.STAGE).selectExpr(
-        "app_id", "app_name", "workspace_id", "cluster_id", "stage_id",
-        *(f"{name} AS stage_{name}" for name in ("attempt_id", "name", "description", "status")),
-        *_LAUNCHER_FIELDS,
-        "tasks",
-    )
-    tasks = work.stage_tasks(with_workspace_and_cluster(described, resources), "* EXCEPT (tasks)")
+    keys = current.select(*work.STAGE_ATTEMPT, "workspace_id", "cluster_id")
+    owned = lookup_large(keys, work.stage_owners(jobs), work.STAGE).drop("job_completion_ms")
+    labels = (f"{name} AS stage_{name}" for name in ("name", "description", "status"))
+    described = lookup_large(
+        current.selectExpr(*work.STAGE_ATTEMPT, "app_name", *labels, "tasks"),
+        with_cluster(with_workspace(owned, resources), resources),
+        work.STAGE_ATTEMPT,
+    ).withColumnRenamed("attempt_id", "stage_attempt_id")
+    tasks = work.stage_tasks(described, "* EXCEPT (tasks, launcher)", *_LAUNCHER_FIELDS)
     return lifecycle_events(
         tasks.selectExpr(
             "* EXCEPT (launch_time, task_metrics)",
@@ -219,5 +225,5 @@ def spark_task_feed(
     snapshots = _stage_snapshots(spark, data_dir, collection)
     stages = work.newest_stages(snapshots, tasks=F.map_values("tasks"))
     events = task_events(stages, _jobs(spark, data_dir, collection), resources, collection)
-    rejected = rejects.rejected_tasks(work.newest_stages(snapshots))
+    rejected = rejects.rejected_tasks(work.newest_stages(snapshots, rejects.untimed_tasks()))
     return _publish(store, TASK_EVENTS, events, rejected, collection).selectExpr(*_TASK_COLUMNS)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterwell.functions.times import spark_time_ms
 from meterwell.plans.spark_apps.work import (
     STAGE_ATTEMPT,
     is_bad_time,
     read_jobs,
     read_stages,
     stage_tasks,
+    task_fields,
     work_ids,
 )
 from meterwell.sources.store import Store
@@ -57,6 +60,12 @@ def rejected_stages(stages: DataFrame) -> DataFrame:
     return _rejected(launched, "stage", faults)
 
 
+def untimed_tasks() -> Column:
+    """Of a snapshot's tasks, the few that `rejected_tasks` has to see."""
+    tasks = task_fields("task_id", "status", "launch_time", "duration")
+    return F.filter(tasks, lambda task: spark_time_ms(task["launch_time"]).isNull())
+
+
 def rejected_tasks(stages: DataFrame) -> DataFrame:
     tasks = stage_tasks(stages.where(SOUND_STAGE), *STAGE_ATTEMPT)
     return _rejected(tasks, "task", {"launch_time": is_bad_time("launch")})

@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.strict_json import parse_strictly
 from meterwell.functions.times import HOUR_MS, bucket_start, epoch_ms, floor_to, span_ms
 from meterwell.operators.enrichment import with_cluster
 from meterwell.operators.ordered import with_previous
-from meterwell.sources.responses import entry_fields
-from meterwell.sources.schemas import RESPONSE_BODIES
+from meterwell.plans.spark_apps.samples import HOST_FIELDS, IS_HOST_SAMPLE
+from meterwell.sources.responses import entry_fields, parsed_body
 from meterwell.sources.tables import read_table, read_tables
 
 FIVE_MINUTES = timedelta(minutes=5)
@@ -101,9 +100,7 @@ def rdd_memory_series(
 def app_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's exact numbers of executors ever active and partitions ever cached."""
     bodies = {
-        endpoint: F.when(
-            F.col("endpoint") == endpoint, parse_strictly("body", RESPONSE_BODIES[endpoint])
-        )
+        endpoint: F.when(F.col("endpoint") == endpoint, parsed_body(endpoint))
         for endpoint in ("executors", "rdds")
     }
     # The null entry in front keeps applications whose responses are readable but empty.
@@ -132,14 +129,7 @@ def app_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_samples(responses: DataFrame) -> DataFrame:
     """Each timed CPU sample of a node whose `node_role` is known to be `driver` or `worker`."""
-    return entry_fields(
-        responses,
-        "hosts",
-        "entry.hostname",
-        "entry.sampleMs AS sample_ms",
-        "entry.cpuPercent AS cpu_percent",
-        "decode(entry.isDriverNode, 'true', 'driver', 'false', 'worker') AS node_role",
-    ).where("sample_ms IS NOT NULL AND node_role IS NOT NULL")
+    return entry_fields(responses, "hosts", *HOST_FIELDS).where(IS_HOST_SAMPLE)
 
 
 def node_cpu_series(

@@ -1,22 +1,26 @@
-"""Executor and cached-RDD samples, parsed from raw responses. Missing numbers count as 0."""
+"""Executor, cached-RDD and host samples, parsed from raw responses. Missing counts are 0."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwell.functions.times import epoch_ms, spark_time_ms
 from meterwell.operators.enrichment import with_workspace_and_cluster
+from meterwell.operators.joins import lacking_key_in
 from meterwell.plans.events import EventTable
 from meterwell.session import checkpointed, concurrently
 from meterwell.settings import Collection
 from meterwell.sources import schemas
+from meterwell.sources.new_files import unread_rows
 from meterwell.sources.responses import entries_of, parse_responses, unreadable
-from meterwell.sources.store import Store
-from meterwell.sources.tables import read_tables
+from meterwell.sources.store import Store, on_days_of
+from meterwell.sources.tables import read_table
 
 EXECUTOR_SAMPLES = EventTable("executor_samples", ("response_id", "entry_index"))
 _RDD_SAMPLE = ("response_id", "rdd_index", "entry_index")
@@ -25,8 +29,22 @@ RDD_SAMPLES = {
     "distribution": EventTable("rdd_distribution_samples", _RDD_SAMPLE),
     "partition": EventTable("rdd_partition_samples", _RDD_SAMPLE),
 }
+# The tables of each endpoint by the kind of sample. The first has a row for each entry of a body.
+SAMPLE_TABLES = {
+    "executors": {"executor": EXECUTOR_SAMPLES},
+    "rdds": RDD_SAMPLES,
+    "hosts": {"host": EventTable("host_samples", ("response_id", "entry_index"))},
+}
 UNREADABLE_RESPONSES = "unreadable_responses"
 
+HOST_FIELDS = (
+    "entry.hostname",
+    "entry.sampleMs AS sample_ms",
+    "entry.cpuPercent AS cpu_percent",
+    "decode(entry.isDriverNode, 'true', 'driver', 'false', 'worker') AS node_role",
+)
+IS_HOST_SAMPLE = "sample_ms IS NOT NULL AND node_role IS NOT NULL"
+
 
 def _snake_case(key: str) -> str:
     """`totalGCTime` becomes `total_gc_time`."""
@@ -120,14 +138,58 @@ def rdd_samples(parsed: DataFrame, resources: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def _due_responses(responses: DataFrame, endpoint: str, collection: Collection) -> DataFrame:
-    """Every poll within the lookback, since samples have no window. Parsed once for all tables."""
-    return checkpointed(parse_responses(collection.visible(responses), endpoint))
+def _samples(parsed: DataFrame, endpoint: str, resources: DataFrame) -> dict[str, DataFrame]:
+    if endpoint == "rdds":
+        return rdd_samples(parsed, resources)
+    if endpoint == "executors":
+        return {"executor": executor_samples(parsed, resources)}
+    hosts = _entries(parsed, resources).selectExpr("* EXCEPT (entry)", *HOST_FIELDS)
+    return {"host": hosts.where(IS_HOST_SAMPLE)}
+
+
+def record_samples(
+    store: Store, responses: DataFrame, endpoint: str, resources: DataFrame, collection: Collection
+) -> list[DataFrame]:
+    """Append the samples in an endpoint's responses, quarantine the unreadable; return the tables.
 
+    A response is parsed once for all tables, and not at all if the endpoint's first table has it.
+    That table is written last, so it vouches for the others.
+    """
+    tables = SAMPLE_TABLES[endpoint]
+    first, *others = tables
+    responses = responses.where(F.col("endpoint") == endpoint)
+    if store.exists(tables[first].name):
+        stored = store.read(tables[first].name, "response_id long, event_date date")
+        days = responses.selectExpr("date(polled_at) AS event_date")
+        known = on_days_of(stored, days, "event_date")
+        responses = lacking_key_in(responses, known, ["response_id"])
+
+    parsed = checkpointed(parse_responses(responses, endpoint))
+    writes = {
+        kind: partial(tables[kind].record, store, samples, collection)
+        for kind, samples in _samples(parsed, endpoint, resources).items()
+    }
+    quarantine = f"{UNREADABLE_RESPONSES}/endpoint={endpoint}"
+    _, *written = concurrently(
+        store.spark,
+        partial(store.append_new, quarantine, unreadable(parsed).drop("endpoint"), ["response_id"]),
+        *(writes[kind] for kind in others),
+    )
+    return [writes[first](), *written]
 
-def _quarantine(store: Store, parsed: DataFrame, endpoint: str) -> DataFrame:
-    table = f"{UNREADABLE_RESPONSES}/endpoint={endpoint}"
-    return store.append_new(table, unreadable(parsed).drop("endpoint"), ["response_id"])
+
+def _collect(store: Store, data_dir: str, endpoint: str, collection: Collection) -> list[DataFrame]:
+    """Samples have no window: every poll within the lookback is due, from files not yet read.
+
+    A replay hides some rows, so it leaves their files for later.
+    """
+    resources = read_table(store.spark, data_dir, "resource_list")
+    if collection.replay:
+        source = nullcontext(read_table(store.spark, data_dir, "api_responses"))
+    else:
+        source = unread_rows(store, f"{endpoint}_responses", data_dir, "api_responses")
+    with source as responses:
+        return record_samples(store, collection.visible(responses), endpoint, resources, collection)
 
 
 def executor_sample_feed(
@@ -137,14 +199,7 @@ def executor_sample_feed(
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Append new executor samples and quarantine unreadable responses; return the samples."""
-    store = Store(spark, store_dir)
-    responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
-    parsed = _due_responses(responses, "executors", collection)
-    _, stored = concurrently(
-        spark,
-        partial(_quarantine, store, parsed, "executors"),
-        partial(EXECUTOR_SAMPLES.record, store, executor_samples(parsed, resources), collection),
-    )
+    (stored,) = _collect(Store(spark, store_dir), data_dir, "executors", collection)
     return stored.selectExpr(*_EXECUTOR_COLUMNS)
 
 
@@ -158,16 +213,6 @@ def rdd_sample_feed(
 
     Returns the three tables as one, with nulls in the columns of the other kinds.
     """
-    store = Store(spark, store_dir)
-    responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
-    parsed = _due_responses(responses, "rdds", collection)
-    _, *tables = concurrently(
-        spark,
-        partial(_quarantine, store, parsed, "rdds"),
-        *(
-            partial(RDD_SAMPLES[kind].record, store, samples, collection)
-            for kind, samples in rdd_samples(parsed, resources).items()
-        ),
-    )
+    tables = _collect(Store(spark, store_dir), data_dir, "rdds", collection)
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
     return together.selectExpr(*_RDD_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.operators.enrichment import with_warehouse, with_workspace
+from meterwell.operators.enrichment import described, with_warehouse, with_workspace
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.events import EventTable
 from meterwell.settings import Collection
@@ -13,7 +13,7 @@ from meterwell.sources.schemas import QUERY_METRICS
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table, read_tables
 
-QUERY_EVENTS = EventTable("query_events", ("query_id",))
+QUERY_EVENTS = EventTable("query_events", ("query_id",), began="query_start_time_ms")
 
 # The characters of a query's text that its event holds.
 EVENT_TEXT_LENGTH = 4096
@@ -57,17 +57,18 @@ def read_ended_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_events(snapshots: DataFrame, resources: DataFrame, collection: Collection) -> DataFrame:
     """The queries that ended in the lagged window, which includes its start but not its end."""
-    recent = collection.visible(snapshots).where(
-        collection.within_lookback(F.col("query_start_time_ms"))
-    )
     queries = (
-        ended_queries(recent)
+        ended_queries(collection.visible(snapshots))
+        .where(collection.within_lookback(F.col("query_start_time_ms")))
         .where(f"query_end_time_ms >= {collection.lagged_cursor_ms}")
         .where(f"query_end_time_ms < {collection.lagged_now_ms}")
         .select("*", "metrics.*")
     )
-    named = with_warehouse(with_workspace(queries, resources), resources, collection.identity)
-    return named.selectExpr(
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return with_warehouse(with_workspace(rows, resources), resources, collection.identity)
+
+    return described(queries, resources, ["warehouse_id", "workspace_id"], describe).selectExpr(
         *(name for name in _COLUMNS if collection.identity or name not in _IDENTITY_COLUMNS),
         "query_end_time_ms AS event_ms",
     )

@@ -49,11 +49,12 @@ def statement_rows_typed(
     keep_invalid: bool = False,
     identity: bool = False,
     query_id: str = "usage_statement",
+    query_title: str = "Ad hoc usage statement",
 ) -> DataFrame:
     """Append the typed rows of statement results to the event table, under their `query_id`.
 
     Returns the table's plain columns and the names of the clusters and warehouses they refer to.
-    Tags and further details of those resources are only stored.
+    The title, tags and further details of those resources are only stored.
     """
     responses, resources = read_tables(spark, data_dir, "api_responses", "resource_list")
     typed = type_rows(
@@ -63,7 +64,9 @@ def statement_rows_typed(
         keep_invalid=keep_invalid,
         identity=identity,
     )
-    events = typed.withColumn("event_date", F.to_date("polled_at"))
+    events = typed.withColumns(
+        {"query_title": F.lit(query_title), "event_date": F.to_date("polled_at")}
+    )
     table = f"{STATEMENT_EVENTS}/query_id={query_id}"
     stored = Store(spark, store_dir).append_new(table, events, _ROW, day="event_date")
     wanted = [cell.name for cell in description if cell.type != "tags"]

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.functions.times import instant_ms, span_ms, utc_literal
+from meterwell.functions.times import instant_ms, midnight, span_ms, utc_literal
 
 # The dates that jobs and reports use when the caller names none.
 DEFAULT_AS_OF = date(2025, 4, 7)
@@ -41,7 +41,8 @@ class Collection:
 
     Attributes:
         lag: How long a source takes to show a fact. Query and dataflow windows trail by this much.
-        lookback: What began, or was polled, longer ago than this is not read. None is unlimited.
+        lookback: What began, or was polled, more than this before the cursor is not read, so an
+            outage of any length loses nothing. None is unlimited.
         identity: Whether user names and creators are written.
         tags: Labels put on every event.
         replay: Hide snapshots polled after `now`, to rebuild a past collection.
@@ -67,6 +68,16 @@ class Collection:
         texts = [text for entry in self.tags.items() for text in entry]
         require(all(isinstance(text, str) for text in texts), "tags must map text to text")
 
+    @classmethod
+    def covering(cls, days: Days, identity: bool = False) -> Collection:
+        """A collection that takes every event of `days`, however a feed treats its borders."""
+        return cls(
+            midnight(days.first or date(1970, 1, 2)) - timedelta(milliseconds=1),
+            midnight(days.last + timedelta(days=1) if days.last else date.max),
+            lag=timedelta(0),
+            identity=identity,
+        )
+
     @property
     def cursor_ms(self) -> int:
         return instant_ms(self.cursor)
@@ -83,20 +94,34 @@ class Collection:
     def lagged_now_ms(self) -> int:
         return self.now_ms - span_ms(self.lag)
 
+    @property
+    def horizon(self) -> datetime | None:
+        """Where the lookback ends."""
+        return self.lookback and self.cursor - self.lookback
+
     def within_lookback(self, began_ms: Column) -> Column:
-        if self.lookback is None:
+        """A beginning that is null or 0 is not known, and passes."""
+        if self.horizon is None:
             return F.lit(True)
-        return began_ms >= self.now_ms - span_ms(self.lookback)
+        return began_ms.isNull() | (began_ms == 0) | (began_ms >= instant_ms(self.horizon))
 
     def visible(self, snapshots: DataFrame) -> DataFrame:
         """The polled rows that this collection looks at, as filters that reach the file scan."""
-        if self.lookback:
-            snapshots = snapshots.where(F.col("polled_at") >= utc_literal(self.now - self.lookback))
+        if self.horizon:
+            snapshots = snapshots.where(F.col("polled_at") >= utc_literal(self.horizon))
         if self.replay:
             snapshots = snapshots.where(F.col("polled_at") <= utc_literal(self.now))
         return snapshots
 
 
+@dataclass(frozen=True)
+class Timing:
+    """One feed's own `lookback` and `lag`, in place of its collection's."""
+
+    lookback: timedelta | None
+    lag: timedelta
+
+
 def active_tags(tags: Mapping[str, str]) -> dict[str, str]:
     """Configured tags without the retired keys, sorted by key."""
     return {key: tags[key] for key in sorted(tags) if key not in RETIRED_TAG_KEYS}
@@ -119,6 +144,14 @@ class Days:
         """The `count` whole days that precede `as_of`."""
         return cls(as_of - timedelta(days=count), as_of - timedelta(days=1))
 
+    @classmethod
+    def period(cls, as_of: date | None, count: int | None) -> Days:
+        """Like `before`, but without a start if `count` is None, nor an end if `as_of` is."""
+        require(as_of is not None or count is None, "a number of days needs an as-of date")
+        if count is not None:
+            return cls.before(as_of, count)
+        return cls(last=as_of and as_of - timedelta(days=1))
+
     @classmethod
     def spanning(cls, spans: Iterable[Days]) -> Days:
         firsts, lasts = zip(*((span.first, span.last) for span in spans))

@@ -6,9 +6,9 @@ import pytest
 from meterwell.plans import collector
 from meterwell.plans.collector import FEEDS, collect, collector_cycle, store_cursor, stored_cursor
 from meterwell.plans.steps import StepsFailed
-from meterwell.settings import DEFAULT_CURSOR, Collection, InvalidSettings
+from meterwell.settings import DEFAULT_CURSOR, Collection, InvalidSettings, Timing
 from meterwell.sources.store import Store
-from tests.rows import at, job_run, query, values
+from tests.rows import at, flow_event, job_run, query, spark_job, stage, update_event, values
 
 TWO_FEEDS = ["job_run_feed", "query_feed"]
 
@@ -75,6 +75,52 @@ def test_an_overlap_picks_up_rows_that_landed_behind_the_cursor(spark, land, sto
     assert values(events, "query_id") == [("prompt",), ("slow to land",)]
 
 
+def test_an_outage_longer_than_the_lookback_loses_nothing(spark, land, store_dir):
+    data = land(job_runs=[job_run(1, 10)], query_history=[query("in the gap", 1, 2)])
+    days_later = Collection(at(0), at(3 * 86_400), lookback=timedelta(days=1))
+    held = collector_cycle(spark, data, store_dir, days_later, TWO_FEEDS)
+    assert values(held, "feed", "row_count") == [("job_run_feed", 1), ("query_feed", 1)]
+
+
+def test_each_feed_can_have_its_own_lookback_and_lag(spark, land, store_dir):
+    queries = [query("old", -900, 1), query("recent", -500, 2), query("within the lag", 0, 50)]
+    queries.append(query("start unknown", 0, 3, query_start_time_ms=None))
+    data = land(job_runs=[job_run(1, -900, 50)], query_history=queries)
+    timings = {"query_feed": Timing(timedelta(minutes=10), timedelta(seconds=30))}
+    for _ in range(2):
+        held = collector.collector_catch_up(
+            spark, data, store_dir, at(0), [at(40), at(60)], collector.CATCH_UP_TIMINGS | timings
+        )
+        assert values(held, "entity_id", "collected_at") == [("1", at(60))]
+    collect(spark, data, f"{store_dir}-live", Collection(at(0), at(60)), TWO_FEEDS, timings=timings)
+    events = Store(spark, f"{store_dir}-live").read("query_events")
+    assert values(events, "query_id") == [("recent",), ("start unknown",)]
+
+
+def test_an_event_whose_time_changes_is_still_stored_once(spark, land, store_dir):
+    week = 7 * 86_400
+    feeds = ["spark_stage_feed", "query_feed", "update_feed", "flow_feed", "flow_expectation_feed"]
+    quality = {"data_quality": {"expectations": [{"name": "filled"}]}}
+    data = land(
+        spark_jobs=[spark_job(1, 1, 2, stage_ids=[7])],
+        spark_stages=[stage(7, None, status="SKIPPED")],
+        query_history=[query("q", 1, 2)],
+        flow_events=[
+            *(update_event(1), flow_event(1, "QUEUED", **quality)),
+            *(update_event(week - 9, "FAILED"), flow_event(week - 9, "FAILED")),
+        ],
+    )
+    first = values(collector_cycle(spark, data, store_dir, Collection(at(0), at(week)), feeds))
+    land(
+        spark_jobs=[spark_job(2, week, week + 9, stage_ids=[7])],
+        query_history=[query("q", 1, week + 9, polled=week + 60)],
+        flow_events=[update_event(5, "CANCELED"), flow_event(4, "STOPPED")],
+    )
+    collect(spark, data, store_dir, Collection(at(0), at(week + 60)), feeds, timedelta(weeks=1))
+    assert values(collector.collected_events(Store(spark, store_dir), feeds)) == first
+    assert [row_count for _, _, row_count, *_ in first] == [1] * 7
+
+
 def test_a_failing_feed_keeps_its_cursor_and_catches_up_later(spark, land, store_dir):
     data = land(job_runs=[job_run(1, 10)], query_history=[query("q", 1, 2)])
     # A corrupted file, made up for the test.

@@ -12,8 +12,11 @@ from meterwell.plans.billing.job_costs import daily_job_costs
 from meterwell.plans.billing.pricing import read_job_costs
 from meterwell.plans.dataflows.feeds import update_lifecycle
 from meterwell.plans.job_runs.feeds import job_run_events
+from meterwell.plans.spark_apps import work
+from meterwell.plans.spark_apps.feeds import task_events
+from meterwell.plans.sql_queries.feed import query_events
 from meterwell.plans.sql_queries.reports import query_health_counts
-from meterwell.settings import Collection, Days
+from meterwell.settings import DEFAULT_NOW, Collection, Days
 from meterwell.sources.tables import read_tables
 from tests.comparing import physical_plan
 
@@ -39,7 +42,7 @@ def test_snapshots_are_reduced_before_the_shuffle_and_texts_stay_unread(spark, s
 
 def test_a_lookback_reaches_the_scans_and_unused_nested_fields_do_not(spark, sample_dir):
     runs, log, names = read_tables(spark, sample_dir, "job_runs", "flow_events", "resource_list")
-    recent = Collection(lookback=timedelta(days=1))
+    recent = Collection(cursor=DEFAULT_NOW, lookback=timedelta(days=1))
     run_plan = physical_plan(job_run_events(runs, names, recent))
     assert "GreaterThanOrEqual(polled_at,2025-04-06T00:00)" in run_plan
     assert "task_key" not in run_plan
@@ -48,6 +51,20 @@ def test_a_lookback_reaches_the_scans_and_unused_nested_fields_do_not(spark, sam
     assert "expectations" not in update_plan
 
 
+def test_wide_columns_are_shuffled_twice_at_most(spark, sample_dir, configure, capsys):
+    def exchanges_of(column: str, rows) -> int:
+        rows.explain("formatted")
+        return len(re.findall(rf"Exchange\nInput .*\b{column}#", capsys.readouterr().out))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = ("query_history", "spark_stages", "resource_list")
+    queries, stages, names = read_tables(spark, sample_dir, *tables)
+    stages = work.newest_stages(stages, F.map_values("tasks"))
+    jobs = work.read_jobs(spark, sample_dir)
+    assert exchanges_of("query_text", query_events(queries, names, Collection())) == 2
+    assert exchanges_of("tasks", task_events(stages, jobs, names, Collection())) == 2
+
+
 def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark, configure):
     configure(
         {
