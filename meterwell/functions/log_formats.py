@@ -47,6 +47,11 @@ def log_type() -> Column:
     return F.coalesce(*(F.when(has_log_type(name), name) for name in names))
 
 
+def is_from_driver_host() -> Column:
+    """Whether `log_type` is one of a Spark driver's host."""
+    return F.col("log_type").isin(*_DRIVER_LOG_TYPES)
+
+
 def _path_part(pattern: str, group: int) -> Column:
     return F.get(F.regexp_extract_all("file_path", F.lit(rf"\A{pattern}\z"), group), 0)
 

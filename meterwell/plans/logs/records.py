@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwell.functions.log_formats import LINE_FORMS, LOG4J, has_log_type, log_type
 from meterwell.functions.times import floor_to
-from meterwell.operators.enrichment import with_cluster
 from meterwell.operators.ordered import greatest, running
 from meterwell.operators.snapshots import without_copies
-from meterwell.sources.store import Store
-from meterwell.sources.tables import read_tables
-
-CLUSTER_LOGS = "cluster_logs"
 
 FILE = ("cluster_id", "hostname", "file_path")
 LINE = (*FILE, "line_no")
 
 # The lines of one file that one task puts in order.
-BLOCK_LINES = 16_384
+BLOCK_LINES = 2048
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -27,30 +24,47 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return without_copies(lines, LINE).withColumn("line", F.expr("coalesce(line, '')"))
 
 
-def join_continuations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def join_continuations(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, file: Sequence[str] = FILE
+) -> DataFrame:
     """Append each line without a log4j header to the file's nearest earlier line that has one.
 
-    Gives `FILE`, the record's first `line_no` and `workspace_id`, its whole text as `line`, and
-    `line_count`. Lines before a file's first header stay on their own, and copies count once.
+    Gives the columns of each record's first line, with its whole text as `line`, and `line_count`.
+    Lines before a file's first header stay on their own, and copies count once.
+
+    One shuffle brings a block's lines together, drops their copies and joins them to pieces. A
+    second joins the pieces, of which a record has one per block.
     """
+    lines = lines.withColumns(
+        {"block": floor_to("line_no", block_lines), "line": F.expr("coalesce(line, '')")}
+    )
+    own = [name for name in lines.columns if name not in (*file, "block")]
+    blocks = lines.groupBy(*file, "block").agg(F.collect_set(F.struct(*own)).alias("lines"))
     headed = running(
-        distinct_lines(lines),
+        blocks.select(*file, "block", F.inline("lines")),
         {"record_no": greatest(F.when(LOG4J.begins("line"), F.col("line_no")))},
-        keys=FILE,
+        keys=file,
         order=["line_no"],
-        block=floor_to("line_no", block_lines),
+        block=F.col("block"),
         summarised_from=lines,
-    )
-    return (
-        headed.groupBy(*FILE, F.coalesce("record_no", "line_no").alias("line_no"))
-        .agg(F.expr("sort_array(collect_list(struct(line_no, workspace_id, line))) AS lines"))
-        .selectExpr(
-            *LINE,
-            "lines[0].workspace_id AS workspace_id",
-            r"array_join(lines.line, '\n') AS line",
-            "bigint(array_size(lines)) AS line_count",
+    ).withColumns({"record_no": F.coalesce("record_no", "line_no"), "line_count": F.lit(1)})
+
+    def joined(pieces: DataFrame, *keys: str) -> DataFrame:
+        others = [name for name in own if name not in ("line_no", "line")]
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line", *others)))
+        return (
+            pieces.groupBy(*file, *keys)
+            .agg(in_order.alias("pieces"), F.sum("line_count").alias("line_count"))
+            .selectExpr(
+                *file,
+                "record_no",
+                *(f"pieces[0].{name} AS {name}" for name in ("line_no", *others)),
+                r"array_join(pieces.line, '\n') AS line",
+                "line_count",
+            )
         )
-    )
+
+    return joined(joined(headed, "block", "record_no"), "record_no").drop("record_no")
 
 
 def parse_headers(records: DataFrame, any_form: bool = False) -> DataFrame:
@@ -78,26 +92,15 @@ def parse_headers(records: DataFrame, any_form: bool = False) -> DataFrame:
     )
 
 
-def log_records(lines: DataFrame) -> DataFrame:
+def log_records(lines: DataFrame, file: Sequence[str] = FILE) -> DataFrame:
     """The typed records of all files that have a log type. Only `driver-log4j` joins lines."""
     multi_line = has_log_type("driver-log4j")
-    joined = join_continuations(lines.where(multi_line))
+    kept = [*file, "line_no", "workspace_id", "collected_at", "coalesce(line, '') AS line"]
+    joined = join_continuations(lines.where(multi_line).selectExpr(*kept), file=file)
     single = (
-        distinct_lines(lines.where(~multi_line))
+        without_copies(lines.where(~multi_line), [*file, "line_no"])
         .withColumn("log_type", log_type())
-        .selectExpr(*LINE, "workspace_id", "line", "1L AS line_count", "log_type")
+        .selectExpr(*kept, "1L AS line_count", "log_type")
         .where("log_type IS NOT NULL")
     )
     return parse_headers(single.unionByName(joined.withColumn("log_type", F.lit("driver-log4j"))))
-
-
-def cluster_log_table(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Rebuild the cluster log table, partitioned by log type, from the collected lines."""
-    lines, resources = read_tables(spark, data_dir, "log_lines", "resource_list")
-    records = with_cluster(log_records(lines), resources).select(
-        *LINE,
-        "workspace_id", "cluster_name", "log_type", "log_time", "level", "message", "line_count",
-    )
-    return Store(spark, store_dir).replace(CLUSTER_LOGS, records, partition_by="log_type")

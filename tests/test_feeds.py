@@ -8,10 +8,11 @@ from meterwell.operators.typed_rows import Cell
 from meterwell.plans.dataflows import event_log
 from meterwell.plans.dataflows import feeds as dataflows
 from meterwell.plans.job_runs.feeds import job_run_feed, job_run_summary, task_run_feed
-from meterwell.plans.logs.records import cluster_log_table
+from meterwell.plans.logs.reports import spark_event_log_fields
+from meterwell.plans.logs.table import cluster_log_table
 from meterwell.plans.spark_apps import feeds as spark_apps
 from meterwell.plans.spark_apps import samples
-from meterwell.plans.spark_apps.resource_reports import executor_counter_deltas
+from meterwell.plans.spark_apps.resource_reports import executor_counter_deltas, node_cpu_series
 from meterwell.plans.sql_queries.feed import QUERY_EVENTS, query_feed
 from meterwell.plans.statements import results as statements
 from meterwell.settings import Collection, InvalidSettings
@@ -53,11 +54,11 @@ def test_runs_and_tasks_give_only_the_events_since_the_cursor(spark, land):
 
 def test_what_began_before_the_lookback_is_not_seen(spark, land):
     data = land(
-        job_runs=[job_run(1, -541, 10), job_run(2, -540, 10)],
-        query_history=[query("long", -541, 10), query("short", -540, 10)],
+        job_runs=[job_run(1, -601, 10), job_run(2, -600, 10)],
+        query_history=[query("long", -601, 10), query("short", -600, 10)],
         flow_events=[
             event
-            for update, began in (("long", -541), ("short", -540))
+            for update, began in (("long", -601), ("short", -600))
             for event in (update_event(began, None, update), update_event(10, "FAILED", update))
         ],
     )
@@ -238,3 +239,31 @@ def test_statement_rows_follow_the_description_they_are_given(spark, land, store
 def test_invalid_cell_descriptions_are_refused(cell):
     with pytest.raises(InvalidSettings):
         Cell(*cell)
+
+
+def test_a_value_of_the_wrong_json_type_makes_a_body_unreadable(spark, land):
+    # The mistyped bodies are made up for the test.
+    bodies = {
+        "hosts": [[{"isDriverNode": flag, "sampleMs": 1}] for flag in (True, "false")],
+        "executors": [[{"id": value}] for value in ({"a": 1}, 7, "sound", None)],
+        "statement": [[None]],
+    }
+    data = land(api_responses=[rows.response(to, body) for to in bodies for body in bodies[to]])
+    assert values(node_cpu_series(spark, data), "node_role") == [("worker",)]
+    assert values(samples.executor_sample_feed(spark, data), "executor_id") == [(None,), ("sound",)]
+    assert values(statements.statement_row_rejects(spark, data), "reason") == [("bad_body",)]
+
+
+def test_a_listener_event_is_one_whole_object_whatever_its_members(spark, land):
+    # The forged and mistyped lines are made up for the test.
+    expected = {
+        '{"Event":"A"}],"x":[1': (False, None, None),
+        '{"Event":"B","Stage Info":{"n":1,"n":2,"Stage ID":3}}': (True, "B", 3),
+        '{"Event":"C","Stage Info":"{\\"Stage ID\\":3}"}': (True, "C", None),
+        '{"Event":"D","Stage Info":{"Stage ID":"3"}}': (True, "D", None),
+        '{"Event":"E","Stage Info":{"Stage ID":3.0}}': (True, "E", None),
+    }
+    path = "/platform/driver/eventlogs/1/eventlog"
+    data = land(log_lines=[rows.log_line(*line, file_path=path) for line in enumerate(expected)])
+    fields = spark_event_log_fields(spark, data)
+    assert values(fields, "parsed", "event_name", "stage_id") == list(expected.values())

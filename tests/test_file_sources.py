@@ -1,9 +1,16 @@
 import gzip
 
+from meterwell.plans.logs.table import collect_log_files
+from meterwell.plans.spark_apps.response_collection import (
+    collect_response_files,
+    samples_per_response,
+)
+from meterwell.plans.spark_apps.samples import UNREADABLE_RESPONSES
 from meterwell.sources.log_files import read_log_files
 from meterwell.sources.response_files import QUARANTINED_LINES, ingest_response_files
 from meterwell.sources.store import Store
-from tests.rows import log4j, values
+from meterwell.sources.tables import read_table
+from tests.rows import log4j, resource, values
 
 
 def _write(path, content: bytes) -> None:
@@ -18,6 +25,7 @@ def test_response_lines_load_whole_or_go_to_quarantine(spark, tmp_path, store_di
         '{"response_id":4,"payload":{"error":"busy"}}',
         '{"response_id":5,"payload":}',
         '{"response_id":6,"payload":[{"memoryUsed":"lots"}]}',
+        '{"response_id":7,"payload":[{"id":{"a":1}}]}',
         "no json at all",
     ]
     sound = [
@@ -33,7 +41,7 @@ def test_response_lines_load_whole_or_go_to_quarantine(spark, tmp_path, store_di
         (None, "quarantined", None),
         (1, "loaded", 2),
         (2, "loaded", 0),
-        *((response_id, "quarantined", None) for response_id in (3, 4, 5, 6)),
+        *((response_id, "quarantined", None) for response_id in (3, 4, 5, 6, 7)),
     ]
     store = Store(spark, store_dir)
     assert values(store.read(QUARANTINED_LINES), "line") == [(line,) for line in sorted(broken)]
@@ -59,3 +67,56 @@ def test_lines_are_numbered_through_the_splits_of_a_large_file(spark, tmp_path,
 
 def test_an_empty_log_folder_has_no_lines(spark, tmp_path):
     assert read_log_files(spark, str(tmp_path)).collect() == []
+
+
+def test_growing_files_of_every_type_reach_the_log_table(spark, land, tmp_path, store_dir):
+    data = land(resource_list=[resource("c+ 1", "cluster", "etl")])
+    resources = read_table(spark, data, "resource_list")
+    scripts = ["init_scripts/a.stdout.log", "init_scripts/a.stderr.log"]
+    on_driver = ["driver/logs/stdout", "driver/logs/stderr", "driver/eventlogs/1/eventlog"]
+    on_worker = [f"spark/work/app-1/0/{name}" for name in ("stdout", "stderr", "untyped")]
+    host = tmp_path / "logs" / "cluster_id=c+ 1" / "hostname=a%2Fb"
+    for is_driver, paths in (("true", on_driver), ("false", on_worker)):
+        for path in (*paths, *scripts):
+            _write(host / f"is_driver={is_driver}" / "platform" / path, b"text\n\n")
+    growing = host / "is_driver=true" / "file=%2Fplatform%2Fdriver%2Flogs%2Flog4j-active.log"
+
+    cut_off = f"{log4j(0, 'Oops')}\n at"
+    for text in (cut_off, f"{cut_off} a\n at b\n{log4j(1, 'Next')}\n"):
+        _write(growing, text.encode())
+        collect_log_files(spark, str(tmp_path / "logs"), resources, store_dir)
+    table = collect_log_files(spark, str(tmp_path / "logs"), resources, store_dir)
+
+    assert set(values(table, "cluster_name", "workspace_id", "hostname")) == {("etl", "w", "a/b")}
+    assert [count for _, count in values(table.groupBy("log_type").count())] == [2] * 10
+    assert values(table.where("log_type = 'driver-log4j'"), "line_no", "message") == [
+        (1, "Oops\n at a\n at b"),
+        (4, "Next"),
+    ]
+
+
+def test_response_files_reach_the_sample_tables_once(spark, empty_dir, tmp_path, store_dir):
+    def line(response_id: int, body: str) -> str:
+        return f'{{"response_id":{response_id},"polled_at":"2025-03-25T10:00:00","payload":{body}}}'
+
+    # The cut-off, forged and mistyped bodies are made up for the test.
+    sound = line(1, '[{"memoryUsed":5,"partitions":[{"memoryUsed":2},{"memoryUsed":3}]}]')
+    broken = [line(2, '[{"id"'), line(3, '[],"app_id":"x"'), line(4, '[{"name":true}]')]
+    resources, landing = read_table(spark, empty_dir, "resource_list"), tmp_path / "landing"
+    host = line(9, '[{"isDriverNode":"true","sampleMs":1}]')
+    _write(landing / "endpoint=hosts" / "0", host.encode())
+    loads = [[sound, broken[0], "noise"], [sound, *broken, line(5, "[]")], []]
+    for load, lines in enumerate(loads):
+        _write(landing / "endpoint=rdds" / str(load), "\n".join(lines).encode())
+        collect_response_files(spark, str(landing), resources, store_dir)
+
+    store = Store(spark, store_dir)
+    held = samples_per_response(store, resources)
+    assert values(held, "response_id", "kind", "row_count", "memory_used") == [
+        (1, "partition", 2, 5),
+        (1, "rdd", 1, 5),
+        *((response_id, "quarantined", 1, None) for response_id in (2, 3, 4)),
+        (9, "host", 1, None),
+    ]
+    assert values(store.read(UNREADABLE_RESPONSES), "line") == [(one,) for one in broken]
+    assert values(store.read(QUARANTINED_LINES), "line") == [("noise",)]
