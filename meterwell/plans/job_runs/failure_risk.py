@@ -1,15 +1,18 @@
 """Learn from past runs how likely a job's next run is to fail.
 
 The model is a beta-binomial one: a job's failure rate is its own record, pulled towards the rate of
-all jobs as if it had `strength` more runs at that rate. The strength is learned too, by leaving out
-each past run in turn and seeing which strength would have predicted it best. That error follows
-from the counts per job, so training is two aggregations however many jobs there are.
+all jobs as if it had `strength` more runs at that rate. The strength is learned too. Each past
+run is left out in turn, and every candidate strength is weighted by how well it would have
+predicted them and by a prior around 10, which decides as long as there are few runs. All of that
+follows from the counts per job, so training is two aggregations however many jobs there are.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,8 @@ from meterwell.session import checkpointed
 from meterwell.sources.tables import read_table
 
 STRENGTHS = (2, 3, 5, 7, 10, 15, 20, 30, 50, 100)
-DEFAULT_STRENGTH = 10
-# With fewer past runs than this, the best-looking strength is mostly chance.
-RUNS_NEEDED_TO_TUNE = 5000
+# Before any run is seen, the strength is taken to be log-normal with this median and spread.
+USUAL_STRENGTH, STRENGTH_SPREAD = 10, 0.5
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,25 @@ def first_results(timeline: DataFrame) -> DataFrame:
 def fit_prior(jobs: DataFrame) -> FailurePrior:
     """Learn the prior from the columns `runs` and `failures` of each job."""
     runs, failures = jobs.agg(F.sum("runs"), F.sum("failures")).first()
-    rate = failures / runs if runs else 0.5
-    if not runs or runs < RUNS_NEEDED_TO_TUNE:
-        return FailurePrior(rate, DEFAULT_STRENGTH)
-    candidates = [FailurePrior(rate, strength) for strength in STRENGTHS]
-    errors = jobs.agg(*(_left_out_error(prior) for prior in candidates)).first()
-    return candidates[errors.index(min(errors))]
+    rate = ((failures or 0) + 0.5) / ((runs or 0) + 1)
+    fits = jobs.agg(*(_left_out_fit(FailurePrior(rate, one)) for one in STRENGTHS)).first()
+    support = [
+        fit - (math.log(strength / USUAL_STRENGTH) / STRENGTH_SPREAD) ** 2 / 2
+        for strength, fit in zip(STRENGTHS, fits)
+    ]
+    weights = [math.exp(one - max(support)) for one in support]
+    return FailurePrior(rate, fmean(STRENGTHS, weights))
 
 
-def _left_out_error(prior: FailurePrior) -> Column:
-    """The squared error of predicting each run from its job's other runs, summed exactly."""
+def _left_out_fit(prior: FailurePrior) -> Column:
+    """The log-likelihood of each run given its job's other runs, summed exactly.
+
+    It is halved because every pair of runs counts twice, once in each direction.
+    """
     runs, failures = F.col("runs"), F.col("failures")
-    on_failures = failures * (1 - prior.probability(failures - 1, runs - 1)) ** 2
-    on_others = (runs - failures) * prior.probability(failures, runs - 1) ** 2
-    return F.sum((on_failures + on_others).cast("decimal(28,9)"))
+    of_failures = failures * F.zeroifnull(F.log(prior.probability(failures - 1, runs - 1)))
+    of_others = (runs - failures) * F.zeroifnull(F.log(1 - prior.probability(failures, runs - 1)))
+    return F.zeroifnull(F.sum((of_failures + of_others).cast("decimal(28,9)"))).cast("double") / 2
 
 
 def run_failure_risk(

@@ -11,7 +11,7 @@ from meterwell import expected_sql
 from meterwell.plans.billing.consumption import approx_unique_counts
 from meterwell.plans.billing.forecast import daily_cost_forecast
 from meterwell.plans.billing.job_spend import approx_run_cost_p90
-from meterwell.plans.job_runs.failure_risk import run_failure_risk
+from meterwell.plans.job_runs.failure_risk import fit_prior, run_failure_risk
 from meterwell.plans.logs.templates import log_message_templates
 from meterwell.plans.sql_queries.reports import approx_query_latency
 from tests import rows
@@ -109,6 +109,14 @@ def test_failure_risk_beats_a_fixed_smoothing_on_held_out_runs(spark, land, rate
     assert error < fixed
 
 
+def test_even_a_short_history_moves_the_strength_of_the_prior(spark):
+    def strength(*failures: int) -> float:
+        jobs = [(20, one) for one in failures * 10]
+        return fit_prior(spark.createDataFrame(jobs, "runs long, failures long")).strength
+
+    assert strength(0, 20) < 3 and strength(10, 10) > 15
+
+
 def test_failure_risk_does_not_look_at_the_runs_it_scores(spark, land):
     slices = [rows.run_slice(0, 1, "FAILED", job="a"), rows.run_slice(0, 1, None, job="b")]
     scored = run_failure_risk(spark, land(job_run_timeline=slices))
