@@ -15,6 +15,8 @@ Neither pairs records with slices. The slices of each run and hour are first red
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,12 +48,12 @@ def _records_by_hour(usage: DataFrame, prices: DataFrame) -> DataFrame:
     return records.withColumn("hour", clock_hour("usage_start_time"))
 
 
-def _hour_shares(timeline: DataFrame, results: str) -> DataFrame:
+def _hour_shares(timeline: DataFrame, results: Mapping[str, str]) -> DataFrame:
     """Per run and hour, where the cost goes of a record that counts once for each of its slices.
 
-    A result takes its own count and those of the resultless slices just before it. `charged` is
-    how many counts the chosen `results` take, and `passed_on` how many follow the last result.
-    `first_is_chosen` is about the result that takes what earlier records pass on; null without one.
+    A result takes its own count and those of the resultless slices just before it. For each kind
+    of `results`, `charged_<kind>` is how many counts they take. `passed_on` is how many follow the
+    last result, and `result_state` is the result that takes what earlier records pass on.
     """
     slices = _slices_by_hour(timeline)
     from_the_end = (
@@ -64,27 +66,34 @@ def _hour_shares(timeline: DataFrame, results: str) -> DataFrame:
         .agg(F.count("*").alias("slices"))
         .withColumns(
             {
-                "chosen": F.last(F.expr(results), ignorenulls=True).over(from_the_end),
+                "result_state": F.last("result_state", ignorenulls=True).over(from_the_end),
                 "steps_back": F.row_number().over(from_the_end),
             }
         )
         .groupBy(*RUN_HOUR)
         .agg(
-            F.expr("sum(IF(chosen, slices, 0)) AS charged"),
-            F.expr("sum(IF(chosen IS NULL, slices, 0)) AS passed_on"),
-            F.max_by("chosen", "steps_back").alias("first_is_chosen"),
+            *(
+                F.expr(f"sum(IF({condition}, slices, 0)) AS charged_{kind}")
+                for kind, condition in results.items()
+            ),
+            F.expr("sum(IF(result_state IS NULL, slices, 0)) AS passed_on"),
+            F.max_by("result_state", "steps_back").alias("result_state"),
         )
     )
 
 
 def cost_of_results(
-    usage: DataFrame, prices: DataFrame, timeline: DataFrame, results: str, identity: bool = False
+    usage: DataFrame,
+    prices: DataFrame,
+    timeline: DataFrame,
+    results: Mapping[str, str],
+    identity: bool = False,
 ) -> DataFrame:
-    """The amounts charged to the results that meet the condition `results`, such as `FAILED`.
+    """The amounts charged to each kind of `results`, such as `{"failed": FAILED}`, in one pass.
 
-    Gives `workspace_id`, `usage_date`, `job_id`, `run_id`, `run_as` (null without `identity`) and
-    `list_cost`. Within a workspace's day, records are ordered by job, run, end time and id. Cost
-    that no later result of that day takes is charged to nothing.
+    Gives `workspace_id`, `usage_date`, `kind`, `job_id`, `run_id`, `run_as` (null without
+    `identity`) and `list_cost`. Within a workspace's day, records are ordered by job, run, end time
+    and id. Cost that no later result of that day takes is charged to nothing.
     """
     workspace_day = ["workspace_id", "usage_date"]
     order = ["job_id", "run_id", "usage_end_time", "record_id", "is_repeat"]
@@ -94,11 +103,12 @@ def cost_of_results(
         *workspace_day,
         *order,
         "run_as" if identity else "string(NULL) AS run_as",
-        "list_cost", "charged", "passed_on", "first_is_chosen",
+        *(f"charged_{kind}" for kind in results),
+        "list_cost", "passed_on", "result_state",
     )
+    kinds = ", ".join(f"{condition} AS is_{kind}" for kind, condition in results.items())
     as_taker = F.expr(
-        "IF(first_is_chosen IS NULL OR is_repeat, NULL,"
-        " struct(job_id, run_id, run_as, first_is_chosen AS is_chosen))"
+        f"IF(result_state IS NULL OR is_repeat, NULL, struct(job_id, run_id, run_as, {kinds}))"
     )
     records = running(
         in_order(records, [*workspace_day, *order], drop=["usage_end_time", "record_id"]),
@@ -109,10 +119,13 @@ def cost_of_results(
         backwards=True,
         inclusive=False,
     )
-    charges = """stack(2,
-        job_id, run_id, run_as, charged,
-        taker.job_id, taker.run_id, taker.run_as, IF(taker.is_chosen, passed_on, 0)
-    ) AS (job_id, run_id, run_as, times)"""
+    own_and_passed_on = ", ".join(
+        f"'{kind}', job_id, run_id, run_as, charged_{kind},"
+        f" '{kind}', taker.job_id, taker.run_id, taker.run_as, IF(taker.is_{kind}, passed_on, 0)"
+        for kind in results
+    )
+    columns = "kind, job_id, run_id, run_as, times"
+    charges = f"stack({2 * len(results)}, {own_and_passed_on}) AS ({columns})"
     return (
         records.selectExpr(*workspace_day, "list_cost", charges)
         .where("times > 0")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from meterwell.functions.money import COST
 from meterwell.plans.billing import job_costs
 from meterwell.plans.billing.pricing import price_lookup_refresh
-from meterwell.plans.billing.usage import usage_export
+from meterwell.plans.billing.rollups import write_rollups
+from meterwell.plans.billing.usage import USAGE_QUERY, usage_export
 from meterwell.plans.steps import run_steps
 from meterwell.settings import BillingScope, require, require_known
 from meterwell.sources.store import Store
@@ -32,7 +33,7 @@ def daily_billing_run(
     reports: Collection[str] = tuple(OPTIONAL_REPORTS),
     identity: bool = False,
 ) -> DataFrame:
-    """Refresh the price lookup, export usage and write the enabled job cost reports.
+    """Refresh the price lookup, export and roll up usage, and write the enabled cost reports.
 
     Every step replaces exactly the days and workspaces of `scope`. So the same call serves the
     nightly run, a backfill, and a restart after a stop. A step that fails is put in the run log and
@@ -45,7 +46,8 @@ def daily_billing_run(
     require_known("reports", reports, OPTIONAL_REPORTS)
 
     store = Store(spark, store_dir)
-    scoped = {"billing_usage": usage_export, **{name: OPTIONAL_REPORTS[name] for name in reports}}
+    scoped = {USAGE_QUERY["query_id"]: usage_export}
+    scoped |= {query_id: OPTIONAL_REPORTS[query_id] for query_id in reports}
     steps = {
         "list_prices": partial(price_lookup_refresh, spark, data_dir, store.root),
         **{
@@ -53,9 +55,13 @@ def daily_billing_run(
             for query_id, job in scoped.items()
         },
     }
-    tables = run_steps(store, "daily_billing_run", steps)
+    sharing = job_costs.failure_and_repair_steps(spark, data_dir, store.root, scope, identity)
+    if sharing.keys() <= steps.keys():
+        steps |= sharing
+    rollups = partial(write_rollups, store, data_dir, scope, identity)
+    tables = run_steps(store, "daily_billing_run", {**steps, "rollups": rollups})
 
-    held = reduce(DataFrame.unionByName, (_contents(name, rows) for name, rows in tables.items()))
+    held = reduce(DataFrame.unionByName, (_contents(name, tables[name]) for name in steps))
     return held.groupBy("query_id", "usage_date").agg(
         F.count("*").alias("row_count"), F.sum("list_cost").alias("list_cost")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from meterwell.plans.billing.attribution import FAILED, RUN, UNSUCCESSFUL, cost_
 from meterwell.plans.billing.job_definitions import with_job_name
 from meterwell.plans.billing.pricing import read_job_costs
 from meterwell.plans.billing.usage import other_workspaces
+from meterwell.session import checkpointed, once
 from meterwell.settings import BillingScope, Days
+from meterwell.sources.schemas import ddl
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table, read_tables
 
@@ -40,8 +43,12 @@ JOB_COST_COLUMNS = {
     "list_cost": COST,
     "last_seen_ms": "bigint",
     "repair_time_seconds": "bigint",
+    "last_day": "date",
 }
 
+# The results that the failure and the repair report charge cost to.
+_CHARGED_RESULTS = {"failed": FAILED, "unsuccessful": UNSUCCESSFUL}
+
 
 @dataclass(frozen=True)
 class CostReport:
@@ -50,6 +57,13 @@ class CostReport:
     query_id: str
     title: str
 
+    @property
+    def table(self) -> str:
+        return f"{JOB_COSTS}/query_id={self.query_id}"
+
+    def read(self, store: Store) -> DataFrame:
+        return store.read(self.table, ddl(JOB_COST_COLUMNS))
+
     def publish(
         self,
         rows: DataFrame,
@@ -77,9 +91,8 @@ class CostReport:
                 for name, kind in columns.items()
             )
         )
-        stored = Store(spark, store_dir).replace_days(
-            f"{JOB_COSTS}/query_id={self.query_id}", events, "usage_date", rebuilt, keep
-        )
+        store = Store(spark, store_dir)
+        stored = store.replace_days(self.table, events, "usage_date", rebuilt, keep)
         own = set(named.columns)
         return stored.selectExpr(*(name for name in columns if name in own))
 
@@ -108,8 +121,8 @@ def daily_job_costs(job_costs: DataFrame) -> DataFrame:
     return job_costs.groupBy(*JOB_DAY).agg(F.count_distinct("run_id").alias("runs"), *_spend())
 
 
-def _charged_to(charges: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return charges.groupBy(*keys).agg(
+def _charged_to(charges: DataFrame, kind: str, keys: tuple[str, ...]) -> DataFrame:
+    return charges.where(F.col("kind") == kind).groupBy(*keys).agg(
         F.min("run_as").alias("run_as"), total_cost("list_cost").alias("list_cost")
     )
 
@@ -126,7 +139,7 @@ def daily_failures(timeline: DataFrame, charges: DataFrame) -> DataFrame:
             epoch_ms(F.max("period_end_time")).alias("last_seen_ms"),
         )
     )
-    return results.join(_charged_to(charges, JOB_DAY), list(JOB_DAY), "left")
+    return results.join(_charged_to(charges, "failed", JOB_DAY), list(JOB_DAY), "left")
 
 
 def repaired_runs(timeline: DataFrame) -> DataFrame:
@@ -148,12 +161,13 @@ def repaired_runs(timeline: DataFrame) -> DataFrame:
 
 
 def _read_charges(
-    spark: SparkSession, data_dir: str, scope: BillingScope, results: str, identity: bool
+    spark: SparkSession, data_dir: str, scope: BillingScope, identity: bool, *kinds: str
 ) -> DataFrame:
     usage, prices, timeline = read_tables(
         spark, data_dir, "billing_usage", "list_prices", "job_run_timeline"
     )
     usage = usage.where(scope.days.include("usage_date") & scope.includes_workspace())
+    results = {kind: _CHARGED_RESULTS[kind] for kind in kinds}
     return cost_of_results(usage, prices, _slices_near(timeline, scope), results, identity)
 
 
@@ -169,29 +183,50 @@ def _slices_near(timeline: DataFrame, scope: BillingScope) -> DataFrame:
     return slices
 
 
+def _repairs_within(timeline: DataFrame, scope: BillingScope) -> DataFrame:
+    return repaired_runs(timeline.where(scope.includes_workspace())).where(
+        Days(first=scope.days.first).include("last_day")
+        & Days(last=scope.days.last).include("first_day")
+    )
+
+
+def _with_repairs_whole(timeline: DataFrame, scope: BillingScope) -> BillingScope:
+    """A scope widened to the whole lives of the repaired runs that were active in it."""
+    if scope.days == Days():
+        return scope
+    lives = _repairs_within(timeline, scope).agg(F.min("first_day") - 1, F.max("last_day") + 1)
+    first, last = lives.first()
+    spans = [scope.days, Days(first, last)] if first else [scope.days]
+    return BillingScope(Days.spanning(spans), scope.workspaces)
+
+
 def read_daily_failures(
-    spark: SparkSession, data_dir: str, scope: BillingScope, identity: bool
+    spark: SparkSession,
+    data_dir: str,
+    scope: BillingScope,
+    identity: bool,
+    charges: DataFrame | None = None,
 ) -> DataFrame:
     timeline = _slices_near(read_table(spark, data_dir, "job_run_timeline"), scope)
-    failures = daily_failures(timeline, _read_charges(spark, data_dir, scope, FAILED, identity))
-    return failures.where(scope.days.include("usage_date"))
+    if charges is None:
+        charges = _read_charges(spark, data_dir, scope, identity, "failed")
+    return daily_failures(timeline, charges).where(scope.days.include("usage_date"))
 
 
 def read_repair_costs(
-    spark: SparkSession, data_dir: str, scope: BillingScope, identity: bool
+    spark: SparkSession,
+    data_dir: str,
+    scope: BillingScope,
+    identity: bool,
+    charges: DataFrame | None = None,
 ) -> DataFrame:
     """The repaired runs that were active within a scope, each with the cost of its whole life."""
     timeline = read_table(spark, data_dir, "job_run_timeline")
-    runs = repaired_runs(timeline.where(scope.includes_workspace()))
-    if scope.days != Days():
-        runs = runs.where(
-            Days(first=scope.days.first).include("last_day")
-            & Days(last=scope.days.last).include("first_day")
-        )
-        first, last = runs.agg(F.min("first_day") - 1, F.max("last_day") + 1).first()
-        scope = BillingScope(Days(first, last) if first else scope.days, scope.workspaces)
-    costs = _charged_to(_read_charges(spark, data_dir, scope, UNSUCCESSFUL, identity), RUN)
-    return runs.join(costs, list(RUN), "left")
+    if charges is None:
+        lives = _with_repairs_whole(timeline, scope)
+        charges = _read_charges(spark, data_dir, lives, identity, "unsuccessful")
+    costs = _charged_to(charges, "unsuccessful", RUN)
+    return _repairs_within(timeline, scope).join(costs, list(RUN), "left")
 
 
 def cost_per_job_run(
@@ -224,9 +259,10 @@ def job_failure_cost(
     store_dir: str | None = None,
     scope: BillingScope = BillingScope(),
     identity: bool = False,
+    charges: DataFrame | None = None,
 ) -> DataFrame:
     """Write how often each job failed on each day, and what its failures cost."""
-    failures = read_daily_failures(spark, data_dir, scope, identity)
+    failures = read_daily_failures(spark, data_dir, scope, identity, charges)
     return _publish_days(FAILURES, failures, data_dir, store_dir, scope, identity)
 
 
@@ -236,18 +272,39 @@ def run_repair_cost(
     store_dir: str | None = None,
     scope: BillingScope = BillingScope(),
     identity: bool = False,
+    charges: DataFrame | None = None,
 ) -> DataFrame:
     """Write each repaired run's repairs, time to success and cost of unsuccessful executions.
 
     A run can span days, so its row has no day. It is replaced whenever a scope touches the run.
     """
-    repairs = read_repair_costs(spark, data_dir, scope, identity)
+    repairs = read_repair_costs(spark, data_dir, scope, identity, charges)
 
     def untouched_runs(stored: DataFrame) -> DataFrame:
         return stored.join(repairs, list(RUN), "left_anti")
 
     keep = other_workspaces(scope) if scope.days == Days() else untouched_runs
-    return REPAIRS.publish(repairs, data_dir, store_dir, identity, F.lit(True), keep)
+    stored = REPAIRS.publish(repairs, data_dir, store_dir, identity, F.lit(True), keep)
+    return stored.drop("last_day")
+
+
+def failure_and_repair_steps(
+    spark: SparkSession, data_dir: str, store_dir: str, scope: BillingScope, identity: bool
+) -> dict[str, Callable[[], DataFrame]]:
+    """The two reports by `query_id`, as steps that attribute cost once between them."""
+
+    @once
+    def charges() -> DataFrame:
+        lives = _with_repairs_whole(read_table(spark, data_dir, "job_run_timeline"), scope)
+        return checkpointed(_read_charges(spark, data_dir, lives, identity, *_CHARGED_RESULTS))
+
+    def write(report: Callable[..., DataFrame]) -> DataFrame:
+        return report(spark, data_dir, store_dir, scope, identity, charges())
+
+    return {
+        FAILURES.query_id: partial(write, job_failure_cost),
+        REPAIRS.query_id: partial(write, run_repair_cost),
+    }
 
 
 def _publish_days(

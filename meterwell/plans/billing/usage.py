@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.money import total_quantity
 from meterwell.functions.tags import overlay_tags
 from meterwell.functions.times import epoch_ms
-from meterwell.operators.enrichment import with_cluster, with_warehouse, with_workspace
-from meterwell.operators.joins import lookup_at_once
-from meterwell.operators.sizes import is_broadcastable
+from meterwell.operators.enrichment import described, with_cluster, with_warehouse, with_workspace
 from meterwell.plans.billing.job_definitions import JOB, with_job_name_and_tags
 from meterwell.session import checkpointed
 from meterwell.settings import BillingScope, Days
@@ -23,6 +21,7 @@ from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table, read_tables
 
 USAGE_EVENTS = "usage_events"
+USAGE_QUERY = {"query_id": "billing_usage", "query_title": "Billable usage"}
 DAILY_USAGE = "daily_usage"
 
 _USAGE_EVENT_COLUMNS = [
@@ -39,6 +38,15 @@ _USAGE_EVENT_COLUMNS = [
 ]
 _IDENTITY_COLUMNS = ["run_as", "cluster_creator", "cluster_single_user_name", "warehouse_creator"]
 _DAILY_USAGE_KEY = ["workspace_id", "usage_date", "sku_name", "usage_unit"]
+_AMOUNTS = {
+    "records": F.sum,
+    "quantity": total_quantity,
+    "corrections": F.sum,
+    "late_quantity": total_quantity,
+}
+
+# A load's number is its last ingestion day times this, plus how often that day was merged before.
+_LOADS_PER_DAY = 1_000_000
 
 
 def usage_events(
@@ -62,10 +70,7 @@ def usage_events(
         rows = with_workspace(with_job_name_and_tags(rows, versions), resources)
         return with_warehouse(with_cluster(rows, resources, identity), resources, identity)
 
-    if is_broadcastable(resources.select("resource_id", "name", "source", "instance_pool_id")):
-        events = describe(flat)
-    else:
-        events = lookup_at_once(flat, ["cluster_id", "warehouse_id", *JOB], describe)
+    events = described(flat, resources, ["cluster_id", "warehouse_id", *JOB], describe)
     return events.withColumn("tags", overlay_tags(F.map_entries("custom_tags"), F.col("job_tags")))
 
 
@@ -73,7 +78,7 @@ def other_workspaces(scope: BillingScope) -> Callable[[DataFrame], DataFrame] |
     """What a rebuild of `scope` must leave in the days it rewrites; None if it covers them all."""
     if scope.workspaces is None:
         return None
-    return lambda stored: stored.where(~scope.includes_workspace())
+    return lambda stored: stored.where(~scope.includes_workspace().eqNullSafe(True))
 
 
 def usage_export(
@@ -91,9 +96,11 @@ def usage_export(
     events = usage_events(
         usage.where(in_days & scope.includes_workspace()), versions, resources, identity
     ).selectExpr(*_USAGE_EVENT_COLUMNS, *(_IDENTITY_COLUMNS if identity else []))
-    return Store(spark, store_dir).replace_days(
+    events = events.withColumns({name: F.lit(text) for name, text in USAGE_QUERY.items()})
+    stored = Store(spark, store_dir).replace_days(
         USAGE_EVENTS, events, "usage_date", in_days, other_workspaces(scope), scope.days.is_one_day
     )
+    return stored.drop(*USAGE_QUERY)
 
 
 def _usage_amounts(usage: DataFrame) -> DataFrame:
@@ -108,36 +115,50 @@ def _usage_amounts(usage: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(amounts: DataFrame) -> DataFrame:
+def _add_up(amounts: DataFrame, open_day: date) -> DataFrame:
+    """Totals per key. `open_share` is the part of them that was ingested on `open_day`."""
+
+    def sums(counted: Column) -> list[Column]:
+        return [add(F.when(counted, F.col(name))).alias(name) for name, add in _AMOUNTS.items()]
+
     return amounts.groupBy(*_DAILY_USAGE_KEY).agg(
-        F.sum("records").alias("records"),
-        total_quantity("quantity").alias("quantity"),
-        F.sum("corrections").alias("corrections"),
-        total_quantity("late_quantity").alias("late_quantity"),
+        *sums(F.lit(True)),
         F.max("last_ingestion_date").alias("last_ingestion_date"),
+        F.struct(*sums(F.col("last_ingestion_date") == open_day)).alias("open_share"),
+    )
+
+
+def _before_day(totals: DataFrame, open_day: date) -> DataFrame:
+    """Stored totals without what they took from the last day that was merged."""
+    reopened = f"last_ingestion_date = DATE '{open_day}'"
+    return totals.selectExpr(
+        *_DAILY_USAGE_KEY,
+        *(f"IF({reopened}, {name} - open_share.{name}, {name}) AS {name}" for name in _AMOUNTS),
+        f"IF({reopened}, NULL, last_ingestion_date) AS last_ingestion_date",
     )
 
 
 def daily_usage_table(store: Store, usage: DataFrame) -> KeyedTable:
-    schema = _add_up(_usage_amounts(usage)).schema
+    schema = _add_up(_usage_amounts(usage), date.max).schema
     return KeyedTable(store, DAILY_USAGE, schema, _DAILY_USAGE_KEY, time_key="usage_date")
 
 
 def merge_usage(totals: KeyedTable, usage: DataFrame, through: date) -> None:
-    """Add the records ingested since the previous load, up to a finished day, to the totals.
+    """Add the records ingested since the previous load, up to and on a day, to the totals.
 
-    A load is numbered by its last ingestion day and begins after the day of the one before. So no
-    record counts twice, wherever the loads are cut and however often they are retried.
+    A load's last day may still be landing, so the next load reads it again and replaces its share.
+    No record is lost or counts twice, wherever the loads are cut and however often they are run.
     """
-    merged = totals.last_load()
-    if merged is not None and through.toordinal() <= merged:
-        return
-    since = None if merged is None else date.fromordinal(merged) + timedelta(days=1)
-    arrived = _add_up(_usage_amounts(usage.where(Days(since, through).include("ingestion_date"))))
-    if merged is not None:
-        arrived = checkpointed(arrived)
-        arrived = _add_up(arrived.unionByName(totals.matching(arrived)))
-    totals.upsert(through.toordinal(), arrived)
+    load, open_day = through.toordinal() * _LOADS_PER_DAY, None
+    if (previous := totals.last_load()) is not None:
+        load, open_day = max(load, previous + 1), date.fromordinal(previous // _LOADS_PER_DAY)
+        if through < open_day:
+            return
+    amounts = _usage_amounts(usage.where(Days(open_day, through).include("ingestion_date")))
+    if open_day:
+        touched = checkpointed(amounts.select(*_DAILY_USAGE_KEY).distinct())
+        amounts = amounts.union(_before_day(totals.matching(touched), open_day))
+    totals.upsert(load, _add_up(amounts, through))
 
 
 def late_usage_merge(
@@ -149,8 +170,8 @@ def late_usage_merge(
     """Merge newly ingested usage into the stored daily totals, correcting earlier days.
 
     Each of `load_ends` is the last ingestion day of one load, and None stands for the latest day
-    in the table. A day is merged only once, so name a day only after all of it has landed.
-    `late_quantity` is the usage that a collection on the next morning would have missed.
+    in the table, which may still be landing. `late_quantity` is the usage that a collection on the
+    next morning would have missed.
     """
     usage = read_table(spark, data_dir, "billing_usage")
     totals = daily_usage_table(Store(spark, store_dir), usage)
@@ -158,4 +179,4 @@ def late_usage_merge(
     if newest is not None:
         for through in sorted({min(end or newest, newest) for end in load_ends}):
             merge_usage(totals, usage, through)
-    return totals.read()
+    return totals.read().drop("open_share")

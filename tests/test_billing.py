@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -193,3 +194,26 @@ def test_late_corrections_change_their_own_day_once(spark, land, store_dir):
         totals = late_usage_merge(spark, data, store_dir, load_ends)
         figures = values(totals, "usage_date", "records", "quantity", "late_quantity")
         assert figures == [(DAY_1, 2, 0, -5)]
+
+
+def test_a_day_that_lands_in_parts_is_merged_whole(spark, land, store_dir):
+    def totals_after(*records: dict) -> list[tuple]:
+        totals = late_usage_merge(spark, land(billing_usage=list(records)), store_dir)
+        return values(totals, "sku_name", "records", "quantity", "last_ingestion_date")
+
+    assert totals_after(usage(0, "5"), usage(0, sku_name="SQL"))[0] == ("JOBS", 1, 5, DAY_1)
+    assert totals_after(usage(1, "7"))[0] == ("JOBS", 2, 12, DAY_1)
+    totals_after(usage(2, "1"), usage(3, "2", ingestion_date=DAY_2))
+    expected = [("JOBS", 5, 19, DAY_2), ("SQL", 1, 1, DAY_1)]
+    assert totals_after(usage(4, "4", ingestion_date=DAY_2)) == totals_after() == expected
+
+
+def test_the_daily_run_attributes_cost_once_and_names_its_events(
+    spark, land, store_dir, monkeypatch
+):
+    attribute = Mock(wraps=job_costs.cost_of_results)
+    monkeypatch.setattr(job_costs, "cost_of_results", attribute)
+    daily_billing_run(spark, land(billing_usage=[usage(0)]), store_dir)
+    events = Store(spark, store_dir).read(USAGE_EVENTS)
+    assert values(events, "query_id", "query_title") == [("billing_usage", "Billable usage")]
+    assert attribute.call_count == 1
