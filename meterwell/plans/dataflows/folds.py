@@ -20,8 +20,15 @@ from meterwell.sources.tables import read_table
 
 FLOW = ("update_id", "flow_name")
 FLOW_METRICS = ("backlog_bytes", "backlog_files", "num_output_rows", "dropped_records")
+LAST_EVENTS = ("last_stated", "last")
 
 _OWNER = ("workspace_id", "pipeline_id", "pipeline_name", "cluster_id")
+_UPDATE_MILESTONES = {
+    "creation_ms": "kind = 'create_update'",
+    "wait_start_ms": "state = 'WAITING_FOR_RESOURCES'",
+    "start_ms": "state = 'INITIALIZING'",
+    "completion_ms": UPDATE_ENDED,
+}
 
 
 def _first_time(condition: str, name: str) -> Column:
@@ -34,35 +41,42 @@ def _outermost(aggregate: str, fields: tuple[str, ...], condition: str, name: st
     return F.expr(f"{aggregate}(struct({event})) FILTER (WHERE {condition}) AS {name}")
 
 
-def fold_updates(events: DataFrame, *also_by: Column) -> DataFrame:
-    """One row per update of `update_events`: its last status, milestones and durations.
+def update_marks(events: DataFrame) -> DataFrame:
+    """Per update of `update_events`: when it first reached each milestone, and its last events."""
+    return events.groupBy("update_id").agg(
+        *(_first_time(condition, name) for name, condition in _UPDATE_MILESTONES.items()),
+        _outermost("max", ("state",), "state != ''", "last_stated"),
+        _outermost("max", _OWNER, "true", "last"),
+    )
 
-    An update that ended without ever starting has waited until its end. `also_by` splits an
-    update further, as a streaming window does.
-    """
-    return (
-        events.groupBy("update_id", *also_by)
-        .agg(
-            _first_time("kind = 'create_update'", "creation_ms"),
-            _first_time("state = 'WAITING_FOR_RESOURCES'", "wait_start_ms"),
-            _first_time("state = 'INITIALIZING'", "start_ms"),
-            _first_time(UPDATE_ENDED, "completion_ms"),
-            _outermost("max", ("state",), "state != ''", "last_stated"),
-            _outermost("max", _OWNER, "true", "last"),
-        )
-        .selectExpr(
-            "update_id",
-            *(f"last.{name}" for name in _OWNER),
-            "last_stated.state AS status",
-            "creation_ms", "wait_start_ms", "start_ms", "completion_ms",
-            "completion_ms - creation_ms AS duration",
-            "nvl2(completion_ms, coalesce(start_ms, completion_ms) - wait_start_ms, NULL)"
-            " AS wait_duration",
-            "completion_ms - start_ms AS run_duration",
-        )
+
+def merged_marks(marks: DataFrame) -> DataFrame:
+    """The `update_marks` of all events, from those of any parts of them."""
+    return marks.groupBy("update_id").agg(
+        *(F.min(name).alias(name) for name in _UPDATE_MILESTONES),
+        *(F.max(name).alias(name) for name in LAST_EVENTS),
+    )
+
+
+def described_updates(marks: DataFrame) -> DataFrame:
+    """Add status, owner and durations. An update that never started has waited until its end."""
+    return marks.selectExpr(
+        "update_id",
+        *(f"last.{name}" for name in _OWNER),
+        "last_stated.state AS status",
+        *_UPDATE_MILESTONES,
+        "completion_ms - creation_ms AS duration",
+        "nvl2(completion_ms, nvl(start_ms, completion_ms) - wait_start_ms, NULL) AS wait_duration",
+        "completion_ms - start_ms AS run_duration",
+        *LAST_EVENTS,
     )
 
 
+def fold_updates(events: DataFrame) -> DataFrame:
+    """One row per update of `update_events`: its last status, milestones and durations."""
+    return described_updates(update_marks(events)).drop(*LAST_EVENTS)
+
+
 def fold_flows(events: DataFrame) -> DataFrame:
     """One row per flow of `flow_events`: its last status, milestones, durations and metrics.
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwell.operators.sizes import input_files
+from meterwell.operators.snapshots import without_copies
 from meterwell.sources import folders
 from meterwell.sources.schemas import TABLES, ddl
 from meterwell.sources.tables import read_table, table_path
 
 
 def follow_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000, **options: bool
 ) -> DataFrame:
     """Stream the files of a source table's folder, present and future, by its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**options)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -27,19 +29,41 @@ def replay_table(
     staging_dir: str,
     batches: int = 3,
     may_grow: bool = True,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Stream a source table so that what it holds now arrives in about `batches` batches.
+    """Stream what a source table holds now in `batches` batches, or more if they would be large.
 
     A folder is followed where it lies if it has enough files, or `may_grow` before a later run.
     Otherwise the table's rows are first laid out, unchanged, as several files below `staging_dir`.
-    That happens once, so a restarted stream finds the files it knows.
     """
-    folder, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
+    folder, rows, options = table_path(data_dir, name), read_table(spark, data_dir, name), {}
     if not folders.is_folder(spark, folder) or not (may_grow or input_files(rows) >= batches):
-        folder = table_path(staging_dir, name)
-        if not folders.is_committed(spark, folder):
-            per_file = max(1, math.ceil(rows.count() / batches))
-            writer = rows.write.options(maxRecordsPerFile=per_file, **folders.MARK_COMMITS)
-            writer.mode("overwrite").parquet(folder)
-        rows = read_table(spark, staging_dir, name)
-    return follow_table(spark, folder, name, max(1, math.ceil(input_files(rows) / batches)))
+        version, folder = folders.version_of(spark, folder), table_path(staging_dir, name)
+        rows, options = _staged(rows, version, folder, batches), {"recursiveFileLookup": True}
+    share = max(1, math.ceil(input_files(rows) / batches))
+    return follow_table(spark, folder, name, min(share, files_per_batch), **options)
+
+
+def _staged(rows: DataFrame, version: str, folder: str, n_files: int) -> DataFrame:
+    """Add to the copy in `folder` the rows it lacks. Its files stay, since a stream knows them."""
+    spark, note, copies = rows.sparkSession, f"{folder}/_version", []
+    while folders.is_committed(spark, addition := f"{folder}/rows_{len(copies)}"):
+        copies.append(addition)
+    if folders.read_note(spark, note) != version:
+        if copies:
+            rows = _beyond(rows, spark.read.schema(rows.schema).parquet(*copies))
+        per_file = max(1, math.ceil(rows.count() / n_files))
+        writer = rows.write.options(maxRecordsPerFile=per_file, **folders.MARK_COMMITS)
+        writer.mode("overwrite").parquet(addition)
+        folders.write_note(spark, note, version)
+        copies.append(addition)
+    return spark.read.schema(rows.schema).parquet(*copies)
+
+
+def _beyond(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """`rows.exceptAll(known)`, which Spark cannot do itself for rows that hold maps."""
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.md5(F.to_json(F.struct("*"), exact)).alias("_digest")
+    surplus = rows.select(digest).exceptAll(known.select(digest))
+    originals = without_copies(rows.select("*", digest), ["_digest"])
+    return originals.join(surplus, "_digest").drop("_digest")

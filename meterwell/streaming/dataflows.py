@@ -7,14 +7,17 @@ They set no watermark, so an event of any age still corrects its row.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterwell.functions.times import utc_date, utc_timestamp
+from meterwell.functions.times import span_ms, utc_date, utc_timestamp
 from meterwell.operators.snapshots import without_copies
-from meterwell.plans.dataflows import event_log
+from meterwell.plans.dataflows import event_log, folds
 from meterwell.plans.dataflows.folds import FLOW, completed_flows, fold_flows, fold_updates
 from meterwell.session import concurrently
-from meterwell.streaming.runner import Pace, Stream
+from meterwell.streaming.runner import FIRST_SEEN, Pace, Stream
 
 LIVE_LOGS = "live_dataflow_logs"
 LIVE_UNTIMED_ENTRIES = "live_untimed_dataflow_log_entries"
@@ -33,6 +36,40 @@ def stream_update_feed(
     return stream.upsert(updates, "live_updates", ["update_id"], "update")
 
 
+def stream_settled_updates(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = Pace(),
+    quiet_for: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """Keep one row per created update, and mark those that fell silent without ever ending.
+
+    Each batch is reduced per update and merged into the stored row, so an event after any gap still
+    corrects it. An update `is_pending` until the log has gone on for `quiet_for` without it. After
+    that it `is_stalled` if it has no end.
+    """
+    stream = Stream("settled_updates", spark, data_dir, store_dir, pace)
+    events = event_log.update_events(stream.read("flow_events"))
+    shape = folds.described_updates(folds.update_marks(events))
+    table = stream.table_by_arrival("settled_updates", shape.schema, ["update_id"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        news, keys = folds.update_marks(batch), batch.select(*table.keys).distinct()
+        marks = folds.merged_marks(news.union(table.matching(keys).select(*news.columns)))
+        table.upsert(number, folds.described_updates(marks).join(keys, "update_id"))
+
+    stream.run_by_key(events, ["update_id"], apply)
+    updates, last_ms = table.read(), F.col("last.position.event_ms")
+    is_pending = last_ms > updates.select(F.max(last_ms)).scalar() - span_ms(quiet_for)
+    return (
+        updates.where("creation_ms IS NOT NULL")
+        .withColumn("is_pending", is_pending)
+        .withColumn("is_stalled", F.expr("NOT is_pending AND completion_ms IS NULL"))
+        .drop(*folds.LAST_EVENTS, FIRST_SEEN)
+    )
+
+
 def stream_flow_feed(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from meterwell.functions.times import floor_to
 from meterwell.operators.joins import lookup
 from meterwell.plans.logs.records import FILE, LINE, join_continuations, parse_headers
 from meterwell.session import checkpointed
-from meterwell.streaming.runner import Pace, Stream
+from meterwell.streaming.runner import FIRST_SEEN, Pace, Stream
 
 LIVE_LINES = "live_log4j_lines"
-_RESTARTS = "streams/driver_log_records/restart_points"
 
-# A late line has its file reassembled from at most about this many lines before it.
-_RESTART_SPACING = 256
+_SEEN_FILE = [*FILE, FIRST_SEEN]
+# The header index has one row for each stretch of this many lines of a file.
+_STRETCH_LINES = 256
 
 
 def stream_driver_log_records(
@@ -26,7 +28,8 @@ def stream_driver_log_records(
 
     A record is written as soon as its first line is seen, and again whenever more of it arrives.
     Lines may come in any order. A batch reassembles each file that it touches from a header before
-    its earliest line. For a file tailed in order, that is just the one open record.
+    its earliest line. For a file tailed in order, that is just the one open record. An index of
+    header positions says which header that is, and which earlier batches hold the lines from there.
     """
     stream = Stream("driver_log_records", spark, data_dir, store_dir, pace)
     store = stream.store
@@ -37,20 +40,25 @@ def stream_driver_log_records(
     )
     shape = _parsed(lines.drop("is_header").withColumn("line_count", F.expr("1L")))
     records = stream.table("live_log4j_records", shape.schema, LINE)
+    index_shape = _stretches(_as_stretches(lines, 0), FILE)
+    index = stream.table_by_arrival("live_log4j_headers", index_shape.schema, [*FILE, "stretch"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        store.replace(f"{LIVE_LINES}/batch={number}", batch)
-        seen = store.read(LIVE_LINES, lines.schema)
-        # Written out so that Spark knows its true size and can spare `seen` the shuffle.
-        restarts = store.replace(_RESTARTS, _restart_points(seen, number))
-        unsettled = checkpointed(_lines_from(restarts, seen))
-        rebuilt = _parsed(join_continuations(unsettled))
+        store.replace(f"{LIVE_LINES}/batch={number}", batch.drop(FIRST_SEEN))
+        known = checkpointed(_known_from_restart(index.matching(batch, _SEEN_FILE, number), batch))
+        index.upsert(number, _stretches(_as_stretches(batch, number).unionByName(known, True)))
+
+        batches = {number, *known.agg(F.flatten(F.collect_set("batches"))).first()[0]}
+        reader = spark.read.schema(lines.schema).option("basePath", store.path(LIVE_LINES))
+        seen = reader.parquet(*(store.path(f"{LIVE_LINES}/batch={one}") for one in batches))
+        unsettled = checkpointed(_unsettled_lines(seen, known, number))
+        rebuilt = _parsed(join_continuations(unsettled.select(*LINE, "workspace_id", "line")))
         # A line that stood alone at the top of a file stops being a record when its header arrives.
         absorbed = unsettled.where(f"may_have_stood_alone AND batch < {number}")
         changes = rebuilt.join(absorbed.select(*LINE).distinct(), list(LINE), "full")
         records.upsert(number, changes, remove=F.col("line_count").isNull())
 
-    stream.run(lines, apply)
+    stream.run_by_key(lines, FILE, apply)
     return records.read().select(
         "cluster_id", "hostname", "line_no", "log_time", "level", "message", "line_count",
     )
@@ -60,28 +68,40 @@ def _parsed(records: DataFrame) -> DataFrame:
     return parse_headers(records.withColumn("log_type", F.lit("driver-log4j")))
 
 
-def _restart_points(seen: DataFrame, batch: int) -> DataFrame:
-    """Each file that a batch touched, and a header before its new lines; null if there is none."""
-    stretches = seen.groupBy(*FILE, floor_to("line_no", _RESTART_SPACING).alias("stretch")).agg(
-        F.expr(f"max(line_no) FILTER (WHERE is_header AND batch < {batch}) AS last_header")
+def _as_stretches(lines: DataFrame, batch: int) -> DataFrame:
+    """Each line in the shape of a row of the header index."""
+    return lines.withColumns(
+        {
+            "stretch": floor_to("line_no", _STRETCH_LINES),
+            "last_header": F.expr("IF(is_header, line_no, NULL)"),
+            "batches": F.expr(f"array({batch}L)"),
+        }
     )
-    news = seen.where(f"batch = {batch}").groupBy(*FILE).agg(F.min("line_no").alias("first_new"))
-    return (
+
+
+def _stretches(rows: DataFrame, file: Sequence[str] = _SEEN_FILE) -> DataFrame:
+    return rows.groupBy(*file, "stretch").agg(
+        F.max("last_header").alias("last_header"),
+        F.array_distinct(F.flatten(F.collect_set("batches"))).alias("batches"),
+    )
+
+
+def _known_from_restart(stretches: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each file's stretches from `restart_at` on: a header before its new lines, if any."""
+    news = batch.groupBy(*FILE).agg(F.min("line_no").alias("first_new"))
+    restarts = (
         lookup(stretches, news, FILE, "inner")
         .groupBy(*FILE)
         .agg(F.expr("max(last_header) FILTER (WHERE last_header < first_new) AS restart_at"))
     )
+    needed = f"restart_at IS NULL OR stretch + {_STRETCH_LINES} > restart_at"
+    return lookup(stretches, restarts, FILE, "inner").where(needed)
 
 
-def _lines_from(restarts: DataFrame, seen: DataFrame) -> DataFrame:
+def _unsettled_lines(seen: DataFrame, known: DataFrame, batch: int) -> DataFrame:
+    restarts = known.selectExpr(*FILE, "restart_at", "true AS is_touched").distinct()
     return (
-        lookup(seen, restarts, FILE, "inner")
-        .where("restart_at IS NULL OR line_no >= restart_at")
-        .selectExpr(
-            *LINE,
-            "workspace_id",
-            "line",
-            "restart_at IS NULL AND is_header IS NOT TRUE AS may_have_stood_alone",
-            "batch",
-        )
+        lookup(seen, restarts, FILE)
+        .where(f"batch = {batch} OR is_touched AND (restart_at IS NULL OR line_no >= restart_at)")
+        .withColumn("may_have_stood_alone", F.expr("restart_at IS NULL AND is_header IS NOT TRUE"))
     )

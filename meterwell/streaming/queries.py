@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.functions.times import epoch_ms, utc_timestamp
 from meterwell.operators.enrichment import with_warehouse
 from meterwell.plans.sql_queries.feed import ENDED, as_events
 from meterwell.plans.sql_queries.reports import MINUTE_TALLIES, end_minute, minute_rates
+from meterwell.session import checkpointed
 from meterwell.sources.tables import read_table
-from meterwell.streaming.runner import Pace, Stream
+from meterwell.streaming.runner import FIRST_SEEN, Pace, Stream
 
 _EVENT_COLUMNS = [
     "query_id", "workspace_id", "warehouse_id", "warehouse_name", "statement_type", "status",
     "query_text", "is_error", "error_message", "query_start_time_ms", "query_end_time_ms",
     "duration",
 ]
-_MINUTE = ["warehouse_id", "minute_start"]
+_MINUTE = ["warehouse_id", "minute_ms"]
 
 
 def stream_query_feed(
@@ -24,15 +26,19 @@ def stream_query_feed(
 ) -> DataFrame:
     """Record each ended query exactly once, however late and however often its polls arrive.
 
-    The table itself remembers which queries are known, so there is no watermark to miss.
+    Every query is remembered, so there is no watermark to miss.
     """
     stream = Stream("query_feed", spark, data_dir, store_dir, pace)
     resources = read_table(spark, data_dir, "resource_list")
     ended = as_events(stream.read("query_history").where(ENDED))
     events = with_warehouse(ended, resources).select(*_EVENT_COLUMNS, "polled_at")
-    table = stream.table("live_query_events", events.schema, ["query_id"])
-    stream.run(events, lambda batch, number: table.upsert_best(number, batch, least=["polled_at"]))
-    return table.read().drop("polled_at")
+    table = stream.table_by_arrival("live_query_events", events.schema, ["query_id"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        table.upsert_best(number, batch, least=["polled_at"])
+
+    stream.run_by_key(events, ["query_id"], apply)
+    return table.read().drop("polled_at", FIRST_SEEN)
 
 
 def stream_query_rates(
@@ -51,18 +57,18 @@ def stream_query_rates(
             "query_id",
             "polled_at",
             "warehouse_id",
-            end_minute(),
+            epoch_ms(end_minute()).alias("minute_ms"),
             *(F.expr(tally).alias(name) for name, tally in MINUTE_TALLIES.items()),
         )
     )
-    ledger = stream.table("live_query_ledger", tallies.schema, ["query_id"])
-    totals = stream.table("live_query_minutes", _signed(tallies, 1).schema, _MINUTE, "minute_start")
+    ledger = stream.table_by_arrival("live_query_ledger", tallies.schema, ["query_id"])
+    totals = stream.table("live_query_minutes", _signed(tallies, 1).schema, _MINUTE, "minute_ms")
 
     def apply(batch: DataFrame, number: int) -> None:
         ledger.upsert_best(number, batch, least=["polled_at"])
         entered = ledger.changes(number)
         withdrawn = ledger.matching(entered, before=number)
-        changes = _signed(entered, 1).union(_signed(withdrawn, -1))
+        changes = checkpointed(_signed(entered, 1).union(_signed(withdrawn, -1)))
         minutes = (
             changes.union(totals.matching(changes))
             .groupBy(*_MINUTE)
@@ -70,8 +76,9 @@ def stream_query_rates(
         )
         totals.upsert(number, minutes, remove=F.col("queries") == 0)
 
-    stream.run(tallies, apply)
-    return minute_rates(totals.read(), "warehouse_id")
+    stream.run_by_key(tallies, ["query_id"], apply)
+    minutes = totals.read().withColumn("minute_start", utc_timestamp("minute_ms"))
+    return minute_rates(minutes, "warehouse_id")
 
 
 def _signed(tallies: DataFrame, sign: int) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.functions.times import interval_text
-from meterwell.session import is_single_machine
+from meterwell.operators.joins import lookup_large
+from meterwell.session import checkpointed, is_single_machine
 from meterwell.settings import require
 from meterwell.sources import folders
 from meterwell.sources.keyed_table import KeyedTable
@@ -19,14 +22,17 @@ from meterwell.sources.replay import follow_table, replay_table
 from meterwell.sources.store import Store
 from meterwell.sources.tables import table_path
 
+# The column that `Stream.run_by_key` adds: when the batch ran that first brought a row's key.
+FIRST_SEEN = "first_seen_ms"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     By default it works off what has landed, in about `batches` batches, and stops. Given `every`,
-    it keeps running and takes up to `files_per_batch` new files at that interval. Either way, a
-    stream started again on the same store goes on where it left off.
+    it keeps running and looks for new files at that interval. Either way a batch has at most
+    `files_per_batch` files, and a stream started again on the same store goes on where it left off.
     """
 
     batches: int = 3
@@ -52,13 +58,11 @@ class Stream:
         self._staging = self.store.path(f"streams/{name}/input")
 
     def read(self, table: str) -> DataFrame:
-        spark = self.store.spark
-        if self._pace.every is None:
-            return replay_table(
-                spark, self._data_dir, table, self._staging, self._pace.batches, self._resumable
-            )
-        folder = table_path(self._data_dir, table)
-        return follow_table(spark, folder, table, self._pace.files_per_batch)
+        spark, data_dir, pace = self.store.spark, self._data_dir, self._pace
+        if pace.every is not None:
+            return follow_table(spark, table_path(data_dir, table), table, pace.files_per_batch)
+        limits = (pace.batches, self._resumable, pace.files_per_batch)
+        return replay_table(spark, data_dir, table, self._staging, *limits)
 
     def table(
         self, name: str, schema: StructType, keys: Sequence[str], time_key: str | None = None
@@ -75,6 +79,35 @@ class Stream:
         )
         return table
 
+    def table_by_arrival(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """A keyed table for `run_by_key`, which is searched only where a batch's keys can be."""
+        stamped = StructType(list(schema)).add(FIRST_SEEN, "long")
+        return self.table(name, stamped, [*keys, FIRST_SEEN], time_key=FIRST_SEEN)
+
+    def run_by_key(
+        self, rows: DataFrame, keys: Sequence[str], apply: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Like `run`, with the column `FIRST_SEEN` added. `keys` must have no nulls.
+
+        The state store keeps that one number per key and is asked only for the keys of a batch. In
+        a stored row it tells which files can hold the key, so no batch has to scan the history.
+        """
+        timed = rows.withColumn(FIRST_SEEN, F.unix_millis(F.current_timestamp()))
+        sightings = timed.groupBy(*keys).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN))
+
+        def stamp(both: DataFrame, number: int) -> None:
+            both, is_row = checkpointed(both), F.isnull(FIRST_SEEN)
+            firsts = both.where(~is_row).select(*keys, FIRST_SEEN)
+            stamped = lookup_large(both.where(is_row).drop(FIRST_SEEN), firsts, keys, "inner")
+            apply(checkpointed(stamped), number)
+
+        self.run(rows.unionByName(sightings, allowMissingColumns=True), stamp, "update")
+
+    def too_late_ms(self, number: int) -> int:
+        """The event time up to which Spark drops a batch's rows: the previous batch's watermark."""
+        entry = folders.read_note(self.store.spark, f"{self._checkpoint}/offsets/{number - 1}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] if entry else 0
+
     def upsert(
         self, rows: DataFrame, name: str, keys: Sequence[str], output_mode: str
     ) -> DataFrame:

@@ -9,10 +9,11 @@ from meterwell.functions.job_groups import LAUNCHER_IDS, launcher_ids
 from meterwell.operators.joins import lookup
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.spark_apps.work import HAS_LAUNCHER, STAGE, STAGE_ATTEMPT, listed_stages
-from meterwell.streaming.runner import Pace, Stream
+from meterwell.streaming.runner import FIRST_SEEN, Pace, Stream
 
 _LINK = [*STAGE, "polled_at", "spark_job_id", *LAUNCHER_IDS]
 _ATTEMPT = [*STAGE_ATTEMPT, "polled_at", "status"]
+_SEEN_STAGE = [*STAGE, FIRST_SEEN]
 
 
 def stream_stage_groups(
@@ -30,18 +31,19 @@ def stream_stage_groups(
     attempts = stream.read("spark_stages").withColumn("status", F.lower("status")).select(*_ATTEMPT)
     arrivals = attempts.unionByName(offers, allowMissingColumns=True)
 
-    links = stream.table("live_stage_links", offers.schema, STAGE)
-    stages = stream.table("live_stages", arrivals.schema, STAGE_ATTEMPT)
+    links = stream.table_by_arrival("live_stage_links", offers.schema, STAGE)
+    stages = stream.table_by_arrival("live_stages", arrivals.schema, STAGE_ATTEMPT)
 
     def apply(batch: DataFrame, number: int) -> None:
-        offered = batch.where("spark_job_id IS NOT NULL").select(*_LINK)
+        offered = batch.where("spark_job_id IS NOT NULL").select(*_LINK, FIRST_SEEN)
         links.upsert_best(number, offered, least=["spark_job_id"], greatest=["polled_at"])
 
-        polled = batch.where("spark_job_id IS NULL").select(*_ATTEMPT)
-        touched = polled.select(*STAGE).union(links.changes(number).select(*STAGE))
-        known = stages.matching(touched, STAGE).select(*_ATTEMPT)
+        polled = batch.where("spark_job_id IS NULL").select(*_ATTEMPT, FIRST_SEEN)
+        touched = polled.select(*_SEEN_STAGE).union(links.changes(number).select(*_SEEN_STAGE))
+        known = stages.matching(touched, _SEEN_STAGE).select(*polled.columns)
         current = newest_snapshots(polled.union(known), STAGE_ATTEMPT)
-        stages.upsert(number, lookup(current, links.matching(touched).drop("polled_at"), STAGE))
+        launchers = links.matching(touched).drop("polled_at")
+        stages.upsert(number, lookup(current, launchers, _SEEN_STAGE))
 
-    stream.run(arrivals, apply)
-    return stages.read().drop("polled_at")
+    stream.run_by_key(arrivals, STAGE, apply)
+    return stages.read().drop("polled_at", FIRST_SEEN)

@@ -1,8 +1,7 @@
-"""Streams whose state stays bounded, because they give up on rows that are too late.
+"""A stream whose state stays bounded, because it does not count rows that are too late.
 
-The other streams lose nothing and so have to remember everything. These take a watermark instead:
-a row that trails the newest one seen by more than `allowed_lateness` may be dropped, and state that
-old is let go. Spark reports how many rows that cost as `numRowsDroppedByWatermark`.
+The other streams count everything and so have to remember every key. This one takes a watermark
+instead, and lets older state go. What it cannot count is kept in a table of its own.
 """
 
 from __future__ import annotations
@@ -12,39 +11,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.times import interval_text, utc_timestamp
-from meterwell.plans.dataflows.event_log import update_events
-from meterwell.plans.dataflows.folds import fold_updates
+from meterwell.functions.times import epoch_ms, interval_text, span_ms, utc_timestamp
 from meterwell.plans.sql_queries.feed import ENDED
+from meterwell.session import checkpointed
 from meterwell.streaming.runner import Pace, Stream
 
+UNCOUNTED_QUERIES = "uncounted_warehouse_queries"
+
+_SNAPSHOT = ["query_id", "polled_at", "warehouse_id", "query_end_time_ms", "status", "duration"]
 # Copies are first dropped within this many shares of the input, so that a query delivered very
 # often does not send all its copies to one task.
 _COPY_SHARES = 64
 
 
-def _watermarked(rows: DataFrame, instant_ms: str, allowed_lateness: timedelta) -> DataFrame:
-    timed = rows.withColumn("event_time", F.timestamp_millis(instant_ms))
-    return timed.withWatermark("event_time", interval_text(allowed_lateness))
-
-
-def stream_warehouse_load(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    pace: Pace = Pace(),
-    bucket: timedelta = timedelta(hours=1),
-    allowed_lateness: timedelta = timedelta(days=30),
-) -> DataFrame:
-    """Keep each warehouse's ended queries, failures and query time per time bucket current.
-
-    A query counts as the first ended snapshot of it that arrives.
-    """
-    stream = Stream("warehouse_load", spark, data_dir, store_dir, pace)
-    ended = stream.read("query_history").where(ENDED)
-    load = (
-        _watermarked(ended, "query_end_time_ms", allowed_lateness)
-        .select("query_id", "warehouse_id", "event_time", "status", "duration")
+def _load(ended: DataFrame, bucket: timedelta, allowed_lateness: timedelta) -> DataFrame:
+    return (
+        ended.withColumn("event_time", F.timestamp_millis("query_end_time_ms"))
+        .withWatermark("event_time", interval_text(allowed_lateness))
         .withColumn("share", F.spark_partition_id() % _COPY_SHARES)
         .dropDuplicatesWithinWatermark(["query_id", "share"])
         .dropDuplicatesWithinWatermark(["query_id"])
@@ -60,27 +43,37 @@ def stream_warehouse_load(
             "queries", "failures", "total_seconds",
         )
     )
-    return stream.upsert(load, "live_warehouse_load", ["warehouse_id", "bucket_start"], "update")
 
 
-def stream_settled_updates(
+def stream_warehouse_load(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     pace: Pace = Pace(),
-    quiet_for: timedelta = timedelta(days=1),
-    allowed_lateness: timedelta = timedelta(days=7),
+    bucket: timedelta = timedelta(hours=1),
+    allowed_lateness: timedelta = timedelta(days=30),
+    clock_skew: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Write each update's final row once it has been quiet for long enough, and then forget it.
+    """Keep each warehouse's ended queries, failures and query time per time bucket current.
 
-    `is_stalled` marks the updates that fell silent without ever ending. Updates that may still get
-    events are held in the stream's state and written by a later batch.
+    A query counts as the first ended snapshot of it that arrives. Two kinds of snapshot go to the
+    table `uncounted_warehouse_queries` instead, with their `reason`: one that ends more than
+    `clock_skew` after its own poll, which would push the watermark past sound rows, and one that
+    trails the newest end by more than `allowed_lateness`.
     """
-    stream = Stream("settled_updates", spark, data_dir, store_dir, pace)
-    events = _watermarked(update_events(stream.read("flow_events")), "event_ms", allowed_lateness)
-    updates = (
-        fold_updates(events, F.session_window("event_time", interval_text(quiet_for)))
-        .where("creation_ms IS NOT NULL")
-        .withColumn("is_stalled", F.col("completion_ms").isNull())
-    )
-    return stream.upsert(updates, "settled_updates", ["update_id", "creation_ms"], "append")
+    stream = Stream("warehouse_load", spark, data_dir, store_dir, pace)
+    ended = stream.read("query_history").where(ENDED).select(*_SNAPSHOT)
+    end_ms = F.col("query_end_time_ms")
+    is_ahead = end_ms > epoch_ms("polled_at") + span_ms(clock_skew)
+    load = _load(ended.where(~is_ahead), bucket, allowed_lateness)
+    table = stream.table("live_warehouse_load", load.schema, ["warehouse_id", "bucket_start"])
+
+    def apply(both: DataFrame, number: int) -> None:
+        both, is_late = checkpointed(both), end_ms <= stream.too_late_ms(number)
+        reason = F.when(is_ahead, "ends_after_its_poll").when(is_late, "too_late").alias("reason")
+        uncounted = both.select(*_SNAPSHOT, reason).where("reason IS NOT NULL")
+        stream.store.replace(f"{UNCOUNTED_QUERIES}/batch={number}", uncounted)
+        table.upsert(number, both.where("queries IS NOT NULL"))
+
+    stream.run(load.unionByName(ended, allowMissingColumns=True), apply, "update")
+    return table.read()

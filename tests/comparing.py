@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from meterwell.sources.schemas import TABLES
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -25,6 +24,29 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows tasks read while `action` runs, by an event log that is written to `folder`."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def _order(row: dict) -> tuple[str, str]:
     exact = [value for value in row.values() if not isinstance(value, float)]
     inexact = [f"{value:.6e}" for value in row.values() if isinstance(value, float)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,16 +13,18 @@ from meterwell import expected_sql
 from meterwell.catalog import all_queries
 from meterwell.settings import InvalidSettings
 from meterwell.sources.keyed_table import KeyedTable
+from meterwell.sources.store import Store
 from meterwell.streaming import runner
-from meterwell.streaming.dataflows import stream_update_feed
+from meterwell.streaming.costs import stream_daily_cost
+from meterwell.streaming.dataflows import stream_settled_updates, stream_update_feed
 from meterwell.streaming.job_runs import stream_job_run_feed
 from meterwell.streaming.logs import stream_driver_log_records
 from meterwell.streaming.queries import stream_query_rates
 from meterwell.streaming.runner import Pace, Stream
-from meterwell.streaming.windowed import stream_settled_updates, stream_warehouse_load
+from meterwell.streaming.windowed import UNCOUNTED_QUERIES, stream_warehouse_load
 from tests import odd_rows
 from tests.comparing import assert_matches_sql
-from tests.rows import at, job_run, log4j, log_line, query, update_event, values
+from tests.rows import at, job_run, log4j, log_line, query, update_event, usage, values
 
 EXACT_STREAMS = [
     name for name in filter(expected_sql.has_statement, all_queries()) if name.startswith("stream_")
@@ -72,6 +75,25 @@ def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, store_d
     assert len(list(Path(store_dir, "live_job_run_events").glob("changes_*"))) == Pace().batches
 
 
+def test_rows_added_to_a_single_file_are_streamed_once(spark, land, tmp_path, store_dir):
+    def records_after(*records: dict) -> list[tuple]:
+        data = land(billing_usage=list(records))
+        for table in ("billing_usage.parquet", "list_prices.parquet"):
+            pq.write_table(pq.read_table(Path(data, table)), tmp_path / table)
+        return values(stream_daily_cost(spark, str(tmp_path), store_dir), "records")
+
+    tagged = usage(0, custom_tags={"team": "a"})
+    assert records_after(tagged, usage(1)) == [(2,)]
+    assert records_after(tagged, usage(2)) == records_after() == [(4,)]
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, land, store_dir):
+    for run_id in range(4):
+        data = land(job_runs=[job_run(run_id, 5)])
+    stream_job_run_feed(spark, data, store_dir, Pace(batches=1, files_per_batch=2))
+    assert len(list(Path(store_dir, "live_job_run_events").glob("changes_*"))) == 2
+
+
 def test_an_earlier_poll_moves_a_query_out_of_its_minute(spark, land, store_dir):
     land(query_history=[query("q", 0, 70, polled=200, status="FAILED")])
     data = land(query_history=[query("q", 0, 10, polled=100)])
@@ -111,30 +133,44 @@ def test_many_small_batches_outlast_compaction(spark, land, monkeypatch):
     assert_matches_sql(rates, data, expected_sql.statement("stream_query_rates"))
 
 
-def test_a_watermark_drops_copies_and_rows_that_are_too_late(spark, land, store_dir):
+def test_a_watermark_drops_copies_and_keeps_what_it_cannot_count(spark, land, store_dir):
     def load_after(*snapshots: dict) -> list[tuple]:
         data = land(query_history=list(snapshots))
         load = stream_warehouse_load(spark, data, store_dir, allowed_lateness=HOUR)
         return values(load, "bucket_start", "queries", "total_seconds")
 
-    recent = query("recent", 36_000, 36_002)
-    assert load_after(query("early", 0, 1), recent) == [(at(0), 1, 1.0), (at(36_000), 1, 2.0)]
-    assert load_after(recent, query("too late", 0, 5), query("in time", 35_000, 36_001)) == [
+    seen = partial(query, polled=40_000)
+    recent, next_year = seen("recent", 36_000, 36_002), seen("next year", 0, 400 * 86_400)
+    first = load_after(seen("early", 0, 1), recent, next_year)
+    assert first == [(at(0), 1, 1.0), (at(36_000), 1, 2.0)]
+    late = [seen("too late", 32_400, 32_402), seen("just in time", 32_402, 32_403)]
+    assert load_after(recent, *late, seen("in time", 35_000, 36_001)) == [
         (at(0), 1, 1.0),
+        (at(32_400), 1, 1.0),
         (at(36_000), 2, 1003.0),
     ]
+    assert values(Store(spark, store_dir).read(UNCOUNTED_QUERIES), "query_id", "reason") == [
+        ("next year", "ends_after_its_poll"),
+        ("too late", "too_late"),
+    ]
 
 
-def test_quiet_updates_are_written_once_and_stalled_ones_are_marked(spark, land, store_dir):
+def test_updates_are_pending_then_settle_and_can_still_be_corrected(spark, land, store_dir):
     def settled_after(*events: dict) -> list[tuple]:
         data = land(flow_events=list(events))
-        updates = stream_settled_updates(spark, data, store_dir, Pace(), HOUR, HOUR)
-        return values(updates, "update_id", "duration", "is_stalled")
+        updates = stream_settled_updates(spark, data, store_dir, Pace(), HOUR)
+        return values(updates, "update_id", "duration", "is_pending", "is_stalled")
 
-    assert settled_after(update_event(9, "COMPLETED", "done"), update_event(0, None, "stuck")) == []
+    early = [update_event(9, "COMPLETED", "done"), update_event(0, None, "slow")]
+    assert settled_after(*early) == [("slow", None, True, False)]
     assert settled_after(update_event(1, None, "done"), update_event(9000, None, "young")) == [
-        ("done", 8000, False),
-        ("stuck", None, True),
+        ("done", 8000, False, False),
+        ("slow", None, False, True),
+        ("young", None, True, False),
+    ]
+    assert settled_after(update_event(93_600, "COMPLETED", "slow"))[1:] == [
+        ("slow", 93_600_000, True, False),
+        ("young", None, False, True),
     ]
 
 
