@@ -17,10 +17,13 @@ from meterwell.catalog import all_queries
 from meterwell.plans.billing.daily_run import OPTIONAL_REPORTS, daily_billing_run
 from meterwell.plans.collector import FEEDS, collect
 from meterwell.plans.dashboards.custom import custom_event_report, panels_from_json
+from meterwell.plans.logs.table import collect_log_files
+from meterwell.plans.spark_apps.response_collection import collect_response_files
 from meterwell.plans.steps import StepsFailed
 from meterwell.session import build_session
-from meterwell.settings import BillingScope, Collection, Days, InvalidSettings, require
+from meterwell.settings import BillingScope, Collection, Days, InvalidSettings, Timing, require
 from meterwell.sources.response_files import ingest_response_files
+from meterwell.sources.tables import read_table
 from meterwell.streaming.runner import Pace
 
 
@@ -52,6 +55,12 @@ def _tag(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _timing(text: str) -> tuple[str, Timing]:
+    feed, spans = _tag(text)
+    lookback, lag = map(_seconds, spans.split(","))
+    return feed, Timing(lookback or None, lag)
+
+
 def _list(_options: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
@@ -76,8 +85,21 @@ def _collect(options: argparse.Namespace) -> None:
         tags=dict(options.tags),
         replay=options.now is not None,
     )
+    spark, timings = _session(options), dict(options.timing)
+    collect(spark, options.data, options.store, collection, options.feeds, options.overlap, timings)
+
+
+def _samples(options: argparse.Namespace) -> None:
+    spark, now = _session(options), _utc_now()
+    resources = read_table(spark, options.data, "resource_list")
+    collection = Collection(now, now, tags=dict(options.tags))
+    collect_response_files(spark, options.files, resources, options.store, collection)
+
+
+def _logs(options: argparse.Namespace) -> None:
     spark = _session(options)
-    collect(spark, options.data, options.store, collection, options.feeds, options.overlap)
+    resources = read_table(spark, options.data, "resource_list")
+    collect_log_files(spark, options.files, resources, options.store)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -90,20 +112,24 @@ def _stream(options: argparse.Namespace) -> None:
     all_queries()[options.name](_session(options), options.data, options.store, pace)
 
 
+def _settings(options: argparse.Namespace) -> dict[str, object]:
+    """The query parameters that were given on the command line."""
+    given = {name: getattr(options, name) for name in ("as_of", "days", "identity")}
+    given["store_dir"] = options.store
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _query(options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
-    parameters = inspect.signature(query).parameters
-    require(not options.store or "store_dir" in parameters, f"{options.name} uses no store")
-    given = {"store_dir": options.store} if options.store else {}
-    if options.as_of:
-        require("as_of" in parameters, f"{options.name} does not depend on a date")
-        given["as_of"] = options.as_of
+    query, given = all_queries()[options.name], _settings(options)
+    unknown = sorted(given.keys() - inspect.signature(query).parameters)
+    require(not unknown, f"{options.name} takes no {', '.join(unknown)}")
     _deliver(query(_session(options), options.data, **given), options)
 
 
 def _report(options: argparse.Namespace) -> None:
     panels = panels_from_json(json.loads(options.definitions.read_text(encoding="utf-8")))
-    _deliver(custom_event_report(_session(options), options.data, options.store, panels), options)
+    spark = _session(options)
+    _deliver(custom_event_report(spark, options.data, panels=panels, **_settings(options)), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -127,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         if not writes:
             one.add_argument("--output", help="write the result to this new Parquet folder")
             one.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+            one.add_argument("--as-of", type=date.fromisoformat, help="the day after the period")
+            one.add_argument("--days", type=int, help="the length of the period")
+            one.add_argument("--identity", action=argparse.BooleanOptionalAction)
         return one
 
     billing = command("billing", _billing, "refresh prices, usage and job costs", writes=True)
@@ -146,10 +175,19 @@ def _parser() -> argparse.ArgumentParser:
     collector.add_argument(
         "--overlap", type=_seconds, default="600", metavar="SECONDS", help="longest landing delay"
     )
-    collector.add_argument("--tags", nargs="+", type=_tag, default=[], metavar="KEY=VALUE")
+    collector.add_argument(
+        "--timing", nargs="+", type=_timing, default=[], metavar="FEED=LOOKBACK,LAG"
+    )
     for one in (billing, collector):
         one.add_argument("--identity", action="store_true", help="write user names and creators")
 
+    samples = command("samples", _samples, "take samples from new response files", writes=True)
+    logs = command("logs", _logs, "take records from new and grown log files", writes=True)
+    for one in (samples, logs):
+        one.add_argument("files", help="folder of the raw files")
+    for one in (collector, samples):
+        one.add_argument("--tags", nargs="+", type=_tag, default=[], metavar="KEY=VALUE")
+
     command("ingest", _ingest, "load landed JSON response files", writes=True)
 
     streams = [name for name in all_queries() if name.startswith("stream_")]
@@ -159,7 +197,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run one query", writes=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--as-of", type=date.fromisoformat, help="the day after the period")
 
     report = command("report", _report, "run reports defined in a JSON file", writes=False)
     report.add_argument("definitions", type=Path)

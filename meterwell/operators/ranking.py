@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwell.settings import require
+
+# A top list ends up in one task, so a longer one is refused.
+MAX_PLACES = 100_000
+
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows in `order`, numbered from 1 in the column `place`."""
+    require(limit <= MAX_PLACES, f"a top list has at most {MAX_PLACES} places; ask for all rows")
     best = rows.orderBy(*order).limit(limit)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 

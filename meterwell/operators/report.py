@@ -107,8 +107,17 @@ def percentile(of: str, fraction: float) -> Measure:
     return Measure("percentile", of, fraction=fraction)
 
 
-def _day_of(ms: int) -> date:
-    return date(1970, 1, 1) + timedelta(days=ms // DAY_MS)
+def _days_between(since: datetime | None, until: datetime | None, shift: int = 0) -> Days:
+    def day_of(ms: int) -> date:
+        return date(1970, 1, 1) + timedelta(days=ms // DAY_MS)
+
+    first = since and day_of(instant_ms(since) - shift)
+    return Days(first, until and day_of(instant_ms(until) - 1))
+
+
+def _between(at_ms: Column, since: datetime | None, until: datetime | None, shift: int) -> Column:
+    within = at_ms >= instant_ms(since) - shift if since else F.lit(True)
+    return within & (at_ms < instant_ms(until) - shift) if until else within
 
 
 @dataclass(frozen=True)
@@ -124,7 +133,7 @@ class Report:
             numbers them in the column `place`.
         fill_gaps: Gives every group a row for every bucket of the period.
         derived: Further columns, as expressions over the measures.
-        time: The events' time in epoch milliseconds.
+        time: The events' time in epoch milliseconds. It is evaluated only if something needs it.
     """
 
     measures: Mapping[str, Measure]
@@ -141,7 +150,7 @@ class Report:
 
     def __post_init__(self) -> None:
         closed = self.since is not None and self.until is not None
-        kinds = {measure.kind for measure in self.measures.values()}
+        kinds = self._kinds()
         require(bool(kinds), "a report needs a measure")
         require(not closed or self.since < self.until, "since must lie before until")
         require(self.bucket is None or span_ms(self.bucket) > 0, "a bucket must have a length")
@@ -169,8 +178,7 @@ class Report:
         """The UTC days of `event_ms` outside which no event matters."""
         if self.time != "event_ms":
             return Days()
-        first = self.since and _day_of(instant_ms(self.since) - max(self._shifts().values()))
-        return Days(first, self.until and _day_of(instant_ms(self.until) - 1))
+        return _days_between(self.since, self.until, max(self._shifts().values()))
 
     def run(self, events: DataFrame) -> DataFrame:
         rows = self._rows(events)
@@ -189,6 +197,9 @@ class Report:
             *(F.expr(formula).alias(name) for name, formula in (self.derived or {}).items()),
         )
 
+    def _kinds(self) -> set[str]:
+        return {measure.kind for measure in self.measures.values()}
+
     def _shifts(self) -> dict[str, int]:
         """How far back each period lies, by the prefix of its columns."""
         return {"": 0, **({"earlier_": span_ms(self.compare_with)} if self.compare_with else {})}
@@ -202,8 +213,12 @@ class Report:
 
     def _rows(self, events: DataFrame) -> DataFrame:
         """The events once for each period they fall in, with earlier ones moved forward in time."""
-        at_ms = F.expr(self.time)
-        periods = {shift: self._in_period(at_ms, shift) for shift in self._shifts().values()}
+        is_timed = self.bucket or self.since or self.until or "latest" in self._kinds()
+        at_ms = F.expr(self.time if is_timed else "0L")
+        periods = {
+            shift: _between(at_ms, self.since, self.until, shift)
+            for shift in self._shifts().values()
+        }
         rows = events.where(self.where).where(reduce(or_, periods.values()))
         shifts = F.array_compact(F.array(*(F.when(periods[shift], shift) for shift in periods)))
         rows = rows.withColumn("_shift", F.explode(shifts) if self.compare_with else F.lit(0))
@@ -216,10 +231,6 @@ class Report:
             "_bucket_ms", floor_to(F.col("_at_ms") - origin, span_ms(self.bucket)) + origin
         )
 
-    def _in_period(self, at_ms: Column, shift: int) -> Column:
-        within = at_ms >= instant_ms(self.since) - shift if self.since else F.lit(True)
-        return within & (at_ms < instant_ms(self.until) - shift) if self.until else within
-
     def _aggregate(
         self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[Measure, int]]
     ) -> DataFrame:
@@ -269,16 +280,20 @@ class Listing:
     """Single events: the `limit` with the greatest `rank_by`, numbered in the column `place`.
 
     `columns` are names or expressions ending in `AS name`. By default the newest come first, and
-    ties go by the listed columns.
+    ties go by the listed columns. With a `limit` of None, all events are listed, in no order and
+    without places. `since` and `until` are a period of `event_ms`, as in a report.
     """
 
     columns: Sequence[str]
     where: str = "true"
     rank_by: str = "event_ms"
-    limit: int = 100
+    limit: int | None = 100
+    since: datetime | None = None
+    until: datetime | None = None
 
     def __post_init__(self) -> None:
-        require(bool(self.columns) and self.limit > 0, "a listing needs columns and a limit")
+        require(bool(self.columns), "a listing needs columns")
+        require(self.limit is None or self.limit > 0, "limit must be positive")
 
     @property
     def value_columns(self) -> list[str]:
@@ -290,9 +305,13 @@ class Listing:
 
     @property
     def days(self) -> Days:
-        return Days()
+        return _days_between(self.since, self.until)
 
     def run(self, events: DataFrame) -> DataFrame:
-        rows = events.where(self.where).selectExpr(f"{self.rank_by} AS _rank", *self.columns)
+        in_period = _between(F.col("event_ms"), self.since, self.until, 0)
+        rows = events.where(self.where).where(in_period)
+        if self.limit is None:
+            return rows.selectExpr(*self.columns)
+        rows = rows.selectExpr(f"{self.rank_by} AS _rank", *self.columns)
         shown = rows.columns[1:]
         return top(rows, [F.desc("_rank"), *shown], self.limit).select("place", *shown)

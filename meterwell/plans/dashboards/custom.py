@@ -3,83 +3,96 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwell.functions.times import midnight
 from meterwell.operators import report
 from meterwell.operators.report import Listing, Measure, Report
 from meterwell.plans.dashboards.event_sources import EventSources
-from meterwell.plans.dashboards.panels import Panel, run_panels
-from meterwell.settings import DEFAULT_NOW, InvalidSettings
+from meterwell.plans.dashboards.panels import Panel, run_panels, within
+from meterwell.settings import DEFAULT_AS_OF, Days, InvalidSettings
 
 _DAY, _WEEK = timedelta(days=1), timedelta(weeks=1)
 
-# One report for each kind of event, as a starting point for a team's own.
-WEEKLY_OVERVIEW = {
-    "costliest_skus": Panel(
-        "priced_usage",
-        Report(
-            {"list_cost": report.total("list_cost"), "workspaces": report.unique("workspace_id")},
-            facets=["sku_name"],
-            since=DEFAULT_NOW - _WEEK,
-            until=DEFAULT_NOW,
-            compare_with=_WEEK,
-            top=5,
+
+def weekly_overview(as_of: date = DEFAULT_AS_OF) -> dict[str, Panel]:
+    """One report for each kind of event, as a starting point for a team's own."""
+    week = {"since": midnight(as_of) - _WEEK, "until": midnight(as_of)}
+    return {
+        "costliest_skus": Panel(
+            "priced_usage",
+            Report(
+                {
+                    "list_cost": report.total("list_cost"),
+                    "workspaces": report.unique("workspace_id"),
+                },
+                facets=["sku_name"],
+                **week,
+                compare_with=_WEEK,
+                top=5,
+            ),
         ),
-    ),
-    "run_outcomes": Panel(
-        "job_run_events",
-        Report(
-            {
-                "runs": report.count(),
-                "unsuccessful_percent": report.percentage("termination_code != 'SUCCESS'"),
-            },
-            where="event = 'complete'",
-            facets=["trigger_type"],
-            bucket=_DAY,
-            since=DEFAULT_NOW - _WEEK,
-            until=DEFAULT_NOW,
-            fill_gaps=True,
+        "run_outcomes": Panel(
+            "job_run_events",
+            Report(
+                {
+                    "runs": report.count(),
+                    "unsuccessful_percent": report.percentage("termination_code != 'SUCCESS'"),
+                },
+                where="event = 'complete'",
+                facets=["trigger_type"],
+                bucket=_DAY,
+                **week,
+                fill_gaps=True,
+            ),
         ),
-    ),
-    "update_durations": Panel(
-        "update_events",
-        Report(
-            {"mean_ms": report.mean("duration"), "latest_ms": report.latest("duration")},
-            where="event = 'complete'",
-            facets=["pipeline_name"],
+        "update_durations": Panel(
+            "update_events",
+            Report(
+                {"mean_ms": report.mean("duration"), "latest_ms": report.latest("duration")},
+                where="event = 'complete'",
+                facets=["pipeline_name"],
+            ),
         ),
-    ),
-    "busiest_warehouses": Panel(
-        "query_events",
-        Report(
-            {"per_second": report.per_second(), "slowest_ms": report.maximum("duration")},
-            facets=["warehouse_name"],
-            bucket=_DAY,
-            top=3,
+        "busiest_warehouses": Panel(
+            "query_events",
+            Report(
+                {"per_second": report.per_second(), "slowest_ms": report.maximum("duration")},
+                facets=["warehouse_name"],
+                bucket=_DAY,
+                top=3,
+            ),
         ),
-    ),
-    "stage_durations": Panel(
-        "spark_stage_events",
-        Report(
-            {"stages": report.count(), "p90_ms": report.percentile("duration", 0.9)},
-            where="event = 'complete'",
-            facets=["status", "job_id IS NOT NULL AS launched_by_job"],
+        "stage_durations": Panel(
+            "spark_stage_events",
+            Report(
+                {"stages": report.count(), "p90_ms": report.percentile("duration", 0.9)},
+                where="event = 'complete'",
+                facets=["status", "job_id IS NOT NULL AS launched_by_job"],
+            ),
         ),
-    ),
-}
+    }
 
 
 def custom_event_report(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    panels: Mapping[str, Panel] = WEEKLY_OVERVIEW,
+    panels: Mapping[str, Panel] | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
 ) -> DataFrame:
-    """Run user-defined reports over any event sources, giving one row per figure."""
-    return run_panels(panels, EventSources(spark, data_dir, store_dir))
+    """Run user-defined reports over any event sources, giving one row per figure.
+
+    A report without a period of its own covers the `days` days before `as_of`, or else everything.
+    """
+    panels = weekly_overview(as_of or DEFAULT_AS_OF) if panels is None else panels
+    sources = EventSources(spark, data_dir, store_dir, identity)
+    return run_panels(within(panels, Days.period(as_of, days)), sources)
 
 
 def panels_from_json(definitions: Mapping[str, Mapping[str, Any]]) -> dict[str, Panel]:

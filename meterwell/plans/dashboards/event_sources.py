@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions import links
-from meterwell.functions.log_formats import path_ids
+from meterwell.functions.log_formats import is_from_driver_host, path_ids
 from meterwell.functions.times import DAY_MS, epoch_ms
 from meterwell.operators import enrichment
 from meterwell.operators.lifecycle import open_entities
-from meterwell.plans.billing import job_costs, pricing
+from meterwell.plans.billing import job_costs, pricing, rollups
 from meterwell.plans.billing.job_definitions import with_job_name
 from meterwell.plans.billing.usage import usage_events
 from meterwell.plans.dataflows import feeds as dataflows
@@ -20,13 +22,15 @@ from meterwell.plans.events import stamped
 from meterwell.plans.job_runs import feeds as job_runs
 from meterwell.plans.logs import records as logs
 from meterwell.plans.logs import reports as log_reports
+from meterwell.plans.logs.table import CLUSTER_LOGS
 from meterwell.plans.spark_apps import feeds as spark_apps
 from meterwell.plans.spark_apps import resource_reports, samples, work
 from meterwell.plans.sql_queries import feed as sql_queries
 from meterwell.settings import BillingScope, Collection, Days, require_known
+from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.responses import parse_responses
 from meterwell.sources.store import Store
-from meterwell.sources.tables import read_table
+from meterwell.sources.tables import read_table, read_tables
 
 # Display columns, each added to the sources that have the columns it is made of.
 _DISPLAY_COLUMNS = {
@@ -38,22 +42,68 @@ _DISPLAY_COLUMNS = {
     "query_link": (links.query_link, {"workspace_url", "warehouse_id", "query_id"}),
 }
 
+# The columns that name people, with their types.
+_IDENTITY_COLUMNS = {
+    **dict.fromkeys(["user_id", "executed_as_user_id"], "bigint"),
+    **dict.fromkeys(["user_name", "executed_as_user_name", "run_as"], "string"),
+    **dict.fromkeys(["cluster_creator", "cluster_single_user_name", "warehouse_creator"], "string"),
+}
+
+# The time of a stored row is in the first of these columns that its table has.
+_TIME_COLUMNS = (
+    "event_ms", "usage_start_ms", "query_end_time_ms", "minute_ms", "bucket_start", "log_time",
+    "usage_date", "creation_ms", "queue_ms", "change_time", "price_start_ms", "started_ms",
+    "polled_at",
+)
+
+# The sources that are stored as parts of the job cost table, and the day that each is filed under.
+_COST_REPORTS = {
+    "daily_run_costs": (job_costs.PER_RUN, "usage_date"),
+    "daily_job_costs": (job_costs.PER_JOB, "usage_date"),
+    "daily_failures": (job_costs.FAILURES, "usage_date"),
+    "repairs": (job_costs.REPAIRS, "last_day"),
+}
+_STORED_IN = {
+    **{name: report.table for name, (report, _) in _COST_REPORTS.items()},
+    **dict.fromkeys(["log_records", "listener_events"], CLUSTER_LOGS),
+}
+
 
 def _day_ms(day: str) -> Column:
     return F.unix_date(day).cast("bigint") * DAY_MS
 
 
-class DerivedEvents:
-    """One method per event source, which derives it from the landed tables.
+def _located(rows: DataFrame, resources: DataFrame, event_ms: Column) -> DataFrame:
+    return enrichment.with_workspace_and_cluster(rows.withColumn("event_ms", event_ms), resources)
 
-    Billing sources cover `scope`, and the others what `collection` would collect.
-    """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, collection: Collection, scope: BillingScope
-    ) -> None:
+def _described_records(records: DataFrame, resources: DataFrame) -> DataFrame:
+    """A log record without a time of its own has that of its collection."""
+    records = records.withColumn("is_driver", is_from_driver_host()).withColumns(path_ids())
+    return _located(records, resources, epoch_ms(F.coalesce("log_time", "collected_at")))
+
+
+def _described_listener_events(lines: DataFrame, resources: DataFrame) -> DataFrame:
+    return _located(log_reports.listener_events(lines), resources, epoch_ms("collected_at"))
+
+
+def _timed(table: DataFrame, days: Days) -> DataFrame:
+    """A stored table's partitions of `days`, with `event_ms`; null if it has no time."""
+    kinds = dict(table.dtypes)
+    as_ms = {"bigint": F.col, "date": _day_ms, "timestamp_ntz": epoch_ms}
+    times = (as_ms[kinds[name]](name) for name in _TIME_COLUMNS if name in kinds)
+    # Statement events are filed under the day of their poll, which is not that of their time.
+    day = "event_date" if "event_ms" in kinds else "usage_date"
+    table = table.where(days.include(day)) if day in kinds else table
+    return table.withColumn("event_ms", next(times, F.lit(None).cast("bigint")))
+
+
+class DerivedEvents:
+    """One method per event source, which derives at least its events of `days`."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, days: Days) -> None:
         self._spark, self._data_dir = spark, data_dir
-        self._collection, self._scope = collection, scope
+        self._collection, self._scope = Collection.covering(days, identity=True), BillingScope(days)
         self._resources = self._table("resource_list")
 
     def priced_usage(self) -> DataFrame:
@@ -63,19 +113,16 @@ class DerivedEvents:
         )
 
     def described_usage(self) -> DataFrame:
-        return usage_events(self.priced_usage(), self._table("job_versions"), self._resources)
+        return usage_events(self.priced_usage(), self._table("job_versions"), self._resources, True)
 
     def daily_usage_by_compute(self) -> DataFrame:
-        totals = (
-            self.priced_usage()
-            .groupBy(
-                "usage_date", "sku_name", "usage_metadata.cluster_id", "usage_metadata.warehouse_id"
-            )
-            .agg(*pricing.usage_totals())
-            .withColumn("event_ms", _day_ms("usage_date"))
-        )
-        totals = enrichment.with_cluster(totals, self._resources)
-        return enrichment.with_warehouse(totals, self._resources)
+        totals = rollups.daily_usage_by_compute(self.priced_usage(), self._resources)
+        return totals.withColumn("event_ms", _day_ms("usage_date"))
+
+    def daily_job_spend(self) -> DataFrame:
+        versions = self._table("job_versions")
+        totals = rollups.daily_job_spend(self.priced_usage(), versions, self._resources, True)
+        return totals.withColumn("event_ms", _day_ms("usage_date"))
 
     def daily_run_costs(self) -> DataFrame:
         return self._of_jobs(job_costs.daily_run_costs(self._job_costs()))
@@ -136,16 +183,13 @@ class DerivedEvents:
 
     def host_samples(self) -> DataFrame:
         hosts = resource_reports.host_samples(self._table("api_responses"))
-        return self._located(hosts, F.col("sample_ms"))
+        return _located(hosts, self._resources, F.col("sample_ms"))
 
     def log_records(self) -> DataFrame:
-        records = logs.log_records(self._table("log_lines"))
-        records = records.withColumn("is_driver", ~F.col("log_type").rlike("^(executor|worker)-"))
-        return self._located(records.withColumns(path_ids()), epoch_ms("log_time"))
+        return _described_records(logs.log_records(self._table("log_lines")), self._resources)
 
     def listener_events(self) -> DataFrame:
-        events = log_reports.listener_events(self._table("log_lines"))
-        return self._located(events, epoch_ms("collected_at"))
+        return _described_listener_events(self._table("log_lines"), self._resources)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
@@ -165,7 +209,10 @@ class DerivedEvents:
         return derive(self._table(table), self._resources, self._collection)
 
     def _summary(self, derive: Callable[..., DataFrame], table: str) -> DataFrame:
-        return self._feed(derive, table).withColumn("event_ms", F.lit(self._collection.now_ms))
+        """The counts that a collection at the last moment of the days would have made."""
+        last = replace(self._collection, cursor=self._collection.now, replay=True)
+        counts = derive(self._table(table), self._resources, last)
+        return counts.withColumn("event_ms", F.lit(last.now_ms - 1))
 
     def _spark_jobs(self) -> DataFrame:
         return work.read_jobs(self._spark, self._data_dir)
@@ -177,10 +224,6 @@ class DerivedEvents:
     def _responses(self, endpoint: str) -> DataFrame:
         return parse_responses(self._table("api_responses"), endpoint)
 
-    def _located(self, rows: DataFrame, event_ms: Column) -> DataFrame:
-        timed = rows.withColumn("event_ms", event_ms)
-        return enrichment.with_workspace_and_cluster(timed, self._resources)
-
 
 DERIVED_SOURCES = [name for name in vars(DerivedEvents) if not name.startswith("_")]
 
@@ -195,7 +238,8 @@ OPEN_SOURCES = {
 class EventSources:
     """Sets of events by name, each with its time in `event_ms`.
 
-    A table of that name in `store_dir` is read from there. Any other source is derived.
+    Every table in `store_dir` is a source. A source that the store does not hold is derived from
+    the landed tables. Without `identity`, the columns that name people are null.
     """
 
     def __init__(
@@ -203,33 +247,64 @@ class EventSources:
         spark: SparkSession,
         data_dir: str,
         store_dir: str | None = None,
-        collection: Collection = Collection(identity=True),
+        identity: bool = False,
     ) -> None:
-        self.spark, self._data_dir, self._collection = spark, data_dir, collection
+        self.spark, self._data_dir, self._identity = spark, data_dir, identity
         self._store = Store(spark, store_dir) if store_dir else None
 
     def is_stored(self, name: str) -> bool:
-        return self._store is not None and self._store.exists(name)
+        return self._store is not None and self._store.exists(_STORED_IN.get(name, name))
 
     def read(self, name: str, days: Days = Days()) -> DataFrame:
         """A source's events. Those outside `days` are left unread where partitions allow it."""
         if name in OPEN_SOURCES:
             source, keys = OPEN_SOURCES[name]
-            return open_entities(self.read(source), keys)
+            return open_entities(self.read(source, Days(first=days.first)), keys)
         events = self._stored(name, days) if self.is_stored(name) else self._derived(name, days)
         held = set(events.columns)
-        return events.withColumns(
-            {column: make() for column, (make, needs) in _DISPLAY_COLUMNS.items() if needs <= held}
-        )
+        shown = {name: make() for name, (make, needs) in _DISPLAY_COLUMNS.items() if needs <= held}
+        if self._identity:
+            return events.withColumns(shown)
+        people = held & _IDENTITY_COLUMNS.keys()
+        hidden = {name: F.lit(None).cast(_IDENTITY_COLUMNS[name]) for name in people}
+        return events.withColumns(shown | hidden).drop("identity_metadata")
 
     def _derived(self, name: str, days: Days) -> DataFrame:
         require_known("event source", [name], [*DERIVED_SOURCES, *OPEN_SOURCES])
-        events = DerivedEvents(self.spark, self._data_dir, self._collection, BillingScope(days))
-        return getattr(events, name)()
+        return getattr(DerivedEvents(self.spark, self._data_dir, days), name)()
 
     def _stored(self, name: str, days: Days) -> DataFrame:
-        """A feed's table is read by the feed's own schema, so it may still be empty."""
+        if name in _COST_REPORTS:
+            report, day = _COST_REPORTS[name]
+            costs = report.read(self._store).where(days.include(day))
+            return costs.withColumn("event_ms", _day_ms(day))
+        if name in _STORED_IN:
+            return self._stored_logs(name)
         if name not in DERIVED_SOURCES:
+            return _timed(self._table(name), days)
+        # The source's own schema serves a table that is still empty, or has no identity columns.
+        shape = self._derived(name, days)
+        is_rollup = "usage_date" in shape.columns
+        shape = shape.drop("event_ms") if is_rollup else stamped(shape, Collection())
+        return _timed(self._store.read(name, shape.schema), days)
+
+    def _stored_logs(self, name: str) -> DataFrame:
+        lines, resources = read_tables(self.spark, self._data_dir, "log_lines", "resource_list")
+        records = self._store.read(CLUSTER_LOGS, logs.log_records(lines).schema)
+        if name == "log_records":
+            return _described_records(records, resources)
+        lines = records.where("log_type = 'spark-eventlog'").selectExpr(
+            *logs.LINE, "workspace_id", "true AS is_driver", "collected_at", "message AS line"
+        )
+        return _described_listener_events(lines, resources)
+
+    def _table(self, name: str) -> DataFrame:
+        """Any stored table. A partitioned one that has never had a row has no columns either."""
+        if keyed := KeyedTable.open(self._store, name):
+            return keyed.read()
+        try:
             return self._store.read(name)
-        schema = stamped(self._derived(name, days), self._collection).schema
-        return self._store.read(name, schema).where(days.include("event_date"))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.range(0).drop("id")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.functions.times import midnight
 from meterwell.operators.report import Listing, Report
 from meterwell.plans.dashboards.event_sources import EventSources
 from meterwell.session import concurrently
@@ -25,6 +27,17 @@ class Panel:
     view: Report | Listing
 
 
+def within(panels: Mapping[str, Panel], days: Days) -> dict[str, Panel]:
+    """The panels, with `days` as the period of those that have none of their own."""
+    since = days.first and midnight(days.first)
+    until = days.last and midnight(days.last + timedelta(days=1))
+
+    def dated(view: Report | Listing) -> Report | Listing:
+        return view if view.since or view.until else replace(view, since=since, until=until)
+
+    return {title: Panel(panel.source, dated(panel.view)) for title, panel in panels.items()}
+
+
 def run_panels(panels: Mapping[str, Panel], sources: EventSources) -> DataFrame:
     """All panels' results, with one row per figure.
 
@@ -51,7 +64,7 @@ def _prepare(sources: EventSources, name: str, panels: Mapping[str, Panel]) -> D
     events = sources.read(name, Days.spanning(view.days for view in views))
     if len(views) == 1 or sources.is_stored(name):
         return events
-    text = " ".join(expression for view in views for expression in view.expressions).lower()
+    text = " ".join(["event_ms", *(text for view in views for text in view.expressions)]).lower()
     mentioned = [column for column in events.columns if re.search(rf"\b{column}\b", text)]
     return Store(sources.spark).replace(name, events.select(*mentioned))
 

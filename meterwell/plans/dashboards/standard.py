@@ -1,4 +1,9 @@
-"""The ready-made dashboards. Each panel is an ordinary report that can be copied and changed."""
+"""The ready-made dashboards. Each panel is an ordinary report that can be copied and changed.
+
+All take the same settings. They read what `store_dir` holds and derive the rest, cover the `days`
+days before `as_of`, and name people only with `identity`. The two cost dashboards always have a
+period. The others cover everything unless they are given one.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +27,8 @@ from meterwell.operators.report import (
     unique,
 )
 from meterwell.plans.dashboards.event_sources import EventSources
-from meterwell.plans.dashboards.panels import Panel, run_panels
-from meterwell.settings import DEFAULT_AS_OF
+from meterwell.plans.dashboards.panels import Panel, run_panels, within
+from meterwell.settings import DEFAULT_AS_OF, Days
 
 MINUTE, HOUR, DAY, WEEK = (timedelta(**{unit: 1}) for unit in ("minutes", "hours", "days", "weeks"))
 
@@ -39,9 +44,9 @@ def _listing(source: str, *columns: str, **options) -> Panel:
     return Panel(source, Listing(columns, **options))
 
 
-def consumption_panels(as_of: date = DEFAULT_AS_OF) -> dict[str, Panel]:
+def consumption_panels(as_of: date = DEFAULT_AS_OF, days: int = 31) -> dict[str, Panel]:
     until = midnight(as_of)
-    month = partial(_report, "daily_usage_by_compute", since=until - 31 * DAY, until=until)
+    month = partial(_report, "daily_usage_by_compute", since=until - days * DAY, until=until)
     breakdowns = {
         "sku": ("sku_name", "true"),
         "cluster": ("cluster_name", "NOT startswith(cluster_name, 'job')"),
@@ -60,24 +65,39 @@ def consumption_panels(as_of: date = DEFAULT_AS_OF) -> dict[str, Panel]:
     }
 
 
-def job_cost_panels(as_of: date = DEFAULT_AS_OF) -> dict[str, Panel]:
+def job_cost_panels(as_of: date = DEFAULT_AS_OF, days: int = 31) -> dict[str, Panel]:
     until = midnight(as_of)
-    month = partial(_report, since=until - 31 * DAY, until=until)
-    week = partial(_report, "daily_job_costs", since=until - WEEK, until=until, compare_with=WEEK)
+    month = partial(_report, since=until - days * DAY, until=until)
+    week = partial(_report, since=until - WEEK, until=until, compare_with=WEEK)
     job = ("workspace_id", "workspace_name", "job_id", "job_name")
     cost = {"list_cost": total("list_cost")}
     last_seen = {"last_seen_ms": maximum("last_seen_ms")}
     return {
-        "total": month("daily_job_costs", cost, compare_with=61 * DAY),
+        "total": month("daily_job_spend", cost, compare_with=61 * DAY),
         "weekly_by_workspace": week(
-            cost, "workspace_name", since=until - 13 * WEEK, compare_with=26 * WEEK, bucket=WEEK
+            "daily_job_spend",
+            cost,
+            "workspace_name",
+            since=until - 13 * WEEK,
+            compare_with=26 * WEEK,
+            bucket=WEEK,
         ),
         "top_spenders": month(
-            "daily_job_costs", cost, "job_name", "workspace_name", "run_as", top=20
+            "daily_job_spend",
+            cost,
+            "job_name", "workspace_name", "run_as",
+            where="workspace_id IS NOT NULL AND job_id IS NOT NULL",
+            top=20,
+        ),
+        "this_week": week(
+            "daily_job_costs", cost, "job_name", "workspace_name", bucket=DAY, top=20
         ),
-        "this_week": week(cost, "job_name", "workspace_name", bucket=DAY, top=20),
         "weekly_growth": week(
-            cost, *job, top=100, derived={"growth": "list_cost - earlier_list_cost"}
+            "daily_job_costs",
+            cost,
+            *job,
+            top=100,
+            derived={"growth": "list_cost - earlier_list_cost"},
         ),
         "costliest_jobs": month(
             "daily_job_costs", {**cost, "runs": latest("runs"), **last_seen}, *job, top=100
@@ -182,7 +202,7 @@ def job_run_panels() -> dict[str, Panel]:
     return {
         "active": _report("job_run_summaries", active, "workspace"),
         "open_runs": _listing(
-            "open_job_runs", "workspace", "run_id", "run_name", "start_ms", "run_link"
+            "open_job_runs", "workspace", "run_id", "run_name", "start_ms", "run_link", limit=None
         ),
         "run_duration": daily("job_run_events", _SECONDS, "run_name"),
         "task_duration": daily("task_run_events", _SECONDS, "run_name", "task_key"),
@@ -202,6 +222,7 @@ def job_run_panels() -> dict[str, Panel]:
             "workspace", "cluster_name", "app_name", "description", "spark_job_id", "duration",
             "job_id", "task_run_id", "task_link",
             where=f"{_COMPLETE} AND task_run_id IS NOT NULL",
+            limit=None,
         ),
     }
 
@@ -216,7 +237,7 @@ def dataflow_panels() -> dict[str, Panel]:
         "active": _report(
             "dataflow_summaries", {name: latest(name) for name in states}, "workspace"
         ),
-        "open_updates": _listing("open_updates", *update, "creation_ms", "update_link"),
+        "open_updates": _listing("open_updates", *update, "creation_ms", "update_link", limit=None),
         "updates": _listing("update_events", *update, "creation_ms", *outcome, where=_COMPLETE),
         "update_duration": completed("update_events", _SECONDS, *flow[:2], bucket=DAY),
         "flows": _listing(
@@ -235,6 +256,7 @@ def dataflow_panels() -> dict[str, Panel]:
             *update,
             "flow_name", "name", "dataset", "failed_records",
             where="failed_records > 0",
+            limit=None,
         ),
     }
 
@@ -332,43 +354,91 @@ def cluster_health_panels() -> dict[str, Panel]:
 
 
 def consumption_dashboard(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 31,
+    identity: bool = False,
 ) -> DataFrame:
     """A month of consumption and cost: in total, by day, and by SKU, cluster and warehouse."""
-    return run_panels(consumption_panels(as_of), EventSources(spark, data_dir))
+    panels = consumption_panels(as_of, days)
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
 def job_cost_dashboard(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 31,
+    identity: bool = False,
 ) -> DataFrame:
     """Job spend and its trend, with the costliest, most failing and most repaired jobs."""
-    return run_panels(job_cost_panels(as_of), EventSources(spark, data_dir))
+    panels = job_cost_panels(as_of, days)
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
-def query_dashboard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def query_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
+) -> DataFrame:
     """Health, throughput and load of SQL queries, with the latest and the worst of them."""
-    return run_panels(query_panels(), EventSources(spark, data_dir, store_dir))
+    panels = within(query_panels(), Days.period(as_of, days))
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
 def job_run_dashboard(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
 ) -> DataFrame:
     """Active, open and slow job runs, and their durations and queue times by day."""
-    return run_panels(job_run_panels(), EventSources(spark, data_dir, store_dir))
+    panels = within(job_run_panels(), Days.period(as_of, days))
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
 def dataflow_dashboard(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
 ) -> DataFrame:
     """Active and recent updates and flows, their durations and volumes, and failed expectations."""
-    return run_panels(dataflow_panels(), EventSources(spark, data_dir, store_dir))
+    panels = within(dataflow_panels(), Days.period(as_of, days))
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
-def spark_dashboard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def spark_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
+) -> DataFrame:
     """Outcomes and durations of Spark jobs, stages and tasks, and executor and cache memory."""
-    return run_panels(spark_panels(), EventSources(spark, data_dir, store_dir))
+    panels = within(spark_panels(), Days.period(as_of, days))
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))
 
 
-def cluster_health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_health_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    days: int | None = None,
+    identity: bool = False,
+) -> DataFrame:
     """CPU load of cluster nodes, and their latest log4j, event log and executor output."""
-    return run_panels(cluster_health_panels(), EventSources(spark, data_dir))
+    panels = within(cluster_health_panels(), Days.period(as_of, days))
+    return run_panels(panels, EventSources(spark, data_dir, store_dir, identity))

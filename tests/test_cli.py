@@ -44,6 +44,22 @@ def test_reports_are_read_from_a_file(spark, land, tmp_path):
     assert values(spark.read.parquet(output), "panel", "value") == [("team's latency", 3000.0)]
 
 
+def test_a_dashboard_takes_a_period_and_names_people_only_on_request(spark, land, tmp_path):
+    def users(*arguments: str) -> list[tuple]:
+        output = str(tmp_path / f"result-{len(arguments)}")
+        places = ["--data", data, "--output", output]
+        assert main(["query", "query_dashboard", *places, *arguments]) == 0
+        figures = spark.read.parquet(output)
+        figures = figures.where("panel = 'load_by_user' AND measure = 'executions'")
+        return values(figures, "get_json_object(labels, '$.user_name')")
+
+    year = 365 * 86_400
+    ends = {"last year": -year, "now": 1, "next year": year}
+    data = land(query_history=[query(name, end, end, user_name=name) for name, end in ends.items()])
+    assert users() == [(None,)] * 3
+    assert users("--identity", "--as-of", "2026-03-26", "--days", "1") == [("next year",)]
+
+
 def test_invalid_settings_end_with_a_message(spark, empty_dir, store_dir, capsys):
     assert main(["collect", "--data", empty_dir, "--store", store_dir, "--feeds", "nope"]) == 2
     assert "unknown feeds: nope" in capsys.readouterr().err

@@ -1,4 +1,3 @@
-import json
 import random
 import statistics
 from collections import defaultdict
@@ -7,15 +6,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from meterwell import expected_sql
 from meterwell.operators import report
 from meterwell.operators.report import Listing, Measure, Report
-from meterwell.plans.collector import collect
-from meterwell.plans.dashboards import standard
-from meterwell.plans.dashboards.custom import WEEKLY_OVERVIEW, custom_event_report, panels_from_json
-from meterwell.plans.dashboards.event_sources import DERIVED_SOURCES, OPEN_SOURCES, EventSources
-from meterwell.settings import Collection, Days, InvalidSettings
-from tests.comparing import assert_same_rows, run_sql
+from meterwell.plans.dashboards.custom import panels_from_json
+from meterwell.settings import Days, InvalidSettings
+from tests.comparing import assert_same_rows
 from tests.rows import at, ms, values
 
 MINUTE = timedelta(minutes=1)
@@ -120,56 +115,9 @@ def test_invalid_definitions_are_refused(definition):
         panels_from_json({"mine": {"source": "query_events", **definition}})
 
 
-@pytest.mark.parametrize(
-    ("dashboard", "panel", "measure", "statement"),
-    [
-        ("consumption", "by_sku", "quantity", "recent_quantity_by_sku"),
-        ("job_cost", "outliers", "deviation", "run_cost_deviations"),
-        ("query", "failures_by_text", "failures", "query_failures_by_text"),
-        ("job_run", "open_runs", None, "runs_without_completion"),
-        ("dataflow", "updates", None, "update_completions"),
-        ("spark", "task_duration", "mean_seconds", "mean_task_seconds"),
-        ("cluster_health", "executor_output", None, "executor_output"),
-    ],
-)
-def test_dashboards_fill_every_panel_and_agree_with_their_feeds(
-    spark, sample_dir, dashboard, panel, measure, statement
-):
-    figures = getattr(standard, f"{dashboard}_dashboard")(spark, sample_dir).collect()
-    assert {row.panel for row in figures} == set(getattr(standard, f"{dashboard}_panels")())
-    _assert_figures(figures, panel, measure, sample_dir, statement)
-
-
-def test_the_default_custom_reports_agree_with_their_feeds(spark, sample_dir):
-    figures = custom_event_report(spark, sample_dir).collect()
-    assert {row.panel for row in figures} == set(WEEKLY_OVERVIEW)
-    _assert_figures(figures, "stage_durations", "p90_ms", sample_dir, "stage_duration_percentiles")
-
-
-def _assert_figures(figures, panel: str, measure: str | None, data_dir: str, name: str) -> None:
-    """One measure of a panel has the `value` that a statement gives for each set of labels."""
-    expected = run_sql(data_dir, expected_sql.statement(name))
-    labels = expected.column_names[:-1]
-    actual = [
-        {**{label: json.loads(row.labels)[label] for label in labels}, "value": row.value}
-        for row in figures
-        if (row.panel, row.measure) == (panel, measure)
-    ]
-    assert_same_rows(actual, expected.to_pylist())
-
-
-def test_every_event_source_has_a_time(spark, odd_dir):
-    sources = EventSources(spark, odd_dir)
-    for name in [*DERIVED_SOURCES, *OPEN_SOURCES]:
-        assert ("event_ms", "bigint") in sources.read(name).dtypes, name
-    with pytest.raises(InvalidSettings):
-        sources.read("no_such_source")
-
-
-def test_a_dashboard_reads_the_collectors_tables_when_it_has_them(
-    spark, odd_dir, empty_dir, store_dir
-):
-    collect(spark, odd_dir, store_dir, Collection(identity=True), ["query_feed"])
-    stored = standard.query_dashboard(spark, empty_dir, store_dir)
-    derived = standard.query_dashboard(spark, odd_dir)
-    assert_same_rows(stored.toArrow().to_pylist(), derived.toArrow().to_pylist())
+def test_a_listing_can_be_whole_and_can_have_a_period(events):
+    many = events(*((second, "a", second) for second in range(300)))
+    whole = Listing(["value"], limit=None, since=at(10), until=at(290))
+    assert values(whole.run(many)) == [(second,) for second in range(10, 290)]
+    with pytest.raises(InvalidSettings, match="top list"):
+        Listing(["value"], limit=10**9).run(many)
