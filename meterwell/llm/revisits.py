@@ -150,7 +150,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     is_revisit = F.expr("lower(warc_type) = 'revisit' AND profile LIKE '%/server-not-modified'")
     content = F.xxhash64("target_uri", "warc_date", "headers", "payload")
-    key = F.struct("record_id", content.alias("content"))
+    key = F.concat_ws("\0", F.coalesce("record_id", F.lit("")), F.hex(content))
+    of_revisit = ("record_id", "target_uri", "headers")
 
     with Scratch(records.sparkSession) as scratch:
         captures = records.where(is_response | is_revisit).select(
@@ -158,11 +159,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "warc_date",
             is_response.alias("is_response"),
             key.alias("key"),
-            *(F.when(is_revisit, F.col(name)).alias(name) for name in ("target_uri", "headers")),
+            *(F.when(is_revisit, F.col(name)).alias(name) for name in of_revisit),
         )
         revisits = scratch.result(_with_latest_response(scratch.table(captures)))
 
-    stored = F.struct("warc_date", "headers", "payload").alias("stored")
+    stored = F.struct("record_id", "warc_date", "headers", "payload").alias("stored")
     originals = (
         records.where(is_response)
         .select(key.alias("original"), stored)
@@ -174,12 +175,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         lookup_large(revisits, originals, ["original"])
         .withColumn("outcome", _outcome())
         .select(
-            "key.record_id",
+            "record_id",
             "target_uri",
             F.nullif("url", F.lit("")).alias("canonical_url"),
             "warc_date",
             "outcome",
-            F.col("original.record_id").alias("refers_to"),
+            F.col("stored.record_id").alias("refers_to"),
             F.col("stored.warc_date").alias("refers_to_date"),
             F.when(resolved, _merged_headers()).alias("headers"),
             F.when(resolved, F.col("stored.payload")).alias("payload"),
