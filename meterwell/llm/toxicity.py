@@ -4,8 +4,8 @@ The features say which hashed words, word pairs and pairs around a skipped word
 The first letters of each word are a feature too, so that a word is known in other inflections. Each
 weight has its own learning rate, and the L1 penalty leaves only a few hundred of two million.
 
-A null or wordless text has no features and is scored by the intercept. Without any labelled
-example every score is 0. Each row is scored on its own, so repeated rows get equal scores.
+A null or wordless text is scored by the intercept alone, and so is never toxic. Without any
+labelled example every score is 0. Each row is scored on its own, so repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ _INTERCEPT = 2 << _TABLE_BITS
 _STEM_BYTES = 4
 # The value of a pair's feature; that of a word is 1. Pairs are many and mostly chance.
 _PAIR_VALUE = 0.3
+# The intercept starts at these log-odds and can only fall, so it takes evidence to reject a text.
+_HIGHEST_INTERCEPT = -2
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,11 @@ class Ftrl:
     shard_examples: int = 10_000
 
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """The weights that follow from the state, which the paper calls z and n."""
+        """The weights of some features, the intercept last, from what the paper calls z and n."""
         beyond_penalty = pulls - np.clip(pulls, -self.l1, self.l1)
-        return -beyond_penalty / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        weights = -beyond_penalty / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        weights[-1] = min(weights[-1], 0) + _HIGHEST_INTERCEPT
+        return weights
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
