@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus
-from meterwell.llm.linking import bucket_members, later_members, with_both
+from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 
 # Lines are cut as UTF-32, where a character is found without counting those before it.
@@ -126,7 +126,7 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Fetch `lines` from their documents, and add their `shingles` and the `size` of that set."""
+    """Fetch `lines` from their documents, and add their `shingles`."""
     wanted = lines.groupBy("first.document").agg(
         F.collect_list(F.struct("node", "first")).alias("wanted")
     )
@@ -137,7 +137,6 @@ def _shingle_sets(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity)
         .select("lines", F.inline("wanted"))
         .select("node", "first", F.encode(line, "UTF-32").alias("chars"))
         .select("node", "first", _shingles(F.col("chars"), similarity).alias("shingles"))
-        .withColumn("size", F.size("shingles"))
     )
 
 
@@ -155,7 +154,8 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             similar = F.exists(F.array(shared), lambda n: n / (total - n) >= similarity.threshold)
             return with_both(pairs, candidates, "shingles").where(similar)
 
-        later = later_members(members, candidates, verify, similarity.threshold, scratch)
+        comparison = Comparison(verify, F.col("shingles"), similarity.threshold)
+        later = later_members(members, candidates, comparison, scratch)
         return scratch.result(
             lines.selectExpr("first.document", "first.line_no AS new", "NULL AS similar")
             .union(later.selectExpr("first.document", "NULL", "first.line_no"))

@@ -1,52 +1,66 @@
-"""From hash buckets to groups of similar items, in DataFrame operations alone.
+"""From hash buckets to groups of similar sets, in DataFrame operations alone.
 
-The groups are those that verifying every pair in every bucket would give, but the pairs are never
-listed. Each bucket's members are first compared with one of them. Only buckets that then still
-span several groups go on, with ever more pivots, and only pairs from different groups are tried.
-So a bucket of a million near copies costs about a million comparisons.
+No link between two members of a bucket is lost, yet a bucket's pairs are never listed:
+
+1. All members are compared with one of them. That settles a bucket of true near copies.
+2. If a few members are then outside the bucket's largest group, they are compared with the rest.
+3. If many are, as when copies differ by about the threshold, the members are dealt into new buckets
+   by their rarest shingles. This prefix filter (Xiao et al., 2008) loses nothing, and a set with
+   too many shingles of its own meets no other. The new buckets are settled by ever more pivots.
+
+Only members of different groups are ever compared, and groups are merged after every turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwell.llm.scratch import Scratch
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import lookup, lookup_large
 
+# Up to this many members outside a bucket's largest group are simply compared with all others.
+FEW_OUTSIDERS = 8
 # Each turn has this many times the pivots of the turn before.
-PIVOT_GROWTH = 16
+PIVOT_GROWTH = 64
 
-# Takes rows with the nodes `one` and `other`, and returns those whose nodes are truly similar.
-Verifier = Callable[[DataFrame], DataFrame]
+_MEMBER = ("bucket", "node", "size", "reach")
+_ROUNDING = 1e-6
 
 
-def bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row for each `node` and each of its `buckets` that it shares with another node.
+@dataclass(frozen=True)
+class Comparison:
+    """How the nodes of a table are compared.
 
-    `turn` says when a member is its bucket's pivot. It comes from a hash and the bucket's size,
-    so no bucket has to be sorted.
+    Attributes:
+        verify: Takes rows with the nodes `one` and `other`, and returns those that are similar.
+        shingles: A node's set, as an array of distinct hashes.
+        threshold: The Jaccard similarity of two sets below which `verify` never links them.
     """
+
+    verify: Callable[[DataFrame], DataFrame]
+    shingles: Column
+    threshold: float
+
+
+def bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` with each of its `buckets` that it shares, and that bucket's `leader`."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = scratch.table(
         placed.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_members"))
         .where("n_members > 1")
+        .drop("n_members")
     )
-    rank = (F.hash("node") / 2**32 + 0.5) * F.col("n_members")
-    turn = F.ceil(F.log(float(PIVOT_GROWTH), F.greatest(rank, F.lit(2))))
-    return scratch.table(
-        placed.join(shared.hint("shuffle_hash"), "bucket").select(
-            "bucket", "node", "leader", turn.alias("turn")
-        )
-    )
+    return scratch.table(placed.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of `nodes` for both ends of each pair, as `one_<column>` and `other_<column>`."""
+    """Add a column of `nodes` for both ends of a pair, as `one_<column>` and `other_<column>`."""
     for end in ("one", "other"):
         values = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
         pairs = lookup(pairs, values.hint("shuffle_hash"), [end], "inner")
@@ -54,30 +68,31 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def later_members(
-    members: DataFrame, nodes: DataFrame, verify: Verifier, threshold: float, scratch: Scratch
+    members: DataFrame, nodes: DataFrame, comparison: Comparison, scratch: Scratch
 ) -> DataFrame:
     """The nodes that are linked, directly or not, to a node with a smaller `first`.
 
-    Args:
-        members: The result of `bucket_members`.
-        nodes: For each of its nodes, the `size` of its set and a unique sort key `first`.
-        threshold: The Jaccard similarity that `verify` asks for. It bounds the ratio of two sizes.
-
-    Returns `node`, `first` and `first_of_group`.
+    `members` come from `bucket_members`, and `nodes` has a unique sort key `first` for each of
+    them. Returns `node`, `first` and `first_of_group`.
     """
     with_leader = members.where("node != leader").selectExpr("leader AS one", "node AS other")
-    roots = union_find(verify(with_leader.distinct()).select("one", "other"), scratch)
-
-    members = lookup(members, nodes.select("node", "size"), ["node"], "inner")
-    for turn in count(1):
-        members = scratch.table(_in_divided_buckets(members.where(F.col("turn") >= turn), roots))
-        last_turn = members.agg(F.max("turn")).first()[0]
-        if last_turn is not None:
-            links = verify(_pivot_pairs(members, turn, threshold))
-            merged = union_find(links.selectExpr("one_root AS one", "other_root AS other"), scratch)
-            roots = _rerooted(roots, merged, scratch)
-        if last_turn in (None, turn):
+    roots = union_find(comparison.verify(with_leader.distinct()).select("one", "other"), scratch)
+
+    unbounded = members.withColumns({"size": F.lit(0), "reach": F.lit(0)})
+    divided = scratch.table(_with_pivots(unbounded, roots, 0))
+    crowded = nodes.join(divided.where("NOT is_last_turn"), "node", "left_semi")
+    sets = scratch.table(crowded.select("node", comparison.shingles.alias("shingles")))
+    members = divided.where("is_last_turn").select(*_MEMBER)
+    members = scratch.table(members.union(_prefix_members(sets, comparison.threshold)))
+
+    for turn in count():
+        if members.isEmpty():
             break
+        members = scratch.table(_with_pivots(members, roots, PIVOT_GROWTH**turn - 1))
+        links = comparison.verify(_pivot_pairs(members))
+        merged = union_find(links.selectExpr("one_root AS one", "other_root AS other"), scratch)
+        roots = _rerooted(roots, merged, scratch)
+        members = members.where("NOT is_pivot AND NOT is_last_turn")
 
     grouped = _with_roots(nodes.select("node", "first"), roots)
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first_of_group"))
@@ -88,37 +103,77 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups, marked if theirs is the largest one."""
-    members = _with_roots(members.select("bucket", "node", "turn", "size"), roots)
+def _prefix_members(sets: DataFrame, threshold: float) -> DataFrame:
+    """Put each set in a bucket for every shingle that could be the rarest it shares with a partner.
+
+    All rarer shingles would then be its own, so the partner could have at most `reach` shingles.
+    """
+    placed = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS bucket")
+    counts = placed.groupBy("bucket").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    could_share = F.row_number().over(commonest_first)
+    reach = F.floor(could_share * (1 + threshold) / threshold - F.col("size") + _ROUNDING)
+    return (
+        lookup(placed, counts.hint("shuffle_hash"), ["bucket"], "inner")
+        .withColumn("reach", reach)
+        .where(F.col("reach") >= threshold * F.col("size") - _ROUNDING)
+        .select(*_MEMBER)
+    )
+
+
+def _with_pivots(members: DataFrame, roots: DataFrame, n_drawn: int) -> DataFrame:
+    """The members that might still link two groups, with the pivots of their bucket's next turn.
+
+    Those are the member with the most reach to spare and about `n_drawn` others, picked by a hash
+    so that no bucket has to be sorted. If there are hardly more outsiders than that, they are the
+    pivots, and the turn is the bucket's last.
+    """
+    members = _with_roots(members.select(*_MEMBER), roots)
     divided = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(
+            F.count("*").alias("n"),
+            F.min("size").alias("least_size"),
+            F.expr("max(struct(reach - size AS spare, node)) AS central"),
+        )
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, root)).root AS largest"), F.count("*").alias("n_groups"))
-        .where("n_groups > 1")
+        .agg(
+            F.sum("n").alias("n_members"),
+            F.expr("max(struct(n, root)) AS largest"),
+            F.min("least_size").alias("least_size"),
+            F.expr("max(central).node AS central"),
+        )
+        .where("n_members > largest.n")
     )
-    return lookup(members, divided, ["bucket"], "inner").selectExpr(
-        "bucket", "node", "turn", "size", "root", "root = largest AS in_largest"
+    is_drawn = f"(hash(node) / {2**32} + 0.5) * n_members < {n_drawn}"
+    return (
+        lookup_large(members, divided, ["bucket"], "inner")
+        .where("reach >= least_size")
+        .selectExpr(
+            *_MEMBER,
+            "root",
+            "root = largest.root AS in_largest",
+            f"n_members - largest.n <= {max(FEW_OUTSIDERS, n_drawn)} AS is_last_turn",
+            f"IF(is_last_turn, NOT in_largest, node = central OR {is_drawn}) AS is_pivot",
+        )
     )
 
 
-def _pivot_pairs(members: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """This turn's pivots, each with the members of other groups that have not been pivots yet.
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each pivot with the members of other groups that it can reach.
 
     `in_largest` is part of the join key, so members of a bucket's largest group never meet.
     """
-    pivots = members.where(F.col("turn") == turn).selectExpr(
+    pivots = members.where("is_pivot").selectExpr(
         "bucket",
         "explode(IF(in_largest, array(false), array(false, true))) AS in_largest",
         "node AS one",
-        "root AS one_root",
-        "size AS one_size",
+        *(f"{name} AS one_{name}" for name in ("root", "size", "reach")),
     )
     return (
         members.join(pivots.hint("merge"), ["bucket", "in_largest"])
-        .where(f"root != one_root AND (turn > {turn} OR node > one)")
-        .where(F.least("size", "one_size") / F.greatest("size", "one_size") >= threshold)
+        .where("root != one_root AND (NOT is_pivot OR node > one)")
+        .where("size <= one_reach AND one_size <= reach")
         .selectExpr("one", "node AS other", "one_root", "root AS other_root")
         .distinct()
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus
-from meterwell.llm.linking import bucket_members, later_members, with_both
+from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 from meterwell.llm.words import distinct, in_chunks, scrambled, split_words
 from meterwell.operators.joins import lookup
@@ -150,13 +150,22 @@ def _are_similar(ones: pa.Array, others: pa.Array, similarity: Similarity) -> pa
     return pa.array([jaccard(*pair) >= similarity.threshold for pair in zip(ones, others)], "bool")
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _comparison(candidates: DataFrame, similarity: Similarity) -> Comparison:
     least = similarity.least_matches()
     plausible = F.arrow_udf(lambda one, other: survive_pruning(one, other, least), "boolean")
     similar = F.arrow_udf(lambda one, other: _are_similar(one, other, similarity), "boolean")
-    signed = with_both(pairs, candidates, "signature")
-    survivors = signed.where(plausible("one_signature", "other_signature"))
-    return with_both(survivors, candidates, "text").where(similar("one_text", "other_text"))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        signed = with_both(pairs, candidates, "signature")
+        survivors = signed.where(plausible("one_signature", "other_signature"))
+        return with_both(survivors, candidates, "text").where(similar("one_text", "other_text"))
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        chunks = (_shingle_hashes(chunk, similarity.shingle_words) for chunk in in_chunks(texts))
+        return pa.array([hashes.view(np.int64) for sets in chunks for hashes in sets])
+
+    return Comparison(verify, shingles("text"), similarity.threshold)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,7 +178,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         sets = scratch.table(
             sketches.where("n_shingles > 0")
-            .groupBy("digest", F.col("n_shingles").alias("size"))
+            .groupBy("digest")
             .agg(
                 F.min(null_ids_last).alias("first"),
                 *(F.any_value(name).alias(name) for name in ("signature", "buckets")),
@@ -180,11 +189,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         proposed = sets.join(members.hint("shuffle_hash"), "node", "left_semi")
         candidates = scratch.table(
             beside_findings(docs, proposed.withColumn("document", F.col("first.document")), "inner")
-            .select("node", "first", "size", "signature", "row.text")
+            .select("node", "first", "signature", "row.text")
             .dropDuplicates(["node"])
         )
-        verify = partial(_verified, candidates=candidates, similarity=similarity)
-        later = later_members(members, candidates, verify, similarity.threshold, scratch)
+        later = later_members(members, candidates, _comparison(candidates, similarity), scratch)
         keepers = lookup(sets, later.drop("first"), ["node"]).selectExpr(
             "hex(digest) AS set_name", "nvl(first_of_group, first).document AS keeper"
         )
