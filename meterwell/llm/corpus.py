@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words_of(text: Column | str, separator: str = WHITE_SPACE_RUN) -> Column:
     """The pieces of a text between matches of `separator`. A null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")

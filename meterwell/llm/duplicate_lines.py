@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.llm.corpus import beside_findings, document_key, read_corpus
+from meterwell.llm.corpus import beside_findings, document_key, read_corpus, using
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 
@@ -62,9 +62,14 @@ def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
     return F.greatest(F.length(chars) - similarity.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
 
 
-def _shingles(chars: Column, similarity: LineSimilarity) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
-    return F.array_distinct(F.transform(starts, lambda at: _shingle_at(chars, at, similarity)))
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    """The hashes of a line's shingles, repeats included."""
+
+    def of_chars(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _shingle_at(chars, start, similarity))
+
+    return using(F.encode(line, "UTF-32"), of_chars)
 
 
 def _band_buckets(shingles: list[str], similarity: LineSimilarity) -> Column:
@@ -125,37 +130,43 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _shingle_sets(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Fetch `lines` from their documents, and add their `shingles`."""
+def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch each `line` from the document in which it first occurs."""
     wanted = lines.groupBy("first.document").agg(
         F.collect_list(F.struct("node", "first")).alias("wanted")
     )
-    line = _trimmed(F.col("lines")[F.col("first.line_no")])
     return (
         beside_findings(docs, wanted, "inner")
         .select(F.split("row.text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
-        .select("node", "first", F.encode(line, "UTF-32").alias("chars"))
-        .select("node", "first", _shingles(F.col("chars"), similarity).alias("shingles"))
+        .select("node", "first", _trimmed(F.col("lines")[F.col("first.line_no")]).alias("line"))
     )
 
 
+def _comparison(lines: DataFrame, similarity: LineSimilarity) -> Comparison:
+    def are_similar(sets: Column) -> Column:
+        either = F.size(F.array_union(sets[0], sets[1]))
+        total = F.size(sets[0]) + F.size(sets[1])
+        return using(either, lambda size: (total - size) / size >= similarity.threshold)
+
+    def set_of(line: str) -> Column:
+        return F.array_distinct(_shingles(line, similarity))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        sets = F.array(set_of("one_line"), set_of("other_line"))
+        return with_both(pairs, lines, "line").where(using(sets, are_similar))
+
+    return Comparison(verify, set_of("line"), similarity.threshold)
+
+
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `document`, the numbers of the lines that are the first of their component."""
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(_distinct_lines(docs, similarity))
         members = bucket_members(lines, scratch)
         proposed = lines.join(members.hint("shuffle_hash"), "node", "left_semi")
-        candidates = scratch.table(_shingle_sets(docs, proposed, similarity))
-
-        def verify(pairs: DataFrame) -> DataFrame:
-            shared = F.size(F.array_intersect("one_shingles", "other_shingles"))
-            total = F.size("one_shingles") + F.size("other_shingles")
-            similar = F.exists(F.array(shared), lambda n: n / (total - n) >= similarity.threshold)
-            return with_both(pairs, candidates, "shingles").where(similar)
-
-        comparison = Comparison(verify, F.col("shingles"), similarity.threshold)
-        later = later_members(members, candidates, comparison, scratch)
+        candidates = scratch.table(_with_text(docs, proposed))
+        later = later_members(members, candidates, _comparison(candidates, similarity), scratch)
         return scratch.result(
             lines.selectExpr("first.document", "first.line_no AS new", "NULL AS similar")
             .union(later.selectExpr("first.document", "NULL", "first.line_no"))

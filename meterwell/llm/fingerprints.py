@@ -8,7 +8,8 @@ which the overlap of two texts can be estimated.
 
 A paragraph is a non-empty piece of text between line feeds, and it counts as often as it occurs. A
 null text, an empty one and a null fingerprint all stand for no paragraphs: the vector of zeros.
-Nothing depends on other rows or columns. The hash is not meant to withstand an attacker.
+Texts of any length are read whole. Nothing depends on other rows or columns, so repeated rows and
+empty tables need no rule. The hash is not meant to withstand an attacker.
 """
 
 from __future__ import annotations
@@ -18,17 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.llm.corpus import using
+
 LANES = 64
 
 _LANE_DIGITS = 8
 _MODULUS = 16**_LANE_DIGITS
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _per_lane(value: Callable[[Column], Column]) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), value)
 
@@ -46,7 +44,7 @@ def _summed(text: Column | str) -> Column:
         )
 
     digests = F.transform(paragraphs(text), lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
-    return _using(digests, lambda known: _per_lane(lambda lane: lane_sum(known, lane)))
+    return using(digests, lambda known: _per_lane(lambda lane: lane_sum(known, lane)))
 
 
 def _written(vector: Column) -> Column:
@@ -62,7 +60,7 @@ def _read(written: Column | str) -> Column:
         unsigned = F.coalesce(F.conv(own, 16, 10).cast("long"), F.lit(0))
         return (unsigned + _MODULUS // 2) % _MODULUS - _MODULUS // 2
 
-    return _using(F.encode(written, "UTF-8"), lambda known: _per_lane(lambda n: value(known, n)))
+    return using(F.encode(written, "UTF-8"), lambda known: _per_lane(lambda n: value(known, n)))
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -92,7 +90,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         return F.greatest(F.coalesce(F.try_divide(shared, either), F.lit(1.0)), F.lit(0.0))
 
     lanes = F.zip_with(_read(one), _read(other), lambda a, b: F.array(a, b).cast("array<double>"))
-    return _using(lanes, coefficient)
+    return using(lanes, coefficient)
 
 
 def combined(rows: DataFrame, column: str = "fingerprint", by: tuple[str, ...] = ()) -> DataFrame:
