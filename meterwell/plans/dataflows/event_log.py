@@ -71,10 +71,17 @@ def flow_events(log: DataFrame) -> DataFrame:
     )
 
 
+def near_lookback(log: DataFrame, collection: Collection) -> DataFrame:
+    """The entries whose unparsed time may lie within the lookback, which file statistics tell."""
+    if collection.horizon is None:
+        return log
+    return log.where(may_be_at_or_after("event_time", collection.horizon))
+
+
 def due(events: DataFrame, collection: Collection) -> DataFrame:
     """The events within the lookback that are old enough for the log to be complete up to them."""
+    events = near_lookback(events, collection)
     if collection.horizon:
-        events = events.where(may_be_at_or_after("event_time", collection.horizon))
         events = events.where(F.col("event_ms") >= instant_ms(collection.horizon))
     return events.where(F.col("event_ms") <= collection.lagged_now_ms)
 

@@ -6,6 +6,8 @@ the end, so an event on the border belongs to the earlier of two collections.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +92,16 @@ def _current_flows(log: DataFrame, collection: Collection) -> DataFrame:
 
 
 def update_lifecycle(log: DataFrame, resources: DataFrame, collection: Collection) -> DataFrame:
-    """Events of the updates created or ended in the window. One never seen created gives none."""
-    updates = _current_updates(log, collection).where("creation_ms IS NOT NULL")
+    """Events of the updates created or ended in the window. One never seen created gives none.
+
+    A live collection reads only the lookback, and so takes an old update that is created once more
+    for a new one. A replay reads the whole log, and knows better.
+    """
+    seeing = replace(collection, lookback=None) if collection.replay else collection
+    created = F.col("creation_ms")
+    updates = _current_updates(log, seeing).where(
+        created.isNotNull() & collection.within_lookback(created)
+    )
     return lifecycle_events(
         with_workspace_and_cluster(updates, resources),
         start_at=_if_new("creation_ms", collection),
@@ -135,7 +145,8 @@ def dataflow_state_counts(
         rows.selectExpr("workspace_id", f"'{entity}' AS entity", "status AS state")
         for entity, rows in entities.items()
     )
-    workspaces = log.select("workspace_id").union(resources.select("workspace_id"))
+    recent = event_log.near_lookback(log, collection)
+    workspaces = recent.select("workspace_id").union(resources.select("workspace_id"))
     counts = count_states(dataflows.union(updates).union(flows), workspaces, _COUNTED_STATES)
     return with_workspace(counts, resources)
 

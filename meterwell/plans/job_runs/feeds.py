@@ -19,8 +19,9 @@ from meterwell.plans.job_runs.runs import (
     task_fields,
 )
 from meterwell.settings import Collection
+from meterwell.sources.new_files import recent_snapshots
 from meterwell.sources.store import Store
-from meterwell.sources.tables import read_tables
+from meterwell.sources.tables import read_table
 
 # A repaired run ends again, so the time is part of these keys.
 JOB_RUN_EVENTS = EventTable("job_run_events", (*RUN, "event", "event_ms"))
@@ -60,7 +61,7 @@ def _unreported(rows: DataFrame, collection: Collection) -> DataFrame:
 
 
 def _current_runs(snapshots: DataFrame, collection: Collection) -> DataFrame:
-    runs = newest_runs(collection.visible(snapshots))
+    runs = newest_runs(collection.polled_by_now(snapshots))
     return _unreported(runs.where(collection.within_lookback(F.col("start_ms"))), collection)
 
 
@@ -120,6 +121,7 @@ def run_state_counts(
     snapshots: DataFrame, resources: DataFrame, collection: Collection
 ) -> DataFrame:
     """Runs and tasks in each active state, for every workspace."""
+    snapshots = collection.visible(snapshots)
     sightings = (
         _current_runs(snapshots, collection)
         .selectExpr(
@@ -129,11 +131,18 @@ def run_state_counts(
         .selectExpr("workspace_id", "IF(position = 0, 'runs', 'tasks') AS entity", "state")
     )
     listed = resources.where("kind = 'workspace'").selectExpr("resource_id AS workspace_id")
-    workspaces = collection.visible(snapshots).select("workspace_id").union(listed)
+    workspaces = snapshots.select("workspace_id").union(listed)
     counts = count_states(sightings, workspaces, {"runs": ACTIVE_STATES, "tasks": ACTIVE_STATES})
     return with_workspace(counts, resources)
 
 
+def _inputs(
+    store: Store, table: EventTable, data_dir: str, collection: Collection
+) -> tuple[DataFrame, DataFrame, Collection]:
+    snapshots = recent_snapshots(store, table.name, data_dir, "job_runs", collection)
+    return snapshots, read_table(store.spark, data_dir, "resource_list"), collection
+
+
 def job_run_feed(
     spark: SparkSession,
     data_dir: str,
@@ -141,8 +150,9 @@ def job_run_feed(
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Append the start and complete events of job runs since the cursor; return the table."""
-    events = job_run_events(*read_tables(spark, data_dir, "job_runs", "resource_list"), collection)
-    stored = JOB_RUN_EVENTS.record(Store(spark, store_dir), events, collection)
+    store = Store(spark, store_dir)
+    events = job_run_events(*_inputs(store, JOB_RUN_EVENTS, data_dir, collection))
+    stored = JOB_RUN_EVENTS.record(store, events, collection)
     return stored.selectExpr(*_RUN_COLUMNS)
 
 
@@ -153,8 +163,9 @@ def task_run_feed(
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Append the start and complete events of task runs since the cursor; return the table."""
-    events = task_run_events(*read_tables(spark, data_dir, "job_runs", "resource_list"), collection)
-    stored = TASK_RUN_EVENTS.record(Store(spark, store_dir), events, collection)
+    store = Store(spark, store_dir)
+    events = task_run_events(*_inputs(store, TASK_RUN_EVENTS, data_dir, collection))
+    stored = TASK_RUN_EVENTS.record(store, events, collection)
     return stored.selectExpr(*_TASK_COLUMNS)
 
 
@@ -165,7 +176,6 @@ def job_run_summary(
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Append and return this collection's counts of active runs and tasks per workspace."""
-    counts = run_state_counts(
-        *read_tables(spark, data_dir, "job_runs", "resource_list"), collection
-    )
-    return JOB_RUN_SUMMARIES.record_summary(Store(spark, store_dir), counts, collection)
+    store = Store(spark, store_dir)
+    counts = run_state_counts(*_inputs(store, JOB_RUN_SUMMARIES, data_dir, collection))
+    return JOB_RUN_SUMMARIES.record_summary(store, counts, collection)

@@ -18,6 +18,7 @@ from meterwell.plans.spark_apps import rejects, work
 from meterwell.session import concurrently
 from meterwell.settings import Collection
 from meterwell.sources import schemas
+from meterwell.sources.new_files import recent_snapshots
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 
@@ -84,6 +85,7 @@ _TASK_COLUMNS = [
     *_TASK_METRICS,
 ]
 _LAUNCHER_FIELDS = [f"launcher.{name}" for name in LAUNCHER_IDS]
+_STAGES_AND_JOBS = ("spark_stages", "spark_jobs")
 
 
 def _if_new(instant: str, collection: Collection) -> Column:
@@ -168,12 +170,11 @@ def task_events(
     )
 
 
-def _jobs(spark: SparkSession, data_dir: str, collection: Collection) -> DataFrame:
-    return work.newest_jobs(collection.visible(read_table(spark, data_dir, "spark_jobs")))
-
-
-def _stage_snapshots(spark: SparkSession, data_dir: str, collection: Collection) -> DataFrame:
-    return collection.visible(read_table(spark, data_dir, "spark_stages"))
+def _snapshots(
+    store: Store, table: EventTable, data_dir: str, collection: Collection, *sources: str
+) -> list[DataFrame]:
+    recent = (recent_snapshots(store, table.name, data_dir, one, collection) for one in sources)
+    return list(map(collection.visible, recent))
 
 
 def _publish(
@@ -194,7 +195,9 @@ def spark_job_feed(
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Append the start and complete events of Spark jobs since the cursor; return the table."""
-    store, jobs = Store(spark, store_dir), _jobs(spark, data_dir, collection)
+    store = Store(spark, store_dir)
+    (polled,) = _snapshots(store, SPARK_JOB_EVENTS, data_dir, collection, "spark_jobs")
+    jobs = work.newest_jobs(polled)
     events = spark_job_events(jobs, read_table(spark, data_dir, "resource_list"), collection)
     stored = _publish(store, SPARK_JOB_EVENTS, events, rejects.rejected_jobs(jobs), collection)
     return stored.selectExpr(*_JOB_COLUMNS)
@@ -208,8 +211,9 @@ def spark_stage_feed(
 ) -> DataFrame:
     """Append the start and complete events of stage attempts since the cursor; return the table."""
     store, resources = Store(spark, store_dir), read_table(spark, data_dir, "resource_list")
-    stages = work.newest_stages(_stage_snapshots(spark, data_dir, collection))
-    events = stage_events(stages, _jobs(spark, data_dir, collection), resources, collection)
+    snapshots, jobs = _snapshots(store, STAGE_EVENTS, data_dir, collection, *_STAGES_AND_JOBS)
+    stages = work.newest_stages(snapshots)
+    events = stage_events(stages, work.newest_jobs(jobs), resources, collection)
     stored = _publish(store, STAGE_EVENTS, events, rejects.rejected_stages(stages), collection)
     return stored.selectExpr(*_STAGE_COLUMNS)
 
@@ -222,8 +226,8 @@ def spark_task_feed(
 ) -> DataFrame:
     """Append the start and complete events of Spark tasks since the cursor; return the table."""
     store, resources = Store(spark, store_dir), read_table(spark, data_dir, "resource_list")
-    snapshots = _stage_snapshots(spark, data_dir, collection)
+    snapshots, jobs = _snapshots(store, TASK_EVENTS, data_dir, collection, *_STAGES_AND_JOBS)
     stages = work.newest_stages(snapshots, tasks=F.map_values("tasks"))
-    events = task_events(stages, _jobs(spark, data_dir, collection), resources, collection)
+    events = task_events(stages, work.newest_jobs(jobs), resources, collection)
     rejected = rejects.rejected_tasks(work.newest_stages(snapshots, rejects.untimed_tasks()))
     return _publish(store, TASK_EVENTS, events, rejected, collection).selectExpr(*_TASK_COLUMNS)

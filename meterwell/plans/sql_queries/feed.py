@@ -9,9 +9,10 @@ from meterwell.operators.enrichment import described, with_warehouse, with_works
 from meterwell.operators.snapshots import newest_snapshots
 from meterwell.plans.events import EventTable
 from meterwell.settings import Collection
+from meterwell.sources.new_files import recent_snapshots
 from meterwell.sources.schemas import QUERY_METRICS
 from meterwell.sources.store import Store
-from meterwell.sources.tables import read_table, read_tables
+from meterwell.sources.tables import read_table
 
 QUERY_EVENTS = EventTable("query_events", ("query_id",), began="query_start_time_ms")
 
@@ -58,7 +59,7 @@ def read_ended_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_events(snapshots: DataFrame, resources: DataFrame, collection: Collection) -> DataFrame:
     """The queries that ended in the lagged window, which includes its start but not its end."""
     queries = (
-        ended_queries(collection.visible(snapshots))
+        ended_queries(collection.polled_by_now(snapshots))
         .where(collection.within_lookback(F.col("query_start_time_ms")))
         .where(f"query_end_time_ms >= {collection.lagged_cursor_ms}")
         .where(f"query_end_time_ms < {collection.lagged_now_ms}")
@@ -84,7 +85,8 @@ def query_feed(
 
     Returns the table. Without `collection.identity` it has no user or creator columns.
     """
-    snapshots, resources = read_tables(spark, data_dir, "query_history", "resource_list")
-    events = query_events(snapshots, resources, collection)
-    stored = QUERY_EVENTS.record(Store(spark, store_dir), events, collection)
+    store = Store(spark, store_dir)
+    snapshots = recent_snapshots(store, QUERY_EVENTS.name, data_dir, "query_history", collection)
+    events = query_events(snapshots, read_table(spark, data_dir, "resource_list"), collection)
+    stored = QUERY_EVENTS.record(store, events, collection)
     return stored.selectExpr(*events.drop("event_ms").columns)

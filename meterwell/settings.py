@@ -106,9 +106,12 @@ class Collection:
         return began_ms.isNull() | (began_ms == 0) | (began_ms >= instant_ms(self.horizon))
 
     def visible(self, snapshots: DataFrame) -> DataFrame:
-        """The polled rows that this collection looks at, as filters that reach the file scan."""
+        """The polls within the lookback, for feeds that do not go by when an entity began."""
         if self.horizon:
             snapshots = snapshots.where(F.col("polled_at") >= utc_literal(self.horizon))
+        return self.polled_by_now(snapshots)
+
+    def polled_by_now(self, snapshots: DataFrame) -> DataFrame:
         if self.replay:
             snapshots = snapshots.where(F.col("polled_at") <= utc_literal(self.now))
         return snapshots

@@ -1,4 +1,8 @@
-"""Let a batch job read only the files that it has not read before."""
+"""Let a batch job pass over the files that can hold nothing new for it.
+
+Each reader keeps a ledger with a row per file. The filters made from it are applied to the listing,
+so other files are never opened.
+"""
 
 from __future__ import annotations
 
@@ -8,37 +12,57 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.functions.times import epoch_ms, instant_ms
 from meterwell.operators.joins import lacking_key_in
 from meterwell.session import checkpointed
+from meterwell.settings import Collection
+from meterwell.sources.keyed_table import KeyedTable
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table, table_path
 
 READ_FILES = "read_files"
 
 _FILE_ID = "xxhash64(_metadata.file_path)"
+_VERSION = ["id", "file_size", "file_modification_time"]
+_NO_FILE = "false"
+
+
+def _is_among(files: DataFrame) -> str:
+    ids = ", ".join(f"{row.id}L" for row in files.select("id").collect())
+    return f"{_FILE_ID} IN ({ids})" if ids else _NO_FILE
+
+
+class _Ledger:
+    """The files below `path` that are new to a reader, or have changed since it read them."""
+
+    def __init__(self, store: Store, reader: str, path: str) -> None:
+        listing = store.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        self.unread = listing.selectExpr(
+            f"{_FILE_ID} AS id",
+            *(f"_metadata.{name}" for name in _VERSION[1:]),
+            "bigint(NULL) AS last_ms",
+        ).coalesce(store.spark.sparkContext.defaultParallelism)
+        self.table = KeyedTable(store, f"{READ_FILES}/{reader}", self.unread.schema, ["id"])
+        self.is_unread, self._loads = "true", self.table.last_load() or 0
+        if self._loads:
+            self.unread = checkpointed(lacking_key_in(self.unread, self.table.read(), _VERSION))
+            self.is_unread = _is_among(self.unread)
+
+    def enter(self, files: DataFrame) -> None:
+        if self.is_unread != _NO_FILE:
+            self.table.upsert(self._loads + 1, files)
 
 
 @contextmanager
 def unread_files(store: Store, reader: str, path: str) -> Iterator[Column]:
     """A filter, for a scan of `path`, on the files that are new to `reader` or have changed.
 
-    Spark applies it to the listing, so other files are never opened. They count as read once the
-    block has ended without an error. The scan must be made inside the block, or it might miss some.
+    They count as read once the block has ended without an error. The scan must be made inside the
+    block, or it might miss some.
     """
-    spark, ledger = store.spark, f"{READ_FILES}/reader={reader}"
-    files = (
-        spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        .selectExpr(f"{_FILE_ID} AS id", "_metadata.file_size", "_metadata.file_modification_time")
-        .coalesce(spark.sparkContext.defaultParallelism)
-    )
-    condition = "true"
-    if store.exists(ledger):
-        files = checkpointed(lacking_key_in(files, store.read(ledger, files.schema), files.columns))
-        ids = ", ".join(f"{row.id}L" for row in files.select("id").collect())
-        condition = f"{_FILE_ID} IN ({ids})" if ids else "false"
-    yield F.expr(condition)
-    if condition != "false":
-        store.append(ledger, files)
+    ledger = _Ledger(store, reader, path)
+    yield F.expr(ledger.is_unread)
+    ledger.enter(ledger.unread)
 
 
 @contextmanager
@@ -46,3 +70,25 @@ def unread_rows(store: Store, reader: str, data_dir: str, table: str) -> Iterato
     """The rows in the `unread_files` of a source table."""
     with unread_files(store, reader, table_path(data_dir, table)) as is_unread:
         yield read_table(store.spark, data_dir, table).where(is_unread)
+
+
+def recent_snapshots(
+    store: Store, reader: str, data_dir: str, table: str, collection: Collection
+) -> DataFrame:
+    """A polled table without the files whose polls, starts and ends all precede the lookback.
+
+    Spark cannot skip Parquet data by a zoneless timestamp, so the ledger notes the last time.
+    """
+    if collection.horizon is None:
+        return read_table(store.spark, data_dir, table)
+    ledger = _Ledger(store, f"{reader}-{table}", table_path(data_dir, table))
+    snapshots = read_table(store.spark, data_dir, table)
+    times = [epoch_ms("polled_at"), *(name for name in snapshots.columns if name.endswith("_ms"))]
+    last_times = (
+        snapshots.where(ledger.is_unread)
+        .groupBy(F.expr(_FILE_ID).alias("id"))
+        .agg(F.max(F.array_max(F.array(*times))).alias("last_ms"))
+    )
+    ledger.enter(ledger.unread.drop("last_ms").join(last_times, "id", "left"))
+    recent = ledger.table.read().where(F.col("last_ms") >= instant_ms(collection.horizon))
+    return snapshots.where(_is_among(recent))

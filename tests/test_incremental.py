@@ -14,6 +14,7 @@ from meterwell.sources.store import Store
 from tests.comparing import records_read
 from tests.rows import (
     at,
+    job_run,
     log4j,
     log_line,
     query,
@@ -31,9 +32,12 @@ DAY = 86_400
 def _rows(names: range, seconds: int = 0) -> dict[str, list[dict]]:
     group = "a_b_job-1-run-2-action-3"
     return {
-        "query_history": [query(f"q{n}", seconds, seconds + 1) for n in names],
-        "spark_jobs": [spark_job(n, stage_ids=[n], job_group=group) for n in names],
-        "spark_stages": [stage(n) for n in names],
+        "query_history": [query(f"q{n}", seconds, seconds + 1, polled=seconds) for n in names],
+        "job_runs": [job_run(n, seconds, polled=seconds) for n in names],
+        "spark_jobs": [
+            spark_job(n, seconds, polled=seconds, stage_ids=[n], job_group=group) for n in names
+        ],
+        "spark_stages": [stage(n, seconds, polled=seconds) for n in names],
         "flow_events": [update_event(seconds, None, f"u{n}") for n in names],
         "log_lines": [log_line(n, log4j(0, "x"), hostname=str(n % 2 and n)) for n in names],
         "api_responses": [
@@ -64,17 +68,16 @@ def test_a_batch_does_not_read_the_history(spark, land, store_dir, tmp_path, nam
 
 
 def test_a_poll_does_not_read_the_history(spark, land, store_dir, tmp_path):
-    feeds = ["update_feed", "update_log_feed", "executor_sample_feed", "rdd_sample_feed"]
-
     def poll(names: range, seconds: int) -> None:
         collection = Collection(at(-60), at(seconds + 60), lookback=timedelta(days=1))
-        collect(spark, land(**_rows(names, seconds)), store_dir, collection, feeds)
+        collect(spark, land(**_rows(names, seconds)), store_dir, collection)
 
     poll(range(HISTORY), 0)
     poll(range(0), 9 * DAY)
     assert 0 < records_read(spark, tmp_path, lambda: poll(range(-10, 0), 10 * DAY)) < HISTORY / 10
     store = Store(spark, store_dir)
-    assert store.read("update_events").count() == HISTORY + 10
+    for table in ("job_run", "update", "query", "spark_job", "spark_stage"):
+        assert store.read(f"{table}_events").count() == HISTORY + 10
     assert store.read("rdd_samples").count() == HISTORY / 2 + 5
 
 

@@ -11,7 +11,7 @@ from meterwell.operators.snapshots import first_per_key
 from meterwell.plans.billing.job_costs import daily_job_costs
 from meterwell.plans.billing.pricing import read_job_costs
 from meterwell.plans.dataflows.feeds import update_lifecycle
-from meterwell.plans.job_runs.feeds import job_run_events
+from meterwell.plans.job_runs.feeds import job_run_events, run_state_counts
 from meterwell.plans.spark_apps import work
 from meterwell.plans.spark_apps.feeds import task_events
 from meterwell.plans.sql_queries.feed import query_events
@@ -44,8 +44,9 @@ def test_a_lookback_reaches_the_scans_and_unused_nested_fields_do_not(spark, sam
     runs, log, names = read_tables(spark, sample_dir, "job_runs", "flow_events", "resource_list")
     recent = Collection(cursor=DEFAULT_NOW, lookback=timedelta(days=1))
     run_plan = physical_plan(job_run_events(runs, names, recent))
-    assert "GreaterThanOrEqual(polled_at,2025-04-06T00:00)" in run_plan
     assert "task_key" not in run_plan
+    count_plan = physical_plan(run_state_counts(runs, names, recent))
+    assert "GreaterThanOrEqual(polled_at,2025-04-06T00:00)" in count_plan
     update_plan = physical_plan(update_lifecycle(log, names, recent))
     assert "GreaterThanOrEqual(event_time,2025-04-04)" in update_plan
     assert "expectations" not in update_plan
