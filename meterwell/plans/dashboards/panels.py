@@ -66,7 +66,8 @@ def _prepare(sources: EventSources, name: str, panels: Mapping[str, Panel]) -> D
         return events
     text = " ".join(["event_ms", *(text for view in views for text in view.expressions)]).lower()
     mentioned = [column for column in events.columns if re.search(rf"\b{column}\b", text)]
-    return Store(sources.spark).replace(name, events.select(*mentioned))
+    wanted = events.where(" OR ".join(f"({view.where})" for view in views))
+    return Store(sources.spark).replace(name, wanted.select(*mentioned))
 
 
 def _figures(title: str, result: DataFrame, view: Report | Listing) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.log_formats import LOG4J, has_log_type
@@ -28,8 +28,8 @@ def stream_driver_log_records(
 
     A record is written as soon as its first line is seen, and again whenever more of it arrives.
     Lines may come in any order. A batch reassembles each file that it touches from a header before
-    its earliest line. For a file tailed in order, that is just the one open record. An index of
-    header positions says which header that is, and which earlier batches hold the lines from there.
+    its earliest line. For a file tailed in order, that is just the one open record, whose lines
+    lie in an index of header positions. For a late line, the index names the batches to read again.
     """
     stream = Stream("driver_log_records", spark, data_dir, store_dir, pace)
     store = stream.store
@@ -48,10 +48,12 @@ def stream_driver_log_records(
         known = checkpointed(_known_from_restart(index.matching(batch, _SEEN_FILE, number), batch))
         index.upsert(number, _stretches(_as_stretches(batch, number).unionByName(known, True)))
 
-        batches = {number, *known.agg(F.flatten(F.collect_set("batches"))).first()[0]}
+        disturbed = known.where("last_header > restart_at OR restart_at IS NULL")
+        batches = {number, *disturbed.agg(_union_of("batches")).first()[0]}
         reader = spark.read.schema(lines.schema).option("basePath", store.path(LIVE_LINES))
         seen = reader.parquet(*(store.path(f"{LIVE_LINES}/batch={one}") for one in batches))
-        unsettled = checkpointed(_unsettled_lines(seen, known, number))
+        still_open = known.selectExpr(*FILE, "inline(open_lines)", "-1 AS batch")
+        unsettled = checkpointed(_unsettled_lines(seen.unionByName(still_open), known, number))
         rebuilt = _parsed(join_continuations(unsettled.select(*LINE, "workspace_id", "line")))
         # A line that stood alone at the top of a file stops being a record when its header arrives.
         absorbed = unsettled.where(f"may_have_stood_alone AND batch < {number}")
@@ -74,15 +76,26 @@ def _as_stretches(lines: DataFrame, batch: int) -> DataFrame:
         {
             "stretch": floor_to("line_no", _STRETCH_LINES),
             "last_header": F.expr("IF(is_header, line_no, NULL)"),
+            "open_lines": F.expr("array(struct(line_no, workspace_id, line, is_header))"),
             "batches": F.expr(f"array({batch}L)"),
         }
     )
 
 
+def _union_of(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _stretches(rows: DataFrame, file: Sequence[str] = _SEEN_FILE) -> DataFrame:
-    return rows.groupBy(*file, "stretch").agg(
-        F.max("last_header").alias("last_header"),
-        F.array_distinct(F.flatten(F.collect_set("batches"))).alias("batches"),
+    """Per stretch: its last header, its lines from that header on, and the batches it came in."""
+    is_open = "line -> last_header IS NULL OR line.line_no >= last_header"
+    return (
+        rows.groupBy(*file, "stretch")
+        .agg(
+            F.max("last_header").alias("last_header"),
+            *(_union_of(name).alias(name) for name in ("open_lines", "batches")),
+        )
+        .withColumn("open_lines", F.expr(f"filter(open_lines, {is_open})"))
     )
 
 
