@@ -6,10 +6,11 @@ class. A class that is frequent, holds markup, keeps its order and nests in the
 piece of the template. All other text fills slots, and the main text is that in the slots of the
 innermost template element that gets most of the host's slot text.
 
-What a page itself marks as a menu, advert, comment and the like is left out as well. A page whose
-host has no template, or that has no host, is judged by its own text alone. Null or textless HTML
-gives an empty text. Pages with the same prose count once, so copies do not make it a template.
-Every row gets a result, and repeated rows the same.
+What a page itself marks as a menu, advert, comment and the like is left out as well. Where a page
+departs from the template, or has no template or no host, it is judged by its own text. Null or
+textless HTML gives an empty text. Pages with the same prose count once, so copies do not make it a
+template. Every row gets a result, and repeated rows the same. Pages of any length are read whole,
+other columns are carried along, and no pages give no rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +34,8 @@ from meterwell.operators.joins import lookup_large
 
 # The main region holds more than this share of the text in slots.
 _MAJORITY = 0.5
+# A container whose own paragraphs are this share of a page is not narrowed to a box inside it.
+_OWN_PARAGRAPHS = 0.1
 _PAGES_AT_A_TIME = 256
 _OUTLINE = (
     "array<struct<token long, parent long, is_text boolean, n int, n_texts int, share float, "
@@ -78,38 +82,55 @@ def _outline(html: str | None, host: str) -> list[tuple]:
     ]
 
 
-def _own_regions(slots: list[Text]) -> set[int]:
-    sizes = Counter()
+def _main_region(slots: list[Text], path: tuple[int, ...], template: set[int]) -> int | None:
+    """The last region of the template's `path`, unless this page is laid out differently."""
+    sizes, paragraphs, inner = Counter(), Counter(), {}
     for slot in slots:
-        sizes.update(dict.fromkeys(slot.parent.regions, len(slot.text)))
-    total = sum(len(slot.text) for slot in slots)
-    return {region for region, size in sizes.items() if size > _MAJORITY * total}
+        regions = (None, *slot.parent.regions)
+        sizes.update(dict.fromkeys(regions, len(slot.text)))
+        paragraphs[regions[-1]] += len(slot.text) * (slot.parent.tag == "p")
+    for regions in {(None, *slot.parent.regions) for slot in slots}:
+        inner.update(step for step in pairwise(regions) if sizes[step[1]] > _MAJORITY * sizes[None])
+
+    region = path[-1] if path else None
+    while (
+        region in inner
+        and inner[region] not in template
+        and paragraphs[region] < _OWN_PARAGRAPHS * sizes[None]
+    ):
+        region = inner[region]
+
+    # The headline's container wins if it has paragraphs around that region, as an article with a
+    # long quotation does, or half as much text beside it, as an article with long comments.
+    enclosing = next((one.parent.regions for one in slots if region in one.parent.regions), path)
+    for around in _headline_regions(slots):
+        if region is not None and region not in around:
+            needed = 0 if around[-1] in enclosing else sizes[region] / 2
+            if paragraphs[around[-1]] > needed:
+                return around[-1]
+    return region
+
+
+def _headline_regions(slots: list[Text]) -> list[tuple[int, ...]]:
+    headlines = (slot.parent for slot in slots if slot.parent.tag == "h1")
+    return [one.regions for one in headlines if one.regions and one.parent.tag != "body"]
 
 
 def _main_text(
     html: str | None,
     host: str | None,
-    fixed_texts: Collection[int] | None,
+    template_tokens: Collection[int] | None,
     main_regions: Collection[int] | None,
 ) -> str:
     tokens = tokenize(html, host)
-    fixed, known = set(fixed_texts or ()), set(main_regions or ())
-    slots = [text for text in _prose(tokens) if text.role not in fixed]
-    if known.isdisjoint(token.role for token in tokens):
-        known = _own_regions(slots)
-    present = [token for token in tokens if token.role in known]
-    if not present:
-        return " ".join(slot.text for slot in slots)
-
-    path = max(present, key=lambda element: len(element.regions)).regions
-    # A container with the headline and paragraphs of its own is the article, whatever else it holds.
-    with_headline, with_paragraphs = (
-        {slot.parent.parent.role for slot in slots if slot.parent.tag == tag} for tag in ("h1", "p")
-    )
-    whole = with_headline & with_paragraphs
-    region = next((role for role in reversed(path) if role in whole), path[-1])
+    template, main = set(template_tokens or ()), set(main_regions or ())
+    slots = [text for text in _prose(tokens) if text.role not in template]
+    path = max((token.regions for token in tokens if token.role in main), key=len, default=())
+    region = _main_region(slots, path, template)
     return " ".join(
-        slot.text for slot in slots if region in slot.parent.regions or slot.parent.tag == "h1"
+        slot.text
+        for slot in slots
+        if region is None or region in slot.parent.regions or slot.parent.tag == "h1"
     )
 
 
@@ -196,7 +217,7 @@ def _main_regions(template: DataFrame, slots: DataFrame) -> DataFrame:
     """The template's elements that get most of the slot text of an average page."""
     # The region null stands for the whole page.
     filled = (
-        slots.select("host", "share", F.explode(F.expr("array_append(regions, NULL)")).alias("token"))
+        slots.selectExpr("host", "share", "explode(array_append(regions, NULL)) AS token")
         .groupBy("host", "token")
         .agg(F.sum("share").alias("filled"))
     )
@@ -208,7 +229,7 @@ def _main_regions(template: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFrame:
-    """Per `host` of `pages` (`url`, `html`): its template's `fixed_texts` and `main_regions`.
+    """Per `host` of `pages` (`url`, `html`): its template's `tokens` and `main_regions`.
 
     A host's pages never meet in one task, and its template is no larger than a few of its pages.
     """
@@ -224,13 +245,13 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
         template = _nested(scratch.table(_ordered(classes, occurrences.join(vectors, "token"))))
         slots = occurrences.where("share > 0").join(vectors, "token", "left_anti")
 
-        fixed = template.where("is_text").selectExpr("host", "token AS fixed", "NULL AS region")
         regions = _main_regions(template.where("NOT is_text"), slots)
         return scratch.result(
-            fixed.union(regions.selectExpr("host", "NULL", "token"))
+            template.selectExpr("host", "token", "NULL AS region")
+            .union(regions.selectExpr("host", "NULL", "token"))
             .groupBy("host")
             .agg(
-                F.collect_list("fixed").alias("fixed_texts"),
+                F.collect_list("token").alias("tokens"),
                 F.collect_list("region").alias("main_regions"),
             )
         )
@@ -241,10 +262,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     The templates may come from an earlier crawl of the same hosts.
     """
-    size = 8 * (F.size("fixed_texts") + F.size("main_regions")) + F.octet_length("host") + 64
+    size = 8 * (F.size("tokens") + F.size("main_regions")) + F.octet_length("host") + 64
     packed = pages.select(host_of("url").alias("host"), F.struct("*").alias("row"))
     text = _per_page(_main_text, "string")(
-        F.make_valid_utf8("row.html"), "host", "fixed_texts", "main_regions"
+        F.make_valid_utf8("row.html"), "host", "tokens", "main_regions"
     )
     return (
         packed.join(broadcast_if_small(templates, size), "host", "left")
