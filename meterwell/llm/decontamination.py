@@ -8,7 +8,8 @@ length and position bounds is verified word by word.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A null
 text has none. Repeated documents get the same result and repeated items count once. An item
-without an id marks words, but is not listed.
+without an id marks words, but is not listed. Texts of any length are read whole, other columns are
+ignored, and with either table empty nothing is found.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ their turn, and no list of blocks is ever shuffled or held in one place.
 
 Tokens are runs of anything but ASCII white space. A null or wordless text has none and is never
 taken. Null is a source like any other. Every row counts, also a repeated one or one without an id.
-The mix depends on the rows and the seed alone, not on their order or partitioning.
+The mix depends on the rows and the seed alone, not on their order or partitioning. A long text
+spans as many blocks as it needs, other columns are ignored, and an empty corpus gives no blocks.
 """
 
 from __future__ import annotations
@@ -155,7 +156,9 @@ def _draws_needed(sizes: np.ndarray, wanted: np.ndarray, length: int) -> np.ndar
     return epochs * -(-sizes // length) + -(-rest // length)
 
 
-def _slots(spark: SparkSession, sizes: np.ndarray, targets: np.ndarray, recipe: Recipe) -> DataFrame:
+def _slots(
+    spark: SparkSession, sizes: np.ndarray, targets: np.ndarray, recipe: Recipe
+) -> DataFrame:
     wanted = np.rint(targets).astype(np.int64)
     n_draws = _draws_needed(sizes, wanted, recipe.block_tokens).sum()
     n_tasks = max(math.ceil(n_draws / (_SHARDS_PER_TASK * recipe.shard_blocks)), 1)

@@ -7,7 +7,8 @@ broadcast, and every document is compared with all of them, a block at a time.
 
 A text that resembles no example, as a null or wordless one, gets the examples' mean label. Without
 any example every score is 0.5. Examples tied for the last place all vote. Each row is scored on its
-own, so repeated rows get equal scores.
+own, so repeated rows get equal scores. Texts of any length are read whole, other columns play no
+part, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
@@ -146,7 +147,7 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> QualityModel:
-    """Build the model from the `docs` that have a `label`, 1 for good and 0 for bad, by `doc_id`."""
+    """Build the model from the `docs` whose `doc_id` has a `label`: 1 for good, 0 for bad."""
     counts = summed_over_tasks(docs.select("text"), _document_frequencies, np.zeros(_TERMS + 1))
     rarity = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 

@@ -56,7 +56,8 @@ def _separators(batches: Iterator[pa.RecordBatch], layout: TokenFormat) -> Itera
         system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", block["path"]))
         with system.open_input_file(path) as file:
             data = file.read_at(n_tokens * width, first * width)
-        ends = first + np.flatnonzero(np.frombuffer(data, layout.dtype, n_tokens) == layout.separator)
+        tokens = np.frombuffer(data, layout.dtype, n_tokens)
+        ends = first + np.flatnonzero(tokens == layout.separator)
         yield pa.RecordBatch.from_pylist([block]).append_column("ends", pa.array([ends]))
 
 
@@ -87,7 +88,8 @@ def index_documents(files: DataFrame, layout: TokenFormat) -> DataFrame:
 
     Two separators in a row enclose a document of no tokens. Tokens after the last separator are a
     document that is not `terminated`; bytes that make no whole token are ignored. An empty file and
-    a row without a path or size give nothing. A file that is listed twice is read once.
+    a row without a path or size give nothing. A file that is listed twice is read once. A document
+    may span any number of blocks, other columns are ignored, and no files give no rows.
     """
     blocks = checkpointed(_scanned_blocks(files, layout))
     carried = running(

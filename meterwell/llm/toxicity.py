@@ -6,6 +6,7 @@ weight has its own learning rate, and the L1 penalty leaves only a few hundred o
 
 A null or wordless text is scored by the intercept alone, and so is never toxic. Without any
 labelled example every score is 0. Each row is scored on its own, so repeated rows get equal scores.
+Texts of any length are read whole, other columns play no part, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class Ftrl:
 
     Attributes:
         alpha, beta: A weight's learning rate is alpha / (beta + root of its squared gradients).
-        max_examples: The most labelled documents to learn from. They are picked by a hash of the id.
+        max_examples: The most labelled documents to learn from, picked by a hash of the id.
         shard_examples: Examples per task. After each epoch the tasks' states are averaged.
     """
 
@@ -144,7 +145,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
-    """Train on the texts of `docs` that have a `label`, 1 for toxic and 0 for clean, by `doc_id`."""
+    """Train on the `docs` whose `doc_id` has a `label`: 1 for toxic, 0 for clean."""
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         examples = scratch.table(labelled_examples(docs, labels, ftrl.max_examples))

@@ -65,10 +65,12 @@ def summed_over_tasks(
     """
     dtype = zero.dtype
 
+    def as_row(number: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"slice_no": [number], "values": [values.astype(dtype).tobytes()]})
+
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = np.array_split(part(batches).astype(dtype, copy=False).ravel(), _SLICES)
-        for number, values in enumerate(slices):
-            yield pa.record_batch({"slice_no": [number], "values": [values.tobytes()]})
+        for number, values in enumerate(np.array_split(part(batches).ravel(), _SLICES)):
+            yield as_row(number, values)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -77,7 +79,7 @@ def summed_over_tasks(
                 addend = np.frombuffer(values.as_buffer(), dtype).astype(np.float64)
                 sums[number] = sums.get(number, 0) + addend
         for number, values in sums.items():
-            yield pa.record_batch({"slice_no": [number], "values": [values.astype(dtype).tobytes()]})
+            yield as_row(number, values)
 
     with freeing_shuffles(rows.sparkSession):
         slices = rows.mapInArrow(sliced, _SLICE).repartition("slice_no").mapInArrow(added, _SLICE)
