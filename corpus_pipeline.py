@@ -22,7 +22,7 @@ from meterwell.llm.near_duplicates import remove_near_duplicates
 from meterwell.llm.toxicity import fit_toxicity, remove_toxic
 from meterwell.llm.training import read_training_labels
 from meterwell.session import new_work_folder
-from meterwell.sources.folders import MARK_COMMITS, is_committed
+from meterwell.sources.folders import MARK_COMMITS, exists, is_committed
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +64,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Run all stages on the `documents` in `sf_dir` and return the mix.
 
     Each stage is written to `<output_dir>/<name>`, by default in a new part of the shared folder.
-    A run that is given the folder of a stopped one goes on after its last finished stage.
+    A run that is given the folder of a stopped one goes on after its last finished stage, and
+    writes beside whatever was left half done.
     """
     output_dir = output_dir or new_work_folder(spark)
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         path = f"{output_dir}/{name}"
-        if not is_committed(spark, path):
+        while exists(spark, path) and not is_committed(spark, path):
+            path += "-again"
+        if not exists(spark, path):
             stage(spark, docs, sf_dir).write.options(**MARK_COMMITS).parquet(path)
         docs = spark.read.parquet(path)
     return docs
