@@ -65,11 +65,15 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
     def after_head(data: str, length: Column) -> Column:
         return F.substring(data, F.octet_length(head(data)) + len(_BLANK_LINE) + 1, length)
 
+    def once(value: Column) -> Column:
+        """Spark copies a plain expression into every later filter, but not a generated one."""
+        return F.explode_outer(F.array(value))
+
     block_length = _header("warc", "content-length").try_cast("int")
     return (
         raw.select(F.col(column).alias("record"))
-        .withColumn("warc", _fields(head("record")))
-        .withColumn("block", after_head("record", block_length))
+        .withColumn("warc", once(_fields(head("record"))))
+        .withColumn("block", once(after_head("record", block_length)))
         .select(
             _header("warc", "warc-record-id").alias("record_id"),
             _header("warc", "warc-type").alias("warc_type"),
@@ -142,8 +146,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * `no_earlier_response`: There is none. One of the very same time is not earlier.
     * `malformed`: The revisit has no usable URL or date. Responses without them are ignored.
 
-    Of responses of the same time, that with the greatest record id is the latest. A repeated revisit
-    gives a repeated row, and a repeated response counts once. Null headers are no headers.
+    Of responses of the same time, that with the greatest record id is the latest. A repeated
+    revisit gives a repeated row, and a repeated response counts once. Null headers are no headers.
+    Payloads of any length stay whole, other columns are ignored, and no records give no rows.
     """
     is_response = F.expr(
         "lower(warc_type) <=> 'response' AND status <=> 200 AND truncated IS NOT TRUE"
