@@ -54,12 +54,12 @@ def stream_settled_updates(
     shape = folds.described_updates(folds.update_marks(events))
     table = stream.table_by_arrival("settled_updates", shape.schema, ["update_id"])
 
-    def apply(batch: DataFrame, number: int) -> None:
-        news, keys = folds.update_marks(batch), batch.select(*table.keys).distinct()
-        marks = folds.merged_marks(news.union(table.matching(keys).select(*news.columns)))
-        table.upsert(number, folds.described_updates(marks).join(keys, "update_id"))
+    def apply(news: DataFrame, number: int) -> None:
+        marks = folds.merged_marks(news.union(table.matching(news).select(*news.columns)))
+        merged = folds.described_updates(marks).join(news.select(*table.keys), "update_id")
+        table.upsert(number, merged)
 
-    stream.run_by_key(events, ["update_id"], apply)
+    stream.run_by_key(events, ["update_id"], apply, folds.update_marks)
     updates, last_ms = table.read(), F.col("last.position.event_ms")
     is_pending = last_ms > updates.select(F.max(last_ms)).scalar() - span_ms(quiet_for)
     return (

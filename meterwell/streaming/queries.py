@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.times import epoch_ms, utc_timestamp
 from meterwell.operators.enrichment import with_warehouse
+from meterwell.operators.snapshots import first_per_key
 from meterwell.plans.sql_queries.feed import ENDED, as_events
 from meterwell.plans.sql_queries.reports import MINUTE_TALLIES, end_minute, minute_rates
 from meterwell.session import checkpointed
@@ -21,6 +22,10 @@ _EVENT_COLUMNS = [
 _MINUTE = ["warehouse_id", "minute_ms"]
 
 
+def _first_polls(snapshots: DataFrame) -> DataFrame:
+    return first_per_key(snapshots, ["query_id"], ["polled_at"])
+
+
 def stream_query_feed(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def stream_query_feed(
     def apply(batch: DataFrame, number: int) -> None:
         table.upsert_best(number, batch, least=["polled_at"])
 
-    stream.run_by_key(events, ["query_id"], apply)
+    stream.run_by_key(events, ["query_id"], apply, _first_polls)
     return table.read().drop("polled_at", FIRST_SEEN)
 
 
@@ -76,7 +81,7 @@ def stream_query_rates(
         )
         totals.upsert(number, minutes, remove=F.col("queries") == 0)
 
-    stream.run_by_key(tallies, ["query_id"], apply)
+    stream.run_by_key(tallies, ["query_id"], apply, _first_polls)
     minutes = totals.read().withColumn("minute_start", utc_timestamp("minute_ms"))
     return minute_rates(minutes, "warehouse_id")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.functions.times import interval_text
-from meterwell.operators.joins import lookup_large
+from meterwell.operators.joins import lookup
 from meterwell.session import checkpointed, is_single_machine
 from meterwell.settings import require
 from meterwell.sources import folders
@@ -56,6 +56,7 @@ class Stream:
         self._resumable = store_dir is not None
         self._checkpoint = self.store.path(f"streams/{name}/checkpoint")
         self._staging = self.store.path(f"streams/{name}/input")
+        self._batch_table = f"streams/{name}/batch"
 
     def read(self, table: str) -> DataFrame:
         spark, data_dir, pace = self.store.spark, self._data_dir, self._pace
@@ -85,21 +86,27 @@ class Stream:
         return self.table(name, stamped, [*keys, FIRST_SEEN], time_key=FIRST_SEEN)
 
     def run_by_key(
-        self, rows: DataFrame, keys: Sequence[str], apply: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        apply: Callable[[DataFrame, int], None],
+        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> None:
         """Like `run`, with the column `FIRST_SEEN` added. `keys` must have no nulls.
 
         The state store keeps that one number per key and is asked only for the keys of a batch. In
         a stored row it tells which files can hold the key, so no batch has to scan the history.
+        `reduce` is applied to a batch before anything else, and so before any shuffle by key.
         """
         timed = rows.withColumn(FIRST_SEEN, F.unix_millis(F.current_timestamp()))
         sightings = timed.groupBy(*keys).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN))
 
         def stamp(both: DataFrame, number: int) -> None:
-            both, is_row = checkpointed(both), F.isnull(FIRST_SEEN)
+            # Read back in the caller's session, since a stateful stream's cannot split hot keys.
+            both, is_row = self.store.replace(self._batch_table, both), F.isnull(FIRST_SEEN)
+            batch = reduce(both.where(is_row).drop(FIRST_SEEN))
             firsts = both.where(~is_row).select(*keys, FIRST_SEEN)
-            stamped = lookup_large(both.where(is_row).drop(FIRST_SEEN), firsts, keys, "inner")
-            apply(checkpointed(stamped), number)
+            apply(checkpointed(lookup(batch, firsts, keys, "inner")), number)
 
         self.run(rows.unionByName(sightings, allowMissingColumns=True), stamp, "update")
 
