@@ -1,14 +1,17 @@
 """All pages here, also the broken ones, are made up for the tests."""
 
 import random
+import re
+from html import unescape
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from meterwell.llm import scratch
+from meterwell.llm.corpus import read_corpus
 from meterwell.llm.markup import Text, tokenize
-from meterwell.llm.page_templates import deduce_templates, extract_main_text
+from meterwell.llm.page_templates import deduce_templates, extract_main_text, page_main_texts
 from tests.llm.texts import prose
 from tests.rows import values
 
@@ -107,6 +110,15 @@ def test_single_and_odd_pages_are_judged_on_their_own(extract):
     assert extract(pages * 2) == list(expected.values()) * 2
 
 
+def test_the_sample_pages_give_just_their_articles(spark, sample_dir):
+    expected = []
+    for page_id, url, html in values(read_corpus(spark, sample_dir, "pages")):
+        pieces = re.split("<[^>]*>", re.search("<article>.*</article>", html, re.DOTALL)[0])
+        text = " ".join(" ".join(map(unescape, pieces)).split())
+        expected.append((page_id, url, text, len(text)))
+    assert values(page_main_texts(spark, sample_dir)) == expected
+
+
 def test_no_pages_give_no_texts(extract):
     assert extract([]) == []
 
