@@ -19,18 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import read_corpus
 from meterwell.llm.scratch import Scratch
-from meterwell.llm.training import (
-    labelled_examples,
-    predictions,
-    read_training_labels,
-    summed_over_tasks,
-)
+from meterwell.llm.training import labelled_examples, predictions, read_training_labels
 from meterwell.llm.words import (
     WHITE_SPACE_AND_PUNCTUATION,
     distinct,
@@ -45,6 +39,8 @@ TOXIC_FROM = 0.5
 _TABLE_BITS = 20
 _INTERCEPT = 2 << _TABLE_BITS
 _STEM_BYTES = 4
+# A task holds the features of its examples, so long texts are spread over more shards.
+_SHARD_BYTES = 48 * 2**20
 # The value of a pair's feature; that of a word is 1. Pairs are many and mostly chance.
 _PAIR_VALUE = 0.3
 # The intercept starts at these log-odds and can only fall, so it takes evidence to reject a text.
@@ -58,7 +54,7 @@ class Ftrl:
     Attributes:
         alpha, beta: A weight's learning rate is alpha / (beta + root of its squared gradients).
         max_examples: The most labelled documents to learn from, picked by a hash of the id.
-        shard_examples: Examples per task. After each epoch the tasks' states are averaged.
+        shard_examples: Examples per task. Each task trains a model, and their weights are averaged.
     """
 
     alpha: float = 1.0
@@ -104,23 +100,27 @@ def _probability(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -35, 35)))
 
 
-def _change_of_state(batches: Iterator[pa.RecordBatch], start: Broadcast, ftrl: Ftrl) -> np.ndarray:
-    """Learn from a shard's examples one by one."""
-    state = start.value.copy()
-    all_pulls, all_squares = state
+def _trained(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+    """Learn from a shard's examples one by one, and give the weights that are not zero."""
+    examples, labels = [], []
     for batch in batches:
-        labels = iter(batch["label"].to_pylist())
-        for texts in in_chunks(batch["text"]):
-            text_of, features = _features(texts)
-            for present in np.split(features, np.flatnonzero(np.diff(text_of)) + 1):
-                pulls, squares, values = all_pulls[present], all_squares[present], _values(present)
-                weights = ftrl.weights(pulls, squares)
-                gradients = (_probability(weights @ values) - next(labels)) * values
-                grown = squares + gradients**2
-                slowdown = (np.sqrt(grown) - np.sqrt(squares)) / ftrl.alpha
-                all_pulls[present] = pulls + gradients - slowdown * weights
-                all_squares[present] = grown
-    return state - start.value
+        labels += batch["label"].to_pylist()
+        for text_of, features in map(_features, in_chunks(batch["text"])):
+            examples += np.split(features.astype(np.int32), np.flatnonzero(np.diff(text_of)) + 1)
+
+    all_pulls, all_squares = np.zeros((2, _INTERCEPT + 1), np.float32)
+    for present, label in zip(examples * ftrl.epochs, labels * ftrl.epochs):
+        pulls, squares, values = all_pulls[present], all_squares[present], _values(present)
+        weights = ftrl.weights(pulls, squares)
+        gradients = (_probability(weights @ values) - label) * values
+        grown = squares + gradients**2
+        slowdown = (np.sqrt(grown) - np.sqrt(squares)) / ftrl.alpha
+        all_pulls[present] = pulls + gradients - slowdown * weights
+        all_squares[present] = grown
+
+    weights = ftrl.weights(all_pulls, all_squares)
+    features = np.flatnonzero(weights)
+    yield pa.record_batch({"feature": features, "weight": weights[features] * _values(features)})
 
 
 @dataclass(frozen=True)
@@ -146,28 +146,22 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Train on the `docs` whose `doc_id` has a `label`: 1 for toxic, 0 for clean."""
-    spark = docs.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(labelled_examples(docs, labels, ftrl.max_examples))
-        n_shards = math.ceil(examples.count() / ftrl.shard_examples)
+        n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        n_shards = math.ceil(max(n_examples / ftrl.shard_examples, (n_bytes or 0) / _SHARD_BYTES))
         if n_shards == 0:
             return ToxicityModel(np.array([_INTERCEPT]), np.array([-np.inf]))
-        shards = scratch.result(
+        weights = (
             examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
             .sortWithinPartitions("draw")
             .select(F.make_valid_utf8("text").alias("text"), "label")
+            .mapInArrow(partial(_trained, ftrl=ftrl), "feature long, weight float")
+            .groupBy("feature")
+            .agg((F.sum("weight") / n_shards).alias("weight"))
+            .toArrow()
         )
-
-    state = np.zeros((2, _INTERCEPT + 1), np.float32)
-    for _ in range(ftrl.epochs):
-        start = spark.sparkContext.broadcast(state)
-        learn = partial(_change_of_state, start=start, ftrl=ftrl)
-        state = state + summed_over_tasks(shards, learn, np.zeros_like(state)) / n_shards
-        start.destroy()
-
-    weights = ftrl.weights(*state)
-    features = np.flatnonzero(weights)
-    return ToxicityModel(features, weights[features] * _values(features))
+    return ToxicityModel(*(column.to_numpy() for column in weights.columns))
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
