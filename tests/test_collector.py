@@ -17,7 +17,8 @@ def test_repeating_a_cycle_adds_nothing_even_if_its_cursors_were_lost(spark, odd
     def row_counts() -> dict[str, int]:
         files = Path(store_dir).rglob("*.parquet")
         tables = {path.relative_to(store_dir).parts[0] for path in files}
-        return {name: store.read(name).count() for name in tables - {"run_log"}}
+        reader = spark.read.option("recursiveFileLookup", True)
+        return {name: reader.parquet(store.path(name)).count() for name in tables - {"run_log"}}
 
     store = Store(spark, store_dir)
     first, counts = values(collector_cycle(spark, odd_dir, store_dir)), row_counts()
