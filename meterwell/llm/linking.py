@@ -121,6 +121,39 @@ def _prefix_members(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _could_meet(bounds: str, spare: str) -> str:
+    """Each of a pair must reach the other's size, so their spare reach sums to at least 0."""
+    return f"reach >= {bounds}.size AND size <= {bounds}.reach AND {spare} + {bounds}.spare >= 0"
+
+
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of several groups, with the bounds of all members and of the outsiders alone."""
+
+    def bounds(name: str) -> Column:
+        extremes = "min(size) AS size, max(reach) AS reach, max(central.spare) AS spare"
+        return F.expr(f"struct({extremes}) AS {name}")
+
+    groups = members.groupBy("bucket", "root").agg(
+        F.count("*").alias("n"),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.expr("max(struct(reach - size AS spare, node)) AS central"),
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("n").alias("n_members"),
+        F.expr("max(struct(n, root)) AS largest"),
+        F.expr("max(central).node AS centre"),
+        bounds("everyone"),
+    )
+    return (
+        lookup_large(groups, buckets, ["bucket"], "inner")
+        .where("root != largest.root")
+        .where(_could_meet("everyone", "central.spare"))
+        .groupBy(*buckets.columns)
+        .agg(bounds("outsiders"))
+    )
+
+
 def _with_pivots(members: DataFrame, roots: DataFrame, n_drawn: int) -> DataFrame:
     """The members that might still link two groups, with the pivots of their bucket's next turn.
 
@@ -129,32 +162,17 @@ def _with_pivots(members: DataFrame, roots: DataFrame, n_drawn: int) -> DataFram
     pivots, and the turn is the bucket's last.
     """
     members = _with_roots(members.select(*_MEMBER), roots)
-    divided = (
-        members.groupBy("bucket", "root")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("size").alias("least_size"),
-            F.expr("max(struct(reach - size AS spare, node)) AS central"),
-        )
-        .groupBy("bucket")
-        .agg(
-            F.sum("n").alias("n_members"),
-            F.expr("max(struct(n, root)) AS largest"),
-            F.min("least_size").alias("least_size"),
-            F.expr("max(central).node AS central"),
-        )
-        .where("n_members > largest.n")
-    )
     is_drawn = f"(hash(node) / {2**32} + 0.5) * n_members < {n_drawn}"
     return (
-        lookup_large(members, divided, ["bucket"], "inner")
-        .where("reach >= least_size")
+        lookup_large(members, _divided_buckets(members), ["bucket"], "inner")
+        .withColumn("partners", F.expr("IF(root = largest.root, outsiders, everyone)"))
+        .where(_could_meet("partners", "reach - size"))
         .selectExpr(
             *_MEMBER,
             "root",
             "root = largest.root AS in_largest",
             f"n_members - largest.n <= {max(FEW_OUTSIDERS, n_drawn)} AS is_last_turn",
-            f"IF(is_last_turn, NOT in_largest, node = central OR {is_drawn}) AS is_pivot",
+            f"IF(is_last_turn, NOT in_largest, node = centre OR {is_drawn}) AS is_pivot",
         )
     )
 
