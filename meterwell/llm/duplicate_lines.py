@@ -1,99 +1,30 @@
-"""Remove lines that repeat anywhere in the corpus, exactly or nearly. No Python runs on the data.
+"""Remove lines that repeat anywhere in the corpus, exactly or nearly.
 
 A line is the text between line feeds, compared without the blanks around it. Two lines are linked
-if the sets of their character shingles are similar enough; a line shorter than a shingle is one
-shingle. MinHash bands propose links, the full sets confirm them, and of each connected component
-only the first line stays, by `doc_id` and then by position.
+if the sets of their character shingles are similar enough. MinHash bands propose links, the full
+sets confirm them, and of each connected component only the first line stays, by `doc_id` and then
+by position. No Python runs on the data unless a `NumpyLineSimilarity` is passed.
 
 Blank lines always stay and are not counted. A null text stays null. A null id sorts first. Rows
-that are equal in id and text are one document and get the same result.
+that are equal in id and text are one document and get the same result. Lines and texts of any
+length are read whole, other columns are carried along, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
 
-import math
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.llm.corpus import beside_findings, document_key, read_corpus, using
+from meterwell.llm.corpus import beside_findings, document_key, read_corpus
+from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 
-# Lines are cut as UTF-32, where a character is found without counting those before it.
-_CHAR_BYTES = 4
-# Shingles that share one visit to the aggregation's hash table.
-_STRIDE = 4
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When lines are linked.
-
-    Attributes:
-        threshold: The least Jaccard similarity of their shingle sets.
-        recall: The chance that a pair just at the threshold shares a band. It sets the number of
-            bands, and rises steeply with the similarity.
-        band_rows: MinHash values per band. More of them propose fewer unrelated pairs.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    recall: float = 0.99
-    band_rows: int = 4
-
-    @property
-    def bands(self) -> int:
-        band_fails = max(1 - self.threshold**self.band_rows, 1 - self.recall)
-        return math.ceil(math.log(1 - self.recall, band_fails))
-
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _shingle_at(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, similarity.shingle_chars * _CHAR_BYTES))
-
-
-def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest(F.length(chars) - similarity.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
-
-
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    """The hashes of a line's shingles, repeats included."""
-
-    def of_chars(chars: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle_at(chars, start, similarity))
-
-    return using(F.encode(line, "UTF-32"), of_chars)
-
-
-def _band_buckets(shingles: list[str], similarity: LineSimilarity) -> Column:
-    """The aggregate that turns a line's shingle hashes into one bucket per band.
-
-    Each row of a band reads its own 32 bits of a hash. The bands flip those bits by masks that are
-    spread evenly over their range, so a further permutation costs a single XOR.
-    """
-    masks = random.Random(0)
-
-    def min_hash(band: int, row: int) -> Column:
-        skipped = 32 * row // max(similarity.band_rows - 1, 1)
-        mask = int((band + masks.random()) / similarity.bands * 2**32) - 2**31
-        bits = (F.shiftright(F.shiftleft(shingle, skipped), 32).cast("int") for shingle in shingles)
-        return F.min(F.least(*(value.bitwiseXOR(mask) for value in bits)))
-
-    return F.array(
-        *(
-            F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(similarity.band_rows)))
-            for band in range(similarity.bands)
-        )
-    )
-
-
 def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One `node` per different line, with its `first` place in the corpus and its `buckets`."""
     lines = (
@@ -106,24 +37,12 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "line_no",
             F.xxhash64("line").alias("digest_high"),
             F.xxhash64(F.lit(1), "line").alias("digest_low"),
-            F.encode("line", "UTF-32").alias("chars"),
+            "line",
         )
     )
-    chars = F.col("chars")
-    last = _last_start(chars, similarity)
-    shingles = {
-        f"shingle_{step}": _shingle_at(
-            chars, F.least(F.col("start") + step * _CHAR_BYTES, last), similarity
-        )
-        for step in range(_STRIDE)
-    }
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
-    starts = F.sequence(F.lit(1), last, F.lit(_STRIDE * _CHAR_BYTES))
     return (
-        lines.withColumn("start", F.explode(starts))
-        .withColumns(shingles)
-        .groupBy("doc_id", "text_hash", "line_no", "digest_high", "digest_low")
-        .agg(_band_buckets(list(shingles), similarity).alias("buckets"))
+        similarity.banded(lines)
         .groupBy("digest_high", "digest_low")
         .agg(F.min(place).alias("first"), F.any_value("buckets").alias("buckets"))
         .select(F.monotonically_increasing_id().alias("node"), "first", "buckets")
@@ -144,19 +63,11 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _comparison(lines: DataFrame, similarity: LineSimilarity) -> Comparison:
-    def are_similar(sets: Column) -> Column:
-        either = F.size(F.array_union(sets[0], sets[1]))
-        total = F.size(sets[0]) + F.size(sets[1])
-        return using(either, lambda size: (total - size) / size >= similarity.threshold)
-
-    def set_of(line: str) -> Column:
-        return F.array_distinct(_shingles(line, similarity))
-
     def verify(pairs: DataFrame) -> DataFrame:
-        sets = F.array(set_of("one_line"), set_of("other_line"))
-        return with_both(pairs, lines, "line").where(using(sets, are_similar))
+        are_similar = similarity.are_similar("one_line", "other_line")
+        return with_both(pairs, lines, "line").where(are_similar)
 
-    return Comparison(verify, set_of("line"), similarity.threshold)
+    return Comparison(verify, similarity.shingles("line"), similarity.threshold)
 
 
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -213,4 +124,4 @@ def line_removals(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of the corpus."""
-    return line_removals(read_corpus(spark, data_dir))
+    return line_removals(read_corpus(spark, data_dir), NumpyLineSimilarity())

@@ -8,7 +8,8 @@ survivors are verified on their words, so no link is ever false.
 
 A null or wordless text has an empty set and is linked with nothing. Null ids are passed over when a
 group is named. Repeated rows get the same result, and rows that only share an id are different
-documents.
+documents. Texts of any length are read whole, other columns play no part, and an empty corpus gives
+no rows.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
-from meterwell.llm.words import distinct, in_chunks, scrambled, split_words
+from meterwell.llm.words import distinct, in_chunks, min_hashes, scrambled, split_words
 from meterwell.operators.joins import lookup
 
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
@@ -91,24 +92,13 @@ def _shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [distinct(shingles) for shingles in sets]
 
 
-def _min_hashes(sets: list[np.ndarray], n_hashes: int) -> np.ndarray:
-    """One row per set. Multiplying by an odd number permutes the 32-bit hashes."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    values = np.concatenate(sets).astype(np.uint32)
-    factors = scrambled(np.arange(n_hashes)).astype(np.uint32) | np.uint32(1)
-    minima = np.zeros((len(sets), n_hashes), np.uint32)
-    minima[sizes > 0] = np.transpose([np.minimum.reduceat(values * f, starts) for f in factors])
-    return minima
-
-
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     sets = _shingle_hashes(texts, similarity.shingle_words)
-    places = np.arange(similarity.n_hashes, dtype=np.uint64) << np.uint64(32)
-    minima = scrambled(_min_hashes(sets, similarity.n_hashes) + places)
+    counts = np.array([len(shingles) for shingles in sets])
+    minima = min_hashes(np.concatenate(sets), counts, similarity.n_hashes)
     buckets = minima.reshape(len(sets), similarity.bands, -1).sum(axis=2).view(np.int64)
     fields = {
-        "n_shingles": [len(shingles) for shingles in sets],
+        "n_shingles": counts,
         "digest": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
         # One byte of each value is enough: chance agreements can only spare a pair.
         "signature": [row.tobytes() for row in minima.astype(np.uint8)],

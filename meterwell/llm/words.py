@@ -1,4 +1,4 @@
-"""Words of many texts at once as NumPy arrays, read straight from Arrow's buffers."""
+"""Words and shingles of many texts at once, as NumPy arrays made from Arrow's buffers."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order."""
     values = np.sort(values)
-    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
 class Words(NamedTuple):
@@ -87,6 +87,35 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(len(texts), text_of, letters, starts, np.diff(starts, append=len(letters)))
 
 
+def character_grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `size` characters, and how many each text has. A short text is one."""
+    padded = [text.ljust(size, "\n") for text in texts.to_pylist()]
+    lengths = np.fromiter(map(len, padded), np.int64)
+    hashes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
+    covered = 1
+    while step := min(covered, size - covered):
+        hashes = (hashes[:-step] * (scrambled(np.array([covered])) | np.uint64(1))) + hashes[step:]
+        covered += step
+    inside = np.ones(len(hashes), bool)
+    inside[np.cumsum(lengths)[:-1, None] - np.arange(1, size)] = False
+    hashes = hashes[inside] * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(32)), lengths - size + 1
+
+
+def min_hashes(hashes: np.ndarray, counts: np.ndarray, n_hashes: int) -> np.ndarray:
+    """A row of MinHash values for each of the consecutive sets in `hashes`, of `counts` elements.
+
+    Multiplying by an odd number permutes 32-bit hashes. Each least value is then hashed together
+    with its place in the row, so any part of it, or a sum of several, is a hash too.
+    """
+    values, starts = hashes.astype(np.uint32), (np.cumsum(counts) - counts)[counts > 0]
+    places = np.arange(n_hashes, dtype=np.uint64)
+    factors = scrambled(places).astype(np.uint32) | np.uint32(1)
+    minima = np.zeros((len(counts), n_hashes), np.uint32)
+    minima[counts > 0] = np.transpose([np.minimum.reduceat(values * f, starts) for f in factors])
+    return scrambled(minima + (places << np.uint64(32)))
+
+
 def in_chunks(texts: pa.Array, max_texts: int = 256) -> Iterator[pa.Array]:
     """Consecutive slices of about `CHUNK_BYTES` each. No text is ever cut."""
     _, borders = _bytes_and_borders(texts)
