@@ -64,8 +64,7 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _comparison(lines: DataFrame, similarity: LineSimilarity) -> Comparison:
     def verify(pairs: DataFrame) -> DataFrame:
-        are_similar = similarity.are_similar("one_line", "other_line")
-        return with_both(pairs, lines, "line").where(are_similar)
+        return similarity.similar_pairs(with_both(pairs, lines, "line"))
 
     return Comparison(verify, similarity.shingles("line"), similarity.threshold)
 

@@ -17,8 +17,6 @@ from meterwell.llm.words import character_grams, distinct, in_chunks, min_hashes
 
 # Lines are cut as UTF-32, where a character is found without counting those before it.
 _CHAR_BYTES = 4
-# Shingles that share one visit to the aggregation's hash table.
-_STRIDE = 4
 
 
 @dataclass(frozen=True)
@@ -30,7 +28,8 @@ class LineSimilarity:
     Attributes:
         threshold: The least Jaccard similarity of their shingle sets.
         recall: The chance that a pair just at the threshold shares a band. It sets the number of
-            bands, and rises steeply with the similarity.
+            bands, and rises steeply with the similarity. For lines with fewer shingles than the
+            signature has values, it is up to a percentage point lower.
         band_rows: MinHash values per band. More of them propose fewer unrelated pairs.
     """
 
@@ -45,63 +44,67 @@ class LineSimilarity:
         return math.ceil(math.log(1 - self.recall, band_fails))
 
     def banded(self, lines: DataFrame) -> DataFrame:
-        """Replace `line` by `buckets`, one per band. The other columns must determine the line."""
-        chars = F.col("chars")
-        last = self._last_start(chars)
-        starts = (F.least(F.col("start") + step * _CHAR_BYTES, last) for step in range(_STRIDE))
-        shingles = {f"shingle_{n}": self._shingle_at(chars, at) for n, at in enumerate(starts)}
-        strides = F.sequence(F.lit(1), last, F.lit(_STRIDE * _CHAR_BYTES))
+        """Replace `line` by `buckets`, one per band. The other columns must determine the line.
+
+        The signature comes from one permutation (Li, Owen and Zhang, 2012): a shingle's hash puts
+        it in one bin, and each bin keeps its least hash. A shingle thus costs a single update.
+        """
+        chars, n_bins = F.col("chars"), self.bands * self.band_rows
+        others = lines.drop("line").columns
+        minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(n_bins))
         return (
             lines.withColumn("chars", F.encode("line", "UTF-32"))
-            .withColumn("start", F.explode(strides))
-            .withColumns(shingles)
-            .groupBy(*lines.drop("line").columns)
-            .agg(self._buckets(list(shingles)).alias("buckets"))
+            .withColumn("start", F.explode_outer(self._starts(chars)))
+            .withColumn("hash", self._shingle_at(chars, F.col("start")))
+            .withColumn("bin", F.shiftright(F.shiftrightunsigned("hash", 32) * n_bins, 32))
+            .withColumn("hash", F.shiftright(F.shiftleft("hash", 32), 32).cast("int"))
+            .groupBy(*others)
+            .agg(*minima)
+            .select(*others, self._buckets().alias("buckets"))
         )
 
     def shingles(self, line: str) -> Column:
         """The distinct hashes of a line's shingles."""
 
         def of_chars(chars: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: self._shingle_at(chars, start))
+            return F.transform(self._starts(chars), lambda start: self._shingle_at(chars, start))
 
         return F.array_distinct(using(F.encode(line, "UTF-32"), of_chars))
 
-    def are_similar(self, one: str, other: str) -> Column:
-        def of_sets(sets: Column) -> Column:
-            either = F.size(F.array_union(sets[0], sets[1]))
-            total = F.size(sets[0]) + F.size(sets[1])
-            return using(either, lambda size: (total - size) / size >= self.threshold)
-
-        return using(F.array(self.shingles(one), self.shingles(other)), of_sets)
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The rows in which `one_line` is similar to `other_line`."""
+        sets = {f"{end}_set": self.shingles(f"{end}_line") for end in ("one", "other")}
+        sizes = F.struct(
+            (F.size("one_set") + F.size("other_set")).alias("total"),
+            F.size(F.array_union("one_set", "other_set")).alias("either"),
+        )
+        # A filter cannot be pushed below a generator, where it would compute each set thrice.
+        return (
+            pairs.withColumns(sets)
+            .select(*pairs.columns, F.inline_outer(F.array(sizes)))
+            .where((F.col("total") - F.col("either")) / F.col("either") >= self.threshold)
+            .select(*pairs.columns)
+        )
 
     def _shingle_at(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
 
-    def _last_start(self, chars: Column) -> Column:
-        return F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+    def _starts(self, chars: Column) -> Column:
+        last = F.greatest(F.length(chars) - (self.shingle_chars * _CHAR_BYTES - 1), F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
-    def _buckets(self, shingles: list[str]) -> Column:
-        """The aggregate that turns a line's shingle hashes into one bucket per band.
+    def _buckets(self) -> Column:
+        """One bucket per band, from the least hashes of a line's bins.
 
-        Each row of a band reads its own 32 bits of a hash. The bands flip those bits by masks that
-        are spread evenly over their range, so a further permutation costs a single XOR.
+        An empty bin borrows from the first filled one in a random order of its own (Shrivastava,
+        2017), so two lines agree in it with the same chance as in any other.
         """
-        masks = random.Random(0)
-
-        def min_hash(band: int, row: int) -> Column:
-            skipped = 32 * row // max(self.band_rows - 1, 1)
-            mask = int((band + masks.random()) / self.bands * 2**32) - 2**31
-            bits = (F.shiftright(F.shiftleft(one, skipped), 32).cast("int") for one in shingles)
-            return F.min(F.least(*(value.bitwiseXOR(mask) for value in bits)))
-
-        return F.array(
-            *(
-                F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(self.band_rows)))
-                for band in range(self.bands)
-            )
-        )
+        bins = [f"bin_{n}" for n in range(self.bands * self.band_rows)]
+        orders = random.Random(0)
+        values = [f"coalesce({own}, {', '.join(orders.sample(bins, len(bins)))})" for own in bins]
+        bands = (f"xxhash64({', '.join(values[band :: self.bands])})" for band in range(self.bands))
+        # The lambda also keeps these branches out of generated code, which would grow too long.
+        return F.expr(f"transform(array({', '.join(bands)}), (rows, band) -> rows ^ band)")
 
 
 class NumpyLineSimilarity(LineSimilarity):
@@ -115,7 +118,7 @@ class NumpyLineSimilarity(LineSimilarity):
         sets = F.arrow_udf(lambda batch: pa.array(list(self._sets(batch))), "array<long>")
         return sets(F.make_valid_utf8(line))
 
-    def are_similar(self, one: str, other: str) -> Column:
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         def jaccard(first: np.ndarray, second: np.ndarray) -> float:
             both = np.sort(np.concatenate([first, second]))
             shared = np.count_nonzero(both[1:] == both[:-1])
@@ -125,7 +128,8 @@ class NumpyLineSimilarity(LineSimilarity):
         def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
             return pa.array(map(jaccard, self._sets(ones), self._sets(others)), pa.float64())
 
-        return similarity(F.make_valid_utf8(one), F.make_valid_utf8(other)) >= self.threshold
+        lines = map(F.make_valid_utf8, ("one_line", "other_line"))
+        return pairs.where(similarity(*lines) >= self.threshold)
 
     def _sets(self, lines: pa.Array) -> Iterator[np.ndarray]:
         for chunk in in_chunks(lines):
