@@ -12,6 +12,9 @@ length are read whole, other columns are carried along, and an empty corpus give
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,32 +23,37 @@ from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 
+_BLANKS = " \t\r"
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
+
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    """Spark walks a whole string to trim its end, so that is done only where it has an effect."""
+    ends_blank = reduce(or_, map(line.endswith, _BLANKS))
+    blanks = F.lit(_BLANKS)
+    return F.when(ends_blank, F.btrim(line, blanks)).otherwise(F.ltrim(line, blanks))
 
 
 def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One `node` per different line, with its `first` place in the corpus and its `buckets`."""
+    digests = {"digest_high": F.xxhash64("line"), "digest_low": F.xxhash64(F.lit(1), "line")}
     lines = (
-        docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("document.*", "line_no", _trimmed(F.col("line")).alias("line"))
-        .where("line != ''")
-        .select(
-            "doc_id",
-            "text_hash",
-            "line_no",
-            F.xxhash64("line").alias("digest_high"),
-            F.xxhash64(F.lit(1), "line").alias("digest_low"),
-            "line",
-        )
+        docs.select(document_key(), F.split("text", "\n").alias("lines"))
+        .select("document.*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where(~_is_blank(F.col("line")))
+        .withColumn("line", _trimmed(F.col("line")))
+        .withColumns(digests)
     )
-    place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
+    earliest = F.min(F.struct("doc_id", "text_hash", "line_no"))
+    first = F.struct(F.struct("place.doc_id", "place.text_hash").alias("document"), "place.line_no")
     return (
         similarity.banded(lines)
-        .groupBy("digest_high", "digest_low")
-        .agg(F.min(place).alias("first"), F.any_value("buckets").alias("buckets"))
-        .select(F.monotonically_increasing_id().alias("node"), "first", "buckets")
+        .groupBy(*digests)
+        .agg(earliest.alias("place"), F.any_value("buckets").alias("buckets"))
+        .select(F.monotonically_increasing_id().alias("node"), first.alias("first"), "buckets")
     )
 
 
@@ -78,15 +86,16 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         candidates = scratch.table(_with_text(docs, proposed))
         later = later_members(members, candidates, _comparison(candidates, similarity), scratch)
         return scratch.result(
-            lines.selectExpr("first.document", "first.line_no AS new", "NULL AS similar")
-            .union(later.selectExpr("first.document", "NULL", "first.line_no"))
-            .groupBy("document")
+            lines.selectExpr("first.document.*", "first.line_no AS new", "NULL AS similar")
+            .union(later.selectExpr("first.document.*", "NULL", "first.line_no"))
+            .groupBy("doc_id", "text_hash")
             .agg(F.array_except(F.collect_list("new"), F.collect_list("similar")).alias("kept"))
+            .select(F.struct("doc_id", "text_hash").alias("document"), "kept")
         )
 
 
 def _cleaned(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    blank = F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number))
+    blank = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: F.col("lines")[at])
     n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blank")).cast("long")
     return (

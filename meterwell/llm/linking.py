@@ -2,7 +2,7 @@
 
 No link between two members of a bucket is lost, yet a bucket's pairs are never listed:
 
-1. All members are compared with one of them. That settles a bucket of true near copies.
+1. All members are compared with one of them. That settles a bucket of two or of true near copies.
 2. If a few members are then outside the bucket's largest group, they are compared with the rest.
 3. If many are, as when copies differ by about the threshold, the members are dealt into new buckets
    by their rarest shingles. This prefix filter (Xiao et al., 2008) loses nothing, and a set with
@@ -48,13 +48,12 @@ class Comparison:
 
 
 def bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` with each of its `buckets` that it shares, and that bucket's `leader`."""
+    """Each `node` with each of its shared `buckets`, and that one's `leader` and `n_members`."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = scratch.table(
         placed.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_members"))
         .where("n_members > 1")
-        .drop("n_members")
     )
     return scratch.table(placed.join(shared.hint("shuffle_hash"), "bucket"))
 
@@ -78,7 +77,8 @@ def later_members(
     with_leader = members.where("node != leader").selectExpr("leader AS one", "node AS other")
     roots = union_find(comparison.verify(with_leader.distinct()).select("one", "other"), scratch)
 
-    unbounded = members.withColumns({"size": F.lit(0), "reach": F.lit(0)})
+    unsettled = members.where("n_members > 2")
+    unbounded = unsettled.withColumns({"size": F.lit(0), "reach": F.lit(0)})
     divided = scratch.table(_with_pivots(unbounded, roots, 0))
     crowded = nodes.join(divided.where("NOT is_last_turn"), "node", "left_semi")
     sets = scratch.table(crowded.select("node", comparison.shingles.alias("shingles")))

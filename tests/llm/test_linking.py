@@ -67,6 +67,11 @@ def test_copies_that_differ_by_about_the_threshold_cost_few_comparisons(spark, s
     assert compared < 3 * 3000
 
 
+def test_a_bucket_of_two_is_compared_once(spark, scratch):
+    sets = {0: {0}, 1: {1}, 2: {2, 3}, 3: {2, 3}}
+    assert _link(spark, scratch, sets, "array(-1 - node div 2)") == ([(3, 2)], 2)
+
+
 def test_scratch_tables_go_and_results_stay(spark):
     with Scratch(spark) as scratch:
         table = scratch.table(spark.range(3))
