@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import skew_join
 from meterwell.sources.tables import table_path
 
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -41,4 +41,4 @@ def beside_findings(docs: DataFrame, findings: DataFrame, how: str = "left") ->
     The columns of `docs` come back inside the struct `row`, so no name of theirs can clash.
     """
     packed = docs.select(document_key(), F.struct("*").alias("row"))
-    return lookup(packed, findings.hint("shuffle_hash"), ["document"], how)
+    return skew_join(packed, findings.hint("shuffle_hash"), ["document"], how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus, words_of
 from meterwell.llm.scratch import Scratch, broadcast_if_small
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import skew_join
 
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -98,7 +98,7 @@ def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each window's rarest shingles: just so many that any occurrence must hold one of them."""
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        lookup(shingles, sightings.groupBy("token").count().hint("merge"), ["token"])
+        skew_join(shingles, sightings.groupBy("token").count().hint("merge"), ["token"])
         .withColumn("rank", F.row_number().over(by_rarity))
         .where("rank <= n_shingles - needed + 1 AND count > 0")
         .select("token", "window", "offset", "length")
@@ -128,9 +128,9 @@ def _verified(
         .distinct()
     )
     in_place = "at -> slice(stretch, at, size) = slice(words, at, size)"
-    proposed = lookup(candidates, stretches.hint("merge"), ["document", "start"], "inner")
+    proposed = skew_join(candidates, stretches.hint("merge"), ["document", "start"], "inner")
     return (
-        lookup(proposed, windows, ["window"], "inner")
+        skew_join(proposed, windows, ["window"], "inner")
         .where(f"size(filter(sequence(1, n_shingles), {in_place})) >= needed")
         .selectExpr("document", "window", "start", "start + length AS end")
     )
@@ -185,7 +185,7 @@ def find_contamination(
     """
     counted = docs.select(document_key(), F.size(words_of("text", _SEPARATOR)).alias("n_words"))
     found = _findings(docs, benchmark, overlap).hint("shuffle_hash")
-    return lookup(counted, found, ["document"]).selectExpr(
+    return skew_join(counted, found, ["document"]).selectExpr(
         "document.doc_id",
         "bigint(n_words) AS n_words",
         "nvl(spans, array()) AS spans",

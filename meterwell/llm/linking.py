@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwell.llm.scratch import Scratch
-from meterwell.operators.joins import lookup, lookup_large
+from meterwell.operators.joins import lookup_large, skew_join
 
 # Up to this many members outside a bucket's largest group are simply compared with all others.
 FEW_OUTSIDERS = 8
@@ -62,7 +62,7 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add a column of `nodes` for both ends of a pair, as `one_<column>` and `other_<column>`."""
     for end in ("one", "other"):
         values = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
-        pairs = lookup(pairs, values.hint("shuffle_hash"), [end], "inner")
+        pairs = skew_join(pairs, values.hint("shuffle_hash"), [end], "inner")
     return pairs
 
 
@@ -96,11 +96,12 @@ def later_members(
 
     grouped = _with_roots(nodes.select("node", "first"), roots)
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first_of_group"))
-    return lookup(grouped, firsts, ["root"], "inner").where("first != first_of_group").drop("root")
+    grouped = skew_join(grouped, firsts, ["root"], "inner")
+    return grouped.where("first != first_of_group").drop("root")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    return skew_join(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
 def _prefix_members(sets: DataFrame, threshold: float) -> DataFrame:
@@ -114,7 +115,7 @@ def _prefix_members(sets: DataFrame, threshold: float) -> DataFrame:
     could_share = F.row_number().over(commonest_first)
     reach = F.floor(could_share * (1 + threshold) / threshold - F.col("size") + _ROUNDING)
     return (
-        lookup(placed, counts.hint("shuffle_hash"), ["bucket"], "inner")
+        skew_join(placed, counts.hint("shuffle_hash"), ["bucket"], "inner")
         .withColumn("reach", reach)
         .where(F.col("reach") >= threshold * F.col("size") - _ROUNDING)
         .select(*_MEMBER)
@@ -201,7 +202,7 @@ def _rerooted(roots: DataFrame, merged: DataFrame, scratch: Scratch) -> DataFram
     """`roots` after some of the roots themselves have been given the roots in `merged`."""
     if merged.isEmpty():
         return roots
-    moved = lookup(roots, merged.selectExpr("node AS root", "root AS new_root"), ["root"])
+    moved = skew_join(roots, merged.selectExpr("node AS root", "root AS new_root"), ["root"])
     return scratch.table(moved.selectExpr("node", "nvl(new_root, root) AS root").union(merged))
 
 
@@ -219,10 +220,10 @@ def union_find(links: DataFrame, scratch: Scratch) -> DataFrame:
         if _are_stars(edges):
             return edges
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = lookup(edges, parents, ["node"], "inner").selectExpr(
+        hooked = skew_join(edges, parents, ["node"], "inner").selectExpr(
             "IF(root = parent, node, root) AS node", "parent AS root"
         )
-        edges = lookup(hooked, parents.withColumnRenamed("node", "root"), ["root"]).selectExpr(
+        edges = skew_join(hooked, parents.withColumnRenamed("node", "root"), ["root"]).selectExpr(
             "node", "nvl(parent, root) AS root"
         )
 

@@ -30,7 +30,7 @@ from meterwell.llm.corpus import beside_findings, document_key, read_corpus
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 from meterwell.llm.words import distinct, in_chunks, min_hashes, scrambled, split_words
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import skew_join
 
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
 
@@ -183,11 +183,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .dropDuplicates(["node"])
         )
         later = later_members(members, candidates, _comparison(candidates, similarity), scratch)
-        keepers = lookup(sets, later.drop("first"), ["node"]).selectExpr(
+        keepers = skew_join(sets, later.drop("first"), ["node"]).selectExpr(
             "hex(digest) AS set_name", "nvl(first_of_group, first).document AS keeper"
         )
         return scratch.result(
-            lookup(sketches.withColumn("set_name", F.hex("digest")), keepers, ["set_name"])
+            skew_join(sketches.withColumn("set_name", F.hex("digest")), keepers, ["set_name"])
             .selectExpr("document", "n_shingles", "nvl(keeper, document) AS keeper")
         )
 

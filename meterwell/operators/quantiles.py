@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.operators.joins import lookup
+from meterwell.operators.joins import skew_join
 
 
 def narrowed_to_percentile(
@@ -44,7 +44,7 @@ def narrowed_to_percentile(
         f" WHEN `{name}` > _bracket[1] THEN _bracket[1] ELSE `{name}` END"
     )
     return (
-        lookup(rows, brackets, ["_group"])
+        skew_join(rows, brackets, ["_group"])
         .withColumn(name, clamped)
         .drop("_group", "_values", "_bracket")
     )

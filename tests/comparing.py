@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -24,8 +24,7 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many rows tasks read while `action` runs, by an event log that is written to `folder`."""
+def _events(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -42,11 +41,33 @@ def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]
     finally:
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return list(map(json.loads, (folder / "events").read_bytes().splitlines()))
+
+
+def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows tasks read while `action` runs, by an event log that is written to `folder`."""
+    events = _events(spark, folder, action)
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
     return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
+def largest_broadcast(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The most rows that one join broadcasts while `action` runs, by an event log in `folder`."""
+
+    def counters(node: dict) -> Iterator[int]:
+        for metric in node["metrics"]:
+            if (node["nodeName"], metric["name"]) == ("BroadcastExchange", "number of output rows"):
+                yield metric["accumulatorId"]
+        for child in node["children"]:
+            yield from counters(child)
+
+    events = _events(spark, folder, action)
+    plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
+    wanted = {counter for plan in plans for counter in counters(plan)}
+    updates = (update for event in events for update in event.get("accumUpdates", []))
+    return max((rows for counter, rows in updates if counter in wanted), default=0)
+
+
 def _order(row: dict) -> tuple[str, str]:
     exact = [value for value in row.values() if not isinstance(value, float)]
     inexact = [f"{value:.6e}" for value in row.values() if isinstance(value, float)]
