@@ -4,11 +4,11 @@ from functools import partial
 
 import pytest
 
-from meterwell.plans.collector import collector_cycle
+from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
 from meterwell.sources.store import Store
 from tests.comparing import largest_broadcast
-from tests.rows import job_run, resource, values
+from tests.rows import at, job_run, resource, values
 
 MANY = 3000
 
@@ -34,3 +34,11 @@ def test_a_collection_keeps_resources_off_the_driver(
     assert broadcast_by(cycle) < MANY
     stored = Store(spark, store_dir).read(JOB_RUN_EVENTS.name)
     assert values(stored, "workspace_name", "cluster_name") == [("main", "name-7")] * 2
+
+
+def test_catching_up_keeps_stored_keys_off_the_driver(spark, land, broadcast_by, store_dir):
+    data = land(job_runs=[job_run(n, 10, polled=20) for n in range(MANY)] + [job_run(0, 10, 50)])
+    timings = {"job_run_feed": CATCH_UP_TIMINGS["job_run_feed"]}
+    replay = partial(collector_catch_up, spark, data, store_dir, at(0), [at(30), at(60)], timings)
+    assert broadcast_by(replay) < MANY
+    assert values(replay().groupBy("event").count()) == [("complete", 1), ("start", MANY)]
