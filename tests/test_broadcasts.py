@@ -6,7 +6,12 @@ import pytest
 
 from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
+from meterwell.plans.spark_apps.response_collection import (
+    collect_response_files,
+    samples_per_response,
+)
 from meterwell.sources.store import Store
+from meterwell.sources.tables import read_table
 from tests.comparing import largest_broadcast
 from tests.rows import at, job_run, resource, values
 
@@ -42,3 +47,27 @@ def test_catching_up_keeps_stored_keys_off_the_driver(spark, land, broadcast_by,
     replay = partial(collector_catch_up, spark, data, store_dir, at(0), [at(30), at(60)], timings)
     assert broadcast_by(replay) < MANY
     assert values(replay().groupBy("event").count()) == [("complete", 1), ("start", MANY)]
+
+
+def test_the_keys_of_a_wide_table_stay_off_the_driver(spark, broadcast_by, store_dir):
+    constants = [f"'same' AS column_{n}" for n in range(60)]
+    rows = spark.range(0, MANY + 1, numPartitions=1).selectExpr("id", *constants)
+    store = Store(spark, store_dir)
+    store.append("wide", rows.where("id > 0"))
+    assert broadcast_by(partial(store.append_new, "wide", rows, ["id"])) < MANY
+    assert values(store.read("wide"), "id") == values(rows, "id")
+
+
+def test_response_files_keep_resources_off_the_driver(
+    spark, land_among_many, broadcast_by, tmp_path, store_dir
+):
+    resources, landing = read_table(spark, land_among_many(), "resource_list"), tmp_path / "landing"
+    (landing / "endpoint=executors").mkdir(parents=True)
+    (landing / "endpoint=executors" / "0").write_text(
+        '{"response_id":1,"polled_at":"2025-03-25T10:00:00","cluster_id":"cluster-7",'
+        '"payload":[{"id":"1"}]}'
+    )
+    collect = partial(collect_response_files, spark, str(landing), resources, store_dir)
+    assert broadcast_by(collect) < MANY
+    held = samples_per_response(Store(spark, store_dir), resources)
+    assert values(held, "kind", "cluster_name") == [("executor", "name-7")]
