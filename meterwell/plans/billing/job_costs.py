@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterwell.functions.money import COST, total_cost
 from meterwell.functions.times import epoch_ms
 from meterwell.operators.enrichment import with_workspace
+from meterwell.operators.sizes import shuffled_unless_small
 from meterwell.plans.billing.attribution import FAILED, RUN, UNSUCCESSFUL, cost_of_results
 from meterwell.plans.billing.job_definitions import with_job_name
 from meterwell.plans.billing.pricing import read_job_costs
@@ -139,7 +140,8 @@ def daily_failures(timeline: DataFrame, charges: DataFrame) -> DataFrame:
             epoch_ms(F.max("period_end_time")).alias("last_seen_ms"),
         )
     )
-    return results.join(_charged_to(charges, "failed", JOB_DAY), list(JOB_DAY), "left")
+    costs = shuffled_unless_small(_charged_to(charges, "failed", JOB_DAY))
+    return results.join(costs, list(JOB_DAY), "left")
 
 
 def repaired_runs(timeline: DataFrame) -> DataFrame:
@@ -225,7 +227,7 @@ def read_repair_costs(
     if charges is None:
         lives = _with_repairs_whole(timeline, scope)
         charges = _read_charges(spark, data_dir, lives, identity, "unsuccessful")
-    costs = _charged_to(charges, "unsuccessful", RUN)
+    costs = shuffled_unless_small(_charged_to(charges, "unsuccessful", RUN))
     return _repairs_within(timeline, scope).join(costs, list(RUN), "left")
 
 
@@ -281,7 +283,7 @@ def run_repair_cost(
     repairs = read_repair_costs(spark, data_dir, scope, identity, charges)
 
     def untouched_runs(stored: DataFrame) -> DataFrame:
-        return stored.join(repairs, list(RUN), "left_anti")
+        return stored.join(shuffled_unless_small(repairs), list(RUN), "left_anti")
 
     keep = other_workspaces(scope) if scope.days == Days() else untouched_runs
     stored = REPAIRS.publish(repairs, data_dir, store_dir, identity, F.lit(True), keep)

@@ -4,6 +4,8 @@ from functools import partial
 
 import pytest
 
+from meterwell.plans.billing.daily_run import daily_billing_run
+from meterwell.plans.billing.job_costs import FAILURES
 from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
 from meterwell.plans.spark_apps.response_collection import (
@@ -13,7 +15,7 @@ from meterwell.plans.spark_apps.response_collection import (
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 from tests.comparing import largest_broadcast
-from tests.rows import at, job_run, resource, values
+from tests.rows import at, job_run, job_version, price, resource, run_slice, usage, values
 
 MANY = 3000
 
@@ -71,3 +73,18 @@ def test_response_files_keep_resources_off_the_driver(
     assert broadcast_by(collect) < MANY
     held = samples_per_response(Store(spark, store_dir), resources)
     assert values(held, "kind", "cluster_name") == [("executor", "name-7")]
+
+
+def test_the_billing_run_keeps_jobs_and_their_costs_off_the_driver(
+    spark, land_among_many, broadcast_by, store_dir
+):
+    jobs = [str(n) for n in range(MANY)]
+    data = land_among_many(
+        billing_usage=[usage(0, job=job) for job in jobs],
+        list_prices=[price()],
+        job_versions=[job_version(int(job), 0, f"job-{job}", job_id=job) for job in jobs],
+        job_run_timeline=[run_slice(0, 1, "FAILED", job) for job in jobs],
+    )
+    assert broadcast_by(partial(daily_billing_run, spark, data, store_dir)) < MANY
+    failures = FAILURES.read(Store(spark, store_dir))
+    assert values(failures, "count(DISTINCT job_name)", "sum(list_cost)") == [(MANY, MANY)]
