@@ -7,6 +7,7 @@ import pytest
 from meterwell.plans.billing.daily_run import daily_billing_run
 from meterwell.plans.billing.job_costs import FAILURES
 from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
+from meterwell.plans.dashboards.standard import dataflow_dashboard
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
 from meterwell.plans.spark_apps.response_collection import (
     collect_response_files,
@@ -15,7 +16,17 @@ from meterwell.plans.spark_apps.response_collection import (
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 from tests.comparing import largest_broadcast
-from tests.rows import at, job_run, job_version, price, resource, run_slice, usage, values
+from tests.rows import (
+    at,
+    job_run,
+    job_version,
+    price,
+    resource,
+    run_slice,
+    update_event,
+    usage,
+    values,
+)
 
 MANY = 3000
 
@@ -88,3 +99,10 @@ def test_the_billing_run_keeps_jobs_and_their_costs_off_the_driver(
     assert broadcast_by(partial(daily_billing_run, spark, data, store_dir)) < MANY
     failures = FAILURES.read(Store(spark, store_dir))
     assert values(failures, "count(DISTINCT job_name)", "sum(list_cost)") == [(MANY, MANY)]
+
+
+def test_the_dataflow_dashboard_keeps_resources_off_the_driver(
+    spark, land_among_many, broadcast_by
+):
+    data = land_among_many(flow_events=[update_event(10), update_event(20, "COMPLETED")])
+    assert broadcast_by(lambda: dataflow_dashboard(spark, data).collect()) < MANY
