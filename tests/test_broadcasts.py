@@ -6,6 +6,7 @@ import pytest
 
 from meterwell.plans.billing.daily_run import daily_billing_run
 from meterwell.plans.billing.job_costs import FAILURES
+from meterwell.plans.billing.stored_report import stored_job_cost_report
 from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
 from meterwell.plans.dashboards.standard import dataflow_dashboard
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
@@ -106,3 +107,12 @@ def test_the_dataflow_dashboard_keeps_resources_off_the_driver(
 ):
     data = land_among_many(flow_events=[update_event(10), update_event(20, "COMPLETED")])
     assert broadcast_by(lambda: dataflow_dashboard(spark, data).collect()) < MANY
+
+
+def test_the_stored_cost_report_keeps_resources_off_the_driver(
+    spark, land_among_many, broadcast_by, store_dir
+):
+    data = land_among_many(billing_usage=[usage(0, "2")], list_prices=[price("3")])
+    report = partial(stored_job_cost_report, spark, data, store_dir)
+    assert broadcast_by(lambda: report().collect()) < MANY
+    assert values(report(), "workspace_name", "list_cost") == [("main", 6)]
