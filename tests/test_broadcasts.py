@@ -8,7 +8,7 @@ from meterwell.plans.billing.daily_run import daily_billing_run
 from meterwell.plans.billing.job_costs import FAILURES
 from meterwell.plans.billing.stored_report import stored_job_cost_report
 from meterwell.plans.collector import CATCH_UP_TIMINGS, collector_catch_up, collector_cycle
-from meterwell.plans.dashboards.standard import dataflow_dashboard
+from meterwell.plans.dashboards.standard import dataflow_dashboard, job_run_dashboard
 from meterwell.plans.job_runs.feeds import JOB_RUN_EVENTS
 from meterwell.plans.spark_apps.response_collection import (
     collect_response_files,
@@ -116,3 +116,8 @@ def test_the_stored_cost_report_keeps_resources_off_the_driver(
     report = partial(stored_job_cost_report, spark, data, store_dir)
     assert broadcast_by(lambda: report().collect()) < MANY
     assert values(report(), "workspace_name", "list_cost") == [("main", 6)]
+
+
+def test_the_job_run_dashboard_keeps_resources_off_the_driver(spark, land_among_many, broadcast_by):
+    data = land_among_many(job_runs=[job_run(1, 10, 20, cluster_id="cluster-7")])
+    assert broadcast_by(lambda: job_run_dashboard(spark, data).collect()) < MANY
