@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus
-from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
+from meterwell.llm.line_similarity import LineSimilarity
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 
@@ -132,4 +132,4 @@ def line_removals(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of the corpus."""
-    return line_removals(read_corpus(spark, data_dir), NumpyLineSimilarity())
+    return line_removals(read_corpus(spark, data_dir))

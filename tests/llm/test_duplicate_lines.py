@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterwell.llm.duplicate_lines import line_removals, remove_duplicate_lines
+from meterwell.llm.duplicate_lines import deduplicated_lines, line_removals, remove_duplicate_lines
 from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
 from tests.llm.texts import ODD_TEXTS, edited, prose, smallest_similar
 from tests.rows import values
@@ -68,5 +68,13 @@ def test_odd_rows_keep_their_columns(documents):
     assert values(cleaned) == values(expected.withColumn("n_chars", F.length("text")))
 
 
+def test_the_corpus_is_cleaned_without_python_workers(spark, documents, tmp_path, monkeypatch):
+    line = prose(random.Random(4), 60)
+    documents([line, f"{line}!\nown"]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "no-python"))
+    cleaned = deduplicated_lines(spark, str(tmp_path))
+    assert values(cleaned, "doc_id", "text") == [(0, line), (1, "own")]
+
+
 def test_an_empty_corpus_gives_nothing(documents):
     assert values(line_removals(documents([]))) == []
