@@ -22,6 +22,7 @@ from meterwell.llm.corpus import beside_findings, document_key, read_corpus
 from meterwell.llm.line_similarity import LineSimilarity
 from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
+from meterwell.operators.joins import sieved
 
 _BLANKS = " \t\r"
 
@@ -48,12 +49,11 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumns(digests)
     )
     earliest = F.min(F.struct("doc_id", "text_hash", "line_no"))
-    first = F.struct(F.struct("place.doc_id", "place.text_hash").alias("document"), "place.line_no")
-    return (
-        similarity.banded(lines)
-        .groupBy(*digests)
-        .agg(earliest.alias("place"), F.any_value("buckets").alias("buckets"))
-        .select(F.monotonically_increasing_id().alias("node"), first.alias("first"), "buckets")
+    different = lines.groupBy(*digests).agg(earliest.alias("at"), F.any_value("line").alias("line"))
+    first = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
+    # With the digests among its keys, signing needs no shuffle of its own.
+    return similarity.banded(different.select(*digests, "at.*", "line")).select(
+        F.monotonically_increasing_id().alias("node"), first.alias("first"), "buckets"
     )
 
 
@@ -62,32 +62,40 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = lines.groupBy("first.document").agg(
         F.collect_list(F.struct("node", "first")).alias("wanted")
     )
+    keyed = docs.select("doc_id", "text", document_key())
+    likely = sieved(keyed, lines.select("first.document"), "document").drop("document")
     return (
-        beside_findings(docs, wanted, "inner")
+        beside_findings(likely, wanted, "inner")
         .select(F.split("row.text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("node", "first", _trimmed(F.col("lines")[F.col("first.line_no")]).alias("line"))
     )
 
 
-def _comparison(lines: DataFrame, similarity: LineSimilarity) -> Comparison:
+def _comparison(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> Comparison:
+    sketches = scratch.table(similarity.sketched(lines.select("node", "line")))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        return similarity.similar_pairs(with_both(pairs, lines, "line"))
+        possible = similarity.possible_pairs(with_both(pairs, sketches, "sketch"))
+        return similarity.similar_pairs(with_both(possible.select(*pairs.columns), lines, "line"))
 
     return Comparison(verify, similarity.shingles("line"), similarity.threshold)
 
 
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `document`, the numbers of the lines that are the first of their component."""
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, dictionaries=False) as scratch:
         lines = scratch.table(_distinct_lines(docs, similarity))
         members = bucket_members(lines, scratch)
-        proposed = lines.join(members.hint("shuffle_hash"), "node", "left_semi")
+        likely = sieved(lines.select("node", "first"), members, "node")
+        proposed = scratch.table(likely.join(members.hint("shuffle_hash"), "node", "left_semi"))
         candidates = scratch.table(_with_text(docs, proposed))
-        later = later_members(members, candidates, _comparison(candidates, similarity), scratch)
+        comparison = _comparison(candidates, similarity, scratch)
+        later = later_members(members, candidates, comparison, scratch)
         return scratch.result(
             lines.selectExpr("first.document.*", "first.line_no AS new", "NULL AS similar")
             .union(later.selectExpr("first.document.*", "NULL", "first.line_no"))
+            .repartition("doc_id", "text_hash")
             .groupBy("doc_id", "text_hash")
             .agg(F.array_except(F.collect_list("new"), F.collect_list("similar")).alias("kept"))
             .select(F.struct("doc_id", "text_hash").alias("document"), "kept")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,14 @@ from meterwell.llm.words import character_grams, distinct, in_chunks, min_hashes
 
 # Lines are cut as UTF-32, where a character is found without counting those before it.
 _CHAR_BYTES = 4
+# The longs of a line's bitmap, which tells lines apart while they have fewer shingles than bits.
+_SKETCH_WORDS = 64
+
+
+def _by_bin(rows: DataFrame, keys: Sequence[str], aggregate: str, n_bins: int) -> DataFrame:
+    """Per key, the `aggregate` of `value` in each `bin`, as `bin_<n>`. Empty bins are null."""
+    bins = (f"{aggregate}(value) FILTER (WHERE bin = {n}) AS bin_{n}" for n in range(n_bins))
+    return rows.groupBy(*keys).agg(*map(F.expr, bins))
 
 
 @dataclass(frozen=True)
@@ -49,19 +57,46 @@ class LineSimilarity:
         The signature comes from one permutation (Li, Owen and Zhang, 2012): a shingle's hash puts
         it in one bin, and each bin keeps its least hash. A shingle thus costs a single update.
         """
-        chars, n_bins = F.col("chars"), self.bands * self.band_rows
-        others = lines.drop("line").columns
-        minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(n_bins))
-        return (
-            lines.withColumn("chars", F.encode("line", "UTF-32"))
-            .withColumn("start", F.explode_outer(self._starts(chars)))
-            .withColumn("hash", self._shingle_at(chars, F.col("start")))
+        n_bins, others = self.bands * self.band_rows, lines.drop("line").columns
+        binned = (
+            self._hashed(lines)
             .withColumn("bin", F.shiftright(F.shiftrightunsigned("hash", 32) * n_bins, 32))
-            .withColumn("hash", F.shiftright(F.shiftleft("hash", 32), 32).cast("int"))
-            .groupBy(*others)
-            .agg(*minima)
-            .select(*others, self._buckets().alias("buckets"))
+            .withColumn("value", F.shiftright(F.shiftleft("hash", 32), 32).cast("int"))
+        )
+        minima = _by_bin(binned, others, "min", n_bins)
+        return minima.select(*others, self._buckets().alias("buckets"))
+
+    def sketched(self, lines: DataFrame) -> DataFrame:
+        """Replace `line` by a `sketch`: its number of shingles, and a bitmap with a bit for each.
+
+        The other columns must determine the line.
+        """
+        others = lines.drop("line").columns
+        bits = self._hashed(lines).selectExpr(
+            *others,
+            "size(starts) AS size",
+            f"hash & {_SKETCH_WORDS - 1} AS bin",
+            "shiftleft(1L, int(hash >>> 58)) AS value",
+        )
+        bitmap = F.array(*(F.zeroifnull(f"bin_{n}") for n in range(_SKETCH_WORDS))).alias("bitmap")
+        words = _by_bin(bits, [*others, "size"], "bit_or", _SKETCH_WORDS)
+        return words.select(*others, F.struct("size", bitmap).alias("sketch"))
+
+    def possible_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose lines may be similar, by their `one_sketch` and `other_sketch`.
+
+        Each bit that only one bitmap has stands for a shingle that only one line has (Sandes,
+        Teodoro and Melo, 2017). That bounds the similarity from above, so no similar pair is lost.
+        """
+        bits = F.zip_with("one_sketch.bitmap", "other_sketch.bitmap", lambda a, b: a.bitwiseXOR(b))
+        total = F.col("one_sketch.size") + F.col("other_sketch.size")
+        at_most = F.aggregate(
+            bits,
+            F.lit(0),
+            lambda unshared, word: unshared + F.bit_count(word),
+            lambda unshared: (total - unshared) / (total + unshared),
         )
+        return pairs.where(at_most >= self.threshold)
 
     def shingles(self, line: str) -> Column:
         """The distinct hashes of a line's shingles."""
@@ -86,6 +121,16 @@ class LineSimilarity:
             .select(*pairs.columns)
         )
 
+    def _hashed(self, lines: DataFrame) -> DataFrame:
+        """A row with the `hash` of the shingle at each of a line's `starts`."""
+        chars = F.col("chars")
+        return (
+            lines.withColumn("chars", F.encode("line", "UTF-32"))
+            .withColumn("starts", self._starts(chars))
+            .withColumn("start", F.explode_outer("starts"))
+            .withColumn("hash", self._shingle_at(chars, F.col("start")))
+        )
+
     def _shingle_at(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwell.llm.scratch import Scratch
-from meterwell.operators.joins import lookup_large, skew_join
+from meterwell.operators.joins import lookup_large, sieved, skew_join
 
 # Up to this many members outside a bucket's largest group are simply compared with all others.
 FEW_OUTSIDERS = 8
@@ -55,7 +55,8 @@ def bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_members"))
         .where("n_members > 1")
     )
-    return scratch.table(placed.join(shared.hint("shuffle_hash"), "bucket"))
+    likely = sieved(placed, shared, "bucket")
+    return scratch.table(likely.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:

@@ -54,6 +54,44 @@ def test_pairs_near_the_threshold_are_found_as_promised_and_never_wrongly(docume
     assert sum(outcomes[True]) >= LineSimilarity.recall * len(outcomes[True])
 
 
+def test_copies_are_signed_once_and_unlike_lines_are_not_compared_in_full(documents):
+    signed, compared = [], []
+
+    class Counting(LineSimilarity):
+        def banded(self, lines):
+            signed.append(lines.count())
+            return super().banded(lines)
+
+        def similar_pairs(self, pairs):
+            compared.append(pairs.count())
+            return super().similar_pairs(pairs)
+
+    chance = random.Random(5)
+    lines = [prose(chance, 40) for _ in range(50)]
+    texts = [f"{line}\n{line} {prose(chance, 30)}\n{line}" for line in lines]
+    cleaned = line_removals(documents([*texts, f"{lines[0]}!"]), Counting())
+    assert values(cleaned, "n_removed") == [(1,)] * 51
+    assert (sum(signed), sum(compared)) == (101, 1)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_sketches_rule_out_no_similar_pair(spark, threshold):
+    chance, similarity = random.Random(6), LineSimilarity(threshold=threshold)
+    lines = [prose(chance, count) for count in (1, 3, 20, 60, 2000) * 10]
+    pairs = [(line, edited(chance, line, changes)) for line in lines for changes in (0, 1, 3, 20)]
+    pairs += [("abcdefghijk", "abcdefghijk😀"), ("ab" * 5, "ab" * 5000)]
+    rows = [(n, end, line) for n, pair in enumerate(pairs) for end, line in enumerate(pair)]
+    sketches = similarity.sketched(spark.createDataFrame(rows, "n int, end int, line string"))
+    both = sketches.groupBy("n").agg(
+        F.min_by("sketch", "end").alias("one_sketch"),
+        F.max_by("sketch", "end").alias("other_sketch"),
+    )
+    sets = enumerate(map(_shingles, pair) for pair in pairs)
+    similar = {(n,) for n, (one, other) in sets if len(one & other) / len(one | other) >= threshold}
+    possible = set(values(similarity.possible_pairs(both), "n"))
+    assert similar <= possible and len(possible) < len(pairs)
+
+
 def test_odd_rows_keep_their_columns(documents):
     long_line = prose(random.Random(3), 60_000)
     many_lines = "\n".join(f"{n:x}" for n in range(4096, 24_096))

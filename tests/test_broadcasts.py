@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from meterwell.operators import joins
 from meterwell.plans.billing.daily_run import daily_billing_run
 from meterwell.plans.billing.job_costs import FAILURES
 from meterwell.plans.billing.stored_report import stored_job_cost_report
@@ -72,6 +73,14 @@ def test_the_keys_of_a_wide_table_stay_off_the_driver(spark, broadcast_by, store
     assert values(store.read("wide"), "id") == values(rows, "id")
 
 
+def test_a_sieve_keeps_its_size_and_every_wanted_row(spark, broadcast_by, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 512)
+    sieve = partial(joins.sieved, spark.range(10 * MANY), spark.range(MANY), "id")
+    assert broadcast_by(lambda: sieve().collect()) <= 512
+    passed = values(sieve())
+    assert passed[:MANY] == values(spark.range(MANY)) and len(passed) < 2 * MANY
+
+
 def test_response_files_keep_resources_off_the_driver(
     spark, land_among_many, broadcast_by, tmp_path, store_dir
 ):
