@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterwell.llm.corpus import beside_findings, document_key, read_corpus
 from meterwell.llm.line_similarity import LineSimilarity
-from meterwell.llm.linking import Comparison, bucket_members, later_members, with_both
+from meterwell.llm.linking import Comparison, among_ends, bucket_members, later_members, with_both
 from meterwell.llm.scratch import Scratch
 from meterwell.operators.joins import sieved
 
@@ -76,8 +76,10 @@ def _comparison(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch)
     sketches = scratch.table(similarity.sketched(lines.select("node", "line")))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        possible = similarity.possible_pairs(with_both(pairs, sketches, "sketch"))
-        return similarity.similar_pairs(with_both(possible.select(*pairs.columns), lines, "line"))
+        pairs = scratch.table(pairs)
+        sketched = with_both(pairs, among_ends(sketches, pairs), "sketch")
+        possible = scratch.table(similarity.possible_pairs(sketched).select(*pairs.columns))
+        return similarity.similar_pairs(with_both(possible, among_ends(lines, possible), "line"))
 
     return Comparison(verify, similarity.shingles("line"), similarity.threshold)
 

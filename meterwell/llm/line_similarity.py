@@ -19,12 +19,20 @@ from meterwell.llm.words import character_grams, distinct, in_chunks, min_hashes
 _CHAR_BYTES = 4
 # The longs of a line's bitmap, which tells lines apart while they have fewer shingles than bits.
 _SKETCH_WORDS = 64
+# How many other bins an empty one tries in generated code, before the slower search of the rest.
+_NEAR_BINS = 3
 
 
-def _by_bin(rows: DataFrame, keys: Sequence[str], aggregate: str, n_bins: int) -> DataFrame:
-    """Per key, the `aggregate` of `value` in each `bin`, as `bin_<n>`. Empty bins are null."""
+def _by_bin(
+    rows: DataFrame, keys: Sequence[str], carried: Sequence[str], aggregate: str, n_bins: int
+) -> DataFrame:
+    """Per key, the `aggregate` of `value` in each `bin`, as `bin_<n>`. Empty bins are null.
+
+    Keys are looked up for every shingle. The `carried` numbers are read only at a line's first.
+    """
+    once = (f"min(`{name}`) FILTER (WHERE start = 1) AS `{name}`" for name in carried)
     bins = (f"{aggregate}(value) FILTER (WHERE bin = {n}) AS bin_{n}" for n in range(n_bins))
-    return rows.groupBy(*keys).agg(*map(F.expr, bins))
+    return rows.groupBy(*keys).agg(*map(F.expr, [*once, *bins]))
 
 
 @dataclass(frozen=True)
@@ -56,14 +64,19 @@ class LineSimilarity:
 
         The signature comes from one permutation (Li, Owen and Zhang, 2012): a shingle's hash puts
         it in one bin, and each bin keeps its least hash. A shingle thus costs a single update.
+        That is cheaper if there are columns named `digest_*`, which must then identify the row.
         """
         n_bins, others = self.bands * self.band_rows, lines.drop("line").columns
+        digests = [name for name in others if name.startswith("digest_")] or others
+        numbers = (name for name, kind in lines.dtypes if kind in ("int", "bigint"))
+        carried = [name for name in numbers if name not in digests]
+        keys = [name for name in others if name not in carried]
         binned = (
             self._hashed(lines)
             .withColumn("bin", F.shiftright(F.shiftrightunsigned("hash", 32) * n_bins, 32))
             .withColumn("value", F.shiftright(F.shiftleft("hash", 32), 32).cast("int"))
         )
-        minima = _by_bin(binned, others, "min", n_bins)
+        minima = _by_bin(binned, keys, carried, "min", n_bins)
         return minima.select(*others, self._buckets().alias("buckets"))
 
     def sketched(self, lines: DataFrame) -> DataFrame:
@@ -74,12 +87,13 @@ class LineSimilarity:
         others = lines.drop("line").columns
         bits = self._hashed(lines).selectExpr(
             *others,
+            "start",
             "size(starts) AS size",
             f"hash & {_SKETCH_WORDS - 1} AS bin",
             "shiftleft(1L, int(hash >>> 58)) AS value",
         )
         bitmap = F.array(*(F.zeroifnull(f"bin_{n}") for n in range(_SKETCH_WORDS))).alias("bitmap")
-        words = _by_bin(bits, [*others, "size"], "bit_or", _SKETCH_WORDS)
+        words = _by_bin(bits, others, ["size"], "bit_or", _SKETCH_WORDS)
         return words.select(*others, F.struct("size", bitmap).alias("sketch"))
 
     def possible_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -100,27 +114,35 @@ class LineSimilarity:
 
     def shingles(self, line: str) -> Column:
         """The distinct hashes of a line's shingles."""
-
-        def of_chars(chars: Column) -> Column:
-            return F.transform(self._starts(chars), lambda start: self._shingle_at(chars, start))
-
-        return F.array_distinct(using(F.encode(line, "UTF-32"), of_chars))
+        return F.array_distinct(self._all_shingles(line))
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The rows in which `one_line` is similar to `other_line`."""
-        sets = {f"{end}_set": self.shingles(f"{end}_line") for end in ("one", "other")}
+        """The rows in which `one_line` is similar to `other_line`.
+
+        A union keeps the order of its elements, so a mark after the first line's shingles tells
+        how many of those differ. They need no set of their own.
+        """
+        mark = F.lit(0).cast("long")
+        marked = F.concat(self._all_shingles("one_line"), F.array(mark))
         sizes = F.struct(
-            (F.size("one_set") + F.size("other_set")).alias("total"),
-            F.size(F.array_union("one_set", "other_set")).alias("either"),
+            (F.array_position("united", mark) - 1 + F.size("other_set")).alias("total"),
+            (F.size("united") - 1).alias("either"),
         )
         # A filter cannot be pushed below a generator, where it would compute each set thrice.
         return (
-            pairs.withColumns(sets)
+            pairs.withColumn("other_set", self.shingles("other_line"))
+            .withColumn("united", F.array_union(marked, "other_set"))
             .select(*pairs.columns, F.inline_outer(F.array(sizes)))
             .where((F.col("total") - F.col("either")) / F.col("either") >= self.threshold)
             .select(*pairs.columns)
         )
 
+    def _all_shingles(self, line: str) -> Column:
+        def of_chars(chars: Column) -> Column:
+            return F.transform(self._starts(chars), lambda start: self._shingle_at(chars, start))
+
+        return using(F.encode(line, "UTF-32"), of_chars)
+
     def _hashed(self, lines: DataFrame) -> DataFrame:
         """A row with the `hash` of the shingle at each of a line's `starts`."""
         chars = F.col("chars")
@@ -146,10 +168,16 @@ class LineSimilarity:
         """
         bins = [f"bin_{n}" for n in range(self.bands * self.band_rows)]
         orders = random.Random(0)
-        values = [f"coalesce({own}, {', '.join(orders.sample(bins, len(bins)))})" for own in bins]
-        bands = (f"xxhash64({', '.join(values[band :: self.bands])})" for band in range(self.bands))
-        # The lambda also keeps these branches out of generated code, which would grow too long.
-        return F.expr(f"transform(array({', '.join(bands)}), (rows, band) -> rows ^ band)")
+
+        def filled(own: str) -> str:
+            order = orders.sample(bins, len(bins))
+            near, far = ", ".join(order[:_NEAR_BINS]), ", ".join([*order[_NEAR_BINS:], own])
+            # The lambda keeps the rare branches out of generated code, which would grow too long.
+            return f"coalesce({own}, {near}, transform(array(0), unused -> coalesce({far}))[0])"
+
+        values = [filled(own) for own in bins]
+        bands = (f"xxhash64({', '.join(values[n :: self.bands])}) ^ {n}" for n in range(self.bands))
+        return F.expr(f"array({', '.join(bands)})")
 
 
 class NumpyLineSimilarity(LineSimilarity):

@@ -67,6 +67,12 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def among_ends(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The nodes at either end of `pairs`, and some others, found without shuffling `nodes`."""
+    ends = pairs.selectExpr("one AS node").union(pairs.selectExpr("other AS node"))
+    return sieved(nodes, ends, "node")
+
+
 def later_members(
     members: DataFrame, nodes: DataFrame, comparison: Comparison, scratch: Scratch
 ) -> DataFrame:
@@ -128,29 +134,35 @@ def _could_meet(bounds: str, spare: str) -> str:
     return f"reach >= {bounds}.size AND size <= {bounds}.reach AND {spare} + {bounds}.spare >= 0"
 
 
+def _with_most(node: str, amount: str) -> str:
+    """The node with the greatest amount, ties going by a hash. A `max` of structs would sort."""
+    return f"max_by({node}, shiftleft(bigint({amount}), 32) + hash({node}))"
+
+
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The buckets of several groups, with the bounds of all members and of the outsiders alone."""
 
     def bounds(name: str) -> Column:
-        extremes = "min(size) AS size, max(reach) AS reach, max(central.spare) AS spare"
+        extremes = "min(size) AS size, max(reach) AS reach, max(spare) AS spare"
         return F.expr(f"struct({extremes}) AS {name}")
 
     groups = members.groupBy("bucket", "root").agg(
         F.count("*").alias("n"),
         F.min("size").alias("size"),
         F.max("reach").alias("reach"),
-        F.expr("max(struct(reach - size AS spare, node)) AS central"),
+        F.expr("max(reach - size) AS spare"),
+        F.expr(f"{_with_most('node', 'reach - size')} AS central"),
     )
     buckets = groups.groupBy("bucket").agg(
         F.sum("n").alias("n_members"),
-        F.expr("max(struct(n, root)) AS largest"),
-        F.expr("max(central).node AS centre"),
+        F.expr(f"struct(max(n) AS n, {_with_most('root', 'n')} AS root) AS largest"),
+        F.expr(f"{_with_most('central', 'spare')} AS centre"),
         bounds("everyone"),
     )
     return (
         lookup_large(groups, buckets, ["bucket"], "inner")
         .where("root != largest.root")
-        .where(_could_meet("everyone", "central.spare"))
+        .where(_could_meet("everyone", "spare"))
         .groupBy(*buckets.columns)
         .agg(bounds("outsiders"))
     )

@@ -3,8 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from meterwell.llm import duplicate_lines
 from meterwell.llm.duplicate_lines import deduplicated_lines, line_removals, remove_duplicate_lines
 from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
+from meterwell.llm.linking import with_both
 from tests.llm.texts import ODD_TEXTS, edited, prose, smallest_similar
 from tests.rows import values
 
@@ -74,6 +76,33 @@ def test_copies_are_signed_once_and_unlike_lines_are_not_compared_in_full(docume
     assert (sum(signed), sum(compared)) == (101, 1)
 
 
+def test_only_the_lines_of_a_pair_are_shuffled_to_its_comparison(documents, monkeypatch):
+    shuffled = {"sketch": 0, "line": 0}
+
+    def counting(pairs, nodes, column):
+        shuffled[column] += nodes.count()
+        return with_both(pairs, nodes, column)
+
+    monkeypatch.setattr(duplicate_lines, "with_both", counting)
+    chance = random.Random(7)
+    lines = [prose(chance, 40) for _ in range(50)]
+    texts = [f"{line}\n{line} {prose(chance, 30)}" for line in lines]
+    cleaned = line_removals(documents([*texts, f"{lines[0]}!"]))
+    assert values(cleaned.where("n_removed > 0"), "doc_id") == [(50,)]
+    assert shuffled["line"] == 2 < shuffled["sketch"]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_repeated_shingles_count_once_on_either_side(spark, threshold):
+    lines = ["a", "ab" * 5, "ab" * 90, "ab" * 90 + "c", "abcdefghijk", "abcdefghijk😀"]
+    lines += ["abcdefghijk" * 2, "abcdefghijk" * 9 + "!"]
+    pairs = [(one, other) for one in lines for other in lines]
+    rows = spark.createDataFrame(pairs, "one_line string, other_line string")
+    sets = ((pair, *map(_shingles, pair)) for pair in pairs)
+    similar = [pair for pair, a, b in sets if len(a & b) / len(a | b) >= threshold]
+    assert set(values(LineSimilarity(threshold=threshold).similar_pairs(rows))) == set(similar)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_sketches_rule_out_no_similar_pair(spark, threshold):
     chance, similarity = random.Random(6), LineSimilarity(threshold=threshold)
