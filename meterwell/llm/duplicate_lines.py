@@ -38,38 +38,38 @@ def _trimmed(line: Column) -> Column:
     return F.when(ends_blank, F.btrim(line, blanks)).otherwise(F.ltrim(line, blanks))
 
 
-def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One `node` per different line, with its `first` place in the corpus and its `buckets`."""
-    digests = {"digest_high": F.xxhash64("line"), "digest_low": F.xxhash64(F.lit(1), "line")}
-    lines = (
+def _placed_lines(docs: DataFrame) -> DataFrame:
+    """Each `line` that is not blank, with the columns that tell its place in the corpus."""
+    return (
         docs.select(document_key(), F.split("text", "\n").alias("lines"))
         .select("document.*", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(~_is_blank(F.col("line")))
         .withColumn("line", _trimmed(F.col("line")))
-        .withColumns(digests)
     )
+
+
+def _place() -> Column:
+    return F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
+
+
+def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One `node` per different line, with its `first` place in the corpus and its `buckets`."""
+    digests = {"digest_high": F.xxhash64("line"), "digest_low": F.xxhash64(F.lit(1), "line")}
+    lines = _placed_lines(docs).withColumns(digests)
     earliest = F.min(F.struct("doc_id", "text_hash", "line_no"))
     different = lines.groupBy(*digests).agg(earliest.alias("at"), F.any_value("line").alias("line"))
-    first = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
     # With the digests among its keys, signing needs no shuffle of its own.
     return similarity.banded(different.select(*digests, "at.*", "line")).select(
-        F.monotonically_increasing_id().alias("node"), first.alias("first"), "buckets"
+        F.monotonically_increasing_id().alias("node"), _place().alias("first"), "buckets"
     )
 
 
 def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch each `line` from the document in which it first occurs."""
-    wanted = lines.groupBy("first.document").agg(
-        F.collect_list(F.struct("node", "first")).alias("wanted")
-    )
+    """Fetch each `line` from the place where it first occurs, without shuffling its document."""
     keyed = docs.select("doc_id", "text", document_key())
-    likely = sieved(keyed, lines.select("first.document"), "document").drop("document")
-    return (
-        beside_findings(likely, wanted, "inner")
-        .select(F.split("row.text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("node", "first", _trimmed(F.col("lines")[F.col("first.line_no")]).alias("line"))
-    )
+    placed = _placed_lines(sieved(keyed, lines.select("first.document"), "document"))
+    likely = sieved(placed.select(_place().alias("first"), "line"), lines, "first")
+    return likely.join(lines.hint("shuffle_hash"), "first")
 
 
 def _comparison(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> Comparison:

@@ -21,18 +21,43 @@ _CHAR_BYTES = 4
 _SKETCH_WORDS = 64
 # How many other bins an empty one tries in generated code, before the slower search of the rest.
 _NEAR_BINS = 3
+# The shingles of one row. They share the lookup of their line, which costs as much as a hash.
+_SLOTS = range(4)
 
 
 def _by_bin(
     rows: DataFrame, keys: Sequence[str], carried: Sequence[str], aggregate: str, n_bins: int
 ) -> DataFrame:
-    """Per key, the `aggregate` of `value` in each `bin`, as `bin_<n>`. Empty bins are null.
+    """Per key, the `aggregate` of each `value_<slot>` by its `bin_of_<slot>`, as `bin_<n>`.
 
-    Keys are looked up for every shingle. The `carried` numbers are read only at a line's first.
+    Values of one row that share a bin are joined by a bitwise or. Empty bins are null. Keys are
+    looked up for every row. The `carried` numbers are read only at a line's first.
     """
+    flags, hits = [], []
+    for word in range(math.ceil(n_bins / 64)):
+        flags += (
+            f"shiftleft(bigint(bin_of_{slot} >> 6 = {word}), bin_of_{slot}) AS flag_{word}_{slot}"
+            for slot in _SLOTS
+        )
+        hits.append(" | ".join(f"flag_{word}_{slot}" for slot in _SLOTS) + f" AS hits_{word}")
+
+    def of_bin(n: int) -> str:
+        word, bit = divmod(n, 64)
+        # Masks pick the value. A condition on a hash would be a branch that no CPU can predict.
+        picked = (f"(value_{slot} & (flag_{word}_{slot} << {63 - bit} >> 63))" for slot in _SLOTS)
+        is_hit = f"(hits_{word} & shiftleft(1L, {bit})) != 0"
+        return f"{aggregate}({' | '.join(picked)}) FILTER (WHERE {is_hit}) AS bin_{n}"
+
     once = (f"min(`{name}`) FILTER (WHERE start = 1) AS `{name}`" for name in carried)
-    bins = (f"{aggregate}(value) FILTER (WHERE bin = {n}) AS bin_{n}" for n in range(n_bins))
-    return rows.groupBy(*keys).agg(*map(F.expr, [*once, *bins]))
+    flagged = rows.selectExpr("*", *flags).selectExpr("*", *hits)
+    return flagged.groupBy(*keys).agg(*map(F.expr, [*once, *map(of_bin, range(n_bins))]))
+
+
+def _least_in_bin(slot: int) -> str:
+    """The least `rank_<slot>` among the shingles of a row that fall in the same bin as this one."""
+    meets = {other: f"bin_of_{other} = bin_of_{slot}" for other in _SLOTS if other != slot}
+    rivals = ", ".join(f"IF({same}, rank_{other}, rank_{slot})" for other, same in meets.items())
+    return f"IF({' OR '.join(meets.values())}, least(rank_{slot}, {rivals}), rank_{slot})"
 
 
 @dataclass(frozen=True)
@@ -71,12 +96,13 @@ class LineSimilarity:
         numbers = (name for name, kind in lines.dtypes if kind in ("int", "bigint"))
         carried = [name for name in numbers if name not in digests]
         keys = [name for name in others if name not in carried]
-        binned = (
-            self._hashed(lines)
-            .withColumn("bin", F.shiftright(F.shiftrightunsigned("hash", 32) * n_bins, 32))
-            .withColumn("value", F.shiftright(F.shiftleft("hash", 32), 32).cast("int"))
+        bins = (f"int((hash_{slot} >>> 32) * {n_bins} >> 32) AS bin_of_{slot}" for slot in _SLOTS)
+        ranks = (f"hash_{slot} << 32 >> 32 AS rank_{slot}" for slot in _SLOTS)
+        values = (f"{_least_in_bin(slot)} AS value_{slot}" for slot in _SLOTS)
+        binned = self._hashed(lines).selectExpr("*", *bins, *ranks).selectExpr("*", *values)
+        minima = _by_bin(binned, keys, carried, "min", n_bins).select(
+            *others, *(F.expr(f"int(bin_{n}) AS bin_{n}") for n in range(n_bins))
         )
-        minima = _by_bin(binned, keys, carried, "min", n_bins)
         return minima.select(*others, self._buckets().alias("buckets"))
 
     def sketched(self, lines: DataFrame) -> DataFrame:
@@ -88,9 +114,9 @@ class LineSimilarity:
         bits = self._hashed(lines).selectExpr(
             *others,
             "start",
-            "size(starts) AS size",
-            f"hash & {_SKETCH_WORDS - 1} AS bin",
-            "shiftleft(1L, int(hash >>> 58)) AS value",
+            f"int(last_start div {_CHAR_BYTES}) + 1 AS size",
+            *(f"int(hash_{slot} & {_SKETCH_WORDS - 1}) AS bin_of_{slot}" for slot in _SLOTS),
+            *(f"shiftleft(1L, int(hash_{slot} >>> 58)) AS value_{slot}" for slot in _SLOTS),
         )
         bitmap = F.array(*(F.zeroifnull(f"bin_{n}") for n in range(_SKETCH_WORDS))).alias("bitmap")
         words = _by_bin(bits, others, ["size"], "bit_or", _SKETCH_WORDS)
@@ -139,26 +165,28 @@ class LineSimilarity:
 
     def _all_shingles(self, line: str) -> Column:
         def of_chars(chars: Column) -> Column:
-            return F.transform(self._starts(chars), lambda start: self._shingle_at(chars, start))
+            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
+            return F.transform(starts, lambda start: self._shingle_at(chars, start))
 
         return using(F.encode(line, "UTF-32"), of_chars)
 
     def _hashed(self, lines: DataFrame) -> DataFrame:
-        """A row with the `hash` of the shingle at each of a line's `starts`."""
-        chars = F.col("chars")
+        """Rows with the `hash_<slot>` of the shingles from `start` on. The last one may repeat."""
+        chars, last = F.col("chars"), F.col("last_start")
+        row_starts = F.sequence(F.lit(1), last, F.lit(len(_SLOTS) * _CHAR_BYTES))
+        starts = {slot: F.least(F.col("start") + slot * _CHAR_BYTES, last) for slot in _SLOTS}
         return (
             lines.withColumn("chars", F.encode("line", "UTF-32"))
-            .withColumn("starts", self._starts(chars))
-            .withColumn("start", F.explode_outer("starts"))
-            .withColumn("hash", self._shingle_at(chars, F.col("start")))
+            .withColumn("last_start", self._last_start(chars))
+            .withColumn("start", F.explode_outer(row_starts))
+            .withColumns({f"hash_{slot}": self._shingle_at(chars, starts[slot]) for slot in _SLOTS})
         )
 
     def _shingle_at(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
 
-    def _starts(self, chars: Column) -> Column:
-        last = F.greatest(F.length(chars) - (self.shingle_chars * _CHAR_BYTES - 1), F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+    def _last_start(self, chars: Column) -> Column:
+        return F.greatest(F.length(chars) - (self.shingle_chars * _CHAR_BYTES - 1), F.lit(1))
 
     def _buckets(self) -> Column:
         """One bucket per band, from the least hashes of a line's bins.

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwell.llm.scratch import Scratch
@@ -28,7 +28,7 @@ FEW_OUTSIDERS = 8
 # Each turn has this many times the pivots of the turn before.
 PIVOT_GROWTH = 64
 
-_MEMBER = ("bucket", "node", "size", "reach")
+_MEMBER = ("bucket", "node", "root", "size", "reach")
 _ROUNDING = 1e-6
 
 
@@ -86,20 +86,22 @@ def later_members(
 
     unsettled = members.where("n_members > 2")
     unbounded = unsettled.withColumns({"size": F.lit(0), "reach": F.lit(0)})
-    divided = scratch.table(_with_pivots(unbounded, roots, 0))
-    crowded = nodes.join(divided.where("NOT is_last_turn"), "node", "left_semi")
-    sets = scratch.table(crowded.select("node", comparison.shingles.alias("shingles")))
+    divided = scratch.table(_with_pivots(_with_roots(unbounded, roots), 0))
+    crowds = divided.where("NOT is_last_turn").select("node", "root")
+    crowded = sieved(nodes, crowds, "node").join(crowds.distinct().hint("shuffle_hash"), "node")
+    sets = scratch.table(crowded.select("node", "root", comparison.shingles.alias("shingles")))
     members = divided.where("is_last_turn").select(*_MEMBER)
     members = scratch.table(members.union(_prefix_members(sets, comparison.threshold)))
 
     for turn in count():
         if members.isEmpty():
             break
-        members = scratch.table(_with_pivots(members, roots, PIVOT_GROWTH**turn - 1))
+        members = scratch.table(_with_pivots(members, PIVOT_GROWTH**turn - 1))
         links = comparison.verify(_pivot_pairs(members))
         merged = union_find(links.selectExpr("one_root AS one", "other_root AS other"), scratch)
         roots = _rerooted(roots, merged, scratch)
-        members = members.where("NOT is_pivot AND NOT is_last_turn")
+        waiting = members.where("NOT is_pivot AND NOT is_last_turn").select(*_MEMBER)
+        members = scratch.table(_with_roots(waiting.drop("root"), roots))
 
     grouped = _with_roots(nodes.select("node", "first"), roots)
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first_of_group"))
@@ -115,14 +117,27 @@ def _prefix_members(sets: DataFrame, threshold: float) -> DataFrame:
     """Put each set in a bucket for every shingle that could be the rarest it shares with a partner.
 
     All rarer shingles would then be its own, so the partner could have at most `reach` shingles.
+    Partners are sought under another `root`, so a shingle that just one group has counts as own.
+
+    A bucket is named by the shingle's count and 40 bits of a hash, so that a set is ranked by
+    sorting plain numbers. Should two shingles get one name, that only proposes more pairs.
     """
-    placed = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS bucket")
-    counts = placed.groupBy("bucket").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    could_share = F.row_number().over(commonest_first)
+    sizes = sets.selectExpr("node", "root", "size(shingles) AS size").dropDuplicates(["node"])
+    placed = sets.selectExpr("node", "root", "explode(shingles) AS shingle")
+    counts = (
+        placed.groupBy("shingle")
+        .agg(F.count("*").alias("n_sets"), F.expr("min(root) != max(root) AS spans_groups"))
+        .where("spans_groups")
+    )
+    rarity = F.expr(f"shiftright(xxhash64(shingle), 24) - shiftleft(least(n_sets, {2**22}), 40)")
+    could_share = F.col("n_commoner") + 1
     reach = F.floor(could_share * (1 + threshold) / threshold - F.col("size") + _ROUNDING)
     return (
-        skew_join(placed, counts.hint("shuffle_hash"), ["bucket"], "inner")
+        skew_join(placed, counts.hint("shuffle_hash"), ["shingle"], "inner")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(rarity)).alias("ranked"))
+        .join(sizes.hint("shuffle_hash"), "node")
+        .select("node", "root", "size", F.posexplode_outer("ranked").alias("n_commoner", "bucket"))
         .withColumn("reach", reach)
         .where(F.col("reach") >= threshold * F.col("size") - _ROUNDING)
         .select(*_MEMBER)
@@ -168,14 +183,14 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_pivots(members: DataFrame, roots: DataFrame, n_drawn: int) -> DataFrame:
+def _with_pivots(members: DataFrame, n_drawn: int) -> DataFrame:
     """The members that might still link two groups, with the pivots of their bucket's next turn.
 
     Those are the member with the most reach to spare and about `n_drawn` others, picked by a hash
     so that no bucket has to be sorted. If there are hardly more outsiders than that, they are the
     pivots, and the turn is the bucket's last.
     """
-    members = _with_roots(members.select(*_MEMBER), roots)
+    members = members.select(*_MEMBER)
     is_drawn = f"(hash(node) / {2**32} + 0.5) * n_members < {n_drawn}"
     return (
         lookup_large(members, _divided_buckets(members), ["bucket"], "inner")
@@ -183,7 +198,6 @@ def _with_pivots(members: DataFrame, roots: DataFrame, n_drawn: int) -> DataFram
         .where(_could_meet("partners", "reach - size"))
         .selectExpr(
             *_MEMBER,
-            "root",
             "root = largest.root AS in_largest",
             f"n_members - largest.n <= {max(FEW_OUTSIDERS, n_drawn)} AS is_last_turn",
             f"IF(is_last_turn, NOT in_largest, node = centre OR {is_drawn}) AS is_pivot",

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterwell.llm import duplicate_lines
+from meterwell.llm import duplicate_lines, line_similarity
 from meterwell.llm.duplicate_lines import deduplicated_lines, line_removals, remove_duplicate_lines
 from meterwell.llm.line_similarity import LineSimilarity, NumpyLineSimilarity
 from meterwell.llm.linking import with_both
@@ -121,6 +121,36 @@ def test_sketches_rule_out_no_similar_pair(spark, threshold):
     assert similar <= possible and len(possible) < len(pairs)
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_shingles_that_share_a_row_give_each_bin_its_least_hash(spark, monkeypatch, threshold):
+    similarity, by_bin, seen = LineSimilarity(threshold=threshold), line_similarity._by_bin, []
+    n_bins = similarity.bands * similarity.band_rows
+
+    def recording(rows, *args):
+        seen.extend([rows, by_bin(rows, *args)])
+        return seen[-1]
+
+    monkeypatch.setattr(line_similarity, "_by_bin", recording)
+    chance = random.Random(8)
+    lines = [f"é😀{prose(chance, 200)}"[:length] for length in range(1, 200)]
+    similarity.banded(spark.createDataFrame(enumerate(lines), "n int, line string"))
+    rows, minima = seen
+
+    shingles = [
+        (n, line[at : at + 8])
+        for n, line in enumerate(lines)
+        for at in range(max(len(line) - 7, 1))
+    ]
+    hashed = spark.createDataFrame(shingles, "n int, shingle string")
+    hashed = hashed.selectExpr("n", "xxhash64(encode(shingle, 'UTF-32')) AS hash")
+    expected = [[None] * n_bins for _ in lines]
+    halves = hashed.selectExpr("hash << 32 AS low", "hash >>> 32 AS high", "n")
+    for low, high, n in sorted(halves.collect(), reverse=True):
+        expected[n][high * n_bins >> 32] = low >> 32
+    assert [bins for _, *bins in minima.orderBy("n").collect()] == expected
+    assert rows.count() < len(shingles) / 3
+
+
 def test_odd_rows_keep_their_columns(documents):
     long_line = prose(random.Random(3), 60_000)
     many_lines = "\n".join(f"{n:x}" for n in range(4096, 24_096))

@@ -67,6 +67,22 @@ def test_copies_that_differ_by_about_the_threshold_cost_few_comparisons(spark, s
     assert compared < 3 * 3000
 
 
+def test_shingles_of_a_single_group_open_no_new_buckets(spark, scratch, monkeypatch):
+    prefix_members, dealt = linking._prefix_members, set()
+
+    def recording(sets, threshold):
+        members = prefix_members(sets, threshold)
+        dealt.update(values(members, "node"))
+        return members
+
+    monkeypatch.setattr(linking, "_prefix_members", recording)
+    sets = {node: set(range(10)) for node in range(20)}
+    sets |= {node: {node} for node in range(20, 40)} | {40: {50, 51}, 41: {50, 51}}
+    later, _ = _link(spark, scratch, sets, "array(-1L)")
+    assert later == _moved(smallest_similar(sets, 0.8))
+    assert dealt == {(40,), (41,)}
+
+
 def test_a_bucket_of_two_is_compared_once(spark, scratch):
     sets = {0: {0}, 1: {1}, 2: {2, 3}, 3: {2, 3}}
     assert _link(spark, scratch, sets, "array(-1 - node div 2)") == ([(3, 2)], 2)
